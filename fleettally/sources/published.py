@@ -1,0 +1,15 @@
+"""Folders of published messages: UTF-8 JSON Lines, one addressed message per line."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleettally.schemas import PUBLISHED_MESSAGE
+
+
+def publish(messages: DataFrame, location: str) -> None:
+    """Add encoded messages to a folder. Publishing again sends them again, as a sender would."""
+    messages.select(PUBLISHED_MESSAGE.names).write.mode("append").json(location)
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """Every message published to a folder."""
+    return spark.read.schema(PUBLISHED_MESSAGE).json(location)

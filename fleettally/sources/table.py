@@ -1,0 +1,224 @@
+"""Parquet tables whose changes appear all at once and can safely be repeated.
+
+Overwriting a Parquet folder in place destroys it if the job dies halfway, and appending twice
+doubles it. So Spark writes each change into a new subfolder, and a small commit file then lists
+the folders that make up the table::
+
+    location/data/write=<id>/<partition folders>/part-*.parquet
+    location/_commits/0000000007.json
+
+No file is ever changed or deleted. A DataFrame from ``read`` keeps showing the table as it was,
+and ``retired_folders`` lists what may be handed to the storage's clean-up.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleettally.functions.values import same_keys
+from fleettally.sources.folder import Folder
+
+
+class Batch(NamedTuple):
+    """One of a writer's ascending, numbered changes. A table takes each at most once."""
+
+    writer: str
+    number: int
+
+
+class Snapshot(NamedTuple):
+    """A table's rows at one moment, and the folders that hold them."""
+
+    rows: DataFrame
+    folders: list[str]
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another writer replaced the rows that a change was computed from."""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def latest(cls, log: Folder) -> "_Commit":
+        names = [name for name in log.names() if name.endswith(".json")]
+        return cls(**json.loads(log.read_text(names[-1]))) if names else cls()
+
+    def includes(self, batch: Batch | None) -> bool:
+        last = self.last_batches.get(batch.writer) if batch else None
+        return last is not None and batch.number <= last
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+class Table:
+    """A table at ``location``, which reads as empty until something is written to it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        self.spark = spark
+        self.location = location
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._data = Folder(spark, f"{location}/data")
+        self._log = Folder(spark, f"{location}/_commits")
+
+    @classmethod
+    def find(cls, spark: SparkSession, location: str) -> "Table | None":
+        """The table that was written at a location, or None if there is none."""
+        commit = _Commit.latest(Folder(spark, f"{location}/_commits"))
+        if not commit.version:
+            return None
+        return cls(spark, location, StructType.fromJson(commit.schema), commit.partition_by)
+
+    def read(self) -> DataFrame:
+        """The rows as they are now, unaffected by later changes."""
+        return self.snapshot().rows
+
+    def snapshot(self) -> Snapshot:
+        """The rows as they are now, for a later ``rewrite``."""
+        folders = self._latest().folders
+        return Snapshot(self._scan(folders), folders)
+
+    def includes(self, batch: Batch) -> bool:
+        """Whether this batch has already been applied."""
+        return self._latest().includes(batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows."""
+        if not self._latest().includes(batch):
+            self._commit(self._write(rows), [], batch)
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put rows in the place of everything the table holds."""
+        latest = self._latest()
+        if not latest.includes(batch):
+            self._commit(self._write(rows), latest.folders, batch)
+
+    def rewrite(self, snapshot: Snapshot, rows: DataFrame) -> None:
+        """Put rows in the place of a snapshot's. Rows appended since it was taken are kept."""
+        self._commit(self._write(rows), snapshot.folders)
+
+    def truncate(self) -> None:
+        """Remove all rows, keeping the table and its schema."""
+        self._commit([], self._latest().folders)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Replace each partition that ``rows`` touch by ``combine(held rows, new rows)``.
+
+        Other partitions are neither read nor written, and rows for a new partition go in as
+        they are. ``rows`` is computed only once.
+        """
+        latest = self._latest()
+        if latest.includes(batch):
+            return
+        staged = self._write(rows)
+        shared = set(map(_partition_of, staged)) & set(map(_partition_of, latest.folders))
+        held = [folder for folder in latest.folders if _partition_of(folder) in shared]
+        added = [folder for folder in staged if _partition_of(folder) not in shared]
+        if shared:
+            incoming = [folder for folder in staged if _partition_of(folder) in shared]
+            added += self._write(combine(self._scan(held), self._scan(incoming)))
+        self._commit(added, held, batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Insert rows, replacing those with equal keys. The keys must decide the partition."""
+
+        def combine(held: DataFrame, new: DataFrame) -> DataFrame:
+            kept = held.alias("held").join(new.alias("new"), same_keys("held", "new", keys), "anti")
+            return kept.unionByName(new)
+
+        self.merge(rows, combine, batch)
+
+    def retired_folders(self) -> list[str]:
+        """Data folders that are no longer part of the table. Ask while no job is writing."""
+        live = set(self._latest().folders)
+        found = [leaf for write in self._data.names() for leaf in self._leaves(write)]
+        return [self._data / folder for folder in found if folder not in live]
+
+    def _latest(self) -> _Commit:
+        commit = _Commit.latest(self._log)
+        if commit.version:
+            columns = StructType.fromJson(commit.schema).simpleString()
+            if (columns, commit.partition_by) != (self.schema.simpleString(), self.partition_by):
+                raise ValueError(f"{self.location} holds another kind of table: {columns}")
+        return commit
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self._data.location)
+        return reader.parquet(*(self._data / name for name in folders)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = f"write=w{uuid4().hex}"
+        rows = rows.select(self.schema.names)
+        if self.partition_by:
+            # Gives few files per partition, while a large partition is still split among tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self._data / name)
+        return self._leaves(name)
+
+    def _leaves(self, write: str) -> list[str]:
+        folders = [write]
+        for column in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in self._data.names(folder)
+                if name.startswith(f"{column}=")
+            ]
+        return folders
+
+    def _commit(self, added: list[str], removed: list[str], batch: Batch | None = None) -> None:
+        while not (latest := self._latest()).includes(batch):
+            if not set(removed) <= set(latest.folders):
+                raise ConcurrentChangeError(f"{self.location} changed; run the job again")
+            commit = _Commit(
+                version=latest.version + 1,
+                schema=self.schema.jsonValue(),
+                partition_by=self.partition_by,
+                folders=sorted(set(latest.folders).difference(removed).union(added)),
+                last_batches=latest.last_batches | ({batch.writer: batch.number} if batch else {}),
+            )
+            if self._log.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit))):
+                return
+
+
+def save(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole content of the table at a location, and read them back."""
+    table = Table(rows.sparkSession, location, rows.schema, partition_by)
+    table.replace(rows)
+    return table.read()
+
+
+def load(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read a table, or a plain Parquet file or folder, with a declared schema."""
+    table = Table.find(spark, location)
+    if table is None:
+        return spark.read.schema(schema).parquet(location)
+    return table.read().select(schema.names)
