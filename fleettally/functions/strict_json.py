@@ -4,8 +4,6 @@
 string and ignores whatever follows the first value. Two small rewrites of the text fix both.
 Every JSON string gets a marker character after its opening quote, so a parsed value still shows
 its type, and the text is wrapped in a list with a closing item, so trailing content is noticed.
-
-``parse`` is the costly step. Keep its result in a column, then apply ``object_of`` to that.
 """
 
 import sys
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
 from fleettally.functions import ColumnOrName, as_column
+from fleettally.functions.values import let
 from fleettally.schemas import DOUBLE, STRING, record
 
 _MARKER = "s"
@@ -28,7 +27,10 @@ _STRICT = {
 
 
 def parse(text: ColumnOrName, names: Iterable[str] | None = None) -> Column:
-    """Parse text, keeping the named top-level fields, or all of them if no names are given."""
+    """The object in a text; null unless the text is exactly one strict JSON object.
+
+    With ``names`` only those top-level fields are kept. Without, the object is a map of them all.
+    """
     if names is None:
         item = MapType(STRING, STRING)
     else:
@@ -36,12 +38,11 @@ def parse(text: ColumnOrName, names: Iterable[str] | None = None) -> Column:
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARKER}$1')
     # Every name in the marked text starts with the marker, so the text cannot forge "end".
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
-    return F.from_json(wrapped, record(items=ArrayType(item), corrupt=STRING), _STRICT)
+    schema = record(items=ArrayType(item), corrupt=STRING)
+    return let(F.from_json(wrapped, schema, _STRICT), _unwrapped)
 
 
-def object_of(parsed: ColumnOrName) -> Column:
-    """The parsed object, or null unless the text was exactly one strict JSON object."""
-    parsed = as_column(parsed)
+def _unwrapped(parsed: Column) -> Column:
     complete = parsed["corrupt"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
     return F.when(complete, F.get(parsed["items"], 0))
 

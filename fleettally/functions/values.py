@@ -1,6 +1,6 @@
 """Small helpers for missing values and floating-point noise."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
@@ -31,6 +31,11 @@ def same_keys(left: str, right: str, keys: Iterable[str]) -> Column:
     )
 
 
+def let(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(costly)``, computing ``costly`` a single time however often ``body`` uses it."""
+    return F.transform(F.array(costly), body)[0]
+
+
 def once(costly: Column) -> Column:
     """The same value, computed a single time per row when selected as a column.
 

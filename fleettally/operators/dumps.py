@@ -1,11 +1,11 @@
 """Loading JSON Lines dumps of a collection, and merging them into current documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions import strict_json
 from fleettally.functions.times import SECOND_MS, YEAR_2100_MS
-from fleettally.functions.values import once
+from fleettally.functions.values import let, once
 from fleettally.operators.documents import DOCUMENT_KEY, DOCUMENT_VALUES, document_kind
 from fleettally.schemas import DOCUMENT_CONTENT, LONG, STRING, record
 
@@ -19,8 +19,17 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     A line is accepted if it is one strict JSON object with a string ``id`` and a plausible
     ``_ts``. Any other field that has the wrong JSON type is read as null.
     """
+    document = let(strict_json.parse("line", DUMPED_DOCUMENT.names), _as_document)
+    return (
+        lines.withColumn("_document", once(document))
+        .select(*lines.columns, F.col("_document").isNotNull().alias("accepted"), "_document.*")
+        .withColumn("kind", F.when(F.col("accepted"), document_kind()))
+    )
+
+
+def _as_document(json_object: Column) -> Column:
     value = {
-        field.name: strict_json.typed(strict_json.field(F.col("_object"), field.name), field.dataType)
+        field.name: strict_json.typed(strict_json.field(json_object, field.name), field.dataType)
         for field in DUMPED_DOCUMENT
     }
     acceptable = value["id"].isNotNull() & value["_ts"].between(0, YEAR_2100_MS // SECOND_MS - 1)
@@ -29,13 +38,7 @@ def parse_dump(lines: DataFrame) -> DataFrame:
         F.timestamp_seconds(value["_ts"]).alias("stored_at"),
         *(value[name].alias(name) for name in DOCUMENT_CONTENT.names),
     )
-    return (
-        lines.withColumn("_parsed", strict_json.parse("line", DUMPED_DOCUMENT.names))
-        .withColumn("_object", strict_json.object_of("_parsed"))
-        .withColumn("_document", once(F.when(acceptable, document)))
-        .select(*lines.columns, F.col("_document").isNotNull().alias("accepted"), "_document.*")
-        .withColumn("kind", F.when(F.col("accepted"), document_kind()))
-    )
+    return F.when(acceptable, document)
 
 
 def newest_per_key(usable_lines: DataFrame) -> DataFrame:

@@ -7,43 +7,35 @@ from pyspark.sql import functions as F
 
 from fleettally.functions import strict_json
 from fleettally.functions.times import YEAR_2100_MS
-from fleettally.functions.values import once
+from fleettally.functions.values import let
 from fleettally.schemas import DOUBLE, INT, PAYLOAD, STRING, WIRE_MESSAGE
 
 # Nearly all bodies are written in one layout: the six fields in order, without escapes, and with
 # values that are in range by their length alone. Such a body is valid as it stands, and cutting
-# it at its quotes is about three times as fast as parsing it.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# it at its quotes is several times as fast as parsing it strictly.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(32))
+_PLAIN_STRING = rf'"[^"\\{_CONTROL_CHARACTERS}]*"'
 _USUAL_FIELDS = (
     f'"id":{_PLAIN_STRING}',
     f'"di":{_PLAIN_STRING}',
     r'"dt":"[0-3]\d{12}"',
     f'"c":{_PLAIN_STRING}',
-    r'"m1":(?:0|[1-9]\d{0,8}+)',
-    r'"m2":(?:0|[1-9]\d{0,15}+)(?:\.\d{1,30}+)?',
+    r'"m1":(?:0|[1-9]\d{0,8})',
+    r'"m2":(?:0|[1-9]\d{0,15})(?:\.\d+)?',
 )
 _USUAL_LAYOUT = r"\A\{" + ", ?".join(_USUAL_FIELDS) + r"\}\z"
 
 
 def encode(log: DataFrame) -> DataFrame:
-    """One message per transmission: ``message_key``, ``sent_ms`` and a one-line JSON ``body``."""
+    """Each transmission as a one-line JSON ``body`` from its ``sender``, enqueued when sent."""
     fields = [F.col(field.name).cast(field.dataType).alias(field.name) for field in WIRE_MESSAGE]
     return log.select(
-        F.col("di").alias("message_key"),
-        F.col("st").alias("sent_ms"),
+        F.col("di").alias("sender"),
+        F.timestamp_millis("st").alias("enqueued_at"),
         F.to_json(F.struct(fields), {"ignoreNullFields": "false"}).alias("body"),
     )
 
 
-def as_arrivals(published: DataFrame) -> DataFrame:
-    """Encoded messages as a hub would deliver them if they took no time on the way."""
-    return published.select(
-        F.timestamp_millis("sent_ms").alias("enqueued_at"),
-        F.col("message_key").alias("sender"),
-        "body",
-    )
-
-
 def with_wire_fields(messages: DataFrame) -> DataFrame:
     """Add the six fields of trusted bodies as they were sent, without validating them."""
     return messages.select("*", F.inline(F.array(F.from_json("body", WIRE_MESSAGE))))
@@ -60,12 +52,8 @@ def decode(arrivals: DataFrame) -> DataFrame:
     * ``bad_measure``: ``m1`` is not a 32-bit integer, or ``m2`` not a finite number. Either
       may be null or absent.
     """
-    split, message = _decoding_steps()
-    return (
-        arrivals.withColumns(split)
-        .withColumn("_message", message)
-        .select(*arrivals.columns, "_message.*")
-    )
+    readings, message = _decoding_steps()
+    return arrivals.withColumns(readings).select(*arrivals.columns, F.inline(F.array(message)))
 
 
 def is_valid() -> Column:
@@ -90,16 +78,14 @@ def once_per_arrival(arrivals: DataFrame, *columns: Column | str) -> DataFrame:
 
 @cache
 def _decoding_steps() -> tuple[dict[str, Column], Column]:
+    """The two ways to read a body, of which one applies, and the message they lead to."""
     usual = F.col("body").rlike(_USUAL_LAYOUT)
-    split = {
+    parsed = let(strict_json.parse("body", PAYLOAD), _from_object)
+    readings = {
         "_parts": F.when(usual, F.split("body", '"')),
-        "_parsed": F.when(~usual, strict_json.parse("body", PAYLOAD)),
+        "_parsed": F.when(usual, None).otherwise(parsed),
     }
-    parts = F.col("_parts")
-    message = F.when(parts.isNotNull(), _from_parts(parts)).otherwise(
-        _from_object(strict_json.object_of("_parsed"))
-    )
-    return split, once(message)
+    return readings, F.coalesce("_parsed", _from_parts(F.col("_parts")))
 
 
 def _message(values: dict[str, Column], reason: Column) -> Column:
@@ -127,22 +113,26 @@ def _from_object(json_object: Column) -> Column:
     values = {
         "id": strict_json.typed(raw["id"], STRING),
         "di": strict_json.typed(raw["di"], STRING),
-        "dt": F.regexp_substr(digits, F.lit(r"\A\d+\z")).try_cast("long"),
+        "dt": F.when(digits.rlike(r"\A\d+\z"), digits.try_cast("long")),
         "c": strict_json.typed(raw["c"], STRING),
         "m1": strict_json.typed(raw["m1"], INT).cast("long"),
         "m2": strict_json.typed(raw["m2"], DOUBLE) + 0.0,
     }
     # The parser reads a bare -0 as 0, which would pass for a run of digits.
     minus_zero = (raw["dt"] == "0") & F.col("body").rlike(r'"dt"\s*:\s*-0')
-    unreadable = {name: raw[name].isNotNull() & values[name].isNull() for name in ("m1", "m2")}
 
     def rejected(reason: str) -> Column:
         return _message(dict.fromkeys(PAYLOAD, F.lit(None)), F.lit(reason))
 
-    return (
-        F.when(json_object.isNull(), rejected("malformed"))
-        .when(F.concat(values["id"], values["di"], values["c"]).isNull(), rejected("bad_key"))
-        .when(~(values["dt"] < YEAR_2100_MS).eqNullSafe(True) | minus_zero, rejected("bad_time"))
-        .when(unreadable["m1"] | unreadable["m2"], rejected("bad_measure"))
-        .otherwise(_message(values, F.lit(None).cast("string")))
-    )
+    def judged(message: Column) -> Column:
+        lacks = {name: message[name].isNull() for name in PAYLOAD}
+        bad_m1, bad_m2 = (lacks[name] & raw[name].isNotNull() for name in ("m1", "m2"))
+        return (
+            F.when(json_object.isNull(), rejected("malformed"))
+            .when(lacks["id"] | lacks["di"] | lacks["c"], rejected("bad_key"))
+            .when(lacks["dt"] | (message["dt"] >= YEAR_2100_MS) | minus_zero, rejected("bad_time"))
+            .when(bad_m1 | bad_m2, rejected("bad_measure"))
+            .otherwise(message)
+        )
+
+    return let(_message(values, F.lit(None).cast("string")), judged)

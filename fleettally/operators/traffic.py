@@ -55,9 +55,7 @@ def field_profile(arrivals: DataFrame) -> DataFrame:
             strict_json.type_name(fields[key]).alias("json_type"),
         ),
     )
-    objects = arrivals.withColumn("parsed", once(strict_json.parse("body"))).withColumn(
-        "fields", strict_json.object_of("parsed")
-    )
+    objects = arrivals.withColumn("fields", once(strict_json.parse("body")))
     day = utc_date("enqueued_at").alias("arrival_date")
     return (
         once_per_arrival(objects, day, "sender", shape.alias("shape"))

@@ -16,7 +16,7 @@ from fleettally.sources.scratch import scratch_folder
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged transmission as a JSON body, with its device key and send time."""
+    """Every logged transmission as a JSON body, with its sender and send time."""
     return encode(read_table(spark, data_dir, "send_log"))
 
 
@@ -24,7 +24,8 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send log published to a folder as JSON messages, then read back and parsed."""
     folder = scratch_folder(spark, "published") / "messages"
     publish(encode(read_table(spark, data_dir, "send_log")), folder)
-    return with_wire_fields(read_published(spark, folder).select("message_key", "body"))
+    published = read_published(spark, folder)
+    return with_wire_fields(published.select(F.col("sender").alias("message_key"), "body"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ SEND_LOG = record(
 WIRE_MESSAGE = record(id=STRING, di=STRING, dt=STRING, c=STRING, m1=LONG, m2=DOUBLE)
 
 # A published body, addressed by device and stamped with its send time.
-PUBLISHED_MESSAGE = record(message_key=STRING, sent_ms=LONG, body=STRING)
+PUBLISHED_MESSAGE = record(sender=STRING, enqueued_at=TIMESTAMP, body=STRING)
 
 WINDOW_SUMS = record(wt=TIMESTAMP, di=STRING, c=STRING, sm1=LONG, sm2=DOUBLE, nbevents=LONG)
 

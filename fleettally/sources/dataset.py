@@ -1,8 +1,9 @@
-"""A folder that holds the six input tables under their usual names."""
+"""Reading inputs: any stored table, and the six tables of a dataset folder by their names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally import schemas
+from fleettally.sources.table import load
 
 TABLES = {
     "hub_messages": schemas.ARRIVAL,
@@ -21,4 +22,17 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a dataset folder, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
+    location, schema = table_location(data_dir, name), TABLES[name]
+    return load_arrivals(spark, location) if schema == schemas.ARRIVAL else load(spark, location, schema)
+
+
+def load_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Archived arrivals, in at least one partition per core.
+
+    Decoding costs far more than reading, so an archive that is too small to be read by every
+    core is worth dealing out first. A larger one is left as it is.
+    """
+    arrivals, cores = load(spark, location, schemas.ARRIVAL), spark.sparkContext.defaultParallelism
+    if 2 * arrivals.rdd.getNumPartitions() > cores:
+        return arrivals
+    return arrivals.repartition(cores, "arrival_id")

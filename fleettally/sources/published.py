@@ -1,4 +1,7 @@
-"""Folders of published messages: UTF-8 JSON Lines, one addressed message per line."""
+"""Folders of published messages: UTF-8 JSON Lines, one addressed message per line.
+
+Such a folder can serve as the JSON inbox of the streaming rollup.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +10,8 @@ from fleettally.schemas import PUBLISHED_MESSAGE
 
 def publish(messages: DataFrame, location: str) -> None:
     """Add encoded messages to a folder. Publishing again sends them again, as a sender would."""
-    messages.select(PUBLISHED_MESSAGE.names).write.mode("append").json(location)
+    writer = messages.select(PUBLISHED_MESSAGE.names).write.mode("append")
+    writer.option("timeZone", "UTC").json(location)
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:

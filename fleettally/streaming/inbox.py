@@ -33,8 +33,9 @@ def retimed(rows: DataFrame, event_ms: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inbox:
-    """Files of ``schema`` rows, each file's ``clock`` values no earlier than those before it.
+    """Files of ``schema`` rows that appear in the order of their ``clock`` column.
 
+    If producers overlap, ``disorder_ms`` says how far a file may start behind earlier ones.
     Besides data, a producer may send a heartbeat: its promise that the clock has reached some
     time. That closes windows while no data flows, and closes them all when the stream ends.
     """
@@ -44,6 +45,7 @@ class Inbox:
     schema: StructType
     clock: str
     file_format: str = "parquet"
+    disorder_ms: int = 0
 
     def rows(self) -> DataFrame:
         """The data rows, as a stream."""
@@ -60,7 +62,7 @@ class Inbox:
         data = F.when(F.col(_HEARTBEAT).isNull(), F.array(F.struct(self.schema.names)))
         return (
             self._source.withColumn(EVENT_TIME, F.timestamp_millis(tick))
-            .withWatermark(EVENT_TIME, f"{lag_ms + 1} milliseconds")
+            .withWatermark(EVENT_TIME, f"{self.disorder_ms + lag_ms + 1} milliseconds")
             .select(F.inline(data), EVENT_TIME)
         )
 

@@ -42,7 +42,7 @@ class Replay:
         at_ms = clock_ms(rows.schema, clock)
         number = F.floor(at_ms / slice_ms) if slice_ms else _bisect(at_ms, _even_cuts(rows, at_ms))
         writer = rows.withColumn("slice", number).write.format(file_format)
-        writer.partitionBy("slice").save(self._waiting.location)
+        writer.option("timeZone", "UTC").partitionBy("slice").save(self._waiting.location)
         names = [name for name in self._waiting.names() if name.startswith("slice=")]
         self._slices = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
 

@@ -63,9 +63,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     def in_order(table: pa.Table) -> list[dict]:
         def key(row: dict) -> list:
             exact = [v for f, v in zip(table.schema, row.values()) if f.type != pa.float64()]
-            near = [v for f, v in zip(table.schema, row.values()) if f.type == pa.float64()]
-            near = [v if v is None else float(f"{v:.6f}") for v in near]
-            return [(value is not None, value) for value in exact + near]
+            doubles = [v for f, v in zip(table.schema, row.values()) if f.type == pa.float64()]
+            coarse = [v if v is None else float(f"{v:.6f}") for v in doubles]
+            return [(value is not None, value) for value in exact + coarse + doubles]
 
         return sorted(table.to_pylist(), key=key)
 
