@@ -14,6 +14,8 @@ from fleettally.sources.scratch import cached, materialize
 from fleettally.sources.table import Batch, Table, load, save
 from fleettally.sources.totals import RunningRollup
 
+DROP_AFTER_A_MINUTE = LatePolicy("drop")
+
 _SUMS = ("sm1", "sm2", "nbevents")
 
 
@@ -72,7 +74,7 @@ def apply_late_policy(
     send_log: str,
     output: str,
     dropped: str,
-    policy: LatePolicy,
+    policy: LatePolicy = DROP_AFTER_A_MINUTE,
     windows: Tumbling = FIVE_SECONDS,
 ) -> DataFrame:
     """Write the window sums that a lateness policy leads to, and the transmissions it drops."""

@@ -1,10 +1,10 @@
-"""Looking into a collection."""
+"""Looking into a collection or another stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.operators.documents import earliest_document, of_device
 from fleettally.schemas import DOCUMENT
-from fleettally.sources.table import load
+from fleettally.sources.table import Table, load
 
 
 def run_sql(spark: SparkSession, collection: str, statement: str, view: str = "c") -> DataFrame:
@@ -21,3 +21,15 @@ def fetch_device(spark: SparkSession, collection: str, device: str) -> DataFrame
 def fetch_first(spark: SparkSession, collection: str) -> DataFrame:
     """Fetch the oldest document, which shows that the collection is readable."""
     return earliest_document(load(spark, collection, DOCUMENT))
+
+
+def fetch_table(spark: SparkSession, location: str) -> DataFrame:
+    """Read any output of this library, whether it is a table or a plain Parquet folder."""
+    table = Table.find(spark, location)
+    return table.read() if table else spark.read.parquet(location)
+
+
+def list_retired(spark: SparkSession, location: str) -> list[str]:
+    """List the folders that a table no longer uses, which may be deleted while no job writes."""
+    table = Table.find(spark, location)
+    return table.retired_folders() if table else []

@@ -52,8 +52,11 @@ def decode(arrivals: DataFrame) -> DataFrame:
     * ``bad_measure``: ``m1`` is not a 32-bit integer, or ``m2`` not a finite number. Either
       may be null or absent.
     """
-    readings, message = _decoding_steps()
-    return arrivals.withColumns(readings).select(*arrivals.columns, F.inline(F.array(message)))
+    return (
+        arrivals.withColumn("_parsed", _parsed_unless_usual())
+        .withColumn("_parts", F.when(F.col("_parsed").isNull(), F.split("body", '"')))
+        .select(*arrivals.columns, F.inline(F.array(F.coalesce("_parsed", _from_parts("_parts")))))
+    )
 
 
 def is_valid() -> Column:
@@ -77,22 +80,20 @@ def once_per_arrival(arrivals: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 @cache
-def _decoding_steps() -> tuple[dict[str, Column], Column]:
-    """The two ways to read a body, of which one applies, and the message they lead to."""
-    usual = F.col("body").rlike(_USUAL_LAYOUT)
+def _parsed_unless_usual() -> Column:
     parsed = let(strict_json.parse("body", PAYLOAD), _from_object)
-    readings = {
-        "_parts": F.when(usual, F.split("body", '"')),
-        "_parsed": F.when(usual, None).otherwise(parsed),
-    }
-    return readings, F.coalesce("_parsed", _from_parts(F.col("_parts")))
+    return F.when(F.col("body").rlike(_USUAL_LAYOUT), None).otherwise(parsed)
 
 
 def _message(values: dict[str, Column], reason: Column) -> Column:
     return F.struct(*(values[name].alias(name) for name in PAYLOAD), reason.alias("reason"))
 
 
-def _from_parts(parts: Column) -> Column:
+@cache
+def _from_parts(name: str) -> Column:
+    """The message in a body of the usual layout, from the pieces between its quotes."""
+    parts = F.col(name)
+
     def bare_number(index: int, followed_by: str) -> Column:
         return F.substr(F.substring_index(parts[index], followed_by, 1), F.lit(2))
 

@@ -10,7 +10,7 @@ from fleettally.operators.messages import arrival_lag_ms, decode, is_valid, vali
 from fleettally.operators.rollup import measure_sums
 from fleettally.schemas import PAYLOAD, SENSOR
 
-ACCEPTED, LATE, EARLY, INVALID = "accepted", "late", "early", "invalid"
+ROUTES = ACCEPTED, LATE, EARLY, INVALID = "accepted", "late", "early", "invalid"
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from fleettally.plans import (
     traffic,
     workloads,
 )
+from fleettally.sources.table import save
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -48,3 +49,11 @@ QUERIES: dict[str, Query] = {
 def sql_of(name: str) -> str | None:
     """The DuckDB statement that gives the same rows as a query, if it has one."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
+def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+    """Run a named query over a dataset folder, and store its result if an output is given."""
+    if name not in QUERIES:
+        raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(QUERIES))}")
+    result = QUERIES[name](spark, data)
+    return save(result, output) if output else result

@@ -91,7 +91,7 @@ FROM send_log"""
 def late_policy_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window sums if transmissions more than a minute late are dropped."""
     work, log = scratch_folder(spark, "drop"), table_location(data_dir, "send_log")
-    sums = backfill.apply_late_policy(spark, log, work / "sums", work / "dropped", LatePolicy("drop"))
+    sums = backfill.apply_late_policy(spark, log, work / "sums", work / "dropped")
     return sums.drop("moved_in")
 
 

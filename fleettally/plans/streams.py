@@ -14,7 +14,7 @@ from fleettally.plans import shared_sql as sql
 from fleettally.plans.collection import SCAN_COLLECTION_SQL
 from fleettally.schemas import PAYLOAD, TIMESTAMP, WINDOW_SUMS
 from fleettally.sources.collection import Collection
-from fleettally.sources.dataset import read_table
+from fleettally.sources.dataset import read_table, table_location
 from fleettally.sources.scratch import scratch_folder
 from fleettally.sources.table import save
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup, state
@@ -46,7 +46,7 @@ def _final_rows(
     """All rows that a streaming transformation of the hub's arrivals emits."""
 
     def make_job(inbox: Inbox, sink: str, progress: str) -> StreamJob:
-        return StreamJob(spark, progress, {"rows": to_files(rows_of(inbox), sink)})
+        return to_files(rows_of(inbox), sink, progress)
 
     return _final_result(spark, data_dir, "hub_messages", make_job)
 
@@ -86,7 +86,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = Collection(spark, work / "collection")
     with _replay(spark, data_dir, "hub_messages") as replay:
         job = rollup.rollup_job(replay.inbox, collection, work / "quarantine", replay.progress)
-        batches = replay.play(job)["windows"]
+        batches = replay.play(job)
     return save(monitoring.batch_report(spark, batches), work / "batches")
 
 
@@ -108,7 +108,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "quick")
     with _replay(spark, data_dir, "send_log") as replay:
         job = rollup.quick_rollup_job(replay.inbox, work / "sums", replay.progress)
-        batches = replay.play(job)["windows"]
+        batches = replay.play(job)
     save(monitoring.late_drops(spark, batches), work / "late_drops")
     return job.read()
 
@@ -136,7 +136,7 @@ GROUP BY 1, 2, 3"""
 
 def stream_sliding_site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute totals per site and category, one set for every minute."""
-    registry = read_table(spark, data_dir, "device_registry")
+    registry = table_location(data_dir, "device_registry")
 
     def make_job(inbox: Inbox, sink: str, progress: str) -> StreamJob:
         return rollup.site_totals_job(inbox, registry, sink, progress)
@@ -304,8 +304,7 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def make_job(inbox: Inbox, sink: str, progress: str) -> StreamJob:
         collection = Collection(spark, sink)
-        output = to_batches(inbox.rows(), collection.append, collection.read)
-        return StreamJob(spark, progress, {"documents": output})
+        return to_batches(inbox.rows(), collection.append, collection.read, progress)
 
     return _final_result(spark, data_dir, "window_docs", make_job)
 

@@ -1,9 +1,8 @@
-"""Running a set of streaming queries together, and the exactly-once sinks they write to."""
+"""A streaming query with an exactly-once sink, run continuously or as scheduled runs."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,83 +13,74 @@ from fleettally.session import default_settings
 from fleettally.sources.scratch import cached
 from fleettally.sources.table import Batch
 
-_log = logging.getLogger(__name__)
-
-
-class Output(NamedTuple):
-    """A streaming query that is ready to start, and the way to read what it has written."""
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
-    writer: DataStreamWriter
-    read: Callable[[], DataFrame]
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Named outputs whose offsets and state are saved under ``progress``.
+    """A query that is ready to start, and ``read`` for what it has written so far.
 
-    Starting a job again with the same ``progress`` resumes it, losing and repeating nothing.
+    Offsets and state are saved under ``progress``. Starting a job again with the same location
+    resumes it, losing and repeating nothing.
     """
 
     spark: SparkSession
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
     progress: str
-    outputs: Mapping[str, Output]
-
-    def read(self, name: str | None = None) -> DataFrame:
-        """What an output, by default the first, holds so far."""
-        return self.outputs[name or next(iter(self.outputs))].read()
 
-    def start(self, **trigger: str | bool) -> dict[str, StreamingQuery]:
-        """Start every output with a ``DataStreamWriter.trigger`` and return without waiting."""
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with the arguments of ``DataStreamWriter.trigger`` and return without waiting."""
         settings = {
             # A stream's partitions are never coalesced, and each saves its state with every batch.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            # State grows with the message rate, so it must not have to fit on the heap.
+            STATE_STORE_SETTING: STATE_ON_DISK,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             # Merges a busy key's rows into sessions before they are shuffled to one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
         with default_settings(self.spark, settings):
-            return {
-                name: writer.trigger(**trigger).start(checkpointLocation=f"{self.progress}/{name}")
-                for name, (writer, _) in self.outputs.items()
-            }
+            return self.writer.trigger(**trigger).start(checkpointLocation=self.progress)
 
-    def run(self, restarts: int = 0) -> dict[str, list[StreamingQueryProgress]]:
-        """Process all that has arrived, then stop, and return each output's batch reports.
+    def run(self, restarts: int = 0) -> list[StreamingQueryProgress]:
+        """Process all that has arrived, then stop, and return the reports of the batches.
 
         A run that fails is resumed up to ``restarts`` times.
         """
-        for _ in range(restarts):
-            try:
-                return self._run_once()
-            except StreamingQueryException as failure:
-                _log.warning("restarting from %s: %s", self.progress, failure.getCondition())
-        return self._run_once()
-
-    def _run_once(self) -> dict[str, list[StreamingQueryProgress]]:
-        queries = self.start(availableNow=True)
+        query = self.start(availableNow=True)
         try:
-            for query in queries.values():
-                query.awaitTermination()
+            query.awaitTermination()
+            return query.recentProgress
+        except StreamingQueryException as failure:
+            if not restarts:
+                raise
+            _log.warning("restarting from %s after %s", self.progress, failure.getCondition())
         finally:
-            for query in queries.values():
-                query.stop()
-        return {name: query.recentProgress for name, query in queries.items()}
+            query.stop()
+        return self.run(restarts - 1)
 
 
-def to_files(rows: DataFrame, location: str) -> Output:
-    """Append final rows to a Parquet folder, through Spark's own exactly-once file sink."""
-    return Output(
-        rows.writeStream.format("parquet").option("path", location),
-        lambda: rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(location),
-    )
+def to_files(rows: DataFrame, sink: str, progress: str) -> StreamJob:
+    """A job that appends final rows to a Parquet folder, through Spark's own file sink."""
+    spark = rows.sparkSession
+    writer = rows.writeStream.format("parquet").option("path", sink)
+    reader = spark.read.schema(rows.schema.toDDL())
+    return StreamJob(spark, writer, lambda: reader.parquet(sink), progress)
 
 
 def to_batches(
     rows: DataFrame,
     apply: Callable[[DataFrame, Batch], None],
     read: Callable[[], DataFrame],
+    progress: str,
     mode: str = "append",
-) -> Output:
-    """Hand each micro-batch to ``apply``, with the ``Batch`` by which tables ignore a repeat."""
+) -> StreamJob:
+    """A job that hands each micro-batch to ``apply``, with the ``Batch`` that identifies it."""
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -99,4 +89,5 @@ def to_batches(
             if batch_rows.count():
                 apply(batch_rows, Batch(query_id, number))
 
-    return Output(rows.writeStream.outputMode(mode).foreachBatch(on_batch), read)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return StreamJob(rows.sparkSession, writer, read, progress)

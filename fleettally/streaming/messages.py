@@ -72,8 +72,7 @@ def ingest_job(
     landed = first_sightings(routed, routed.drop(EVENT_TIME).columns).withColumn(
         EVENT_TIME, F.timestamp_millis("dt")
     )
-    output = to_batches(landed, zone.append, zone.read, "update")
-    return StreamJob(inbox.spark, progress, {"landing": output})
+    return to_batches(landed, zone.append, zone.read, progress, "update")
 
 
 def dedup_job(inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES) -> StreamJob:
@@ -83,8 +82,7 @@ def dedup_job(inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN
     """
     table = Table(inbox.spark, sink, TIMED_MESSAGE)
     new_messages = first_sightings(timed_messages(inbox, tolerance), PAYLOAD)
-    output = to_batches(new_messages, table.append, table.read, "update")
-    return StreamJob(inbox.spark, progress, {"messages": output})
+    return to_batches(new_messages, table.append, table.read, progress, "update")
 
 
 def latest_reading_job(
@@ -105,8 +103,7 @@ def latest_reading_job(
         table.merge(newest(readings), lambda held, new: newest(held.unionByName(new)), batch)
 
     plausible = valid_messages(inbox.rows()).where(~tolerance.is_early())
-    output = to_batches(plausible.select(LATEST_READING.names), upsert, table.read)
-    return StreamJob(inbox.spark, progress, {"readings": output})
+    return to_batches(plausible.select(LATEST_READING.names), upsert, table.read, progress)
 
 
 def sessions_job(inbox: Inbox, sink: str, progress: str, gap_ms: int = 30 * SECOND_MS) -> StreamJob:
@@ -124,4 +121,4 @@ def sessions_job(inbox: Inbox, sink: str, progress: str, gap_ms: int = 30 * SECO
         )
         .drop("session_window")
     )
-    return StreamJob(inbox.spark, progress, {"sessions": to_files(sessions, sink)})
+    return to_files(sessions, sink, progress)

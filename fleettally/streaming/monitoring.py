@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fleettally.operators.timeliness import ACCEPTED, EARLY, INVALID, LATE
+from fleettally.operators.timeliness import ACCEPTED, EARLY, INVALID, LATE, ROUTES
 
 
 def _observed(batch: StreamingQueryProgress, point: str, name: str) -> int | None:
@@ -24,7 +24,7 @@ def _as_table(spark: SparkSession, figures: Sequence[dict[str, int | None]]) ->
 
 
 def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress]) -> DataFrame:
-    """One row for each batch of a ``rollup_job``'s ``windows`` output.
+    """One row for each batch of a ``rollup_job``.
 
     Duplicates are counted when their window closes, so once all have closed, the input rows add
     up to the invalid, late, early, duplicate and counted ones. ``result_delay_ms`` is how far the
@@ -32,7 +32,7 @@ def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
     """
     figures, clock_ms = [], 0
     for batch in batches:
-        routes = {r: _count(batch, "arrivals", r) for r in (ACCEPTED, INVALID, LATE, EARLY)}
+        routes = {r: _count(batch, "arrivals", r) for r in ROUTES}
         clock_ms = max(clock_ms, _count(batch, "arrivals", "clock_ms"))
         oldest_ms = _observed(batch, "closed", "oldest_ms")
         counted = _count(batch, "closed", "messages")

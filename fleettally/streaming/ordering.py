@@ -83,7 +83,7 @@ def adjust_job(
         marks.apply(rows, batch, lambda marked: table.append(marked.withColumns(adjustment), batch))
 
     rows = inbox.rows().select("id", "di", "dt", "st")
-    return StreamJob(inbox.spark, progress, {"rows": to_batches(rows, adjust, table.read)})
+    return to_batches(rows, adjust, table.read, progress)
 
 
 @dataclass(frozen=True)
@@ -147,5 +147,4 @@ def hosted_rollup_job(
         .withColumns({"arrived_ms": F.unix_millis("enqueued_at"), "stamp_ms": F.col("dt")})
     )
     punctual = ordering.not_before(stamped, F.col("arrived_ms") - ordering.late_ms)
-    output = to_batches(punctual, count, rollup.totals.read)
-    return StreamJob(inbox.spark, progress, {"windows": output})
+    return to_batches(punctual, count, rollup.totals.read, progress)

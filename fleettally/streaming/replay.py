@@ -7,18 +7,23 @@ are then put into an inbox one by one, and the job resumes from its saved progre
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from fleettally.session import default_settings
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 from fleettally.streaming.inbox import Inbox, clock_ms
-from fleettally.streaming.job import StreamJob
+from fleettally.streaming.job import STATE_IN_MEMORY, STATE_STORE_SETTING, StreamJob
 
 LEAST_SLICES_SETTING = "spark.fleettally.replay.leastSlices"
 ROWS_PER_CORE_SETTING = "spark.fleettally.replay.rowsPerCore"
 
+# Up to this many archived rows per core, even state that is never dropped fits on the heap, where
+# it is twice as fast.
+_IN_MEMORY_ROWS_PER_CORE = 1_000_000
+
 
 class Replay:
     """An archive that is ready to be delivered to its own ``inbox``; use it in a ``with`` block.
@@ -39,10 +44,17 @@ class Replay:
         self.inbox = Inbox(spark, self._delivered.location, rows.schema, clock, file_format)
         self.progress = self._scratch / "progress"
 
-        at_ms = clock_ms(rows.schema, clock)
-        number = F.floor(at_ms / slice_ms) if slice_ms else _bisect(at_ms, _even_cuts(rows, at_ms))
-        writer = rows.withColumn("slice", number).write.format(file_format)
-        writer.option("timeZone", "UTC").partitionBy("slice").save(self._waiting.location)
+        rows_per_core = rows.count() / spark.sparkContext.defaultParallelism
+        in_memory = rows_per_core <= _IN_MEMORY_ROWS_PER_CORE
+        self._settings = {STATE_STORE_SETTING: STATE_IN_MEMORY} if in_memory else {}
+
+        at_ms, slices = clock_ms(rows.schema, clock), _slice_count(spark, rows_per_core)
+        number = F.floor(at_ms / slice_ms) if slice_ms else _even_slice(rows, at_ms, slices)
+        # Small files let all cores share a slice even if one task wrote it from a sorted archive.
+        options = {"maxRecordsPerFile": max(10_000, int(rows_per_core / slices / 2)), "timeZone": "UTC"}
+        rows.withColumn("slice", number).write.save(
+            self._waiting.location, file_format, partitionBy="slice", **options
+        )
         names = [name for name in self._waiting.names() if name.startswith("slice=")]
         self._slices = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
 
@@ -64,30 +76,30 @@ class Replay:
 
     def play(
         self, job: StreamJob, *others: "Replay", restarts: int = 0
-    ) -> dict[str, list[StreamingQueryProgress]]:
+    ) -> list[StreamingQueryProgress]:
         """Run a job over this archive, and any others it reads, until all windows have closed."""
-        replays = [self, *others]
-        reports = {name: [] for name in job.outputs}
-        finished = False
+        replays, reports, finished = [self, *others], [], False
         while not finished:
             for replay in replays:
                 replay.deliver()
             if finished := all(replay.exhausted for replay in replays):
                 for replay in replays:
                     replay.inbox.close()
-            for name, batches in job.run(restarts).items():
-                reports[name] += batches
+            with default_settings(job.spark, self._settings):
+                reports += job.run(restarts)
         return reports
 
 
-def _even_cuts(rows: DataFrame, at_ms: Column) -> list[int]:
-    """The clock values at which to cut the rows into equal slices."""
-    spark = rows.sparkSession
-    rows_per_core = int(spark.conf.get(ROWS_PER_CORE_SETTING, "250000"))
-    needed = math.ceil(rows.count() / rows_per_core / spark.sparkContext.defaultParallelism)
-    slices = max(needed, int(spark.conf.get(LEAST_SLICES_SETTING, "2")), 2)
+def _slice_count(spark: SparkSession, rows_per_core: float) -> int:
+    needed = math.ceil(rows_per_core / int(spark.conf.get(ROWS_PER_CORE_SETTING, "250000")))
+    return max(needed, int(spark.conf.get(LEAST_SLICES_SETTING, "2")), 2)
+
+
+def _even_slice(rows: DataFrame, at_ms: Column, slices: int) -> Column:
+    """The number of a row's slice, when the clock is cut at its quantiles."""
     shares = [number / slices for number in range(1, slices)]
-    return sorted(set(rows.agg(F.percentile_approx(at_ms, shares, 100 * slices)).first()[0] or []))
+    cuts = rows.agg(F.percentile_approx(at_ms, shares, 100 * slices)).first()[0]
+    return _bisect(at_ms, sorted(set(cuts or [])))
 
 
 def _bisect(value: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -33,15 +33,17 @@ def window_end(windows: Tumbling) -> Column:
     return shifted("window.end", -windows.offset_ms)
 
 
-def closed_windows(messages: DataFrame, windows: Tumbling, *extra: Column) -> DataFrame:
+def closed_windows(
+    messages: DataFrame, windows: Tumbling, *extra: Column, also_by: Sequence[str] = ()
+) -> DataFrame:
     """The sums of distinct messages per ``window`` and sensor, emitted once as it closes.
 
-    ``copies`` counts the rows behind them, resends included.
+    ``copies`` counts the rows behind them, resends included, and ``extra`` are more aggregates.
     """
     return (
-        messages.groupBy(time_window(windows), *PAYLOAD)
+        messages.groupBy(time_window(windows), *PAYLOAD, *also_by)
         .agg(F.count("*").alias("copies"))
-        .groupBy("window", *SENSOR)
+        .groupBy("window", *SENSOR, *also_by)
         .agg(*measure_sums(), F.sum("copies").alias("copies"), *extra)
     )
 
