@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from fleettally.partitioning.hot_keys import HOT_KEY_ROWS_SETTING
 from fleettally.session import build_session
+from tests.datasets import odd_tables, write_dataset
 from tests.support import setting
 
 
@@ -18,6 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The inputs are tiny, so compiling code takes longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone far from UTC, with daylight saving time, shows any dependence on it.
@@ -46,6 +52,22 @@ def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
+def data(request: pytest.FixtureRequest) -> str:
+    """In turn: realistic tables, tables full of odd rows, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Treats a key with more than a few rows as hot, so that small inputs take the skew paths."""

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fleettally.plans.shared_sql import DOCUMENTS, MESSAGES
 from fleettally.sources.dataset import TABLES, table_location
 
 
@@ -33,6 +34,11 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(data_dir: str, statement: str) -> list[dict]:
+    """The rows of a DuckDB statement that may use the decoded messages and current documents."""
+    return records(run_duckdb(data_dir, f"WITH {MESSAGES}, {DOCUMENTS} {statement}"))
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     """The table with its timestamps as naive UTC times, and without nullability flags."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

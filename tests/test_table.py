@@ -1,0 +1,117 @@
+"""Tables change all at once, take each batch once, and leave what they do not own alone."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from fleettally.schemas import LONG, STRING, record
+from fleettally.sources.scratch import scratch_folder, shared_location
+from fleettally.sources.table import Batch, ConcurrentChangeError, Table, load, save
+from tests.datasets import frame
+from tests.support import rows
+
+SCHEMA = record(part=STRING, key=STRING, value=LONG)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return Table(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+
+
+@pytest.fixture
+def make(spark):
+    return lambda *values: frame(spark, SCHEMA, [dict(zip(SCHEMA.names, row)) for row in values])
+
+
+def test_an_unwritten_or_emptied_table_reads_as_empty(table, make):
+    assert rows(table.read()) == [] and table.read().schema == SCHEMA
+    table.truncate()
+    table.append(make(("p", "a", 1)))
+    table.truncate()
+    assert rows(table.read()) == [] and table.read().schema == SCHEMA
+
+
+def test_a_batch_is_taken_once_for_each_writer(table, make):
+    for batch in [Batch("x", 0), Batch("x", 0), Batch("x", 1), Batch("x", 0), Batch("y", 0)]:
+        table.append(make(("p", *batch)), batch)
+    assert rows(table.read()) == [("p", "x", 0), ("p", "x", 1), ("p", "y", 0)]
+
+
+def test_a_replayed_batch_does_not_come_back_after_truncation(table, make):
+    table.append(make(("p", "a", 1)), Batch("x", 0))
+    table.truncate()
+    table.append(make(("p", "a", 1)), Batch("x", 0))
+    assert rows(table.read()) == []
+
+
+def test_upsert_matches_null_keys_and_leaves_other_partitions_untouched(table, make):
+    table.append(make(("p", "a", 1), ("p", None, 2), ("q", "a", 3), (None, "a", 4)))
+    untouched = [name for name in table.read().inputFiles() if "part=q" in name]
+    table.upsert(make(("p", None, 20), ("r", "a", 50), (None, "a", 40)), ["part", "key"])
+    assert rows(table.read(), "value") == [(1,), (3,), (20,), (40,), (50,)]
+    assert untouched and set(untouched) <= set(table.read().inputFiles())
+
+
+def test_a_failed_change_leaves_the_table_as_it_was(table, make):
+    table.append(make(("p", "a", 1)))
+    broken = make(("p", "b", 2)).withColumn("value", F.raise_error("planned").cast("long"))
+    with pytest.raises(Exception, match="planned"):
+        table.replace(broken)
+    assert rows(table.read()) == [("p", "a", 1)]
+
+
+def test_a_reader_keeps_seeing_the_state_it_started_with(table, make):
+    table.append(make(("p", "a", 1)))
+    before = table.read()
+    table.replace(before.withColumn("value", F.col("value") + 1))
+    assert rows(before, "value") == [(1,)] and rows(table.read(), "value") == [(2,)]
+
+
+def test_rewriting_keeps_concurrent_appends_and_refuses_a_stale_snapshot(table, make):
+    table.append(make(("p", "old", 1)))
+    snapshot = table.snapshot()
+    table.append(make(("p", "meanwhile", 2)))
+    table.rewrite(snapshot, make(("p", "new", 3)))
+    assert rows(table.read(), "key") == [("meanwhile",), ("new",)]
+    with pytest.raises(ConcurrentChangeError):
+        table.rewrite(snapshot, make(("p", "stale", 4)))
+
+
+def test_replaced_data_is_listed_but_never_deleted(table, make):
+    bystander = Path(table.location, "notes.txt")
+    table.append(make(("p", "a", 1)))
+    bystander.write_text("not the table's")
+    table.replace(make(("q", "b", 2)))
+    (retired,) = table.retired_folders()
+    assert retired.endswith("part=p") and Path(retired).is_dir() and bystander.exists()
+
+
+def test_a_location_cannot_change_its_schema(table, make):
+    table.append(make(("p", "a", 1)))
+    with pytest.raises(ValueError, match="another kind of table"):
+        save(make(("p", "a", 1)).drop("value"), table.location)
+
+
+def test_load_reads_tables_and_plain_parquet_alike(spark, table, make, tmp_path):
+    table.append(make(("p", "a", 1)))
+    make(("p", "a", 1)).write.parquet(str(tmp_path / "plain"))
+    for location in (table.location, str(tmp_path / "plain")):
+        assert rows(load(spark, location, SCHEMA)) == [("p", "a", 1)]
+
+
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+    with scratch_folder(spark, "test") as folder:
+        assert folder.location.startswith(shared_location(spark))
+        assert folder.create_text("file", "é") and not folder.create_text("file", "again")
+        assert folder.read_text("file") == "é"
+        neighbour = scratch_folder(spark, "test")
+        neighbour.create_text("file", "stays")
+    assert folder.names() == [] and neighbour.read_text("file") == "stays"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_location(SimpleNamespace(sparkContext=context, conf={}))
