@@ -95,7 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
-        options = subparsers.add_parser(name, help=description.split("\n\n")[0], description=description)
+        summary = description.split("\n\n")[0]
+        options = subparsers.add_parser(name, help=summary, description=description)
         for parameter in _parameters(command):
             _add_options(options, parameter)
         if command.inboxes:
@@ -126,13 +127,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
-        kind = str if default is None else type(default)
-        parser.add_argument(flag, type=kind, choices=choices, default=default, help=f"default: {default}")
+        kind, note = str if default is None else type(default), f"default: {default}"
+        parser.add_argument(flag, type=kind, choices=choices, default=default, help=note)
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--file-format", choices=["parquet", "json"], default="parquet")
-    parser.add_argument("--disorder-ms", type=int, default=0, help="how far inbox files may overlap")
+    parser.add_argument("--disorder-ms", type=int, default=0, help="how far files may overlap")
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running, with a batch at this interval: '10 seconds'")
     ending.add_argument("--close", action="store_true", help="end the stream and close all windows")

@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
-from fleettally.functions import ColumnOrName, as_column
+from fleettally.functions import ColumnOrName
 from fleettally.functions.values import let
 from fleettally.schemas import DOUBLE, STRING, record
 
 _MARKER = "s"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

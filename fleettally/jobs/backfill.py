@@ -8,8 +8,8 @@ from fleettally.operators.lateness import LatePolicy, dropped_transmissions, rol
 from fleettally.operators.messages import decode, is_valid, valid_messages
 from fleettally.operators.rollup import roll_up
 from fleettally.operators.timeliness import TEN_MINUTES, Tolerance, sums_with_stragglers
-from fleettally.schemas import DATE, PAYLOAD, SEND_LOG, WINDOW_KEY, WINDOW_SUMS, record
-from fleettally.sources.dataset import load_arrivals
+from fleettally.schemas import ARRIVAL, DATE, PAYLOAD, SEND_LOG, WINDOW_KEY, WINDOW_SUMS, record
+from fleettally.sources.dataset import load_for_parsing
 from fleettally.sources.scratch import cached, materialize
 from fleettally.sources.table import Batch, Table, load, save
 from fleettally.sources.totals import RunningRollup
@@ -48,7 +48,7 @@ def decode_archive(
     spark: SparkSession, arrivals: str, output: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write each delivery once: as a typed message, or to quarantine with its body and reason."""
-    with cached(_decoded(load_arrivals(spark, arrivals))) as decoded:
+    with cached(_decoded(load_for_parsing(spark, arrivals, ARRIVAL))) as decoded:
         messages = decoded.where(is_valid()).select("arrival_id", *PAYLOAD).distinct()
         return (
             save(messages.withColumn("event_time", F.timestamp_millis("dt")), output),
@@ -64,7 +64,7 @@ def backfill(
     windows: Tumbling = FIVE_SECONDS,
 ) -> DataFrame:
     """Sum all archived messages per window, however late they came, replacing earlier sums."""
-    with cached(_decoded(load_arrivals(spark, arrivals))) as decoded:
+    with cached(_decoded(load_for_parsing(spark, arrivals, ARRIVAL))) as decoded:
         save(_rejected(decoded), quarantine)
         return save_sums(roll_up(decoded.where(is_valid()), windows), output)
 
@@ -90,13 +90,14 @@ def merge_days(
 
     The archive must hold whole days only, because a day that has been merged is not read again.
     """
-    archive, rollup = load_arrivals(spark, arrivals), RunningRollup(spark, output)
+    archive, rollup = load_for_parsing(spark, arrivals, ARRIVAL), RunningRollup(spark, output)
     days = archive.select(F.unix_date(utc_date("enqueued_at"))).distinct().collect()
     for (day,) in sorted(days):
         start, end = (F.timestamp_millis(F.lit(number * DAY_MS)) for number in (day, day + 1))
         of_day = archive.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
         rollup.merge(valid_messages(of_day).withColumn("wt", windows.end("dt")), Batch("day", day))
-    return rollup.totals.read().withColumn("last_changed", utc_date("settled_at")).drop("settled_at")
+    totals = rollup.totals.read()
+    return totals.withColumn("last_changed", utc_date("settled_at")).drop("settled_at")
 
 
 def correct_late_arrivals(
@@ -114,7 +115,7 @@ def correct_late_arrivals(
     target = _sums_table(spark, sums)
     stored = target.read().select(*WINDOW_KEY, *(F.col(s).alias(f"old_{s}") for s in _SUMS))
     changed = materialize(
-        sums_with_stragglers(load_arrivals(spark, arrivals), tolerance, windows)
+        sums_with_stragglers(load_for_parsing(spark, arrivals, ARRIVAL), tolerance, windows)
         .where(F.col("recovered") > 0)
         .join(stored, list(WINDOW_KEY), "left")
         .where(~F.col("nbevents").eqNullSafe(F.col("old_nbevents")))

@@ -8,6 +8,7 @@ from fleettally.operators import documents as docs
 from fleettally.operators.dumps import newer_wins, newest_per_key, parse_dump
 from fleettally.schemas import DATE, DOCUMENT, DOUBLE, DUMP_LINE, LONG, STRING, TIMESTAMP, record
 from fleettally.sources.collection import Collection
+from fleettally.sources.dataset import load_for_parsing
 from fleettally.sources.scratch import cached
 from fleettally.sources.table import Table, load, save
 
@@ -27,6 +28,10 @@ KEYED_DOCUMENT = record(
 )
 
 
+def _parsed(spark: SparkSession, dump: str) -> DataFrame:
+    return parse_dump(load_for_parsing(spark, dump, DUMP_LINE))
+
+
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("accepted")).select(DUMP_LINE.names)
 
@@ -35,14 +40,14 @@ def scan_dump(
     spark: SparkSession, dump: str, output: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write a dump's documents as one typed table, and quarantine the lines that hold none."""
-    with cached(parse_dump(load(spark, dump, DUMP_LINE))) as parsed:
+    with cached(_parsed(spark, dump)) as parsed:
         documents = parsed.where("accepted").select("line_id", "kind", *DOCUMENT.names)
         return save(documents, output), save(_rejected(parsed), quarantine)
 
 
 def append_dump(spark: SparkSession, dump: str, collection: str, quarantine: str) -> None:
     """Add a dump's documents to a collection, replacing none, and quarantine the other lines."""
-    with cached(parse_dump(load(spark, dump, DUMP_LINE))) as parsed:
+    with cached(_parsed(spark, dump)) as parsed:
         save(_rejected(parsed), quarantine)
         Collection(spark, collection).append(parsed.where("accepted"))
 
@@ -67,7 +72,7 @@ def merge_dump(spark: SparkSession, dump: str, target: str, quarantine: str) ->
     The merge takes effect all at once, and merging the same dump again changes nothing.
     """
     table = _keyed_table(spark, target)
-    with cached(docs.with_typed_fields(parse_dump(load(spark, dump, DUMP_LINE)))) as lines:
+    with cached(docs.with_typed_fields(_parsed(spark, dump))) as lines:
         problem = F.when(F.col("accepted"), F.col("problem")).otherwise("rejected").alias("problem")
         save(lines.where(~docs.is_usable()).select(*DUMP_LINE.names, problem), quarantine)
         offered = newest_per_key(lines.where(docs.is_usable()))

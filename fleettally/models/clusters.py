@@ -94,11 +94,12 @@ def _refine(points: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.n
     """Lloyd's iteration over all devices: the final centres, and the means of their members."""
     point = F.struct("x", "y")
     while True:
+        distance = F.array_min(_distances(centres))
         groups = sorted(
             points.groupBy(_nearest(centres).alias("cluster"))
             .agg(
                 F.array(F.avg("x"), F.avg("y")).alias("mean"),
-                F.max_by(point, F.struct(F.array_min(_distances(centres)), point)).alias("farthest"),
+                F.max_by(point, F.struct(distance, point)).alias("farthest"),
                 (F.min(point) != F.max(point)).alias("divisible"),
             )
             .collect()

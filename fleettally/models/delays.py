@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import DAY_MS, MINUTE_MS, period_start
@@ -50,6 +52,11 @@ class Component(NamedTuple):
     mean_log_lag: float
     stddev_log_lag: float
 
+    def log_density(self, x: Column) -> Column:
+        """The logarithm of the weighted density at ``x``, up to a constant."""
+        z = (x - self.mean_log_lag) / self.stddev_log_lag
+        return math.log(self.weight) - math.log(self.stddev_log_lag) - z * z / 2
+
 
 def fit_lag_mixture(
     arrivals: DataFrame, typical_lags_ms: Sequence[int] = (50, 5_000, 270_000), iterations: int = 20
@@ -83,25 +90,19 @@ def fit_lag_mixture(
 
 def _improved(mixture: Sequence[Component], histogram: DataFrame) -> list[Component]:
     """One iteration: share each lag among the components, then refit them to their shares."""
+    x = F.col("x")
     alive = {k: component for k, component in enumerate(mixture) if component.weight > 0}
-    log_densities = [
-        f"{math.log(weight) - math.log(deviation)}D - pow((x - {mean}D) / {deviation}D, 2) / 2 AS l{k}"
-        for k, (weight, mean, deviation) in alive.items()
-    ]
+    log_densities = [component.log_density(x) for component in alive.values()]
     # Densities are taken relative to the greatest, so that they cannot all vanish.
-    peak = f"array_max(array({', '.join(f'l{k}' for k in alive)}))"
-    total = " + ".join(f"d{k}" for k in alive)
-    moments = (
-        histogram.selectExpr("x", "arrivals", *log_densities)
-        .selectExpr("x", "arrivals", *(f"exp(l{k} - {peak}) AS d{k}" for k in alive))
-        .selectExpr(
-            *(f"arrivals * d{k} / ({total}) AS w{k}" for k in alive),
-            *(f"x - {component.mean_log_lag}D AS e{k}" for k, component in alive.items()),
-        )
-        .selectExpr(*(f"array(sum(w{k}), sum(w{k} * e{k}), sum(w{k} * e{k} * e{k}))" for k in alive))
-        .first()
-    )
+    peak = reduce(F.greatest, log_densities)
+    densities = {f"density_{k}": F.exp(value - peak) for k, value in zip(alive, log_densities)}
+    per_density = F.col("arrivals") / reduce(add, map(F.col, densities))
+
+    def sums(k: int) -> Column:
+        share, offset = F.col(f"density_{k}") * per_density, x - mixture[k].mean_log_lag
+        return F.array(F.sum(share), F.sum(share * offset), F.sum(share * offset * offset))
 
+    moments = histogram.withColumns(densities).agg(*map(sums, alive)).first()
     improved = [component._replace(weight=0.0) for component in mixture]
     everyone = sum(members for members, _, _ in moments)
     for k, (members, offsets, squares) in zip(alive, moments):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.values import NOISE, denoised, once, or_zero
+from fleettally.functions.values import NOISE, denoised, let, once, or_zero
 from fleettally.operators.rollup import distinct_messages, window_means
 from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.partitioning.medians import with_median
@@ -66,7 +66,7 @@ def _clip_within_rows(values: DataFrame, sigmas: float) -> DataFrame:
 
         bounds = _bounds(state["mean"], state["deviation"], sigmas)
         inside = F.filter(state["kept"], lambda x: x.between(*bounds))
-        return F.when(state["settled"], state).otherwise(F.transform(F.array(inside), next_state)[0])
+        return F.when(state["settled"], state).otherwise(let(inside, next_state))
 
     # Every pass but the last discards a value, so one step per value always reaches the end.
     everything = F.col("values")

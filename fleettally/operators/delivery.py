@@ -75,8 +75,10 @@ def difference_causes(
 
 
 def audit_messages(log: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per message id: times sent and received, and ``lost``, ``unlogged``, ``altered`` or
-    ``delivered``."""
+    """Per message id, how often it was sent and received, and its status.
+
+    That is ``lost``, ``unlogged``, ``altered`` (some arrival was never logged so) or ``delivered``.
+    """
     sides = union_shapes(
         log.select(*PAYLOAD, "st"),
         once_per_arrival(valid_messages(arrivals), *PAYLOAD, "enqueued_at"),
@@ -111,10 +113,8 @@ def transit_times(log: DataFrame, arrivals: DataFrame) -> DataFrame:
     reading = ["di", "id", "dt"]
     # Send times are never negative, so an entry of -1 ahead of all others means "was logged".
     only_later = -1
-    entries = F.array(
-        F.struct(F.lit(None).cast("long").alias("at_ms"), F.lit(only_later).cast("long").alias("st")),
-        F.struct(F.col("st").alias("at_ms"), "st"),
-    )
+    was_logged = F.struct(F.lit(None).alias("at_ms"), F.lit(only_later).alias("st"))
+    entries = F.array(was_logged, F.struct(F.col("st").alias("at_ms"), "st"))
     received = materialize(
         once_per_arrival(
             valid_messages(arrivals), *reading, F.unix_millis("enqueued_at").alias("at_ms")

@@ -139,6 +139,7 @@ def cancelling_neighbours(documents: DataFrame) -> DataFrame:
     )
     opposite = F.struct((F.col("slot") + 1).alias("slot"), (-F.col("delta")).alias("delta"))
     cancelled = F.lead(F.struct("slot", "delta")).over(blocks.window) == opposite
+    direction = F.when(F.col("delta") < 0, "counted_early").otherwise("counted_late")
     return (
         blocks.gather(blocks.spread(wrong).withColumn("cancelled", cancelled))
         .where("cancelled")
@@ -146,7 +147,7 @@ def cancelling_neighbours(documents: DataFrame) -> DataFrame:
             *SENSOR,
             F.col("window_end").alias("edge"),
             F.col("delta").alias("earlier_delta"),
-            F.when(F.col("delta") < 0, "counted_early").otherwise("counted_late").alias("direction"),
+            direction.alias("direction"),
         )
     )
 
@@ -159,8 +160,9 @@ def label_offsets(documents: DataFrame) -> DataFrame:
     expected = current_windows(documents, ["devicetime"])
     matches = _matches_by_offset(expected, current_windows(documents, ["downstream"]))
     offset = F.col("offset_minutes")
+    preference = F.struct(-F.col("matches"), F.abs(offset), offset)
     best = matches.groupBy("di").agg(
-        F.min_by(offset, F.struct(-F.col("matches"), F.abs(offset), offset)).alias("offset_minutes"),
+        F.min_by(offset, preference).alias("offset_minutes"),
         F.max("matches").alias("matches"),
         F.max(F.when(offset == 0, F.col("matches"))).alias("matches_unshifted"),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 from fleettally.functions.labels import parse_label, sender_label, stream_label
 from fleettally.functions.values import once
 
-# The fields in which each kind of document keeps its sums of m1 and m2.
+
+class SumFields(NamedTuple):
+    """The fields in which a kind of document keeps its sums of the two measures."""
+
+    m1: str
+    m2: str
+
+
 SUM_FIELDS = {
-    "devicetime": ("sm1_inject_devicetime", "sm2_inject_devicetime"),
-    "sendtime": ("sm1_inject_sendtime", "sm2_inject_sendtime"),
-    "downstream": ("sm1", "sm2"),
+    "devicetime": SumFields("sm1_inject_devicetime", "sm2_inject_devicetime"),
+    "sendtime": SumFields("sm1_inject_sendtime", "sm2_inject_sendtime"),
+    "downstream": SumFields("sm1", "sm2"),
 }
 KINDS = tuple(SUM_FIELDS)
 NO_KIND = "other"
@@ -24,17 +32,18 @@ DOCUMENT_KEY = ("kind", *WINDOW)
 DOCUMENT_VALUES = ("doc_id", "stored_at", "m1_sum", "m2_sum", "nbevents")
 
 
-def _by_kind(values: Sequence[Column | str]) -> Column:
-    """The value, given in the order of ``KINDS``, for the first kind whose m1 sum is present."""
-    choice = F
-    for (m1_field, _), value in zip(SUM_FIELDS.values(), values):
-        choice = choice.when(F.col(m1_field).isNotNull(), value)
-    return choice
+def has_sums_of(kind: str) -> Column:
+    """Whether a document has this kind's m1 sum. Zero is a sum."""
+    return F.col(SUM_FIELDS[kind].m1).isNotNull()
 
 
 def document_kind() -> Column:
-    """A document's kind, told by the first m1 sum it has, or ``other``. Zero is a sum."""
-    return _by_kind(KINDS).otherwise(NO_KIND)
+    """The first kind whose m1 sum a document has, or ``other``."""
+    return F.coalesce(*(F.when(has_sums_of(kind), kind) for kind in KINDS), F.lit(NO_KIND))
+
+
+def _m1_sum() -> Column:
+    return F.coalesce(*(fields.m1 for fields in SUM_FIELDS.values()))
 
 
 def to_documents(sums: DataFrame, kind: str) -> DataFrame:
@@ -61,7 +70,7 @@ def with_typed_fields(documents: DataFrame) -> DataFrame:
 
     The problem is ``no_kind``, ``bad_label`` or ``missing_key``, and null for a usable document.
     """
-    m1_fields, m2_fields = zip(*SUM_FIELDS.values())
+    m2_sums = [F.when(F.col("kind") == kind, F.col(SUM_FIELDS[kind].m2)) for kind in KINDS]
     problem = (
         F.when(F.col("kind") == NO_KIND, "no_kind")
         .when(F.col("window_end").isNull(), "bad_label")
@@ -69,14 +78,8 @@ def with_typed_fields(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.withColumn("window_end", once(parse_label("wt")))
-        .withColumns(
-            {
-                "kind": document_kind(),
-                "m1_sum": F.coalesce(*m1_fields),
-                "m2_sum": _by_kind([F.col(name) for name in m2_fields]),
-            }
-        )
-        .withColumn("problem", problem)
+        .withColumn("kind", document_kind())
+        .withColumns({"m1_sum": _m1_sum(), "m2_sum": F.coalesce(*m2_sums), "problem": problem})
     )
 
 
@@ -88,7 +91,7 @@ def is_usable() -> Column:
 def usable_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The usable documents of the given kinds, with their typed fields."""
     # Implied by the test of `kind`, but in a form that Parquet statistics can answer.
-    present = reduce(or_, (F.col(SUM_FIELDS[kind][0]).isNotNull() for kind in kinds))
+    present = reduce(or_, map(has_sums_of, kinds))
     typed = with_typed_fields(documents.where(present))
     return typed.where(is_usable() & F.col("kind").isin(*kinds))
 
@@ -103,6 +106,7 @@ def current_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> Dat
 
     ``versions`` counts the key's documents and ``conflicting`` tells if their m1 sums differ.
     """
+    values = [f"current.{name}" for name in DOCUMENT_VALUES]
     return (
         usable_documents(documents, kinds)
         .groupBy(*DOCUMENT_KEY)
@@ -111,7 +115,7 @@ def current_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> Dat
             F.count("*").alias("versions"),
             (F.min("m1_sum") != F.max("m1_sum")).alias("conflicting"),
         )
-        .select(*DOCUMENT_KEY, *(f"current.{v}" for v in DOCUMENT_VALUES), "versions", "conflicting")
+        .select(*DOCUMENT_KEY, *values, "versions", "conflicting")
     )
 
 
@@ -157,9 +161,8 @@ def growth(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per kind and device, the documents in two states of a collection and the later m1 total."""
     states = union_shapes(before, after.withColumn("later", F.lit(True)))
     later = F.col("later").isNotNull()
-    m1_sum = F.coalesce(*(m1_field for m1_field, _ in SUM_FIELDS.values()))
     return states.groupBy(document_kind().alias("kind"), "di").agg(
         F.count_if(~later).alias("documents_before"),
         F.count_if(later).alias("documents_after"),
-        F.sum(F.when(later, m1_sum)).alias("m1_total"),
+        F.sum(F.when(later, _m1_sum())).alias("m1_total"),
     )

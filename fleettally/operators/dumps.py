@@ -58,7 +58,8 @@ def newer_wins(held: DataFrame, offered: DataFrame) -> DataFrame:
         return documents.select(*DOCUMENT_KEY, F.struct(*DOCUMENT_VALUES, "action").alias(name))
 
     old, new = F.col("old"), F.col("new")
-    replaced = F.when(new["stored_at"] > old["stored_at"], new.withField("action", F.lit("updated")))
+    is_newer = new["stored_at"] > old["stored_at"]
+    replaced = F.when(is_newer, new.withField("action", F.lit("updated")))
     return (
         packed(held, "old")
         .join(packed(offered, "new"), list(DOCUMENT_KEY), "full")

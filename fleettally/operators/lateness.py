@@ -56,7 +56,9 @@ def dropped_transmissions(log: DataFrame, policy: LatePolicy) -> DataFrame:
     return log.where(policy.event_ms().isNull())
 
 
-def roll_up_under(log: DataFrame, policy: LatePolicy, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
+def roll_up_under(
+    log: DataFrame, policy: LatePolicy, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The window sums that the policy leads to.
 
     ``moved_in`` counts messages that were read in another window. Clamping can move the copies
@@ -80,19 +82,17 @@ def sweep_tolerances(
     if not 0 < len(policies) < 64:
         raise ValueError("a sweep takes from 1 to 31 tolerances")
 
+    def sum_under(bit: int) -> Column:
+        counted = F.bit_get("policies", F.lit(bit)) == 1
+        return F.sum(F.when(counted, F.col("m1"))).alias(f"m1_{bit}")
+
     sums = (
         log.select(*PAYLOAD, F.inline(_placements(policies, windows)))
         .where(F.col("wt").isNotNull())
         .groupBy("wt", *PAYLOAD)
         .agg(F.bit_or("policies").alias("policies"), F.sum("expected").alias("expected"))
         .groupBy(*WINDOW_KEY)
-        .agg(
-            F.sum("expected").alias("expected"),
-            *(
-                F.sum(F.when(F.bit_get("policies", F.lit(bit)) == 1, F.col("m1"))).alias(f"m1_{bit}")
-                for bit in range(len(policies))
-            ),
-        )
+        .agg(F.sum("expected").alias("expected"), *map(sum_under, range(len(policies))))
     )
 
     def outcome(policy: LatePolicy, actual: Column) -> Column:

@@ -59,6 +59,11 @@ def decode(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def has_usual_layout() -> Column:
+    """Whether ``body`` is a valid message of just four plain strings and two numbers."""
+    return F.col("body").rlike(_USUAL_LAYOUT)
+
+
 def is_valid() -> Column:
     """Whether a decoded row is a valid message."""
     return F.col("reason").isNull()
@@ -82,7 +87,7 @@ def once_per_arrival(arrivals: DataFrame, *columns: Column | str) -> DataFrame:
 @cache
 def _parsed_unless_usual() -> Column:
     parsed = let(strict_json.parse("body", PAYLOAD), _from_object)
-    return F.when(F.col("body").rlike(_USUAL_LAYOUT), None).otherwise(parsed)
+    return F.when(has_usual_layout(), None).otherwise(parsed)
 
 
 def _message(values: dict[str, Column], reason: Column) -> Column:

@@ -31,4 +31,4 @@ def with_expiry_outcome(documents: DataFrame, registry: DataFrame, retention_ms:
 def obsolete_documents(documents: DataFrame, current: DataFrame) -> DataFrame:
     """The documents that are not ``current``, with their ``problem`` or else ``superseded``."""
     typed = with_typed_fields(documents.join(current.select("doc_id"), "doc_id", "anti"))
-    return typed.select(*documents.columns, F.coalesce("problem", F.lit("superseded")).alias("problem"))
+    return typed.select(*documents.columns, "problem").fillna({"problem": "superseded"})

@@ -33,7 +33,8 @@ def window_periods(documents: DataFrame) -> DataFrame:
 
 def condense(periods: DataFrame, length_ms: int) -> DataFrame:
     """Add up periods into longer ones, which can in turn be condensed."""
-    return periods.groupBy(period_start("period_start", length_ms).alias("period_start"), *SENSOR).agg(
+    start = period_start("period_start", length_ms).alias("period_start")
+    return periods.groupBy(start, *SENSOR).agg(
         *(F.sum(name).alias(name) for name in ("windows", "sm1", "sm2", "nbevents")),
         F.max("peak_sm1").alias("peak_sm1"),
     )

@@ -17,8 +17,7 @@ _LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99, "p999_ms": 0.999
 
 
 def hourly_sketches(arrivals: DataFrame) -> DataFrame:
-    """Per hour of arrival, the number of valid deliveries and HyperLogLog sketches of their
-    devices and message ids."""
+    """Per hour, the count of valid rows and HyperLogLog sketches of their devices and ids."""
     return (
         valid_messages(arrivals)
         .groupBy(period_start("enqueued_at", HOUR_MS).alias("hour"))
@@ -56,8 +55,7 @@ def distinct_traffic(sketches: DataFrame) -> DataFrame:
 
 
 def lag_quantiles(arrivals: DataFrame) -> DataFrame:
-    """Percentiles and the exact maximum of the delay from reading to arrival, per day and
-    category."""
+    """Percentiles and the exact maximum of the arrival delay, per day and category."""
     lags = once_per_arrival(
         valid_messages(arrivals),
         utc_date("enqueued_at").alias("arrival_date"),

@@ -1,15 +1,15 @@
 """The hub's view of the fleet: load, message formats, and who is sending."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions import strict_json
 from fleettally.functions.times import MINUTE_MS, period_start, utc_date
-from fleettally.functions.values import once, or_zero
+from fleettally.functions.values import let, or_zero
 from fleettally.operators.documents import union_shapes
-from fleettally.operators.messages import decode, once_per_arrival
+from fleettally.operators.messages import decode, has_usual_layout, once_per_arrival
 from fleettally.partitioning.hot_keys import HotKeys
-from fleettally.schemas import PAYLOAD, STRING
+from fleettally.schemas import PAYLOAD, STRING, WIRE_MESSAGE
 
 
 def partition_load(arrivals: DataFrame) -> DataFrame:
@@ -45,29 +45,40 @@ def field_profile(arrivals: DataFrame) -> DataFrame:
     """Per day, the top-level fields and JSON types in the bodies, valid as messages or not.
 
     Each body is first reduced to its shape, the list of its fields and types. A sender uses few
-    shapes, so they are counted before being taken apart.
+    shapes, so they are counted before being taken apart. The usual shape needs no parsing.
     """
-    fields = F.col("fields")
-    shape = F.transform(
-        F.array_distinct(F.map_keys(fields)),
-        lambda key: F.struct(
-            strict_json.typed(key, STRING).alias("field_name"),
-            strict_json.type_name(fields[key]).alias("json_type"),
-        ),
+    usual = has_usual_layout()
+    shapes = once_per_arrival(
+        arrivals,
+        utc_date("enqueued_at").alias("arrival_date"),
+        "sender",
+        usual.alias("usual"),
+        F.when(~usual, let(strict_json.parse("body"), _shape)).alias("shape"),
     )
-    objects = arrivals.withColumn("fields", once(strict_json.parse("body")))
-    day = utc_date("enqueued_at").alias("arrival_date")
+    usual_types = {f.name: "string" if f.dataType == STRING else "number" for f in WIRE_MESSAGE}
+    usual_shape = F.array([_shape_entry(*map(F.lit, entry)) for entry in usual_types.items()])
+    shape = F.when(F.col("usual"), usual_shape).otherwise(F.col("shape"))
     return (
-        once_per_arrival(objects, day, "sender", shape.alias("shape"))
-        .groupBy("arrival_date", "sender", "shape")
+        shapes.groupBy("arrival_date", "sender", "usual", "shape")
         .count()
-        .select("arrival_date", "sender", "count", F.inline("shape"))
+        .select("arrival_date", "sender", "count", F.inline(shape))
         .groupBy("arrival_date", "field_name", "json_type")
         .agg(F.sum("count").alias("arrivals"), F.count_distinct("sender").alias("senders"))
         .withColumn("known", F.col("field_name").isin(*PAYLOAD))
     )
 
 
+def _shape(fields: Column) -> Column:
+    def entry(name: Column) -> Column:
+        return _shape_entry(strict_json.typed(name, STRING), strict_json.type_name(fields[name]))
+
+    return F.transform(F.array_distinct(F.map_keys(fields)), entry)
+
+
+def _shape_entry(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
 def audit_registry(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
     """Per device: ``unregistered``, ``silent`` or ``active``, and its suspicious arrivals.
 

@@ -14,7 +14,8 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner or left join that keeps the left side's key columns."""
     others = [f"other.{name}" for name in right.columns if name not in keys]
-    joined = left.alias("anchor").join(right.alias("other"), same_keys("anchor", "other", keys), how)
+    matching = same_keys("anchor", "other", keys)
+    joined = left.alias("anchor").join(right.alias("other"), matching, how)
     return joined.select("anchor.*", *others)
 
 

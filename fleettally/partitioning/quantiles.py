@@ -28,12 +28,14 @@ def exact_quantiles(
         counts.groupBy(F.shiftright("exact", top).alias("value"))
         .agg(F.sum("count").alias("rows"))
         .withColumn("permille", F.explode(F.lit(sorted(set(permilles)))))
-        .withColumns({"total": F.sum("rows").over(Window.partitionBy("permille")), "below": F.lit(0)})
+        .withColumn("total", F.sum("rows").over(Window.partitionBy("permille")))
+        .withColumn("below", F.lit(0))
     )
     for shift in lower:
         one_per_quantile = F.broadcast(found)
+        shares_bits = F.shiftright("exact", shift + _DIGIT_BITS) == F.col("value")
         found = _holding_quantile(
-            counts.join(one_per_quantile, F.shiftright("exact", shift + _DIGIT_BITS) == F.col("value"))
+            counts.join(one_per_quantile, shares_bits)
             .groupBy("permille", "total", "below", F.shiftright("exact", shift).alias("value"))
             .agg(F.sum("count").alias("rows"))
         )

@@ -61,8 +61,8 @@ def device_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEVICE_DOCUMENTS_SQL = f"""
 {SCAN_COLLECTION_SQL}
-WHERE di = (
-    SELECT di FROM window_docs WHERE di IS NOT NULL GROUP BY di ORDER BY count(*) DESC, di LIMIT 1)"""
+WHERE di = (SELECT di FROM window_docs WHERE di IS NOT NULL
+            GROUP BY di ORDER BY count(*) DESC, di LIMIT 1)"""
 
 
 def collection_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +175,9 @@ FROM doc_exports LEFT JOIN dumped USING (line_id)"""
 
 def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A collection's documents per kind and device before and after a dump is appended."""
-    collection = _stored_copy(spark, data_dir)
+    collection, dump = _stored_copy(spark, data_dir), table_location(data_dir, "doc_exports")
     before, quarantine = collection.read(), scratch_folder(spark, "append") / "quarantine"
-    dumps.append_dump(spark, table_location(data_dir, "doc_exports"), collection.location, quarantine)
+    dumps.append_dump(spark, dump, collection.location, quarantine)
     return documents.growth(before, collection.read())
 
 

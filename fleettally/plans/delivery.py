@@ -28,8 +28,7 @@ FROM logged e FULL JOIN ({sql.rolled_up("valid")}) r USING (wt, di, c)"""
 
 
 def exception_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wrong window's difference, traced to lost, untimely, unlogged or doubly logged
-    messages."""
+    """Each window's difference, traced to lost, untimely, unlogged or doubly logged messages."""
     return delivery.difference_causes(*_both_ends(spark, data_dir))
 
 

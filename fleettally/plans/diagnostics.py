@@ -90,7 +90,8 @@ starts AS (
               IS DISTINCT FROM INTERVAL 5 SECOND AS is_start
     FROM expected WHERE is_exception),
 numbered AS (
-    SELECT *, sum(is_start::INT) OVER (PARTITION BY di, c ORDER BY window_end) AS streak FROM starts)
+    SELECT *, sum(is_start::INT) OVER (PARTITION BY di, c ORDER BY window_end) AS streak
+    FROM starts)
 SELECT di, c, min(window_end) - INTERVAL 5 SECOND AS range_start, max(window_end) AS range_end,
        count(*) AS windows, count(*) - count(m1_downstream) AS missing,
        sum(delta)::BIGINT AS m1_delta
@@ -141,10 +142,10 @@ def label_offset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_OFFSET_DETECTION_SQL = f"""
 WITH {sql.DOCUMENTS},
 tried AS (
-    SELECT e.di, o.minutes::INT AS offset_minutes, count(*) AS windows, count(w.di) AS matches
-    FROM expected e CROSS JOIN generate_series(-720, 840, 15) o(minutes)
+    SELECT e.di, shift::INT AS offset_minutes, count(*) AS windows, count(w.di) AS matches
+    FROM (SELECT *, unnest(generate_series(-720, 840, 15)) AS shift FROM expected) e
     LEFT JOIN windows w ON w.di = e.di AND w.c = e.c AND w.m1_downstream = e.m1_devicetime
-                       AND w.window_end = e.window_end - to_minutes(o.minutes)
+                       AND w.window_end = e.window_end - to_minutes(shift)
     GROUP BY 1, 2)
 SELECT di, windows, offset_minutes, matches,
        max(matches) FILTER (offset_minutes = 0) OVER (PARTITION BY di) AS matches_unshifted

@@ -72,8 +72,7 @@ WHERE r.nbevents IS DISTINCT FROM s.nbevents"""
 
 
 def late_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event time of each transmission if those over a minute late are kept, dropped or
-    clamped."""
+    """Each transmission's event time if those over a minute late are kept, dropped or clamped."""
     times = {
         f"{action}_time": F.timestamp_millis(LatePolicy(action).event_ms())
         for action in ("keep", "drop", "clamp")

@@ -17,7 +17,8 @@ def multi_resolution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTI_RESOLUTION_ROLLUP_SQL = f"""
 WITH {sql.DOCUMENTS}
-SELECT resolution, date_trunc(resolution, window_end - INTERVAL 5 SECOND)::TIMESTAMP AS period_start,
+SELECT resolution,
+       date_trunc(resolution, window_end - INTERVAL 5 SECOND)::TIMESTAMP AS period_start,
        di, c, count(*) AS windows, sum(sm1)::BIGINT AS sm1, sum(sm2) AS sm2,
        sum(nbevents)::BIGINT AS nbevents, max(sm1) AS peak_sm1
 FROM latest, (VALUES ('minute'), ('hour'), ('day')) r(resolution)

@@ -14,9 +14,9 @@ from fleettally.plans import shared_sql as sql
 from fleettally.plans.collection import SCAN_COLLECTION_SQL
 from fleettally.schemas import PAYLOAD, TIMESTAMP, WINDOW_SUMS
 from fleettally.sources.collection import Collection
-from fleettally.sources.dataset import read_table, table_location
+from fleettally.sources.dataset import TABLES, read_table, table_location
 from fleettally.sources.scratch import scratch_folder
-from fleettally.sources.table import save
+from fleettally.sources.table import load, save
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup, state
 from fleettally.streaming.drill import CrashingCollection
 from fleettally.streaming.inbox import Inbox
@@ -27,7 +27,8 @@ _CLOCKS = {"hub_messages": "enqueued_at", "send_log": "st", "window_docs": "stor
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, slice_ms: int | None = None) -> Replay:
-    return Replay(read_table(spark, data_dir, table), _CLOCKS[table], slice_ms)
+    archive = load(spark, table_location(data_dir, table), TABLES[table])
+    return Replay(archive, _CLOCKS[table], slice_ms)
 
 
 def _final_result(
@@ -196,7 +197,8 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DEVICE_SESSIONS_SQL = """
 WITH deliveries AS (
-    SELECT DISTINCT arrival_id, sender, epoch_ms(enqueued_at) AS ms, coalesce(strlen(body), 0) AS size
+    SELECT DISTINCT arrival_id, sender, epoch_ms(enqueued_at) AS ms,
+           coalesce(strlen(body), 0) AS size
     FROM hub_messages),
 gaps AS (SELECT *, ms - lag(ms) OVER (PARTITION BY sender ORDER BY ms) AS gap FROM deliveries),
 numbered AS (
@@ -245,7 +247,10 @@ LEFT JOIN (FROM usable WHERE kind = 'downstream') d
 def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the logged messages that did not reach the hub within two minutes."""
     sink = scratch_folder(spark, "timeouts") / "alerts"
-    with _replay(spark, data_dir, "send_log") as log, _replay(spark, data_dir, "hub_messages") as hub:
+    with (
+        _replay(spark, data_dir, "send_log") as log,
+        _replay(spark, data_dir, "hub_messages") as hub,
+    ):
         job = checks.timeouts_job(log.inbox, hub.inbox, sink, log.progress)
         log.play(job, hub)
     return job.read()

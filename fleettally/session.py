@@ -5,28 +5,42 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that prints times in UTC; master and sizing come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    """A session for these jobs; master and sizing come from ``spark-submit``."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        # Streams and iterations run the same plans again and again; keep their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle of this session is divided into, at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of ``settings`` that the session has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, and restore the session's own afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

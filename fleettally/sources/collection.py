@@ -16,7 +16,8 @@ class Collection:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        self._table = Table(spark, location, record(DOCUMENT, kind=STRING), ["kind"])
+        schema = record(DOCUMENT, kind=STRING)
+        self._table = Table(spark, location, schema, ["kind"], rebalance=False)
 
     def read(self) -> DataFrame:
         """Every document as it is now; fields that its shape lacks are null."""

@@ -1,6 +1,7 @@
 """Reading inputs: any stored table, and the six tables of a dataset folder by their names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleettally import schemas
 from fleettally.sources.table import load
@@ -22,17 +23,17 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a dataset folder, read with its declared schema."""
-    location, schema = table_location(data_dir, name), TABLES[name]
-    return load_arrivals(spark, location) if schema == schemas.ARRIVAL else load(spark, location, schema)
+    reader = load_for_parsing if name in ("hub_messages", "doc_exports") else load
+    return reader(spark, table_location(data_dir, name), TABLES[name])
 
 
-def load_arrivals(spark: SparkSession, location: str) -> DataFrame:
-    """Archived arrivals, in at least one partition per core.
+def load_for_parsing(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A table of JSON texts, whose first column is their id, in enough partitions for all cores.
 
-    Decoding costs far more than reading, so an archive that is too small to be read by every
-    core is worth dealing out first. A larger one is left as it is.
+    Parsing costs far more than reading, so a table that is too small to be read by most cores is
+    worth dealing out first. A larger one is left as it is.
     """
-    arrivals, cores = load(spark, location, schemas.ARRIVAL), spark.sparkContext.defaultParallelism
-    if 2 * arrivals.rdd.getNumPartitions() > cores:
-        return arrivals
-    return arrivals.repartition(cores, "arrival_id")
+    texts, cores = load(spark, location, schema), spark.sparkContext.defaultParallelism
+    if 2 * texts.rdd.getNumPartitions() > cores:
+        return texts
+    return texts.repartition(cores, schema.names[0])

@@ -26,6 +26,11 @@ class Folder:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._path(self.location).getFileSystem(settings)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a disk or share is."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path(self.location))
@@ -72,5 +77,9 @@ class OwnFolder(Folder):
     def __enter__(self) -> "OwnFolder":
         return self
 
-    def __exit__(self, *_exception) -> None:
+    def __exit__(self, *_exception: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
         self._fs.delete(self._path(self.location), True)

@@ -18,7 +18,6 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettally.functions.values import same_keys
@@ -66,7 +65,11 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """A table at ``location``, which reads as empty until something is written to it."""
+    """A table at ``location``, which reads as empty until something is written to it.
+
+    With ``rebalance``, rows are shuffled by partition before a write. That gives few files per
+    partition while a large one is still split among tasks, and pays when partitions are many.
+    """
 
     def __init__(
         self,
@@ -74,11 +77,13 @@ class Table:
         location: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.location = location
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._rebalance = rebalance
         self._data = Folder(spark, f"{location}/data")
         self._log = Folder(spark, f"{location}/_commits")
 
@@ -177,8 +182,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid4().hex}"
         rows = rows.select(self.schema.names)
-        if self.partition_by:
-            # Gives few files per partition, while a large partition is still split among tasks.
+        if self.partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._data / name)
         return self._leaves(name)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import utc_date
-from fleettally.functions.values import same_keys
+from fleettally.operators.documents import union_shapes
 from fleettally.operators.rollup import measure_sums
-from fleettally.schemas import DATE, LONG, MESSAGE, PAYLOAD, TIMESTAMP, WINDOW_KEY, WINDOW_SUMS, record
-from fleettally.sources.scratch import materialize
+from fleettally.schemas import DATE, LONG, MESSAGE, TIMESTAMP, WINDOW_KEY, WINDOW_SUMS, record
+from fleettally.sources.scratch import cached, materialize
 from fleettally.sources.table import Batch, Table
 
 REVISED_SUMS = record(WINDOW_SUMS, revisions=LONG, settled_at=TIMESTAMP, wt_date=DATE)
@@ -68,16 +68,19 @@ class RunningRollup:
         """
         if self.includes(batch):
             return
-        identity = [*PAYLOAD, "wt"]
-        offered = materialize(
-            messages.groupBy(*identity, utc_date("wt").alias("wt_date")).agg(
-                F.min("enqueued_at").alias("enqueued_at")
+        dated = messages.withColumn("wt_date", utc_date("wt"))
+        with cached(dated.select(*COUNTED_MESSAGE.names, "enqueued_at")) as offered:
+            dates = [row.wt_date for row in offered.select("wt_date").distinct().collect()]
+            counted = self._ledger.read().where(F.col("wt_date").isin(dates))
+            # Stacked and not joined, so that copies and old messages go in the same shuffle.
+            new = materialize(
+                union_shapes(offered, counted)
+                .groupBy(COUNTED_MESSAGE.names)
+                .agg(
+                    F.min("enqueued_at").alias("enqueued_at"),
+                    F.every(F.col("enqueued_at").isNotNull()).alias("is_new"),
+                )
+                .where("is_new")
             )
-        )
-        dates = [row.wt_date for row in offered.select("wt_date").distinct().collect()]
-        counted = self._ledger.read().where(F.col("wt_date").isin(dates)).alias("counted")
-        new = materialize(
-            offered.alias("offered").join(counted, same_keys("offered", "counted", identity), "anti")
-        )
         self.totals.add(new, batch)
         self._ledger.append(new, batch)

@@ -27,8 +27,8 @@ def retimed(rows: DataFrame, event_ms: Column) -> DataFrame:
     Windows can then be of device time while the hub's clock closes them, so a device whose clock
     runs ahead cannot close the windows of others.
     """
-    marking = rows.schema[EVENT_TIME].metadata
-    return rows.withColumn(EVENT_TIME, F.timestamp_millis(event_ms)).withMetadata(EVENT_TIME, marking)
+    moved = rows.withColumn(EVENT_TIME, F.timestamp_millis(event_ms))
+    return moved.withMetadata(EVENT_TIME, rows.schema[EVENT_TIME].metadata)
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class Inbox:
 
     def heartbeat(self, at_ms: int) -> None:
         """Promise that no row with a clock before this time will follow."""
-        beat = self.spark.range(1, numPartitions=1).select(F.lit(at_ms).cast(LONG).alias(_HEARTBEAT))
+        beat = self.spark.range(at_ms, at_ms + 1, numPartitions=1).toDF(_HEARTBEAT)
         beat.write.mode("append").format(self.file_format).save(f"{self.location}/heartbeats")
 
     def close(self) -> None:

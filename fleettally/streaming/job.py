@@ -9,13 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fleettally.session import default_settings
+from fleettally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
+from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import cached
 from fleettally.sources.table import Batch
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+STATE_IN_MEMORY = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
+
+_DEFAULTS = {
+    # State grows with the message rate, so it must not have to fit on the heap.
+    STATE_STORE_SETTING: STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merges a busy key's rows into sessions before they are shuffled to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# On a mounted folder, renames are atomic and Hadoop keeps checksums anyway. Spark's usual way to
+# get both would start some twenty processes for each state file there.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -35,16 +54,11 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger`` and return without waiting."""
-        settings = {
-            # A stream's partitions are never coalesced, and each saves its state with every batch.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # State grows with the message rate, so it must not have to fit on the heap.
-            STATE_STORE_SETTING: STATE_ON_DISK,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            # Merges a busy key's rows into sessions before they are shuffled to one task.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        }
-        with default_settings(self.spark, settings):
+        # A stream's partitions are never coalesced, and each saves its state with every batch.
+        defaults = _DEFAULTS | {SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        if Folder(self.spark, self.progress).is_mounted:
+            defaults |= _MOUNTED_FOLDER_DEFAULTS
+        with temporary_settings(self.spark, unless_chosen(self.spark, defaults)):
             return self.writer.trigger(**trigger).start(checkpointLocation=self.progress)
 
     def run(self, restarts: int = 0) -> list[StreamingQueryProgress]:

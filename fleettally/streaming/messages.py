@@ -75,7 +75,9 @@ def ingest_job(
     return to_batches(landed, zone.append, zone.read, progress, "update")
 
 
-def dedup_job(inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES) -> StreamJob:
+def dedup_job(
+    inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
+) -> StreamJob:
     """Append each timely message to the ``sink`` table at once, and ignore its later copies.
 
     A message is forgotten when the hub's clock shows that no timely copy can arrive any more.

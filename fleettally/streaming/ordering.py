@@ -72,8 +72,10 @@ class HighWaterMarks:
 def adjust_job(
     inbox: Inbox, sink: str, progress: str, tolerance_ms: int = 5 * SECOND_MS
 ) -> StreamJob:
-    """Append each send-log row to the ``sink`` table, with its device time moved forward to at
-    most ``tolerance_ms`` behind the newest that its device sent strictly earlier."""
+    """Append each send-log row to the ``sink`` table, with a nearly ordered ``adjusted_dt``.
+
+    That lies at most ``tolerance_ms`` behind the newest time its device sent strictly earlier.
+    """
     table = Table(inbox.spark, sink, ADJUSTED_ROW)
     marks = HighWaterMarks(inbox.spark, f"{progress}/marks", record(di=STRING, st=LONG, dt=LONG))
     adjusted_dt = F.greatest("dt", F.col("mark") - tolerance_ms)

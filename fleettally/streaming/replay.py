@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fleettally.session import default_settings
+from fleettally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 from fleettally.streaming.inbox import Inbox, clock_ms
@@ -20,6 +20,9 @@ from fleettally.streaming.job import STATE_IN_MEMORY, STATE_STORE_SETTING, Strea
 LEAST_SLICES_SETTING = "spark.fleettally.replay.leastSlices"
 ROWS_PER_CORE_SETTING = "spark.fleettally.replay.rowsPerCore"
 
+# Fewer rows than this are not worth a file or a state partition of their own.
+_LEAST_ROWS_PER_TASK = 10_000
+
 # Up to this many archived rows per core, even state that is never dropped fits on the heap, where
 # it is twice as fast.
 _IN_MEMORY_ROWS_PER_CORE = 1_000_000
@@ -43,63 +46,71 @@ class Replay:
         self._delivered.create()
         self.inbox = Inbox(spark, self._delivered.location, rows.schema, clock, file_format)
         self.progress = self._scratch / "progress"
-
-        rows_per_core = rows.count() / spark.sparkContext.defaultParallelism
-        in_memory = rows_per_core <= _IN_MEMORY_ROWS_PER_CORE
-        self._settings = {STATE_STORE_SETTING: STATE_IN_MEMORY} if in_memory else {}
-
-        at_ms, slices = clock_ms(rows.schema, clock), _slice_count(spark, rows_per_core)
-        number = F.floor(at_ms / slice_ms) if slice_ms else _even_slice(rows, at_ms, slices)
-        # Small files let all cores share a slice even if one task wrote it from a sorted archive.
-        options = {"maxRecordsPerFile": max(10_000, int(rows_per_core / slices / 2)), "timeZone": "UTC"}
-        rows.withColumn("slice", number).write.save(
-            self._waiting.location, file_format, partitionBy="slice", **options
-        )
-        names = [name for name in self._waiting.names() if name.startswith("slice=")]
-        self._slices = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+        self._size = rows.count()
+        self._slices = self._cut(rows, clock_ms(rows.schema, clock), slice_ms)
 
     def __enter__(self) -> "Replay":
         return self
 
-    def __exit__(self, *exception) -> None:
-        self._scratch.__exit__(*exception)
-
-    @property
-    def exhausted(self) -> bool:
-        """Whether every slice has been delivered."""
-        return not self._slices
-
-    def deliver(self) -> None:
-        """Put the next slice, if there is one, into the inbox."""
-        if self._slices:
-            self._waiting.move(self._slices.pop(0), self._delivered)
+    def __exit__(self, *_exception: object) -> None:
+        self._scratch.remove()
 
     def play(
         self, job: StreamJob, *others: "Replay", restarts: int = 0
     ) -> list[StreamingQueryProgress]:
         """Run a job over this archive, and any others it reads, until all windows have closed."""
         replays, reports, finished = [self, *others], [], False
+        settings = _state_settings(job.spark, sum(replay._size for replay in replays))
         while not finished:
-            for replay in replays:
-                replay.deliver()
-            if finished := all(replay.exhausted for replay in replays):
-                for replay in replays:
-                    replay.inbox.close()
-            with default_settings(job.spark, self._settings):
+            finished = not any([replay._deliver() for replay in replays])
+            for replay in replays if finished else []:
+                replay.inbox.close()
+            with temporary_settings(job.spark, settings):
                 reports += job.run(restarts)
         return reports
 
+    def _cut(self, rows: DataFrame, at_ms: Column, slice_ms: int | None) -> list[str]:
+        """Write the slices, and return their folder names in clock order."""
+        spark = rows.sparkSession
+        per_core = self._size / spark.sparkContext.defaultParallelism
+        slices = max(
+            math.ceil(per_core / int(spark.conf.get(ROWS_PER_CORE_SETTING, "250000"))),
+            int(spark.conf.get(LEAST_SLICES_SETTING, "2")),
+        )
+        number = F.floor(at_ms / slice_ms) if slice_ms else _even_slice(rows, at_ms, slices)
+        rows.withColumn("slice", number).write.save(
+            self._waiting.location,
+            self.inbox.file_format,
+            partitionBy="slice",
+            timeZone="UTC",
+            # Lets all cores share a slice even if one task wrote it from a sorted archive.
+            maxRecordsPerFile=max(_LEAST_ROWS_PER_TASK, int(per_core / slices / 2)),
+        )
+        names = [name for name in self._waiting.names() if name.startswith("slice=")]
+        return sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+
+    def _deliver(self) -> bool:
+        """Put the next slice, if any, into the inbox, and tell whether more are waiting."""
+        if self._slices:
+            self._waiting.move(self._slices.pop(0), self._delivered)
+        return bool(self._slices)
+
 
-def _slice_count(spark: SparkSession, rows_per_core: float) -> int:
-    needed = math.ceil(rows_per_core / int(spark.conf.get(ROWS_PER_CORE_SETTING, "250000")))
-    return max(needed, int(spark.conf.get(LEAST_SLICES_SETTING, "2")), 2)
+def _state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Cheaper ways to keep state, for an archive that has been counted and found small."""
+    cores, settings = spark.sparkContext.defaultParallelism, {}
+    if rows <= cores * _IN_MEMORY_ROWS_PER_CORE:
+        settings |= unless_chosen(spark, {STATE_STORE_SETTING: STATE_IN_MEMORY})
+    if rows <= cores * _LEAST_ROWS_PER_TASK:
+        settings[SHUFFLE_PARTITIONS] = str(max(2, rows // _LEAST_ROWS_PER_TASK))
+    return settings
 
 
 def _even_slice(rows: DataFrame, at_ms: Column, slices: int) -> Column:
     """The number of a row's slice, when the clock is cut at its quantiles."""
-    shares = [number / slices for number in range(1, slices)]
-    cuts = rows.agg(F.percentile_approx(at_ms, shares, 100 * slices)).first()[0]
-    return _bisect(at_ms, sorted(set(cuts or [])))
+    shares = [number / slices for number in range(1, slices + 1)]
+    ends = rows.agg(F.percentile_approx(at_ms, shares, 100 * slices)).first()[0]
+    return _bisect(at_ms, sorted(set(ends or []))[:-1])
 
 
 def _bisect(value: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -1,29 +1,20 @@
 """Helpers for comparing Spark results with DuckDB's or with plain Python values."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.plans.shared_sql import DOCUMENTS, MESSAGES
+from fleettally.session import temporary_settings
 from fleettally.sources.dataset import TABLES, table_location
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting inside the block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def setting(spark: SparkSession, key: str, value: str) -> AbstractContextManager:
+    """Change one session setting inside a block."""
+    return temporary_settings(spark, {key: value})
 
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
