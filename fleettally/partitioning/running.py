@@ -72,8 +72,10 @@ def _with_running(
     )
     inside = aggregate(value).over(_earlier(range_key, order))
     # Ranges follow the key order, so `carried` has at most len(hot.hashes) + hot.pieces rows.
-    heavy = null_safe_join(ranges, F.broadcast(carried), range_key).withColumn(
-        name, combine(inside, F.col("_carried"))
+    heavy = (
+        null_safe_join(ranges, F.broadcast(carried), range_key)
+        .repartitionById(hot.pieces, "_range")
+        .withColumn(name, combine(inside, F.col("_carried")))
     )
     return ordinary.unionByName(heavy.select(ordinary.columns))
 

@@ -26,7 +26,7 @@ CATEGORIES = ["cat-1", "cat-1", "cat-1", "CAT-1", "cat-1 ", "cät-1", ""]
 
 # Delays on and around every tolerance and horizon that the queries use.
 LIMITS_MS = [0, 5_000, 30_000, 60_000, 120_000, 300_000, 600_000, 3_600_000, 86_400_000]
-DELAYS_MS = [sign * limit + nudge for limit in LIMITS_MS for sign in (1, -1) for nudge in (-1, 0, 1)]
+DELAYS_MS = [sign * ms + nudge for ms in LIMITS_MS for sign in (1, -1) for nudge in (-1, 0, 1)]
 
 
 def at(epoch_ms: int) -> datetime:
@@ -116,7 +116,8 @@ def _odd_log(dice: random.Random) -> list[dict]:
     log = []
     for _ in range(900):
         device = _device(dice)
-        number = _sometimes(dice, 0.05, ["007", "x", "", "9" * 18, "9" * 19, "٣"], dice.randrange(200))
+        odd_numbers = ["007", "x", "", "9" * 18, "9" * 19, "٣"]
+        number = _sometimes(dice, 0.05, odd_numbers, dice.randrange(200))
         st = dice.choice([0, 0, 86_400_000]) + 2_500 * dice.randrange(-50, 50) - dice.randrange(2)
         spiky = 10.0 + dice.random() ** 60 * 489
         log.append(
@@ -174,10 +175,11 @@ def _odd_documents(dice: random.Random) -> list[dict]:
         device, end_s = _device(dice), 5 * dice.randrange(-80, 80)
         end_s += dice.choice([0, 0, 0, 900, 86_400, 2 * 86_400, 7 * 86_400, 8 * 86_400])
         key, m1 = {"di": device, "c": dice.choice(CATEGORIES)}, dice.randrange(3)
-        for kind in [*dice.sample(list(SUM_FIELDS), dice.choice([2, 3, 3, 3]))] * dice.choice([1, 2]):
+        for kind in dice.sample(list(SUM_FIELDS), dice.choice([2, 3, 3, 3])) * dice.choice([1, 2]):
             zone_s = 19_800 if device == "büsy" and kind != "downstream" else 0
             sum_m1 = _sometimes(dice, 0.15, [m1 - 1, m1 + 1, None], m1)
-            made = document(f"{dice.choice(DEVICES)}{len(documents)}#", kind, end_s + zone_s, sum_m1)
+            doc_id = f"{dice.choice(DEVICES)}{len(documents)}#"
+            made = document(doc_id, kind, end_s + zone_s, sum_m1)
             day, time = made["wt"][:10], made["wt"][11:19]
             labels = [f"{day}T{time}.000Z", f"{day} {time}Z", f"{day} {time}.5", f" {day} {time}"]
             labels += [f"{day} {time}\n", f"{day} 24:00:00", "2025-02-30 00:00:00", "", None]
@@ -193,11 +195,13 @@ def _odd_documents(dice: random.Random) -> list[dict]:
 def _odd_dump(dice: random.Random, documents: list[dict]) -> list[dict]:
     lines = []
     for source in dice.choices(documents, k=400):
-        stored_s = int((source["stored_at"] - at(0)).total_seconds()) + dice.choice([-1, 0, 1, 9999])
+        stored_s = int((source["stored_at"] - at(0)).total_seconds())
+        stored_s += dice.choice([-1, 0, 1, 9999])
         fields = {k: v for k, v in source.items() if k not in ("doc_id", "stored_at")}
         fields |= {"id": f"dumped-{dice.randrange(300)}", "_ts": stored_s}
         changes = [{"id": 5}, {"id": None}, {"_ts": "1"}, {"_ts": -1}, {"_ts": 1.0}, {"_ts": 0}]
-        changes += [{"_ts": 4_102_444_800}, {"_ts": 2**62}, {"sm1": "3"}, {"sm1": 2**63}, {"c": "new"}]
+        changes += [{"_ts": 4_102_444_800}, {"_ts": 2**62}]
+        changes += [{"sm1": "3"}, {"sm1": 2**63}, {"c": "new"}]
         changes += [{"sm1": 3.0}, {"sm2": 4}, {"wt": {"a": 1}}, {"di": 7}, {"x": {"sm1": 1}}]
         line = json.dumps(fields | _sometimes(dice, 0.4, changes, {}))
         lines.append(_sometimes(dice, 0.1, [None, "", line[:-1], line + "]", "null"], line))

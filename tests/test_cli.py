@@ -23,7 +23,8 @@ def test_generate_inject_stream_and_compare(run, small_data, tmp_path):
     run("load", documents=table_location(small_data, "window_docs"), collection=collection)
     run("truncate", collection=collection)
     run("inject", send_log=log, messages=messages, collection=collection, windows_length_ms=1000)
-    missing, _, total, *_ = run("compare", collection=collection, output=tmp_path / "report").split()
+    report = {"collection": collection, "output": tmp_path / "report"}
+    missing, _, total, *_ = run("compare", **report).split()
     assert missing == total != "0"
 
     run(
@@ -36,7 +37,7 @@ def test_generate_inject_stream_and_compare(run, small_data, tmp_path):
         progress=tmp_path / "progress",
         windows_length_ms=1000,
     )
-    assert run("compare", collection=collection, output=tmp_path / "report").startswith(f"0 of {total} ")
+    assert run("compare", **report).startswith(f"0 of {total} ")
     assert total in run("sql", collection=collection, statement="SELECT count(c.sm1) FROM c")
     assert total in run("show", location=tmp_path / "report" / "summary")
     assert "doc_id" in run("first", collection=collection)

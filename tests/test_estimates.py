@@ -2,7 +2,6 @@
 
 import bisect
 import math
-import statistics
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,7 +11,11 @@ from fleettally.operators.diagnostics import spot_check
 from fleettally.operators.rollup import roll_up
 from fleettally.plans.delivery import approx_lost_messages
 from fleettally.plans.diagnostics import sampled_reconciliation
-from fleettally.plans.traffic import approx_distinct_traffic, approx_heavy_senders, approx_lag_quantiles
+from fleettally.plans.traffic import (
+    approx_distinct_traffic,
+    approx_heavy_senders,
+    approx_lag_quantiles,
+)
 from fleettally.plans.workloads import generate_telemetry
 from fleettally.sources.dataset import read_table
 from tests.support import assert_same, query, records, rows
@@ -20,8 +23,10 @@ from tests.support import assert_same, query, records, rows
 TRUE_TRAFFIC = """
 SELECT resolution,
        CASE WHEN resolution <> 'all' THEN date_trunc(resolution, enqueued_at) END AS period_start,
-       count(*) AS deliveries, count(DISTINCT di) AS devices, count(DISTINCT (di, id)) AS message_ids
-FROM decoded, (VALUES ('hour'), ('day'), ('all')) r(resolution) WHERE reason IS NULL GROUP BY 1, 2"""
+       count(*) AS deliveries, count(DISTINCT di) AS devices,
+       count(DISTINCT (di, id)) AS message_ids
+FROM decoded, (VALUES ('hour'), ('day'), ('all')) r(resolution)
+WHERE reason IS NULL GROUP BY 1, 2"""
 
 
 def check_distinct_traffic(spark, data_dir):
@@ -49,7 +54,8 @@ def check_lag_quantiles(spark, data_dir):
         lags = true.pop((day, category))
         assert (count, greatest) == (len(lags), lags[-1]) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99, 0.999), estimates):
-            places = range(bisect.bisect_left(lags, estimate) + 1, bisect.bisect(lags, estimate) + 1)
+            below, up_to = bisect.bisect_left(lags, estimate), bisect.bisect(lags, estimate)
+            places = range(below + 1, up_to + 1)
             assert any(abs(place - share * count) <= 0.0005 * count + 1 for place in places)
     assert not true
 
@@ -68,12 +74,14 @@ def check_heavy_senders(reported, true):
     assert {key for key, (count, total) in true.items() if count >= 0.01 * total} <= set(found)
     for key, (estimate, day_rows) in found.items():
         count, total = true[key]
-        assert day_rows == total and count >= 0.005 * total and abs(estimate - count) <= 0.005 * total
+        assert day_rows == total
+        assert abs(estimate - count) <= 0.005 * total <= count
 
 
 def test_heavy_senders(spark, data):
     statement = """SELECT enqueued_at::DATE AS day, sender, count(*) AS n,
-                          sum(n) OVER (PARTITION BY day)::BIGINT AS total FROM bodies GROUP BY 1, 2"""
+                          sum(n) OVER (PARTITION BY day)::BIGINT AS total
+                   FROM bodies GROUP BY 1, 2"""
     true = {(r["day"], r["sender"]): (r["n"], r["total"]) for r in query(data, statement)}
     check_heavy_senders(approx_heavy_senders(spark, data), true)
 
@@ -121,12 +129,14 @@ def test_generated_logs_follow_the_standard_workload(spark, data):
     log = {(row["di"], row["n"]): row for row in records(generate_telemetry(spark, data))}
     assert set(log) == {(device, n) for device in starts for n in range(300)}
     assert all(log[device, 0]["st"] == start for device, start in starts.items())
-    assert all((r["id"], r["dt"], r["pattern"]) == (f"{d}-{n}", r["st"], "") for (d, n), r in log.items())
-    assert len({tuple(log[device, n]["m1"] for n in range(300)) for device in starts}) == len(starts)
+    for (device, n), row in log.items():
+        assert (row["id"], row["dt"], row["pattern"]) == (f"{device}-{n}", row["st"], "")
+    sequences = {tuple(log[device, n]["m1"] for n in range(300)) for device in starts}
+    assert len(sequences) == len(starts)
 
     def assert_drawn(values, low, high, mean, deviation):
         assert all(low <= value <= high for value in values)
-        assert not values or abs(statistics.fmean(values) - mean) <= 5 * deviation / len(values) ** 0.5
+        assert abs(sum(values) - mean * len(values)) <= 5 * deviation * math.sqrt(len(values))
 
     gaps = [row["st"] - log[device, n - 1]["st"] for (device, n), row in log.items() if n]
     assert_drawn(gaps, 0, 99, 49.5, 28.87)

@@ -49,10 +49,13 @@ def test_backfill_quarantines_divides_by_date_and_replaces(spark, odd_data, give
     folders = {name.split("/")[-2] for name in sums.inputFiles()}
     assert folders == {f"wt_date={wt:%Y-%m-%d}" for (wt,) in rows(sums, "wt")}
     rejected = "SELECT DISTINCT arrival_id, body, reason FROM decoded WHERE reason IS NOT NULL"
-    assert_same(fetch_table(spark, place("quarantine")), run_duckdb(odd_data, f"WITH {MESSAGES} {rejected}"))
+    quarantined = fetch_table(spark, place("quarantine"))
+    assert_same(quarantined, run_duckdb(odd_data, f"WITH {MESSAGES} {rejected}"))
 
 
-def test_daily_merges_resume_after_a_crash_and_can_be_repeated(spark, small_data, place, monkeypatch):
+def test_daily_merges_resume_after_a_crash_and_can_be_repeated(
+    spark, small_data, place, monkeypatch
+):
     arrivals, append, batches = table_location(small_data, "hub_messages"), Table.append, []
 
     def crash_on_second_day(table, new_rows, batch):
@@ -75,9 +78,12 @@ def test_corrections_repair_the_stored_sums_once(spark, odd_data, given, place):
     backfill.save_sums(streamed, place("sums"))
     repaired = f"WITH {MESSAGES} {rolled_up('(FROM valid WHERE lag_ms >= -600000)')}"
     for _ in range(2):
-        listed = backfill.correct_late_arrivals(spark, given("hub_messages"), place("sums"), place("list"))
+        listed = backfill.correct_late_arrivals(
+            spark, given("hub_messages"), place("sums"), place("list")
+        )
         assert_same(listed, run_duckdb(odd_data, rollups.LATE_ARRIVAL_CORRECTIONS_SQL))
-        assert_same(fetch_table(spark, place("sums")).drop("wt_date"), run_duckdb(odd_data, repaired))
+        stored = fetch_table(spark, place("sums")).drop("wt_date")
+        assert_same(stored, run_duckdb(odd_data, repaired))
 
 
 def test_dropped_transmissions_are_kept_aside(spark, odd_data, given, place):
@@ -108,9 +114,10 @@ def test_the_report_is_written_in_order_with_its_exceptions(spark, odd_data, giv
 
 
 def test_a_second_scenario_run_gives_the_same_report(spark, odd_data, given, place, collection):
-    too_late = query(odd_data, "SELECT DISTINCT * EXCLUDE (pattern) FROM send_log WHERE st - dt > 60000")
+    statement = "SELECT DISTINCT * EXCLUDE (pattern) FROM send_log WHERE st - dt > 60000"
+    too_late, log = query(odd_data, statement), given("send_log")
     for _ in range(2):
-        result = scenario.run_scenario(spark, given("send_log"), collection.location, place("report"))
+        result = scenario.run_scenario(spark, log, collection.location, place("report"))
         assert_same(result.rows, run_duckdb(odd_data, comparison.RUN_SCENARIO_SQL))
         assert fetch_table(spark, place("report/dropped")).count() == len(too_late)
 
@@ -142,7 +149,9 @@ def test_normalizing_divides_by_kind_and_date_and_keeps_bad_labels(spark, given,
     assert ("2025-02-30 00:00:00", "bad_label") in rows(others, "wt", "problem")
 
 
-def test_appending_a_dump_keeps_earlier_documents_and_raw_rejects(spark, odd_data, given, place, collection):
+def test_appending_a_dump_keeps_earlier_documents_and_raw_rejects(
+    spark, odd_data, given, place, collection
+):
     before = Counter(rows(collection.read()))
     dumps.append_dump(spark, given("doc_exports"), collection.location, place("rejected"))
     assert before < Counter(rows(collection.read()))
@@ -166,4 +175,5 @@ def test_an_emptied_collection_serves_every_reader(spark, place, collection):
         upkeep.truncate(spark, collection.location)
     assert collection.read().schema == DOCUMENT
     assert rows(fetch_device(spark, collection.location, "busy")) == []
-    assert rows(report.write_report(spark, collection.location, place("report")).summary) == [(0, 0)]
+    written = report.write_report(spark, collection.location, place("report"))
+    assert rows(written.rows) == [] and rows(written.summary) == [(0, 0)]

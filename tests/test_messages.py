@@ -18,8 +18,9 @@ from tests.support import records, rows
 
 def body(**spelled: str | None) -> str:
     """A body in the usual layout with some values respelled; None leaves a field out."""
-    usual = {"id": '"a-0"', "di": '"a"', "dt": '"1741593601000"', "c": '"x"', "m1": "1", "m2": "1.5"}
-    return "{" + ", ".join(f'"{k}":{v}' for k, v in (usual | spelled).items() if v is not None) + "}"
+    usual = dict(id='"a-0"', di='"a"', dt='"1741593601000"', c='"x"', m1="1", m2="1.5")
+    fields = [f'"{name}":{text}' for name, text in (usual | spelled).items() if text is not None]
+    return "{" + ", ".join(fields) + "}"
 
 
 def decoded(spark, bodies):
@@ -72,10 +73,17 @@ REASONS = {
         body(x="Infinity"),
         body(x="1 /* note */"),
     ],
-    "bad_key": ["{}", body(id="7"), body(di=None, DI='"a"'), body(c="null"), body(c='["s"]', dt=None)],
+    "bad_key": [
+        "{}",
+        body(id="7"),
+        body(di=None, DI='"a"'),
+        body(c="null"),
+        body(c='["s"]', dt=None),
+    ],
     "bad_time": [
         body(dt=spelled, m1='"n/a"')
-        for spelled in [None, "null", '""', '"-1"', "-1", "-0", "1.0", "1e3", '" 1"', r'"1\n"', '"٣"']
+        for spelled in [None, "null", '""', '"-1"', "-1", "-0", "1.0", "1e3"]
+        + ['" 1"', r'"1\n"', '"٣"']
         + ['"4102444800000"', "9" * 25, "true", '["1"]', '"s1"']
     ],
     "bad_measure": [body(m1=m1) for m1 in ['"1"', "1.0", "1e1", "2147483648", "true", "[1]", '""']]
@@ -141,7 +149,8 @@ def test_published_messages_read_back_as_logged(spark, data):
 
 def test_decoding_undoes_encoding(spark, data):
     messages = decode(encode_messages(spark, data)).withColumn("st", F.unix_millis("enqueued_at"))
-    assert rows(messages, *PAYLOAD, "st") == rows(read_table(spark, data, "send_log"), *PAYLOAD, "st")
+    log = read_table(spark, data, "send_log")
+    assert rows(messages, *PAYLOAD, "st") == rows(log, *PAYLOAD, "st")
 
 
 def test_every_double_survives_the_wire(spark):

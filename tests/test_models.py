@@ -55,7 +55,8 @@ def test_forecast(spark, data):
         series[window["di"], window["c"]].append(window["sm1"] / window["nbevents"])
         last[window["di"], window["c"]] = window["wt"]
     forecasts = rows(models.window_forecast(spark, data))
-    assert [row[:3] for row in forecasts] == sorted((*k, last[k]) for k in series if len(series[k]) > 2)
+    long_enough = sorted(sensor for sensor in series if len(series[sensor]) >= 3)
+    assert [row[:3] for row in forecasts] == [(*sensor, last[sensor]) for sensor in long_enough]
     if not forecasts:
         return
 
@@ -78,7 +79,8 @@ def test_smoothing_a_series_of_many_blocks_follows_the_recurrence(spark, alpha):
     means = [dice.randrange(100) for _ in range(4_500)] + [0] * 100
     log = [transmission(f"a-{n}", n * 15_000, m1=m1) for n, m1 in enumerate(means)]
     levels = itertools.accumulate(means, lambda last, mean: alpha * mean + (1 - alpha) * last)
-    smoothed = [level for _, level in rows(smooth(frame(spark, SEND_LOG, log), alpha), "wt", "smoothed_m1")]
+    result = rows(smooth(frame(spark, SEND_LOG, log), alpha), "wt", "smoothed_m1")
+    smoothed = [level for _, level in result]
     np.testing.assert_allclose(smoothed, [level * (level >= 1e-6) for level in levels], rtol=1e-11)
 
 
@@ -119,7 +121,8 @@ def check_clusters(clustered):
 
     means = np.array([points[devices.cluster == label].mean(axis=0) for label in range(count)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
-    np.testing.assert_allclose(devices.distance, distances[devices.index, devices.cluster], atol=1e-9)
+    to_own_mean = distances[devices.index, devices.cluster]
+    np.testing.assert_allclose(devices.distance, to_own_mean, atol=1e-9)
     assert (devices.distance <= distances.min(axis=1) + 0.01).all()
     assert (devices.distance**2).sum() <= 1.02 * least_cost(points) + 1e-12
 

@@ -14,7 +14,12 @@ from fleettally.partitioning.hot_keys import HOT_KEY_ROWS_SETTING, SALT, HotKeys
 from fleettally.partitioning.joins import skewed_left_join
 from fleettally.partitioning.medians import medians, with_median
 from fleettally.partitioning.quantiles import exact_quantiles
-from fleettally.partitioning.running import with_max_before, with_min_before, with_position, with_sum_before
+from fleettally.partitioning.running import (
+    with_max_before,
+    with_min_before,
+    with_position,
+    with_sum_before,
+)
 from fleettally.schemas import LONG, STRING, record
 from fleettally.session import parallelism
 from tests.datasets import frame
@@ -88,10 +93,11 @@ def test_medians(skewed, hot, lower):
 
 
 def test_left_join_with_keys_that_are_hot_on_either_side(spark, tiny_hot_keys):
-    sizes = {"left": (9, 1), "right": (1, 9), None: (5, 4), "only left": (7, 0), "only right": (0, 7)}
+    sizes = {"left": (9, 1), "right": (1, 9), None: (5, 4), "alone": (7, 0), "unwanted": (0, 7)}
     left, right = (
-        frame(spark, SCHEMA, [{"key": k, name: i} for k, n in sizes.items() for i in range(n[side])])
-        .select("key", name)
+        frame(
+            spark, SCHEMA, [{"key": k, name: i} for k, n in sizes.items() for i in range(n[side])]
+        ).select("key", name)
         for side, name in enumerate(["at", "value"])
     )
     wanted = {
@@ -106,7 +112,8 @@ def test_left_join_with_keys_that_are_hot_on_either_side(spark, tiny_hot_keys):
 def test_overlapping_blocks_see_across_their_borders(skewed):
     blocks = OverlappingBlocks(["key"], "at", size=4, behind=5, ahead=2)
     around = F.sum("value").over(blocks.window.rangeBetween(-5, 2))
-    result = rows(blocks.gather(blocks.spread(skewed).withColumn("sum", around)), "key", "at", "sum")
+    summed = blocks.gather(blocks.spread(skewed).withColumn("sum", around))
+    result = rows(summed, "key", "at", "sum")
     assert len(result) == sum(SIZES.values())
     assert all(total == sum(VALUES[key][max(0, at - 5) : at + 3]) for key, at, total in result)
 
@@ -134,5 +141,6 @@ def test_components_that_span_many_stretches(spark):
 
     table = frame(spark, record(low=LONG, high=LONG), [{"low": a, "high": b} for a, b in edges])
     labelled = rows(label_components(table, stretch=8), "component", "node")
-    found = [frozenset(n for _, n in group) for _, group in itertools.groupby(labelled, lambda r: r[0])]
+    components = itertools.groupby(labelled, lambda row: row[0])
+    found = [frozenset(node for _, node in members) for _, members in components]
     assert len(labelled) == len(groups) and set(found) == set(groups.values())

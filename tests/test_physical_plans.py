@@ -34,7 +34,9 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
-def test_the_rollup_decodes_once_reads_only_bodies_and_combines_before_shuffling(spark, small_data, plan_of):
+def test_the_rollup_decodes_once_reads_only_bodies_and_combines_before_shuffling(
+    spark, small_data, plan_of
+):
     arrivals = load(spark, table_location(small_data, "hub_messages"), ARRIVAL)
     plan = plan_of(roll_up(valid_messages(arrivals).where("m1 > 0 AND c <> 'x'")))
     assert plan.count("from_json") == 1 and plan.count("split(") == 1
@@ -62,12 +64,14 @@ def test_queries_shuffle_no_more_than_they_need(spark, small_data, plan_of, name
 
 
 def test_filters_reach_the_files(spark, small_data, plan_of):
-    assert "EqualTo(di,x)" in plan_of(fetch_device(spark, table_location(small_data, "window_docs"), "x"))
+    collection = table_location(small_data, "window_docs")
+    assert "EqualTo(di,x)" in plan_of(fetch_device(spark, collection, "x"))
     assert "IsNotNull(sm1)" in plan_of(QUERIES["dense_window_series"](spark, small_data))
 
 
 def test_rankings_are_cut_in_each_task(spark, small_data, plan_of):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES["worst_devices_per_day"](spark, small_data)))
+    ranking = plan_of(QUERIES["worst_devices_per_day"](spark, small_data))
+    assert re.search("WindowGroupLimit .* Partial", ranking)
     assert "TakeOrderedAndProject" in plan_of(QUERIES["first_document"](spark, small_data))
 
 

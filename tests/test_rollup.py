@@ -62,8 +62,9 @@ def test_clamping_counts_a_resend_again_in_its_own_window(log):
 
 
 def test_windows_of_any_length_are_aligned_to_the_epoch(spark):
-    log = frame(spark, SEND_LOG, [transmission(f"a-{dt}", dt - MIDNIGHT) for dt in (0, 62_999, 63_000)])
-    assert rows(roll_up(log, Tumbling(7_000)), "wt") == [(at(ms),) for ms in (7_000, 63_000, 70_000)]
+    readings = [transmission(f"a-{dt}", dt - MIDNIGHT) for dt in (0, 62_999, 63_000)]
+    log = frame(spark, SEND_LOG, readings)
+    assert rows(roll_up(log, Tumbling(7_000)), "wt") == [(at(7_000),), (at(63_000),), (at(70_000),)]
     assert rows(roll_up(log, Tumbling(7_000, "right")), "wt") == [(at(0),), (at(63_000),)]
 
 
@@ -116,7 +117,8 @@ def test_labels_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
 def test_only_real_window_ends_are_read_from_labels(spark):
     good = ["2025-03-09 02:30:05", "2025-03-09T02:30:05", "2025-03-09 02:30:05.0000000000Z"]
     bad = ["2025-03-09 02:30:06", "2025-03-09 02:30:60", "2025-02-29 00:00:00", "2025-3-9 02:30:05"]
-    bad += ["2025-03-09 02:30:05.", "2025-03-09t02:30:05z", "2025-03-09 02:30:05+00:00", "NaT", None]
+    bad += ["2025-03-09 02:30:05.", "2025-03-09t02:30:05z", "2025-03-09 02:30:05+00:00"]
+    bad += ["NaT", None]
     labels = frame(spark, DOCUMENT, [{"wt": label} for label in good + bad])
     parsed = dict(rows(labels.select("wt", parse_label("wt").alias("end"))))
     assert parsed == dict.fromkeys(good, at(MIDNIGHT + 9_005_000)) | dict.fromkeys(bad)

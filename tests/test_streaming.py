@@ -93,7 +93,9 @@ def test_a_window_stays_open_for_the_tolerance_and_no_longer(spark, hub, sink, p
     assert quarantined == [(2, "early", None), (3, "invalid", "malformed"), (5, "late", None)]
 
 
-def test_a_crash_after_storing_repeats_nothing_and_an_idle_run_writes_nothing(spark, hub, sink, progress):
+def test_a_crash_after_storing_repeats_nothing_and_an_idle_run_writes_nothing(
+    spark, hub, sink, progress
+):
     collection = CrashingCollection(spark, sink)
     job = rollup.rollup_job(hub.inbox, collection, f"{sink}-bad", progress)
     hub.send(arrival(1, FIRST))
@@ -114,7 +116,9 @@ def test_streamed_windows_can_be_closed_on_the_right(spark, hub, sink, progress)
     hub.send(*(arrival(dt, transmission(f"a-{dt}", dt)) for dt in (1, 2_000, 2_001)))
     hub.inbox.close()
     job.run()
-    assert rows(job.read(), "wt", "nbevents") == [("2025-03-09T00:00:02Z", 2), ("2025-03-09T00:00:04Z", 1)]
+    stored = dict(rows(job.read(), "wt", "nbevents"))
+    assert stored == {"2025-03-09T00:00:02Z": 2, "2025-03-09T00:00:04Z": 1}
+    assert job.read().count() == 2
 
 
 def test_a_closed_window_is_not_reopened_and_drops_are_reported(spark, log, sink, progress):
@@ -177,7 +181,9 @@ def test_a_message_is_passed_on_at_once_and_later_forgotten(hub, sink, progress,
     assert state_rows(job.run()) == 1 and rows(job.read(), "id") == [("a-0",), ("a-1",)]
 
 
-def test_served_windows_appear_at_once_and_survive_a_replayed_batch(hub, sink, progress, monkeypatch):
+def test_served_windows_appear_at_once_and_survive_a_replayed_batch(
+    hub, sink, progress, monkeypatch
+):
     job = rollup.serving_job(hub.inbox, sink, progress)
     hub.send(arrival(1, FIRST, 7), arrival(2, FIRST, 3))
     job.run()
@@ -199,7 +205,8 @@ def test_landed_arrivals_go_to_one_table_each(spark, hub, sink, progress, monkey
     job.run()
 
     zone = messages.LandingZone(spark, sink)
-    assert [name.split("/")[-2] for name in zone.accepted.read().inputFiles()] == ["event_date=2025-03-08"]
+    (accepted_file,) = zone.accepted.read().inputFiles()
+    assert "/event_date=2025-03-08/" in accepted_file
     assert rows(zone.invalid.read(), "body") == [("not JSON",)]
     assert rows(job.read(), "arrival_id", "route") == [(1, "accepted"), (2, "late"), (3, "invalid")]
 
@@ -208,7 +215,8 @@ def test_an_older_or_resent_reading_does_not_replace_the_latest(hub, sink, progr
     job = messages.latest_reading_job(hub.inbox, sink, progress)
     hub.send(arrival(9, SECOND))
     job.run()
-    hub.send(arrival(1, FIRST, 9_000), arrival(2, SECOND, 9_000), arrival(3, transmission("a-2", 10**9, 20_000)))
+    far_ahead = transmission("a-2", 10**9, 20_000)
+    hub.send(arrival(1, FIRST, 9_000), arrival(2, SECOND, 9_000), arrival(3, far_ahead))
     crash_once_after(monkeypatch, "merge")
     job.run(restarts=1)
     assert rows(job.read(), "id", "arrival_id") == [("a-1", 9)]
@@ -240,7 +248,8 @@ def test_rows_sent_together_do_not_move_each_other_across_batches(log, sink, pro
 
 
 @pytest.mark.parametrize(
-    ("action", "windows"), [("adjust", [(55, 1), (60, 2), (70, 4), (70, 8)]), ("drop", [(60, 2), (70, 4)])]
+    ("action", "windows"),
+    [("adjust", [(55, 1), (60, 2), (70, 4), (70, 8)]), ("drop", [(60, 2), (70, 4)])],
 )
 def test_hosted_ordering_moves_or_drops_stragglers(hub, sink, progress, action, windows):
     settings = ordering.EventOrdering(out_of_order_ms=1_000, action=action)
@@ -248,7 +257,7 @@ def test_hosted_ordering_moves_or_drops_stragglers(hub, sink, progress, action,
     late, on_edge = transmission("a-0", 0, 60_000, m1=1), transmission("a-1", 60_000, 60_001, m1=2)
     ahead, overtaken = transmission("b-0", 70_000, 60_002, m1=4), transmission("a-2", 60_003, m1=8)
     far_ahead = transmission("b-1", 400_000, 60_001, m1=16)
-    hub.send(*(arrival(i, sent) for i, sent in enumerate([late, on_edge, ahead, overtaken, far_ahead])))
+    hub.send(*map(arrival, range(5), [late, on_edge, ahead, overtaken, far_ahead]))
     job.run()
     assert rows(job.read(), "wt", "sm1") == [(at(MIDNIGHT + s * 1_000), m1) for s, m1 in windows]
 
@@ -264,7 +273,8 @@ def test_a_document_is_missing_only_after_its_wait(spark, tmp_path, sink, progre
     store.send(document("just in time", "downstream", 5, 2, stored_at=at(MIDNIGHT + 1_805_000)))
     store.inbox.heartbeat(MIDNIGHT + 3_606_000)
     assert state_rows(job.run()) == 0
-    assert rows(job.read(), "expected_doc_id", "status") == [("alone", "missing"), ("found", "differs")]
+    verdicts = rows(job.read(), "expected_doc_id", "status")
+    assert verdicts == [("alone", "missing"), ("found", "differs")]
 
 
 def test_timeouts_wait_for_the_slower_stream(log, hub, sink, progress):
