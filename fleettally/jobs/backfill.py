@@ -1,11 +1,11 @@
 """Batch counterparts of the stream: decoding and summing archives, and repairing stored sums."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import DAY_MS, FIVE_SECONDS, Tumbling, utc_date
 from fleettally.operators.lateness import LatePolicy, dropped_transmissions, roll_up_under
-from fleettally.operators.messages import decode, is_valid, valid_messages
+from fleettally.operators.messages import decode, is_valid, once_per_arrival, valid_messages
 from fleettally.operators.rollup import roll_up
 from fleettally.operators.timeliness import TEN_MINUTES, Tolerance, sums_with_stragglers
 from fleettally.schemas import ARRIVAL, DATE, PAYLOAD, SEND_LOG, WINDOW_KEY, WINDOW_SUMS, record
@@ -17,16 +17,12 @@ from fleettally.sources.totals import RunningRollup
 DROP_AFTER_A_MINUTE = LatePolicy("drop")
 
 _SUMS = ("sm1", "sm2", "nbevents")
+_QUARANTINED = ("arrival_id", "body", "reason")
 
 
-def _decoded(arrivals: DataFrame) -> DataFrame:
-    """Decoded arrivals, of which only the rejected keep their raw body."""
-    raw_body = F.when(~is_valid(), F.col("body")).alias("body")
-    return decode(arrivals).select("arrival_id", *PAYLOAD, raw_body, "reason")
-
-
-def _rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(~is_valid()).select("arrival_id", "body", "reason").distinct()
+def _if_rejected(*names: str) -> list[Column]:
+    """The named columns of a decoded arrival, left empty if it is valid."""
+    return [F.when(~is_valid(), F.col(name)).alias(name) for name in names]
 
 
 def _dated(sums: DataFrame) -> DataFrame:
@@ -48,11 +44,12 @@ def decode_archive(
     spark: SparkSession, arrivals: str, output: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write each delivery once: as a typed message, or to quarantine with its body and reason."""
-    with cached(_decoded(load_for_parsing(spark, arrivals, ARRIVAL))) as decoded:
-        messages = decoded.where(is_valid()).select("arrival_id", *PAYLOAD).distinct()
+    decoded = decode(load_for_parsing(spark, arrivals, ARRIVAL))
+    with cached(once_per_arrival(decoded, *PAYLOAD, *_if_rejected("body", "reason"))) as deliveries:
+        messages = deliveries.where(is_valid()).select("arrival_id", *PAYLOAD)
         return (
             save(messages.withColumn("event_time", F.timestamp_millis("dt")), output),
-            save(_rejected(decoded), quarantine),
+            save(deliveries.where(~is_valid()).select(*_QUARANTINED), quarantine),
         )
 
 
@@ -63,10 +60,16 @@ def backfill(
     quarantine: str,
     windows: Tumbling = FIVE_SECONDS,
 ) -> DataFrame:
-    """Sum all archived messages per window, however late they came, replacing earlier sums."""
-    with cached(_decoded(load_for_parsing(spark, arrivals, ARRIVAL))) as decoded:
-        save(_rejected(decoded), quarantine)
-        return save_sums(roll_up(decoded.where(is_valid()), windows), output)
+    """Sum all archived messages per window, however late they came, replacing earlier sums.
+
+    Rejected arrivals pass through the aggregation as groups of their own. The archive is thus
+    read and decoded once for both outputs, and only the aggregated rows are held in between.
+    """
+    decoded = decode(load_for_parsing(spark, arrivals, ARRIVAL))
+    rows = decoded.select(*PAYLOAD, *_if_rejected(*_QUARANTINED))
+    with cached(roll_up(rows, windows, also_by=_QUARANTINED)) as groups:
+        save(groups.where(~is_valid()).select(*_QUARANTINED), quarantine)
+        return save_sums(groups.where(is_valid()), output)
 
 
 def apply_late_policy(

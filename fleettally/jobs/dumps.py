@@ -1,4 +1,8 @@
-"""Bringing a JSON Lines dump of another collection in, by appending or by merging."""
+"""Bringing a JSON Lines dump of another collection in, by appending or by merging.
+
+A dump is either text at a location that ends in ``.jsonl`` or ``.jsonl.gz``, or a table of
+numbered lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,9 @@ KEYED_DOCUMENT = record(
 
 
 def _parsed(spark: SparkSession, dump: str) -> DataFrame:
+    if dump.endswith((".jsonl", ".jsonl.gz")):
+        lines = spark.read.text(dump).select(F.monotonically_increasing_id(), "value")
+        return parse_dump(lines.toDF(*DUMP_LINE.names))
     return parse_dump(load_for_parsing(spark, dump, DUMP_LINE))
 
 

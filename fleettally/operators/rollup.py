@@ -1,5 +1,7 @@
 """Sums of both measures per device, category and window, counting each message once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*PAYLOAD).distinct()
 
 
-def roll_up(messages: DataFrame, windows: Tumbling = FIVE_SECONDS, *extra: Column) -> DataFrame:
+def roll_up(
+    messages: DataFrame,
+    windows: Tumbling = FIVE_SECONDS,
+    *extra: Column,
+    also_by: Sequence[str] = (),
+) -> DataFrame:
     """Sum messages by window of device time; ``extra`` are further aggregates over them.
 
     Removing copies and summing are separate aggregations that both combine rows before their
     shuffle, so neither a flood of resends nor a crowded window ends up in one task.
     """
-    placed = distinct_messages(messages).withColumn("wt", windows.end("dt"))
-    return placed.groupBy(*WINDOW_KEY).agg(*measure_sums(), *extra)
+    placed = messages.select(*PAYLOAD, *also_by).distinct().withColumn("wt", windows.end("dt"))
+    return placed.groupBy(*WINDOW_KEY, *also_by).agg(*measure_sums(), *extra)
 
 
 def roll_up_placed(placed: DataFrame, *extra: Column) -> DataFrame:

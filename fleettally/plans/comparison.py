@@ -100,7 +100,7 @@ REPORT_COLUMNS_SQL = f"SELECT {', '.join(compare.REPORT_COLUMNS)} FROM ({MEASURE
 
 def sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report in order of device, category and window, without writing it."""
-    return compare.in_report_order(report_columns(spark, data_dir))
+    return compare.report(read_table(spark, data_dir, "window_docs"), ordered=True)
 
 
 SORTED_REPORT_SQL = f"{REPORT_COLUMNS_SQL} ORDER BY device_id, category, window_time"

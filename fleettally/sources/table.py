@@ -21,8 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleettally.functions.values import same_keys
+from fleettally.session import temporary_settings
 from fleettally.sources.folder import Folder
 
+# With up to this many cores, each may write its own file into every partition.
+FEW_WRITERS = 32
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Batch(NamedTuple):
     """One of a writer's ascending, numbered changes. A table takes each at most once."""
@@ -67,8 +73,8 @@ def _partition_of(folder: str) -> str:
 class Table:
     """A table at ``location``, which reads as empty until something is written to it.
 
-    With ``rebalance``, rows are shuffled by partition before a write. That gives few files per
-    partition while a large one is still split among tasks, and pays when partitions are many.
+    With ``rebalance``, a large cluster shuffles rows by partition before writing them. That gives
+    few files per partition while a large one is still split, and pays when partitions are many.
     """
 
     def __init__(
@@ -84,6 +90,7 @@ class Table:
         self.schema = schema
         self.partition_by = list(partition_by)
         self._rebalance = rebalance
+        self._cores = spark.sparkContext.defaultParallelism
         self._data = Folder(spark, f"{location}/data")
         self._log = Folder(spark, f"{location}/_commits")
 
@@ -177,12 +184,14 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self._data.location)
-        return reader.parquet(*(self._data / name for name in folders)).select(self.schema.names)
+        # Spark would otherwise start one task for each folder, just to list it.
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(self._cores)}):
+            rows = reader.parquet(*(self._data / folder for folder in folders))
+        return rows.select(self.schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        rows = rows.select(self.schema.names)
-        if self.partition_by and self._rebalance:
+        name, rows = f"write=w{uuid4().hex}", rows.select(self.schema.names)
+        if self.partition_by and self._rebalance and self._cores > FEW_WRITERS:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._data / name)
         return self._leaves(name)

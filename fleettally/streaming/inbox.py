@@ -38,6 +38,8 @@ class Inbox:
     If producers overlap, ``disorder_ms`` says how far a file may start behind earlier ones.
     Besides data, a producer may send a heartbeat: its promise that the clock has reached some
     time. That closes windows while no data flows, and closes them all when the stream ends.
+
+    Clocks must read later than the start of 1970, where Spark's watermark begins.
     """
 
     spark: SparkSession

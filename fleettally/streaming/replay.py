@@ -1,7 +1,7 @@
 """Replaying an archived table through a streaming job, for backfills and rehearsals.
 
-The table is cut into consecutive slices of its clock in one pass without a shuffle. The slices
-are then put into an inbox one by one, and the job resumes from its saved progress for each.
+The table is cut into consecutive slices of its clock in one pass. The slices are then put into an
+inbox one by one, and the job resumes from its saved progress for each.
 """
 
 import math
@@ -20,6 +20,9 @@ from fleettally.streaming.job import STATE_IN_MEMORY, STATE_STORE_SETTING, Strea
 LEAST_SLICES_SETTING = "spark.fleettally.replay.leastSlices"
 ROWS_PER_CORE_SETTING = "spark.fleettally.replay.rowsPerCore"
 
+# With more slices than this, an unsorted archive is shuffled, or it would shatter into tiny files.
+_FEW_SLICES = 16
+
 # Fewer rows than this are not worth a file or a state partition of their own.
 _LEAST_ROWS_PER_TASK = 10_000
 
@@ -78,7 +81,10 @@ class Replay:
             int(spark.conf.get(LEAST_SLICES_SETTING, "2")),
         )
         number = F.floor(at_ms / slice_ms) if slice_ms else _even_slice(rows, at_ms, slices)
-        rows.withColumn("slice", number).write.save(
+        sliced = rows.withColumn("slice", number)
+        if slices > _FEW_SLICES:
+            sliced = sliced.hint("rebalance", "slice")
+        sliced.write.save(
             self._waiting.location,
             self.inbox.file_format,
             partitionBy="slice",

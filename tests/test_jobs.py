@@ -161,6 +161,14 @@ def test_appending_a_dump_keeps_earlier_documents_and_raw_rejects(
     assert_same(fetch_table(spark, place("rejected")), run_duckdb(odd_data, rejected))
 
 
+def test_a_dump_can_be_a_text_file(spark, tmp_path, place):
+    # The second line is cut off on purpose.
+    (tmp_path / "dump.jsonl").write_text('{"id":"x", "_ts":5, "sm1":0}\n{"id":\n')
+    documents, rejected = dumps.scan_dump(spark, place("dump.jsonl"), place("typed"), place("bad"))
+    assert rows(documents, "doc_id", "kind") == [("x", "downstream")]
+    assert rows(rejected) == [(1, '{"id":')]
+
+
 def test_merging_a_dump_again_changes_nothing(spark, odd_data, given, place):
     dumps.create_merge_target(spark, given("window_docs"), place("target"))
     for _ in range(2):

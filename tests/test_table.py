@@ -88,6 +88,12 @@ def test_replaced_data_is_listed_but_never_deleted(table, make):
     assert retired.endswith("part=p") and Path(retired).is_dir() and bystander.exists()
 
 
+def test_a_large_cluster_writes_few_files_per_partition(table, make, monkeypatch):
+    monkeypatch.setattr("fleettally.sources.table.FEW_WRITERS", 0)
+    table.append(make(*((part, "a", n) for part in "pq" for n in range(40))).repartition(8))
+    assert len(table.read().inputFiles()) == 2 and table.read().count() == 80
+
+
 def test_a_location_cannot_change_its_schema(table, make):
     table.append(make(("p", "a", 1)))
     with pytest.raises(ValueError, match="another kind of table"):
