@@ -48,6 +48,7 @@ COMMANDS = {
     "load": Command(upkeep.load_documents),
     "truncate": Command(upkeep.truncate),
     "compact": Command(upkeep.compact),
+    "consolidate": Command(upkeep.consolidate),
     "expire": Command(upkeep.expire),
     "normalize": Command(upkeep.normalize),
     "scan-dump": Command(dumps.scan_dump),

@@ -22,6 +22,15 @@ def truncate(spark: SparkSession, collection: str) -> None:
     Collection(spark, collection).truncate()
 
 
+def consolidate(spark: SparkSession, location: str) -> None:
+    """Rewrite any stored table into few large files, as is due after many small appends."""
+    table = Table.find(spark, location)
+    if table is None:
+        raise ValueError(f"there is no table at {location}")
+    snapshot = table.snapshot()
+    table.rewrite(snapshot, snapshot.rows.hint("rebalance", *table.partition_by))
+
+
 def compact(spark: SparkSession, collection: str, set_aside: str) -> DataFrame:
     """Keep only the current document of each kind and window, and set the others aside.
 

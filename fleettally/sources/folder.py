@@ -38,10 +38,15 @@ class Folder:
     def names(self, below: str = "") -> list[str]:
         """The sorted entry names of the folder or of a subfolder; none if it is missing."""
         path = self._path(self / below)
-        if not self._fs.isDirectory(path):
+        if not self._fs.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest entry name that matches a glob pattern; quick even among very many."""
+        matches = self._fs.globStatus(self._path(self / pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(self / name))
@@ -58,7 +63,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        created = not self._fs.exists(target) and self._fs.rename(draft, target)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {self / name}")
+        return created
 
     def move(self, name: str, destination: "Folder") -> None:
         """Move an entry into another folder of the same file system."""

@@ -12,12 +12,13 @@ and ``retired_folders`` lists what may be handed to the storage's clean-up.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettally.functions.values import same_keys
@@ -58,8 +59,11 @@ class _Commit:
 
     @classmethod
     def latest(cls, log: Folder) -> "_Commit":
-        names = [name for name in log.names() if name.endswith(".json")]
-        return cls(**json.loads(log.read_text(names[-1]))) if names else cls()
+        name = log.last_name("*.json")
+        return cls(**json.loads(log.read_text(name))) if name else cls()
+
+    def folders_in(self, partitions: Container[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
 
     def includes(self, batch: Batch | None) -> bool:
         last = self.last_batches.get(batch.writer) if batch else None
@@ -149,13 +153,14 @@ class Table:
         if latest.includes(batch):
             return
         staged = self._write(rows)
-        shared = set(map(_partition_of, staged)) & set(map(_partition_of, latest.folders))
-        held = [folder for folder in latest.folders if _partition_of(folder) in shared]
+        touched = set(map(_partition_of, staged))
+        held = latest.folders_in(touched)
+        shared = set(map(_partition_of, held))
         added = [folder for folder in staged if _partition_of(folder) not in shared]
         if shared:
             incoming = [folder for folder in staged if _partition_of(folder) in shared]
             added += self._write(combine(self._scan(held), self._scan(incoming)))
-        self._commit(added, held, batch)
+        self._commit(added, held, batch, whole_partitions=touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Insert rows, replacing those with equal keys. The keys must decide the partition."""
@@ -178,6 +183,8 @@ class Table:
             columns = StructType.fromJson(commit.schema).simpleString()
             if (columns, commit.partition_by) != (self.schema.simpleString(), self.partition_by):
                 raise ValueError(f"{self.location} holds another kind of table: {columns}")
+        elif set(Folder(self.spark, self.location).names()) - {"data", "_commits"}:
+            raise ValueError(f"{self.location} holds files that are not a table")
         return commit
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -190,7 +197,8 @@ class Table:
         return rows.select(self.schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name, rows = f"write=w{uuid4().hex}", rows.select(self.schema.names)
+        name = f"write=w{uuid4().hex}"
+        rows = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
         if self.partition_by and self._rebalance and self._cores > FEW_WRITERS:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._data / name)
@@ -207,9 +215,16 @@ class Table:
             ]
         return folders
 
-    def _commit(self, added: list[str], removed: list[str], batch: Batch | None = None) -> None:
+    def _commit(
+        self,
+        added: list[str],
+        removed: list[str],
+        batch: Batch | None = None,
+        whole_partitions: Container[str] = (),
+    ) -> None:
+        """Record a change, trying again if another writer takes the version number first."""
         while not (latest := self._latest()).includes(batch):
-            if not set(removed) <= set(latest.folders):
+            if not set(latest.folders_in(whole_partitions)) <= set(removed) <= set(latest.folders):
                 raise ConcurrentChangeError(f"{self.location} changed; run the job again")
             commit = _Commit(
                 version=latest.version + 1,

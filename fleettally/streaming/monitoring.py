@@ -29,6 +29,7 @@ def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
     Duplicates are counted when their window closes, so once all have closed, the input rows add
     up to the invalid, late, early, duplicate and counted ones. ``result_delay_ms`` is how far the
     hub's clock had moved past the end of the oldest window that the batch closed.
+    ``watermark_drops`` stays 0 unless files reach the inbox further out of order than it allows.
     """
     figures, clock_ms = [], 0
     for batch in batches:
@@ -43,6 +44,7 @@ def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
                 "invalid_rows": routes[INVALID],
                 "late_drops": routes[LATE],
                 "early_drops": routes[EARLY],
+                "watermark_drops": sum(s.numRowsDroppedByWatermark for s in batch.stateOperators),
                 "duplicates_removed": _count(batch, "closed", "copies") - counted,
                 "messages_counted": counted,
                 "closed_windows": _count(batch, "closed", "windows"),

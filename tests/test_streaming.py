@@ -1,5 +1,7 @@
 """When streaming jobs emit and forget. Every step is a new run from the saved progress."""
 
+import dataclasses
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,6 +112,17 @@ def test_a_crash_after_storing_repeats_nothing_and_an_idle_run_writes_nothing(
     assert rows(job.read(), "sm1") == [(15,)] and job.read().inputFiles() == files
 
 
+def test_files_may_overlap_by_the_disorder_that_the_inbox_allows(spark, hub, sink, progress):
+    inbox = dataclasses.replace(hub.inbox, disorder_ms=3_600_000)
+    job = rollup.rollup_job(inbox, Collection(spark, sink), f"{sink}-bad", progress)
+    hub.send(arrival(1, FIRST), arrival(2, transmission("b-0", 3_600_000)))
+    job.run()
+    hub.send(arrival(3, SECOND))
+    inbox.close()
+    job.run()
+    assert rows(job.read(), "di", "sm1") == [("a", 15), ("b", 1)]
+
+
 def test_streamed_windows_can_be_closed_on_the_right(spark, hub, sink, progress):
     windows = Tumbling(2_000, "right")
     job = rollup.rollup_job(hub.inbox, Collection(spark, sink), f"{sink}-bad", progress, windows)
@@ -168,7 +181,7 @@ def test_the_batch_report_accounts_for_every_row(spark, data):
     assert {name: sum(batch[name] for batch in batches) for name in totals} == totals
     assert [batch["batch_id"] for batch in batches] == list(range(len(batches)))
     assert all(b["result_delay_ms"] > 600_000 for b in batches[:-1] if b["closed_windows"])
-    assert batches[-1]["state_rows"] == 0
+    assert batches[-1]["state_rows"] == 0 == sum(batch["watermark_drops"] for batch in batches)
 
 
 def test_a_message_is_passed_on_at_once_and_later_forgotten(hub, sink, progress, monkeypatch):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleettally.jobs.upkeep import consolidate
 from fleettally.schemas import LONG, STRING, record
 from fleettally.sources.scratch import scratch_folder, shared_location
 from fleettally.sources.table import Batch, ConcurrentChangeError, Table, load, save
@@ -79,6 +80,32 @@ def test_rewriting_keeps_concurrent_appends_and_refuses_a_stale_snapshot(table,
         table.rewrite(snapshot, make(("p", "stale", 4)))
 
 
+def test_a_merge_notices_rows_added_to_its_partition_meanwhile(table, make):
+    def combine(held, new):
+        table.append(make(("p", "meanwhile", 2)))
+        return new
+
+    table.append(make(("p", "old", 1)))
+    with pytest.raises(ConcurrentChangeError):
+        table.merge(make(("p", "new", 3)), combine)
+    assert rows(table.read(), "key") == [("meanwhile",), ("old",)]
+
+
+def test_consolidating_keeps_the_rows_and_the_record_of_batches(spark, table, make):
+    for number in range(3):
+        table.append(make(("p", "a", number)), Batch("x", number))
+    consolidate(spark, table.location)
+    assert rows(table.read(), "value") == [(0,), (1,), (2,)]
+    assert len(table.read().inputFiles()) == 1 and table.includes(Batch("x", 2))
+
+
+def test_a_table_is_not_laid_over_other_files(table, make):
+    make(("p", "a", 1)).write.parquet(table.location)
+    with pytest.raises(ValueError, match="not a table"):
+        table.truncate()
+    assert rows(load(table.spark, table.location, SCHEMA)) == [("p", "a", 1)]
+
+
 def test_replaced_data_is_listed_but_never_deleted(table, make):
     bystander = Path(table.location, "notes.txt")
     table.append(make(("p", "a", 1)))
