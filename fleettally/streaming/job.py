@@ -22,11 +22,16 @@ STATE_IN_MEMORY = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 _DEFAULTS = {
     # State grows with the message rate, so it must not have to fit on the heap.
     STATE_STORE_SETTING: STATE_ON_DISK,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merges a busy key's rows into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Saving only the changes to the state makes frequent batches cheap. Scheduled runs do without:
+# they end before the changes are folded into a snapshot, so each would replay all of them.
+_CONTINUOUS_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On a mounted folder, renames are atomic and Hadoop keeps checksums anyway. Spark's usual way to
 # get both would start some twenty processes for each state file there.
 _MOUNTED_FOLDER_DEFAULTS = {
@@ -56,6 +61,8 @@ class StreamJob:
         """Start with the arguments of ``DataStreamWriter.trigger`` and return without waiting."""
         # A stream's partitions are never coalesced, and each saves its state with every batch.
         defaults = _DEFAULTS | {SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        if not trigger.get("availableNow"):
+            defaults |= _CONTINUOUS_DEFAULTS
         if Folder(self.spark, self.progress).is_mounted:
             defaults |= _MOUNTED_FOLDER_DEFAULTS
         with temporary_settings(self.spark, unless_chosen(self.spark, defaults)):

@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fleettally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
+from fleettally.session import (
+    SHUFFLE_PARTITIONS,
+    executor_memory,
+    temporary_settings,
+    unless_chosen,
+)
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 from fleettally.streaming.inbox import Inbox, clock_ms
@@ -26,9 +31,9 @@ _FEW_SLICES = 16
 # Fewer rows than this are not worth a file or a state partition of their own.
 _LEAST_ROWS_PER_TASK = 10_000
 
-# Up to this many archived rows per core, even state that is never dropped fits on the heap, where
-# it is twice as fast.
-_IN_MEMORY_ROWS_PER_CORE = 1_000_000
+# With this much memory per archived row, even state that is never dropped fits on the heap, where
+# it is nearly twice as fast.
+_HEAP_BYTES_PER_ROW = 750
 
 
 class Replay:
@@ -105,7 +110,7 @@ class Replay:
 def _state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
     """Cheaper ways to keep state, for an archive that has been counted and found small."""
     cores, settings = spark.sparkContext.defaultParallelism, {}
-    if rows <= cores * _IN_MEMORY_ROWS_PER_CORE:
+    if rows * _HEAP_BYTES_PER_ROW <= executor_memory(spark):
         settings |= unless_chosen(spark, {STATE_STORE_SETTING: STATE_IN_MEMORY})
     if rows <= cores * _LEAST_ROWS_PER_TASK:
         settings[SHUFFLE_PARTITIONS] = str(max(2, rows // _LEAST_ROWS_PER_TASK))

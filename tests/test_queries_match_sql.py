@@ -44,13 +44,15 @@ class Case(NamedTuple):
 SETTINGS = {
     "usual": {},
     "hot_keys": {HOT_KEY_ROWS_SETTING: "2"},
-    "many_batches": {LEAST_SLICES_SETTING: "6", "spark.sql.shuffle.partitions": "2"},
+    "many_batches": {LEAST_SLICES_SETTING: "6"},
+    "shuffled_slices": {LEAST_SLICES_SETTING: "17"},
 }
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 CASES = [
     *(Case(name, data) for data in ("medium_data", "odd_data", "empty_data") for name in WITH_SQL),
     *(Case(name, "odd_data", "hot_keys") for name in SPLITTING_HOT_KEYS),
     *(Case(name, "odd_data", "many_batches") for name in WAITING_ACROSS_BATCHES),
+    Case("stream_source", "odd_data", "shuffled_slices"),
 ]
 
 

@@ -123,6 +123,17 @@ def test_files_may_overlap_by_the_disorder_that_the_inbox_allows(spark, hub, sin
     assert rows(job.read(), "di", "sm1") == [("a", 15), ("b", 1)]
 
 
+def test_a_job_can_switch_between_running_continuously_and_on_a_schedule(hub, sink, progress):
+    job = messages.dedup_job(hub.inbox, sink, progress)
+    hub.send(arrival(1, FIRST))
+    running = job.start(processingTime="100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    hub.send(arrival(2, FIRST, 5_000), arrival(3, SECOND))
+    job.run()
+    assert rows(job.read(), "id") == [("a-0",), ("a-1",)]
+
+
 def test_streamed_windows_can_be_closed_on_the_right(spark, hub, sink, progress):
     windows = Tumbling(2_000, "right")
     job = rollup.rollup_job(hub.inbox, Collection(spark, sink), f"{sink}-bad", progress, windows)
