@@ -1,15 +1,16 @@
 """What the delay from reading to arrival is made of."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import DAY_MS, MINUTE_MS, period_start
+from fleettally.functions.values import once, or_zero
 from fleettally.operators.messages import arrival_lag_ms, once_per_arrival, valid_messages
 from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.partitioning.medians import medians, with_median
@@ -52,11 +53,6 @@ class Component(NamedTuple):
     mean_log_lag: float
     stddev_log_lag: float
 
-    def log_density(self, x: Column) -> Column:
-        """The logarithm of the weighted density at ``x``, up to a constant."""
-        z = (x - self.mean_log_lag) / self.stddev_log_lag
-        return math.log(self.weight) - math.log(self.stddev_log_lag) - z * z / 2
-
 
 def fit_lag_mixture(
     arrivals: DataFrame, typical_lags_ms: Sequence[int] = (50, 5_000, 270_000), iterations: int = 20
@@ -75,8 +71,11 @@ def fit_lag_mixture(
     )
     mixture = [Component(1 / len(typical_lags_ms), math.log(ms), 1.0) for ms in typical_lags_ms]
     has_lags = not histogram.isEmpty()
+    moments_under = _membership_moments(histogram, len(mixture))
     for _ in range(iterations if has_lags else 0):
-        mixture = _improved(mixture, histogram)
+        moments = moments_under(mixture)
+        everyone = sum(members for members, _, _ in moments)
+        mixture = [_refitted(old, *sums, everyone) for old, sums in zip(mixture, moments)]
 
     rows = [
         F.struct(
@@ -88,27 +87,40 @@ def fit_lag_mixture(
     return arrivals.sparkSession.range(int(has_lags)).select(F.inline(F.array(rows)))
 
 
-def _improved(mixture: Sequence[Component], histogram: DataFrame) -> list[Component]:
-    """One iteration: share each lag among the components, then refit them to their shares."""
-    x = F.col("x")
-    alive = {k: component for k, component in enumerate(mixture) if component.weight > 0}
-    log_densities = [component.log_density(x) for component in alive.values()]
-    # Densities are taken relative to the greatest, so that they cannot all vanish.
+def _membership_moments(histogram: DataFrame, size: int) -> Callable[[Sequence[Component]], Row]:
+    """A pass that shares each lag among a mixture's components.
+
+    For each it returns the members, and the sums of their offsets from its mean and of the squares.
+    The mixture enters as a column, so that all iterations run the same compiled code.
+    """
+    offsets, log_densities = [], []
+    for k in range(size):
+        weight, mean, deviation = (F.col("mixture")[k][i] for i in range(3))
+        offsets.append(F.col("x") - mean)
+        log_densities.append(F.log(weight) - F.log(deviation) - (offsets[k] / deviation) ** 2 / 2)
+
+    # Densities are taken relative to the greatest, so that they cannot all vanish. Without any
+    # weight, a component's logarithm is null and its density 0.
     peak = reduce(F.greatest, log_densities)
-    densities = {f"density_{k}": F.exp(value - peak) for k, value in zip(alive, log_densities)}
+    densities = {f"density_{k}": or_zero(F.exp(log_densities[k] - peak)) for k in range(size)}
     per_density = F.col("arrivals") / reduce(add, map(F.col, densities))
+    moments = [
+        F.array([F.sum(F.col(density) * per_density * offset**power) for power in range(3)])
+        for density, offset in zip(densities, offsets)
+    ]
+
+    def under(mixture: Sequence[Component]) -> Row:
+        given = histogram.withColumn("mixture", once(F.lit([list(part) for part in mixture])))
+        return given.withColumns(densities).agg(*moments).first()
+
+    return under
+
 
-    def sums(k: int) -> Column:
-        share, offset = F.col(f"density_{k}") * per_density, x - mixture[k].mean_log_lag
-        return F.array(F.sum(share), F.sum(share * offset), F.sum(share * offset * offset))
-
-    moments = histogram.withColumns(densities).agg(*map(sums, alive)).first()
-    improved = [component._replace(weight=0.0) for component in mixture]
-    everyone = sum(members for members, _, _ in moments)
-    for k, (members, offsets, squares) in zip(alive, moments):
-        if members > 0:
-            shift = offsets / members
-            variance = max(squares / members - shift**2, _LEAST_DEVIATION**2)
-            mean = mixture[k].mean_log_lag + shift
-            improved[k] = Component(members / everyone, mean, math.sqrt(variance))
-    return improved
+def _refitted(
+    old: Component, members: float, offsets: float, squares: float, everyone: float
+) -> Component:
+    if members == 0:
+        return old._replace(weight=0.0)
+    shift = offsets / members
+    variance = max(squares / members - shift**2, _LEAST_DEVIATION**2)
+    return Component(members / everyone, old.mean_log_lag + shift, math.sqrt(variance))

@@ -202,7 +202,7 @@ WITH deliveries AS (
     FROM hub_messages),
 gaps AS (SELECT *, ms - lag(ms) OVER (PARTITION BY sender ORDER BY ms) AS gap FROM deliveries),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30000) OVER (PARTITION BY sender ORDER BY ms) AS run FROM gaps)
+    SELECT *, sum(if(gap > 30000, 1, 0)) OVER (PARTITION BY sender ORDER BY ms) AS run FROM gaps)
 SELECT sender, epoch_ms(min(ms)) AS first_at, epoch_ms(max(ms)) AS last_at, count(*) AS arrivals,
        sum(size)::BIGINT AS body_bytes
 FROM numbered GROUP BY sender, run"""

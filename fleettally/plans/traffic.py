@@ -39,13 +39,16 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MESSAGE_FIELD_PROFILE_SQL = f"""
 WITH {sql.MESSAGES},
+listed AS (
+    SELECT arrival_id, enqueued_at::DATE AS arrival_date, sender,
+           unnest(json_keys(j)) AS field_name, unnest(json_type(j, '$.*')) AS found
+    FROM bodies WHERE j IS NOT NULL),
 entries AS (
-    SELECT DISTINCT ON (arrival_id, e.key) enqueued_at::DATE AS arrival_date, sender,
-           e.key AS field_name,
-           CASE WHEN e.type = 'VARCHAR' THEN 'string'
-                WHEN e.type IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(e.type)
+    SELECT DISTINCT ON (arrival_id, field_name) arrival_date, sender, field_name,
+           CASE WHEN found = 'VARCHAR' THEN 'string'
+                WHEN found IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(found)
                 ELSE 'number' END AS json_type
-    FROM bodies, json_each(j) e WHERE j IS NOT NULL)
+    FROM listed)
 SELECT arrival_date, field_name, json_type, count(*) AS arrivals,
        count(DISTINCT sender) AS senders, field_name IN ('id', 'di', 'dt', 'c', 'm1', 'm2') AS known
 FROM entries GROUP BY 1, 2, 3"""
