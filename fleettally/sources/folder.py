@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder is reached through the operating system, as a disk or share is."""
         return self._fs.getUri().getScheme() == "file"
 
+    def qualified(self) -> "Folder":
+        """The same folder, named with its file system and its whole path."""
+        return Folder(self.spark, self._fs.makeQualified(self._path(self.location)).toString())
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path(self.location))
