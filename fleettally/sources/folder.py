@@ -31,6 +31,15 @@ class Folder:
         """Whether the folder is reached through the operating system, as a disk or share is."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def name(self) -> str:
+        """The last step of the folder's path."""
+        return self.location.rpartition("/")[2]
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists; the empty name stands for the folder itself."""
+        return self._fs.exists(self._path(self / name))
+
     def qualified(self) -> "Folder":
         """The same folder, named with its file system and its whole path."""
         return Folder(self.spark, self._fs.makeQualified(self._path(self.location)).toString())
@@ -72,9 +81,10 @@ class Folder:
             raise OSError(f"could not create {self / name}")
         return created
 
-    def move(self, name: str, destination: "Folder") -> None:
+    def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move an entry into another folder of the same file system."""
-        if not self._fs.rename(self._path(self / name), self._path(destination / name)):
+        target = self._path(destination / (new_name or name))
+        if not self._fs.rename(self._path(self / name), target):
             raise OSError(f"could not move {self / name} to {destination.location}")
 
 
@@ -95,3 +105,4 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._fs.delete(self._path(self.location), True)
+        self._fs.cancelDeleteOnExit(self._path(self.location))
