@@ -1,40 +1,53 @@
 """Binary files that tasks write and read themselves, on storage that all executors share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from fleettally.sources.folder import Folder
+from fleettally.sources.folder import Folder, OwnFolder
 
+FileFiller = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], int]
 
-def new_output_folder(spark: SparkSession, location: str) -> Folder:
-    """An empty folder, under the full name by which tasks find it too."""
-    folder = Folder(spark, location).qualified()
-    if folder.names():
+
+def write_files(rows: DataFrame, location: str, suffix: str, fill: FileFiller) -> dict[str, int]:
+    """Write rows as files whose names follow their order, into a folder that must be empty.
+
+    ``fill`` takes as many of a task's batches as it wants in one file, and the number it returns
+    is reported under that file's name. Tasks write drafts, and only those of the attempts that
+    Spark accepted are moved into place, so failed and repeated tasks leave no trace.
+    """
+    folder = Folder(rows.sparkSession, location).qualified()
+    if any(not name.startswith("_drafts") for name in folder.names()):
         raise FileExistsError(f"{location} is not empty")
-    folder.create()
-    return folder
 
+    with OwnFolder(rows.sparkSession, folder.location, "_drafts") as drafts:
+        drafts_location = drafts.location
 
-def open_file(location: str) -> pa.NativeFile:
-    """A file for reading at any offset."""
-    system, path = _resolve(location)
-    return system.open_input_file(path)
+        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = _resolve(drafts_location)
+            batches, task = iter(batches), TaskContext.get().partitionId()
+            for number, first in enumerate(batches):
+                draft, name = uuid4().hex, f"part-{task:07d}-{number:05d}{suffix}"
+                with system.open_output_stream(f"{path}/{draft}", buffer_size=1 << 20) as stream:
+                    size = fill(stream, chain([first], batches))
+                yield pa.record_batch({"name": [name], "draft": [draft], "size": [size]})
+
+        written = sorted(rows.mapInArrow(write, "name string, draft string, size long").collect())
+        for file in written:
+            drafts.move(file.draft, folder, file.name)
+    return {file.name: file.size for file in written}
 
 
-@contextmanager
-def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """A file that appears only once it is complete, so that a task can be run again."""
+def open_file(location: str) -> pa.NativeFile:
+    """A file, named with its file system, for reading at any offset."""
     system, path = _resolve(location)
-    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, path)
+    return system.open_input_file(path)
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
