@@ -2,10 +2,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.llm import jaccard, quality, repeats
+from fleettally.llm import jaccard, leaks, pieces, pii, quality, repeats, token_files, warc
+from fleettally.llm.pii_examples import corpus_examples
+from fleettally.llm.pii_patterns import KINDS
+from fleettally.llm.tokenizer import BatchTokenizer, tokenizer_file
+from fleettally.sources.scratch import scratch_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,12 +22,66 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows[0])
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = pieces.load_piece_model(tokenizer_file(PIECE_MODEL))
+    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those patterns find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_tagger(corpus_examples(docs)))
+    by_pattern = F.filter("pii", lambda span: span.by_pattern)
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from Huffman-coded token shards."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    location = scratch_folder(spark, "tokens") / "shards"
+    token_files.write_token_files(docs, location, BatchTokenizer(tokenizer_file(BYTE_TOKENIZER)))
+    stored = token_files.read_token_files(spark, location)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 90% of their three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard.similar_groups(docs, jaccard.Similarity(3, Fraction(9, 10)))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, and the similarity of the closest."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    flagged = leaks.flag_leaks(read_corpus_table(spark, data_dir, "documents"), benchmark)
+    return flagged.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_distinct("leaks.item_id").alias("item_ids"),
+        F.array_max("leaks.similarity").alias("similarity"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every 200-byte string that occurs twice is removed."""
     cut = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=200)
@@ -34,6 +95,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from WARC files, in which equal payloads are stored once."""
+    location = scratch_folder(spark, "archives") / "warc"
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), location, min_revisit_bytes=0)
+    records = warc.read_archives(spark, location)
+    sized = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    payload = ["payload_bytes", "payload_digest"]
+    resolved = warc.resolve_revisits(sized, payload)
+    return resolved.select("page_id", *payload, "record_type", "refers_to")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distances from its language, and its verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
