@@ -1,20 +1,24 @@
 """Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
-Documents with equal shingle sets are joined as one. The pivots of ``voronoi`` cannot tell unrelated
-texts apart, which all lie at distance 1 from each other, so the regions that it starts from are
-neighbourhoods: sets connected by rare shingles, in such a way that no link leaves a neighbourhood.
+The join itself is the metric-space join of ``voronoi``. Pivots cannot tell unrelated texts apart,
+which all lie at distance 1 from each other, so its first regions are prepared here, in three steps
+that lose no link:
+
+1. Documents with equal shingle sets become one set.
+2. A set is left out if more of its shingles are its alone than a partner may lack.
+3. The others are divided into neighbourhoods, which rare shingles hold together.
+
 Shingles are compared by their 64-bit hashes.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.llm.arrays import as_lists, as_struct, offsets_of, run_starts
@@ -22,11 +26,13 @@ from fleettally.llm.components import connected_components
 from fleettally.llm.frames import batch_function, document_key, staged, unused_name, whole_text
 from fleettally.llm.voronoi import join_regions
 from fleettally.llm.words import shingle_hashes, split_words
-from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 
 REGION_WEIGHT = 1_500_000
 
+# One in this many of the shingles that partners must share may be ignored as shared by chance.
+_CHANCE_RATIO = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,21 +63,10 @@ class Similarity:
             sets.append(own[run_starts(own)])
         return sets
 
-    def probe_count(self, size: int) -> int:
-        """How many of its least hashes a set offers for finding its neighbours."""
-        return self._unshared(size) + self._surplus(size)
-
-    def shared_probes(self, size: int) -> int:
-        """How many probes a set is sure to have in common with any set that it links with."""
-        least_overlap = size - self._unshared(size)
-        return min(self._surplus(least_overlap), least_overlap)
-
-    def _unshared(self, size: int) -> int:
-        return size - ceil(self.threshold * size)
-
-    def _surplus(self, size: int) -> int:
-        """Probes beyond those that a partner may lack; that many common shingles can be ignored."""
-        return self._unshared(size) + 16
+    def least_overlap(self, size: Column) -> Column:
+        """How many shingles a set of this size shares with any partner, at the least."""
+        above, below = self.threshold.as_integer_ratio()
+        return F.floor((size.cast("long") * above + below - 1) / below)
 
 
 def similar_groups(
@@ -112,13 +107,15 @@ def _grouped(docs: DataFrame, similarity: Similarity, region_weight: int) -> Dat
     with scratch_folder(spark, "probes") as work:
         profiles = staged(_profiles(docs, similarity), work)
         rows = staged(profiles.select("key", "n_shingles", "fingerprint"), results)
-        distinct = staged(_distinct_sets(profiles), work)
-        sets = staged(distinct.select("node", "fingerprint", "key", "copies"), results)
-        neighbourhoods = connected_components(_rare_shingle_edges(distinct), results)
+        sets = staged(_distinct_sets(profiles, similarity), results)
 
     with scratch_folder(spark, "regions") as work:
-        members = _members(docs, sets, neighbourhoods, similarity)
+        whole = staged(_whole_sets(docs, sets.where("may_link"), similarity), work)
+        places = connected_components(_rare_shingle_edges(whole, similarity), work)
+        places = places.union(places.select("root").distinct().select("root", "root"))
+        members = whole.join(places, "node").withColumn("region", F.col("root").cast("string"))
         found = staged(join_regions(members, similarity.threshold, region_weight, work), work)
+
         roots = connected_components(found.select("node", "root"), work)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = sets.join(roots, "node", "left").join(links, "node", "left")
@@ -144,74 +141,94 @@ def _as_column(sets: list[np.ndarray]) -> pa.ListArray:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's set in brief. Its ``node`` number is stable only once it is written.
+
+    The ``probes`` are its shingles in one range of hashes, twice as many as a partner may lack.
+    """
+    last_probe = int(min(2 * (1 - similarity.threshold), 1) * (2**64 - 1)) - 2**63
+
     def profile(texts: pa.Array) -> pa.Array:
         sets = similarity.shingle_sets(texts)
         return as_struct(
             n_shingles=[len(one) for one in sets],
             fingerprint=[xxhash.xxh3_128_digest(one.tobytes()) for one in sets],
-            probes=_as_column([one[: similarity.probe_count(len(one))] for one in sets]),
-            sure=np.array([similarity.shared_probes(len(one)) for one in sets], np.int32),
-        )
-
-    fields = "n_shingles long, fingerprint binary, probes array<long>, sure int"
-    profiled = batch_function(profile, fields)(whole_text())
-    return docs.select(document_key().alias("key"), profiled.alias("set")).select("key", "set.*")
-
-
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One row for each non-empty set. Its ``node`` number is stable only once it is written."""
-    return (
-        profiles.where("n_shingles > 0")
-        .groupBy("fingerprint", "sure")
-        .agg(
-            F.min("key").alias("key"),
-            F.count("*").alias("copies"),
-            F.first("probes").alias("probes"),
+            probes=_as_column([one[one <= last_probe] for one in sets]),
         )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
 
-def _rare_shingle_edges(sets: DataFrame) -> DataFrame:
-    """Edges that connect any two linked sets, through the first holder of a probe they share.
-
-    Linked sets share ``sure`` probes, so the rarest of these is left when each ignores the
-    ``sure - 1`` most frequent of its own. Boilerplate thus connects nothing.
-    """
-    probes = sets.select("node", "sure", F.explode("probes").alias("probe"))
-    shared = (
-        probes.groupBy("probe")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("first"))
-        .where("holders > 1")
+    profiled = batch_function(profile, "n_shingles long, fingerprint binary, probes array<long>")
+    rows = docs.select(document_key().alias("key"), profiled(whole_text()).alias("set"))
+    return rows.select("key", "set.*", F.monotonically_increasing_id().alias("node"))
+
+
+def _distinct_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row for each non-empty set, and whether the probes that only it has let it link."""
+    by_set = profiles.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
+    node = F.min("node").alias("node")
+    unshared = (
+        by_set.agg(node, F.first("probes").alias("probes"))
+        .select("node", F.explode("probes").alias("probe"))
+        .groupBy("probe")
+        .agg(node, F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
     )
-    ranked = F.sort_array(F.collect_list(F.struct("holders", "first")), asc=False)["first"]
-    rare = F.slice("firsts", F.col("sure"), F.size("firsts"))
+    size = F.col("n_shingles")
+    may_link = size - F.coalesce("unshared", F.lit(0)) >= similarity.least_overlap(size)
     return (
-        probes.join(shared.hint("shuffle_hash"), "probe")
-        .groupBy("node", "sure")
-        .agg(ranked.alias("firsts"))
-        .select("node", F.explode(F.array_distinct(rare)).alias("first"))
+        by_set.agg(node, F.min("key").alias("key"), F.count("*").alias("copies"))
+        .join(unshared, "node", "left")
+        .select("node", "fingerprint", "key", "copies", may_link.alias("may_link"))
     )
 
 
-def _members(
-    docs: DataFrame, sets: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The whole sets of the documents that have neighbours, which are shingled a second time."""
+def _whole_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All the shingles of some sets, made a second time from one document of each."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         return _as_column(similarity.shingle_sets(texts))
 
-    placed = neighbourhoods.union(neighbourhoods.select("root").distinct().select("root", "root"))
+    elements = batch_function(shingle, "array<long>")(whole_text()).alias("elements")
     return (
         docs.select(document_key().alias("key"), "text")
-        .join(sets.join(placed, "node").hint("shuffle_hash"), "key")
-        .select("node", "root", "copies", "text")
+        .join(sets.hint("shuffle_hash"), "key")
+        .select("node", "copies", "text")
         .dropDuplicates(["node"])
-        .select(
-            F.col("root").cast("string").alias("region"),
-            "node",
-            "copies",
-            batch_function(shingle, "array<long>")(whole_text()).alias("elements"),
-        )
+        .select("node", "copies", elements)
+    )
+
+
+def _rare_shingle_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect any two linked sets, through the first holder of a shingle they share.
+
+    Each set ignores its most frequent shingles, so that boilerplate connects nothing. Frequency
+    orders shingles alike for all sets, and so partners keep more than twice ``spare`` in common.
+    Each may then ignore ``spare`` more: those that tie it most loosely to any other set.
+    """
+    shingles = sets.select(
+        "node",
+        similarity.least_overlap(F.size("elements")).alias("overlap"),
+        F.explode("elements").alias("shingle"),
+    )
+    shared = (
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("first"))
+        .where("holders > 1")
+    )
+    by_frequency = F.sort_array(F.collect_list(F.struct("holders", "first")), asc=False)
+    overlap = F.col("overlap")
+    # No partner's spare is greater than this set's ``overlap / _CHANCE_RATIO``.
+    spare = F.floor(similarity.least_overlap(overlap) / _CHANCE_RATIO)
+    rare = F.slice("firsts", overlap - 2 * F.floor(overlap / _CHANCE_RATIO), F.size("firsts"))
+    ties = (
+        shingles.join(shared.hint("shuffle_hash"), "shingle")
+        .groupBy("node", "overlap")
+        .agg(by_frequency["first"].alias("firsts"))
+        .where(F.size("firsts") >= overlap)
+        .select("node", "overlap", F.explode(rare).alias("first"))
+        .groupBy("node", "overlap", "first")
+        .count()
     )
+    loosest_first = Window.partitionBy("node", "overlap").orderBy("count", "first")
+    ties = ties.withColumn("so_far", F.sum("count").over(loosest_first))
+    return ties.where(F.col("so_far") > spare).select("node", "first")
