@@ -12,7 +12,7 @@ on in memory. A region so tight that its windows hold nearly everything is cut i
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ def join_regions(
     level = members.select("region", *_MEMBER, F.lit(True).alias("home"), F.lit(0).alias("above"))
     leaves = []
     while True:
-        level = staged(level, folder)
+        level = staged(level, folder).withColumn("guests_only", F.lit(False))
         sizes = level.groupBy("region").agg(
             weight.alias("weight"),
             F.ceil(weight / region_weight).cast("int").alias("blocks"),
@@ -69,7 +69,7 @@ def join_regions(
         return _join_in_memory(region, threshold)
 
     return (
-        reduce(DataFrame.union, (leaf.select("region", *_MEMBER, "home") for leaf in leaves))
+        reduce(DataFrame.unionByName, (leaf.drop("above") for leaf in leaves))
         .repartition(parallelism(members.sparkSession), "region")
         .groupBy("region")
         .applyInArrow(join, "node long, root long, links long")
@@ -131,7 +131,10 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Cut regions into one small region for each block of homes and each block of visitors."""
+    """Cut regions into one small region for each block of homes and each block of visitors.
+
+    A block's homes meet each other in only one of its tiles, and ``guests_only`` in the others.
+    """
     block, other = _block(), F.col("other")
     hosts = F.when(F.col("home"), F.struct(block.alias("host"), other.alias("visitor")))
     visits = F.when(
@@ -145,6 +148,7 @@ def _tiles(members: DataFrame) -> DataFrame:
             F.concat_ws(":", "region", "tile.host", "tile.visitor").alias("region"),
             *_MEMBER,
             (F.col("role") == 0).alias("home"),
+            (F.col("tile.host") != F.col("tile.visitor")).alias("guests_only"),
         )
     )
 
@@ -172,32 +176,39 @@ class _Sets:
         return shared.astype(np.int64), self.sizes[first:] + len(own) - shared
 
 
-def _partners(
-    sets: _Sets, home: np.ndarray, threshold: Fraction, stuck: bool = False
+def _compared(
+    sets: _Sets, home: np.ndarray, threshold: Fraction, guests_only: bool = False
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Rows with the rows that they link to, so that each link of the region is named once."""
-    count = len(home)
-    if stuck or count < SMALLEST_DIVIDED or home.sum() <= PIVOTS:
-        sets = sets.take(np.argsort(~home, kind="stable"))
-        for one in range(min(home.sum(), count - 1)):
-            shared, union = sets.compare(one, one + 1)
+    sets, homes = sets.take(np.argsort(~home, kind="stable")), home.sum()
+    for one in range(homes):
+        if (first := homes if guests_only else one + 1) < len(home):
+            shared, union = sets.compare(one, first)
             linked = shared * threshold.denominator >= union * threshold.numerator
-            yield sets.rows[one], sets.rows[one + 1 :][linked]
+            yield sets.rows[one], sets.rows[first:][linked]
+
+
+def _divided(sets: _Sets, home: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
+    """The same as ``_compared``, from the region's cells."""
+    count = len(home)
+    if count < SMALLEST_DIVIDED or home.sum() <= PIVOTS:
+        yield from _compared(sets, home, threshold)
         return
     pivots = np.random.default_rng(count).choice(np.flatnonzero(home), PIVOTS, replace=False)
     distances = np.array([1 - np.divide(*sets.compare(pivot)) for pivot in pivots])
     for inside, at_home in assign_cells(distances, home, float(1 - threshold)):
-        crowded = len(inside) > STUCK_SHARE * count
-        yield from _partners(sets.take(inside), at_home, threshold, crowded)
+        join = _compared if len(inside) > STUCK_SHARE * count else _divided
+        yield from join(sets.take(inside), at_home, threshold)
 
 
 def _join_in_memory(region: pa.Table, threshold: Fraction) -> pa.Table:
     nodes, copies = region["node"].to_numpy(), region["copies"].to_numpy()
     elements, offsets = flat_lists(region["elements"].combine_chunks())
     codes = pa.array(elements).dictionary_encode().indices.to_numpy().astype(np.intp)
-    sets = _Sets(np.arange(len(nodes)), codes, offsets)
+    sets, home = _Sets(np.arange(len(nodes)), codes, offsets), region["home"].to_numpy()
+    join = partial(_compared, guests_only=True) if region["guests_only"][0].as_py() else _divided
     roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for row, partners in _partners(sets, region["home"].to_numpy(), threshold):
+    for row, partners in join(sets, home, threshold):
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
         if (roots[partners] != roots[row]).any():
