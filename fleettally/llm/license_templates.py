@@ -85,4 +85,4 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 }
 
 # A line or paragraph is compared with the templates if it holds one of these.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "public domain", "cc by")
+CUES = ("licen", "right", "permission", "redistribut", "public domain", "cc by", "cc0")
