@@ -1,9 +1,11 @@
 """Strict, type-aware reading of JSON objects on top of ``from_json``.
 
 ``from_json`` alone is too forgiving for validation: it reads ``12`` and ``"12"`` into the same
-string and ignores whatever follows the first value. Two small rewrites of the text fix both.
-Every JSON string gets a marker character after its opening quote, so a parsed value still shows
-its type, and the text is wrapped in a list with a closing item, so trailing content is noticed.
+string, respells numbers, and ignores whatever follows the first value. Small rewrites of the text
+fix that. Every string and number becomes a string that starts with a marker of its type, and the
+text is wrapped in a list with a closing item, so trailing content is noticed.
+
+The parser refuses values that are nested about a thousand levels deep.
 """
 
 import sys
@@ -17,8 +19,13 @@ from fleettally.functions import ColumnOrName
 from fleettally.functions.values import let
 from fleettally.schemas import DOUBLE, STRING, record
 
-_MARKER = "s"
+_MARKER, _NUMBER_MARKER = "s", "n"
 _JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
+# The text up to the next number outside strings, and that number unless it stands for a name.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,6 +43,7 @@ def parse(text: ColumnOrName, names: Iterable[str] | None = None) -> Column:
     else:
         item = record(end=STRING, **{_MARKER + name: STRING for name in names})
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARKER}$1')
+    marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
     # Every name in the marked text starts with the marker, so the text cannot forge "end".
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     schema = record(items=ArrayType(item), corrupt=STRING)
@@ -59,10 +67,15 @@ def typed(raw: Column, data_type: DataType) -> Column:
     """
     if data_type == STRING:
         return F.when(raw.startswith(_MARKER), F.substr(raw, F.lit(2)))
-    number = raw.try_cast(data_type)
+    number = spelled_number(raw).try_cast(data_type)
     return F.when(F.abs(number) <= sys.float_info.max, number) if data_type == DOUBLE else number
 
 
+def spelled_number(raw: Column) -> Column:
+    """A raw number as it was written; null if its JSON type is another."""
+    return F.when(raw.startswith(_NUMBER_MARKER), F.substr(raw, F.lit(2)))
+
+
 def type_name(raw: Column) -> Column:
     """The JSON type of a raw value: string, number, boolean, null, array or object."""
     first = F.substring(raw, 1, 1)

@@ -59,6 +59,24 @@ def decode(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def repair(arrivals: DataFrame) -> DataFrame:
+    """Add the six fields of each ``body``, with what the hub knows in the place of a bad one.
+
+    The sender stands in for the device and the arrival time for the device time; a bad measure is
+    null. All six are null unless the body is a strict JSON object with a string ``id`` and ``c``.
+    """
+    known = {"di": F.col("sender"), "dt": F.unix_millis("enqueued_at")}
+
+    def repaired(json_object: Column) -> Column:
+        values = _field_values(json_object)
+        values |= {name: F.coalesce(values[name], value) for name, value in known.items()}
+        message = F.struct([values[name].alias(name) for name in PAYLOAD])
+        return F.when(values["id"].isNotNull() & values["c"].isNotNull(), message)
+
+    message = let(strict_json.parse("body", PAYLOAD), repaired)
+    return arrivals.select("*", F.inline(F.array(message)))
+
+
 def has_usual_layout() -> Column:
     """Whether ``body`` is a valid message of just four plain strings and two numbers."""
     return F.col("body").rlike(_USUAL_LAYOUT)
@@ -113,32 +131,36 @@ def _from_parts(name: str) -> Column:
     return _message(values, F.lit(None).cast("string"))
 
 
-def _from_object(json_object: Column) -> Column:
+def _field_values(json_object: Column) -> dict[str, Column]:
+    """The six fields of a parsed body, each null unless it keeps its rule."""
     raw = {name: strict_json.field(json_object, name) for name in PAYLOAD}
-    digits = F.coalesce(strict_json.typed(raw["dt"], STRING), raw["dt"])
-    values = {
+    digits = F.coalesce(strict_json.typed(raw["dt"], STRING), strict_json.spelled_number(raw["dt"]))
+    time_ms = digits.try_cast("long")
+    return {
         "id": strict_json.typed(raw["id"], STRING),
         "di": strict_json.typed(raw["di"], STRING),
-        "dt": F.when(digits.rlike(r"\A\d+\z"), digits.try_cast("long")),
+        "dt": F.when(digits.rlike(r"\A\d+\z") & (time_ms < YEAR_2100_MS), time_ms),
         "c": strict_json.typed(raw["c"], STRING),
         "m1": strict_json.typed(raw["m1"], INT).cast("long"),
         "m2": strict_json.typed(raw["m2"], DOUBLE) + 0.0,
     }
-    # The parser reads a bare -0 as 0, which would pass for a run of digits.
-    minus_zero = (raw["dt"] == "0") & F.col("body").rlike(r'"dt"\s*:\s*-0')
 
+
+def _from_object(json_object: Column) -> Column:
     def rejected(reason: str) -> Column:
         return _message(dict.fromkeys(PAYLOAD, F.lit(None)), F.lit(reason))
 
     def judged(message: Column) -> Column:
         lacks = {name: message[name].isNull() for name in PAYLOAD}
-        bad_m1, bad_m2 = (lacks[name] & raw[name].isNotNull() for name in ("m1", "m2"))
+        bad_m1, bad_m2 = (
+            lacks[name] & strict_json.field(json_object, name).isNotNull() for name in ("m1", "m2")
+        )
         return (
             F.when(json_object.isNull(), rejected("malformed"))
             .when(lacks["id"] | lacks["di"] | lacks["c"], rejected("bad_key"))
-            .when(lacks["dt"] | (message["dt"] >= YEAR_2100_MS) | minus_zero, rejected("bad_time"))
+            .when(lacks["dt"], rejected("bad_time"))
             .when(bad_m1 | bad_m2, rejected("bad_measure"))
             .otherwise(message)
         )
 
-    return let(_message(values, F.lit(None).cast("string")), judged)
+    return let(_message(_field_values(json_object), F.lit(None).cast("string")), judged)

@@ -46,6 +46,9 @@ REASONS = {
         body(x='{"m1":"n/a", "k":1, "k":2}', end='""'),
         body(x='"' + r"\"" * 50_000 + '"'),
         body()[:-1] + ', "m1":1}',
+        body(dt="0", x='{"dt":-0.5}'),
+        body(x="9" * 1_100, m2="0." + "5" * 1_100),
+        body(x="[" + "1," * 50_000 + "1]"),
     ],
     "malformed": [
         None,
@@ -72,6 +75,7 @@ REASONS = {
         body(m2="NaN"),
         body(x="Infinity"),
         body(x="1 /* note */"),
+        body(x="{1:2}"),
     ],
     "bad_key": [
         "{}",
@@ -85,9 +89,10 @@ REASONS = {
         for spelled in [None, "null", '""', '"-1"', "-1", "-0", "1.0", "1e3"]
         + ['" 1"', r'"1\n"', '"٣"']
         + ['"4102444800000"', "9" * 25, "true", '["1"]', '"s1"']
-    ],
+    ]
+    + [body(dt=None, **{r"\u0064t": "-0"})],
     "bad_measure": [body(m1=m1) for m1 in ['"1"', "1.0", "1e1", "2147483648", "true", "[1]", '""']]
-    + [body(m2=m2) for m2 in ['"1.5"', '"NaN"', "1e999", "9" * 400, "false", "{}"]],
+    + [body(m2=m2) for m2 in ['"1.5"', '"n1"', '"NaN"', "1e999", "9" * 400, "false", "{}"]],
 }
 
 
