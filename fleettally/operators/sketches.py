@@ -1,11 +1,14 @@
 """Estimates from compact summaries, for questions whose exact answer costs too much."""
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import DAY_MS, HOUR_MS, period_start, utc_date
+from fleettally.functions.values import or_zero
 from fleettally.operators.messages import arrival_lag_ms, once_per_arrival, valid_messages
 
 # 2**14 registers take 8 kB and give a standard error of 0.8%.
@@ -15,6 +18,9 @@ _HLL_LOG_REGISTERS = 14
 _QUANTILE_ACCURACY = 10_000
 _LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99, "p999_ms": 0.999}
 
+# An id sets five bits in each of two words of one shard of the Bloom filter.
+_BITS_PER_ID, _WORDS_PER_ID, _SHARD_WORDS = 16, 2, 64
+
 
 def hourly_sketches(arrivals: DataFrame) -> DataFrame:
     """Per hour, the count of valid rows and HyperLogLog sketches of their devices and ids."""
@@ -91,16 +97,48 @@ def heavy_senders(arrivals: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def lost_messages(log: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Logged ids that never arrived, screened against 8-byte fingerprints of those that did.
+def arrival_bitmaps(arrivals: DataFrame, shards: int) -> DataFrame:
+    """A Bloom filter of the ids that arrived, as rows of ``shard`` and its 64-bit ``words``."""
+    shard, probes = _bloom_probes(shards)
+    by_place = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    places = F.sequence(F.lit(0), F.lit(_SHARD_WORDS - 1))
+    words = F.transform(places, lambda word: or_zero(F.try_element_at("by_place", word)))
+    return (
+        valid_messages(arrivals)
+        .select(shard.alias("shard"), F.inline(F.array(probes)))
+        .groupBy("shard", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("shard")
+        .agg(by_place.alias("by_place"))
+        .select("shard", words.alias("words"))
+    )
+
 
-    An id that arrived always finds its fingerprint, so there are no false alarms. A lost id is
-    overlooked only if it collides with another: one chance in 18 million at a trillion ids.
-    Unlike a Bloom filter, the fingerprints stay partitioned and need not fit in one executor.
+def lost_messages(log: DataFrame, arrivals: DataFrame, least_shards: int = 1024) -> DataFrame:
+    """Logged ids that never arrived, screened against a Bloom filter of two bytes per arrival.
+
+    An id that arrived always finds its bits, so there are no false alarms. About one lost id in a
+    thousand is overlooked. The filter stays divided into shards, and need not fit in one executor.
     """
-    fingerprint = F.xxhash64("di", "id")
-    arrived = valid_messages(arrivals).select(fingerprint.alias("arrived")).distinct()
-    logged = log.groupBy("di", "id").agg(
-        F.count("*").alias("transmissions"), F.min("st").alias("first_sent_ms")
+    shards = max(least_shards, math.ceil(arrivals.count() * _BITS_PER_ID / (64 * _SHARD_WORDS)))
+    shard, probes = _bloom_probes(shards)
+    absent = [F.get("words", p["word"]).bitwiseAND(p["bits"]) != p["bits"] for p in probes]
+    return (
+        log.withColumn("shard", shard)
+        .join(arrival_bitmaps(arrivals, shards), "shard", "left")
+        .where(reduce(or_, absent, F.col("words").isNull()))
+        .groupBy("di", "id")
+        .agg(F.count("*").alias("transmissions"), F.min("st").alias("first_sent_ms"))
     )
-    return logged.join(arrived, fingerprint == F.col("arrived"), "anti")
+
+
+def _bloom_probes(shards: int) -> tuple[Column, list[Column]]:
+    """An id's shard, and each ``word`` in it with the ``bits`` that the id sets there."""
+    digest, probes = F.xxhash64("di", "id"), []
+    for number in range(_WORDS_PER_ID):
+        draw = F.xxhash64(digest, F.lit(number))
+        word, *places = (F.shiftright(draw, 6 * n).bitwiseAND(63).cast("int") for n in range(6))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+        probes.append(F.struct(word.alias("word"), mask.alias("bits")))
+    return F.pmod(digest, F.lit(shards)), probes

@@ -7,7 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fleettally.operators import sketches, workload
+from fleettally.operators import sketches
 from fleettally.operators.diagnostics import spot_check
+from fleettally.operators.messages import encode
 from fleettally.operators.rollup import roll_up
 from fleettally.plans.delivery import approx_lost_messages
 from fleettally.plans.diagnostics import sampled_reconciliation
@@ -105,6 +107,19 @@ def test_lost_messages(spark, data):
     assert rows(approx_lost_messages(spark, data)) == lost
 
 
+def test_a_full_bloom_filter_raises_no_false_alarm_and_misses_little(spark):
+    ids, shards = 60_000, 200
+    log = spark.range(ids).selectExpr(
+        "string(id) AS id", "'a' AS di", "id AS dt", "id AS st", "'x' AS c", "1 AS m1", "1d AS m2"
+    )
+    arrivals = encode(log.where("st % 7 != 0"))
+    lost = {str(number) for number in range(0, ids, 7)}
+    reported = {id for (id,) in rows(sketches.lost_messages(log, arrivals, least_shards=1), "id")}
+    assert reported <= lost and len(reported) >= 0.995 * len(lost)
+    words = sum(len(own) for (own,) in rows(sketches.arrival_bitmaps(arrivals, shards), "words"))
+    assert 8 * words == pytest.approx(2 * (ids - len(lost)), rel=0.01)
+
+
 def test_spot_check_is_a_fair_tenth_of_the_full_comparison(spark, data):
     statement = "SELECT window_end, di, c, m1_devicetime, m1_downstream, is_exception FROM expected"
     everything = [tuple(row.values()) for row in query(data, statement)]
