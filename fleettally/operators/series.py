@@ -2,20 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, period_start, shifted
 from fleettally.functions.values import denoised
-from fleettally.operators.documents import current_documents
+from fleettally.operators.documents import current_documents, union_shapes
 from fleettally.operators.rollup import window_means
 from fleettally.partitioning.blocks import OverlappingBlocks
 from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.partitioning.running import with_position
 from fleettally.schemas import SENSOR
+from fleettally.sources.scratch import materialize
 
-# Smoothing looks back until a value's weight is 27 bits below the precision of a double.
-_NEGLIGIBLE_WEIGHT = 2.0**-80
+# The weight of a block's first value at its end; the inverse is still far from overflowing.
+_LEAST_SCALE = 2.0**-640
 
 
 def window_periods(documents: DataFrame) -> DataFrame:
@@ -79,18 +80,41 @@ def smooth(log: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed window means: ``alpha`` times the mean plus the rest of the last.
 
     The recurrence unrolls into a sum with geometric weights, which is a running sum once each
-    term is scaled by its place in a block. Blocks overlap far enough that anything earlier is
-    too light to change a double, and are short enough for the scale not to overflow.
+    term is scaled by its place in a block. Blocks are short enough for that scale not to overflow,
+    and each starts from the value that is carried forward from the end of the one before.
     """
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie strictly between 0 and 1, got {alpha}")
-    memory = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, 1 - alpha))
-    blocks = OverlappingBlocks(SENSOR, "position", size=8 * memory, behind=memory)
-    decay = F.pow(1 - alpha, blocks.offset)
-    term = F.when(F.col("position") == 0, 1.0).otherwise(alpha) * F.col("mean_m1") / decay
-
-    # Clamping removes rounding errors that would take a flat series out of its own range.
-    lowest, highest = (bound("mean_m1").over(blocks.window) for bound in (F.min, F.max))
-    smoothed = F.greatest(lowest, F.least(highest, decay * F.sum(term).over(blocks.window)))
-    rows = blocks.gather(blocks.spread(numbered_means(log)).withColumn("smoothed", smoothed))
-    return rows.select(*SENSOR, "wt", "mean_m1", denoised("smoothed").alias("smoothed_m1"))
+    size, position = math.ceil(math.log(_LEAST_SCALE, 1 - alpha)), F.col("position")
+    place = {"block": F.floor(position / size), "offset": position % size + 1}
+    weighted = F.when(position == 0, 1.0).otherwise(alpha) * F.col("mean_m1")
+    rows = materialize(numbered_means(log).withColumns({**place, "weighted": weighted}))
+
+    decay = F.pow(1 - alpha, "offset")
+    term, block = F.col("weighted") / decay, Window.partitionBy(*SENSOR, "block").orderBy("offset")
+    smoothed = _clamped(decay * F.sum(term).over(block), "mean_m1", "mean_m1", block)
+    return (
+        union_shapes(rows, _carried(rows, term, (1 - alpha) ** size))
+        .withColumn("smoothed", smoothed)
+        .where("offset > 0")
+        .select(*SENSOR, "wt", "mean_m1", denoised("smoothed").alias("smoothed_m1"))
+    )
+
+
+def _carried(rows: DataFrame, term: Column, block_decay: float) -> DataFrame:
+    """The smoothed value at the end of each block, as a row just before the next block's first."""
+    so_far = Window.partitionBy(*SENSOR).orderBy("block")
+    totals = F.collect_list("total").over(so_far)
+    end = F.aggregate(totals, F.lit(0.0), lambda carried, total: (carried + total) * block_decay)
+    return (
+        rows.groupBy(*SENSOR, "block")
+        .agg(F.sum(term), F.min("mean_m1"), F.max("mean_m1"))
+        .toDF(*SENSOR, "block", "total", "low", "high")
+        .withColumn("mean_m1", _clamped(end, "low", "high", so_far))
+        .selectExpr(*SENSOR, "block + 1 AS block", "0 AS offset", "mean_m1", "mean_m1 AS weighted")
+    )
+
+
+def _clamped(value: Column, low: str, high: str, so_far: WindowSpec) -> Column:
+    """Remove the rounding errors that would take a flat series out of its own range."""
+    return F.greatest(F.min(low).over(so_far), F.least(F.max(high).over(so_far), value))
