@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.labels import sender_label
 from fleettally.functions.times import FIVE_SECONDS, SECOND_MS, Tumbling
-from fleettally.operators.documents import to_documents, union_shapes
+from fleettally.operators.documents import SUM_FIELDS
 
 RESEND = "re"
 LATE = "late"
@@ -38,8 +38,21 @@ def expected_sums(log: DataFrame, clock: str, windows: Tumbling = FIVE_SECONDS)
 
 
 def expected_documents(log: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
-    """The documents that senders store: their sums by device time and by send time."""
-    return union_shapes(*(to_documents(expected_sums(log, c, windows), c) for c in CLOCKS))
+    """The documents that senders store: their sums by both clocks, from one scan of the log."""
+    ends = F.array([windows.end(column) for column in CLOCKS.values()])
+    fields = [
+        F.sum(F.when(F.col("clock") == number, F.col(measure))).alias(name)
+        for number, kind in enumerate(CLOCKS)
+        for measure, name in SUM_FIELDS[kind]._asdict().items()
+    ]
+    return (
+        originals(log)
+        .select("*", F.posexplode(ends).alias("clock", "wt"))
+        .groupBy("clock", "wt", "di", "c")
+        .agg(*fields)
+        .withColumn("wt", sender_label("wt"))
+        .drop("clock")
+    )
 
 
 def send_lags(log: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:

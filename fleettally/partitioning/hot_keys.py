@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +36,37 @@ class HotKeys:
         The list is bounded by four keys per shuffle task. A key that does not make the list
         holds at most a quarter of an average task's rows, so it needs no splitting.
         """
-        spark = rows.sparkSession
+        return cls.find_each([rows], keys)[0]
+
+    @classmethod
+    def find_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["HotKeys"]:
+        """``find`` for several tables in one job."""
+        spark = tables[0].sparkSession
         threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
         most = _PIECES_PER_TASK * parallelism(spark)
+        numbered = (rows.select(F.lit(n).alias("_table"), *keys) for n, rows in enumerate(tables))
         frequent = (
-            rows.select(*keys)
+            reduce(DataFrame.union, numbered)
             .sample(fraction=fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
+            .groupBy("_table", F.xxhash64(*keys).alias("hash"))
             .agg((F.count("*") / fraction).alias("rows"))
             .where(F.col("rows") > threshold)
             .orderBy(F.desc("rows"))
-            .take(most)
+            .take(most * len(tables))
         )
-        wanted = math.ceil(_PIECES_PER_TASK * sum(key.rows for key in frequent) / threshold)
-        return cls(tuple(keys), tuple(key.hash for key in frequent), max(1, min(most, wanted)))
+
+        def of_table(number: int) -> "HotKeys":
+            own = [key for key in frequent if key["_table"] == number]
+            wanted = math.ceil(_PIECES_PER_TASK * sum(key.rows for key in own) / threshold)
+            return cls(tuple(keys), tuple(key.hash for key in own), max(1, min(most, wanted)))
+
+        return list(map(of_table, range(len(tables))))
+
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        """The keys that are hot in either table, and so in their join."""
+        hashes = tuple(sorted({*self.hashes, *other.hashes}))
+        return HotKeys(self.keys, hashes, max(self.pieces, other.pieces))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -19,12 +19,16 @@ def null_safe_join(
     return joined.select("anchor.*", *others)
 
 
-def skewed_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def skewed_left_join(
+    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
     """The rows of ``null_safe_join``, with each hot key split on the side where it is hot.
 
     Rows are dealt out by content, so each side should carry a column that tells copies apart.
     """
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    keys = hot_left.keys
+    if not hot_left and not hot_right:
+        return null_safe_join(left, right, keys)
     salted_keys = [*keys, SALT]
     ordinary, heavy = hot_right.split(right)
 
