@@ -6,15 +6,20 @@ neighbouring pieces would survive merging side by side, so the same lattice find
 transitions are forbidden.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
 
 from fleettally.llm.arrays import flat_code_points, run_starts
 
+# Longer words are too few to share the cost of a vectorised step.
+LONGEST_BATCHED = 64
+
 _BASE = 0x9E3779B97F4A7C15
 _DIRECTORY_BITS = 19
+_STRETCH = 1 << 14
+_REMEMBERED_PAIRS = 1 << 18
 _CODE_POINTS = 0x110000
 _NEVER = np.iinfo(np.int32).max
 
@@ -24,7 +29,7 @@ class Lattice:
 
     def __init__(self, pieces: Mapping[str, int], scores: np.ndarray, by_merges: bool) -> None:
         self.none = size = len(scores)
-        self._by_merges = by_merges
+        self._by_merges, self._known_pairs = by_merges, {}
         ids = np.array(list(pieces.values()))
         self._lengths, self._hashes = np.ones(size + 1, np.intp), np.zeros(size + 1, np.uint64)
         self._lengths[ids], self._hashes[ids] = list(map(len, pieces)), list(map(_hash, pieces))
@@ -59,7 +64,10 @@ class Lattice:
         order = np.argsort(lengths, kind="stable")
         for group in np.split(order, np.flatnonzero(run_starts(lengths[order])))[1:]:
             places = offsets[group] + np.arange(lengths[group[0]])[:, None]
-            back = self._best_last_pieces(points[places])
+            if len(places) <= LONGEST_BATCHED:
+                back = self._best_last_pieces(points[places])
+            else:
+                back = np.column_stack([self._walk_alone(word) for word in points[places].T])
             words, at = np.arange(len(group)), np.full(len(group), len(places))
             while len(words):
                 pieces = back[at, words]
@@ -88,6 +96,29 @@ class Lattice:
             best[end], back[end] = totals[winners], pieces[winners]
         return back
 
+    def _walk_alone(self, letters: np.ndarray) -> list[int]:
+        """The backpointers of one long word, from a plain walk over the pieces that occur in it."""
+        best, back = [0.0] + [-np.inf] * len(letters), [self.none] * (len(letters) + 1)
+        for start, end, piece, score in self._occurrences(letters):
+            if (total := best[start] + score) > best[end]:
+                if not (self._by_merges and start and self._pair_would_merge(back[start], piece)):
+                    best[end], back[end] = total, piece
+        return back
+
+    def _occurrences(self, letters: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Start, end, id and score of every piece within a word, by start."""
+        for first in range(0, len(letters), _STRETCH):
+            count = min(_STRETCH, len(letters) - first)
+            hashes, pieces = np.zeros(count, np.uint64), np.full((count, self._longest), self.none)
+            for step in range(self._longest):
+                following = letters[first + step : first + step + count]
+                hashes = (hashes[: len(following)] + following + 1) * np.uint64(_BASE)
+                pieces[: len(hashes), step] = self._probe(hashes)
+            starts, steps = np.nonzero(self._scores[pieces] > -np.inf)
+            found = pieces[starts, steps]
+            columns = first + starts, first + starts + steps + 1, found, self._scores[found]
+            yield from zip(*(column.tolist() for column in columns))
+
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash. Its top bits tell where in the sorted keys to start looking."""
         places = self._directory.take((hashes >> 64 - _DIRECTORY_BITS).view(np.int64))
@@ -118,6 +149,13 @@ class Lattice:
             right = np.where(undo_left, right, self._halves[0][right])
         return merges
 
+    def _pair_would_merge(self, left: int, right: int) -> bool:
+        if (left, right) not in self._known_pairs:
+            if len(self._known_pairs) >= _REMEMBERED_PAIRS:
+                self._known_pairs.clear()
+            (self._known_pairs[left, right],) = self._would_merge(*np.array([[left], [right]]))
+        return self._known_pairs[left, right]
+
     def _learn_merges(self, pieces: Mapping[str, int], scores: np.ndarray) -> None:
         """Each piece's rank and the halves that it is merged from. Characters rank before all."""
         ranks = np.unique(-scores, return_inverse=True)[1] + 1

@@ -40,6 +40,13 @@ def test_glued_pieces_are_merged_as_the_library_merges_them(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_unbroken_words_are_merged_as_the_library_merges_them(model, library):
+    dice = random.Random(24)
+    texts = ["".join(dice.choices(own, k=k)) for own in ("aeinrst", " a", "-=") for k in (70, 3_000)]
+    texts += [character * 40_001 for character in "a =."]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None)
 @given(lists=st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999)), min_size=1))
 def test_any_ids_decode_as_in_the_library(model, library, lists):
@@ -63,7 +70,7 @@ def test_a_unigram_model_takes_the_best_scoring_path(model, tmp_path):
 
 
 def test_documents_are_encoded_whole_and_decode_again(spark, model, library):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(11), 400_000), "ab" * 2_000]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(11), 400_000), "ab" * 200_000]
     docs = with_clashing_columns(documents(spark, texts))
     result = decode_pieces(encode_pieces(docs, model), model)
     assert rows(result, "doc_id", "piece_ids", "decoded") == [
