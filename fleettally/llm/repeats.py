@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.llm.arrays import (
+    as_binary,
     as_lists,
     as_struct,
     flat_bytes,
@@ -66,8 +67,8 @@ def remove_repeats(
     return (
         docs.withColumn(key, document_key())
         .join(repeated.toDF(key, spans).hint("shuffle_hash"), key, "left")
-        .withColumns({"removed": F.coalesce(spans, F.array()), "kept": _utf8()})
-        .withColumn("kept", _outside(F.col("kept"), F.col("removed")))
+        .withColumn("removed", F.coalesce(spans, F.array()))
+        .withColumn("kept", _outside(_utf8(), F.col("removed")))
         .drop(key, spans)
     )
 
@@ -77,10 +78,19 @@ def _utf8() -> Column:
 
 
 def _outside(data: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
-    parts = F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    """The bytes between the spans. Only texts that have spans are sent to Python."""
+
+    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        (content, offsets), rows = flat_bytes(texts), pc.list_parent_indices(lists).to_numpy()
+        starts, ends = (offsets[rows] + field.to_numpy() for field in lists.flatten().flatten())
+        cuts = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), offsets[-1:]])
+        outside = np.repeat(np.arange(len(cuts) - 1) % 2 == 0, np.diff(cuts))
+        removed_before = offsets_of(ends - starts)[offsets_of(sizes_of(lists))]
+        return as_binary(content[outside], offsets - removed_before)
+
+    has_spans = F.size(spans) > 0
+    remainder = F.arrow_udf(cut, "binary")(F.when(has_spans, data), spans)
+    return F.when(has_spans, remainder).otherwise(data)
 
 
 def _suspects(
