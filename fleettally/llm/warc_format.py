@@ -13,6 +13,7 @@ BLANK_LINE = b"\r\n\r\n"
 LONGEST_HEADER = 1 << 20
 
 _PLAIN_MAGIC = b"WARC/1."
+_HEAD_LINES = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+")
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _STEP = 1 << 12
@@ -79,7 +80,7 @@ class ArchiveRange:
 
     def _plain_frame(self, offset: int) -> tuple[dict[str, str], int, int]:
         head = self._read(offset, _STEP)
-        if BLANK_LINE not in head:
+        if (lines := _HEAD_LINES.match(head)) and b"\r\n" not in head[lines.end() :]:
             head = self._read(offset, LONGEST_HEADER)
         fields, start, end = _parse_head(head)
         if self._read(offset + end, len(BLANK_LINE)) != BLANK_LINE:
@@ -111,13 +112,13 @@ class ArchiveRange:
 
 def _parse_head(data: bytes) -> tuple[dict[str, str], int, int]:
     """The fields of the record that ``data`` begins with, and where its content starts and ends."""
-    head_end = data.find(BLANK_LINE)
-    if not data.startswith(_PLAIN_MAGIC) or head_end < 0:
+    head = _HEAD_LINES.match(data)
+    if not head or not data.startswith(b"\r\n", head.end()):
         raise DamagedRecord("no record header")
-    lines = re.sub(r"\r\n[ \t]+", " ", data[:head_end].decode(errors="replace")).split("\r\n")
-    pairs = (line.partition(":") for line in lines[1:])
+    lines = re.sub(r"\r\n[ \t]+", " ", head[0].decode(errors="replace")).split("\r\n")
+    pairs = (line.partition(":") for line in lines[1:-1])
     fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         raise DamagedRecord("no valid Content-Length")
-    start = head_end + len(BLANK_LINE)
+    start = head.end() + len(b"\r\n")
     return fields, start, start + int(fields["content-length"])

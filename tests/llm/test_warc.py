@@ -22,7 +22,8 @@ def pages(spark, values):
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_survive_the_round_trip_in_small_ranges(spark, tmp_path, compress, tiny_hot_keys):
     dice, location = random.Random(18), str(tmp_path / "web archives")
-    htmls = [*ODD_TEXTS, FORGED.decode() * 50, prose(dice, 30_000), *["popular"] * 30]
+    htmls = [*ODD_TEXTS, FORGED.decode() * 50, "WARC/1.1\r\n" * 20_000, *["popular"] * 30]
+    htmls += [prose(dice, 10_000)]
     htmls += [prose(dice, dice.randrange(200), "fr") for _ in range(40)]
     given = [(n, f"https://example.com/{n} é\r\nX: y", html) for n, html in enumerate(htmls)]
     write_archives(pages(spark, given).coalesce(2), location, compress=compress)
