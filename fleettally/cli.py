@@ -13,12 +13,23 @@ from typing import Any, Literal, NamedTuple, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleettally.jobs import backfill, dumps, inspection, report, scenario, senders, upkeep
+from fleettally.jobs import (
+    backfill,
+    dumps,
+    fleet,
+    inspection,
+    repair,
+    report,
+    scenario,
+    senders,
+    upkeep,
+)
 from fleettally.plans import catalog
 from fleettally.schemas import ARRIVAL, DOCUMENT, SEND_LOG
 from fleettally.session import build_session
 from fleettally.sources.collection import Collection
 from fleettally.streaming import checks, messages, ordering, rollup
+from fleettally.streaming.feed import Feed
 from fleettally.streaming.inbox import Inbox
 from fleettally.streaming.job import StreamJob
 
@@ -35,13 +46,17 @@ class Command(NamedTuple):
 
 COMMANDS = {
     "scenario": Command(scenario.run_scenario),
+    "fleet": Command(fleet.run_fleet),
+    "reset": Command(scenario.reset),
     "generate": Command(senders.generate_log),
     "inject": Command(senders.inject),
     "compare": Command(report.write_report),
     "backfill": Command(backfill.backfill),
     "decode": Command(backfill.decode_archive),
     "merge-days": Command(backfill.merge_days),
-    "correct-late": Command(backfill.correct_late_arrivals),
+    "correct-late": Command(repair.correct_late_arrivals),
+    "reprocess": Command(repair.reprocess_exceptions),
+    "replay-quarantine": Command(repair.replay_quarantine),
     "late-policy": Command(backfill.apply_late_policy),
     "resolutions": Command(report.write_resolutions),
     "traffic-sketches": Command(report.write_traffic_sketches),
@@ -51,6 +66,8 @@ COMMANDS = {
     "consolidate": Command(upkeep.consolidate),
     "expire": Command(upkeep.expire),
     "normalize": Command(upkeep.normalize),
+    "export": Command(dumps.export),
+    "restore": Command(dumps.restore),
     "scan-dump": Command(dumps.scan_dump),
     "append-dump": Command(dumps.append_dump),
     "create-merge-target": Command(dumps.create_merge_target),
@@ -134,7 +151,15 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--file-format", choices=["parquet", "json"], default="parquet")
-    parser.add_argument("--disorder-ms", type=int, default=0, help="how far files may overlap")
+    order = parser.add_mutually_exclusive_group()
+    order.add_argument("--disorder-ms", type=int, default=0, help="how far files may overlap")
+    order.add_argument(
+        "--any-order",
+        dest="disorder_ms",
+        action="store_const",
+        const=None,
+        help="let only heartbeats and --close end windows",
+    )
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running, with a batch at this interval: '10 seconds'")
     ending.add_argument("--close", action="store_true", help="end the stream and close all windows")
@@ -150,14 +175,14 @@ def _argument(
         fields = dataclasses.fields(default)
         return type(default)(*(getattr(options, f"{name}_{field.name}") for field in fields))
     value = getattr(options, name)
-    if parameter.annotation is Inbox:
+    if parameter.annotation is Feed:
         return Inbox(spark, value, *command.inboxes[name], options.file_format, options.disorder_ms)
     return Collection(spark, value) if parameter.annotation is Collection else value
 
 
 def _run_stream(job: StreamJob, inboxes: list[Inbox], options: argparse.Namespace) -> None:
     if options.every:
-        job.start(processingTime=options.every).awaitTermination()
+        job.run_every(options.every)
         return
     for inbox in inboxes if options.close else []:
         inbox.close()

@@ -1,4 +1,4 @@
 """Batch jobs from locations to locations. Each can be run again after a failure.
 
-An input location may be a table written by this library or any Parquet file or folder.
+An input location is a Parquet file or folder, and so is every output unless a job says otherwise.
 """

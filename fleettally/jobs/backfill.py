@@ -1,22 +1,35 @@
-"""Batch counterparts of the stream: decoding and summing archives, and repairing stored sums."""
+"""Batch counterparts of the stream: decoding and summing archives, at once or day by day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import DAY_MS, FIVE_SECONDS, Tumbling, utc_date
+from fleettally.functions.times import FIVE_SECONDS, Tumbling, utc_date
 from fleettally.operators.lateness import LatePolicy, dropped_transmissions, roll_up_under
 from fleettally.operators.messages import decode, is_valid, once_per_arrival, valid_messages
 from fleettally.operators.rollup import roll_up
-from fleettally.operators.timeliness import TEN_MINUTES, Tolerance, sums_with_stragglers
-from fleettally.schemas import ARRIVAL, DATE, PAYLOAD, SEND_LOG, WINDOW_KEY, WINDOW_SUMS, record
+from fleettally.schemas import (
+    ARRIVAL,
+    BOOLEAN,
+    LONG,
+    MESSAGE,
+    PAYLOAD,
+    SEND_LOG,
+    STRING,
+    TIMESTAMP,
+    WINDOW_SUMS,
+    record,
+)
 from fleettally.sources.dataset import load_for_parsing
-from fleettally.sources.scratch import cached, materialize
-from fleettally.sources.table import Batch, Table, load, save
+from fleettally.sources.parquet import Batch, BatchFolder, load, save
+from fleettally.sources.scratch import cached, scratch_folder
 from fleettally.sources.totals import RunningRollup
 
 DROP_AFTER_A_MINUTE = LatePolicy("drop")
+DECODED_MESSAGE = record(record(arrival_id=LONG), MESSAGE, event_time=TIMESTAMP, repaired=BOOLEAN)
+REJECTED_ARRIVAL = record(
+    arrival_id=LONG, enqueued_at=TIMESTAMP, sender=STRING, body=STRING, reason=STRING
+)
 
-_SUMS = ("sm1", "sm2", "nbevents")
 _QUARANTINED = ("arrival_id", "body", "reason")
 
 
@@ -25,19 +38,9 @@ def _if_rejected(*names: str) -> list[Column]:
     return [F.when(~is_valid(), F.col(name)).alias(name) for name in names]
 
 
-def _dated(sums: DataFrame) -> DataFrame:
-    return sums.select(*WINDOW_SUMS.names, utc_date("wt").alias("wt_date"))
-
-
-def _sums_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, record(WINDOW_SUMS, wt_date=DATE), ["wt_date"])
-
-
-def save_sums(sums: DataFrame, location: str) -> DataFrame:
-    """Make window sums the content of a table divided by UTC date, and read them back."""
-    table = _sums_table(sums.sparkSession, location)
-    table.replace(_dated(sums))
-    return table.read().drop("wt_date")
+def message_table(spark: SparkSession, location: str) -> BatchFolder:
+    """Decoded messages, to which repaired ones can be added later."""
+    return BatchFolder(spark, location, DECODED_MESSAGE)
 
 
 def decode_archive(
@@ -45,12 +48,13 @@ def decode_archive(
 ) -> tuple[DataFrame, DataFrame]:
     """Write each delivery once: as a typed message, or to quarantine with its body and reason."""
     decoded = decode(load_for_parsing(spark, arrivals, ARRIVAL))
-    with cached(once_per_arrival(decoded, *PAYLOAD, *_if_rejected("body", "reason"))) as deliveries:
-        messages = deliveries.where(is_valid()).select("arrival_id", *PAYLOAD)
-        return (
-            save(messages.withColumn("event_time", F.timestamp_millis("dt")), output),
-            save(deliveries.where(~is_valid()).select(*_QUARANTINED), quarantine),
-        )
+    table, evidence = message_table(spark, output), _if_rejected(*REJECTED_ARRIVAL.names[1:])
+    with cached(once_per_arrival(decoded, *PAYLOAD, *evidence)) as deliveries:
+        added = {"event_time": F.timestamp_millis("dt"), "repaired": F.lit(False)}
+        table.clear()
+        table.append(deliveries.where(is_valid()).withColumns(added))
+        rejected = deliveries.where(~is_valid()).select(REJECTED_ARRIVAL.names)
+        return table.read(), save(rejected, quarantine)
 
 
 def backfill(
@@ -69,7 +73,8 @@ def backfill(
     rows = decoded.select(*PAYLOAD, *_if_rejected(*_QUARANTINED))
     with cached(roll_up(rows, windows, also_by=_QUARANTINED)) as groups:
         save(groups.where(~is_valid()).select(*_QUARANTINED), quarantine)
-        return save_sums(groups.where(is_valid()), output)
+        sums = groups.where(is_valid()).select(*WINDOW_SUMS.names, utc_date("wt").alias("wt_date"))
+        return save(sums, output, ["wt_date"]).drop("wt_date")
 
 
 def apply_late_policy(
@@ -91,47 +96,18 @@ def merge_days(
 ) -> DataFrame:
     """Merge each UTC day of arrivals that is not merged yet into a running rollup, oldest first.
 
-    The archive must hold whole days only, because a day that has been merged is not read again.
+    A run is recorded with its day's number of rows. A day that has grown since is merged again, and
+    only its new messages count.
     """
-    archive, rollup = load_for_parsing(spark, arrivals, ARRIVAL), RunningRollup(spark, output)
-    days = archive.select(F.unix_date(utc_date("enqueued_at"))).distinct().collect()
-    for (day,) in sorted(days):
-        start, end = (F.timestamp_millis(F.lit(number * DAY_MS)) for number in (day, day + 1))
-        of_day = archive.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
-        rollup.merge(valid_messages(of_day).withColumn("wt", windows.end("dt")), Batch("day", day))
+    rollup = RunningRollup(spark, output)
+    archive = load(spark, arrivals, ARRIVAL).withColumn("day", utc_date("enqueued_at"))
+    runs = sorted(Batch(str(day), rows) for day, rows in archive.groupBy("day").count().collect())
+    due = {run.writer: run for run in runs if not rollup.includes(run)}
+    with scratch_folder(spark, "days") as days:
+        save(archive.where(F.col("day").cast(STRING).isin(list(due))), days.location, ["day"])
+        for day, run in due.items():
+            messages = valid_messages(load_for_parsing(spark, days / f"day={day}", ARRIVAL))
+            rollup.merge(messages.withColumn("wt", windows.end("dt")), run)
+    rollup.settle()
     totals = rollup.totals.read()
     return totals.withColumn("last_changed", utc_date("settled_at")).drop("settled_at")
-
-
-def correct_late_arrivals(
-    spark: SparkSession,
-    arrivals: str,
-    sums: str,
-    corrections: str,
-    tolerance: Tolerance = TEN_MINUTES,
-    windows: Tumbling = FIVE_SECONDS,
-) -> DataFrame:
-    """Add the messages that a stream dropped as late to its stored sums, and list each change.
-
-    Corrected windows are recomputed whole and not incremented, so a second run changes nothing.
-    """
-    target = _sums_table(spark, sums)
-    stored = target.read().select(*WINDOW_KEY, *(F.col(s).alias(f"old_{s}") for s in _SUMS))
-    changed = materialize(
-        sums_with_stragglers(load_for_parsing(spark, arrivals, ARRIVAL), tolerance, windows)
-        .where(F.col("recovered") > 0)
-        .join(stored, list(WINDOW_KEY), "left")
-        .where(~F.col("nbevents").eqNullSafe(F.col("old_nbevents")))
-    )
-    entries = changed.select(
-        *WINDOW_KEY,
-        F.when(F.col("old_nbevents").isNull(), "insert").otherwise("update").alias("action"),
-        "recovered",
-        *(f"old_{name}" for name in _SUMS),
-        *(F.col(name).alias(f"new_{name}") for name in _SUMS),
-    )
-    # The list goes first: once the sums are corrected, their old values are gone.
-    listed = Table(spark, corrections, entries.schema)
-    listed.upsert(entries, WINDOW_KEY)
-    target.upsert(_dated(changed), WINDOW_KEY)
-    return listed.read()

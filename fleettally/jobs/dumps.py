@@ -1,20 +1,21 @@
-"""Bringing a JSON Lines dump of another collection in, by appending or by merging.
+"""JSON Lines dumps: backing a collection up, and bringing another in by appending or by merging.
 
-A dump is either text at a location that ends in ``.jsonl`` or ``.jsonl.gz``, or a table of
-numbered lines.
+A dump to bring in is either text at a location that ends in ``.jsonl`` or ``.jsonl.gz``, or a table
+of numbered lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import utc_date
+from fleettally.functions.times import FIVE_SECONDS, Tumbling, utc_date
 from fleettally.operators import documents as docs
-from fleettally.operators.dumps import newer_wins, newest_per_key, parse_dump
+from fleettally.operators.dumps import from_lines, newer_wins, newest_per_key, parse_dump, to_lines
 from fleettally.schemas import DATE, DOCUMENT, DOUBLE, DUMP_LINE, LONG, STRING, TIMESTAMP, record
 from fleettally.sources.collection import Collection
 from fleettally.sources.dataset import load_for_parsing
+from fleettally.sources.folder import Folder
+from fleettally.sources.parquet import COMPLETE, BatchFolder, load, replacing, save
 from fleettally.sources.scratch import cached
-from fleettally.sources.table import Table, load, save
 
 # One current document per kind and window; `action` tells how the row came by its content.
 KEYED_DOCUMENT = record(
@@ -43,6 +44,33 @@ def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("accepted")).select(DUMP_LINE.names)
 
 
+def export(spark: SparkSession, collection: str, dump: str) -> DataFrame:
+    """Write a collection as JSON Lines, each document in its own shape, and read it back."""
+    with replacing(Folder(spark, dump)) as draft:
+        to_lines(load(spark, collection, DOCUMENT)).write.mode("append").text(draft.location)
+    return _exported(spark, dump)
+
+
+def restore(spark: SparkSession, dump: str, collection: str, source: str | None = None) -> None:
+    """Fill an empty collection from a finished export, and verify it against any given source."""
+    restored = Collection(spark, collection)
+    if not restored.read().isEmpty():
+        raise ValueError(f"{collection} is not empty")
+    restored.append(_exported(spark, dump))
+    if source is not None:
+        original = to_lines(load(spark, source, DOCUMENT)).withColumn("sign", F.lit(1))
+        both = original.union(to_lines(restored.read()).withColumn("sign", F.lit(-1)))
+        balance = both.groupBy("line").agg(F.sum("sign").alias("net"))
+        if unequal := balance.where("net != 0").count():
+            raise ValueError(f"{collection} and {source} differ in {unequal} documents")
+
+
+def _exported(spark: SparkSession, dump: str) -> DataFrame:
+    if not Folder(spark, dump).has(COMPLETE):
+        raise ValueError(f"{dump} is not a finished export")
+    return from_lines(spark.read.text(dump).toDF("line"))
+
+
 def scan_dump(
     spark: SparkSession, dump: str, output: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -59,32 +87,37 @@ def append_dump(spark: SparkSession, dump: str, collection: str, quarantine: str
         Collection(spark, collection).append(parsed.where("accepted"))
 
 
-def _keyed_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, KEYED_DOCUMENT, ["window_date"])
+def _keyed_table(spark: SparkSession, location: str) -> BatchFolder:
+    return BatchFolder(spark, location, KEYED_DOCUMENT, ["window_date"])
 
 
 def _dated(documents: DataFrame) -> DataFrame:
     return documents.withColumn("window_date", utc_date("window_end"))
 
 
-def create_merge_target(spark: SparkSession, collection: str, target: str) -> None:
+def create_merge_target(
+    spark: SparkSession, collection: str, target: str, windows: Tumbling = FIVE_SECONDS
+) -> None:
     """Store a collection's current documents as the keyed table that dumps are merged into."""
-    current = docs.current_documents(load(spark, collection, DOCUMENT))
-    _keyed_table(spark, target).replace(_dated(current).withColumn("action", F.lit("kept")))
+    current = docs.current_documents(load(spark, collection, DOCUMENT), windows=windows)
+    table = _keyed_table(spark, target)
+    table.clear()
+    table.append(_dated(current).withColumn("action", F.lit("kept")))
 
 
-def merge_dump(spark: SparkSession, dump: str, target: str, quarantine: str) -> DataFrame:
+def merge_dump(
+    spark: SparkSession, dump: str, target: str, quarantine: str, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Merge a dump into a keyed table: new windows are inserted and newer documents replace older.
 
-    The merge takes effect all at once, and merging the same dump again changes nothing.
+    Only the dates that the dump touches are rewritten. Merging it again changes nothing.
     """
     table = _keyed_table(spark, target)
-    with cached(docs.with_typed_fields(_parsed(spark, dump))) as lines:
+    with cached(docs.with_typed_fields(_parsed(spark, dump), windows)) as lines:
         problem = F.when(F.col("accepted"), F.col("problem")).otherwise("rejected").alias("problem")
         save(lines.where(~docs.is_usable()).select(*DUMP_LINE.names, problem), quarantine)
-        offered = newest_per_key(lines.where(docs.is_usable()))
-        table.merge(
-            _dated(offered).withColumn("action", F.lit("inserted")),
-            lambda held, new: _dated(newer_wins(held, new)),
-        )
+        usable = lines.where(docs.is_usable())
+        offered = newest_per_key(usable).withColumn("action", F.lit("inserted"))
+        dates = table.partitions_of(_dated(usable))
+        table.rewrite(lambda held: _dated(newer_wins(held, offered)), dates)
     return table.read().drop("window_date")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.operators.documents import earliest_document, of_device
 from fleettally.schemas import DOCUMENT
-from fleettally.sources.table import Table, load
+from fleettally.sources.folder import Folder
+from fleettally.sources.parquet import RETIRED, load
 
 
 def run_sql(spark: SparkSession, collection: str, statement: str, view: str = "c") -> DataFrame:
@@ -24,12 +25,11 @@ def fetch_first(spark: SparkSession, collection: str) -> DataFrame:
 
 
 def fetch_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read any output of this library, whether it is a table or a plain Parquet folder."""
-    table = Table.find(spark, location)
-    return table.read() if table else spark.read.parquet(location)
+    """Read any Parquet output."""
+    return spark.read.parquet(location)
 
 
 def list_retired(spark: SparkSession, location: str) -> list[str]:
-    """List the folders that a table no longer uses, which may be deleted while no job writes."""
-    table = Table.find(spark, location)
-    return table.retired_folders() if table else []
+    """List the folders with an output's former content, which may be deleted at any time."""
+    retired = Folder(spark, f"{location}/{RETIRED}")
+    return [retired / name for name in retired.names()]

@@ -1,15 +1,17 @@
 """Keeping a collection in shape: loading, emptying, compacting, expiring and migrating it."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import DAY_MS, utc_date
+from fleettally.functions.times import DAY_MS, FIVE_SECONDS, Tumbling, utc_date
 from fleettally.operators import documents as docs
-from fleettally.operators.retention import KEPT, obsolete_documents, with_expiry_outcome
+from fleettally.operators import retention
 from fleettally.schemas import DOCUMENT, REGISTERED_DEVICE, STRING, record
-from fleettally.sources.collection import Collection
-from fleettally.sources.scratch import materialize
-from fleettally.sources.table import Table, load, save
+from fleettally.sources.collection import Collection, places
+from fleettally.sources.parquet import Batch, BatchFolder, load, save
+from fleettally.sources.scratch import cached, materialize
 
 
 def load_documents(spark: SparkSession, documents: str, collection: str) -> None:
@@ -23,50 +25,77 @@ def truncate(spark: SparkSession, collection: str) -> None:
 
 
 def consolidate(spark: SparkSession, location: str) -> None:
-    """Rewrite any stored table into few large files, as is due after many small appends."""
-    table = Table.find(spark, location)
-    if table is None:
-        raise ValueError(f"there is no table at {location}")
-    snapshot = table.snapshot()
-    table.rewrite(snapshot, snapshot.rows.hint("rebalance", *table.partition_by))
-
-
-def compact(spark: SparkSession, collection: str, set_aside: str) -> DataFrame:
+    """Rewrite a folder of batches into few large files, as is due after many small appends."""
+    BatchFolder(spark, location, record()).finish_rewrite()
+    stored = spark.read.parquet(location)
+    if "batch" not in stored.columns:
+        raise ValueError(f"there are no batches at {location}")
+    partition_by = stored.columns[stored.columns.index("batch") + 1 :]
+    folder = BatchFolder(spark, location, stored.drop("batch").schema, partition_by)
+    folder.rewrite(lambda rows: rows.hint("rebalance"))
+    folder.forget_empty_batches()
+
+
+def compact(
+    spark: SparkSession, collection: str, set_aside: str, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Keep only the current document of each kind and window, and set the others aside.
 
+    Labels must fit the given windows. Kinds and dates without such documents are not rewritten.
     Returns the current documents with the number of versions each had.
     """
-    stored = Collection(spark, collection)
-    snapshot = stored.snapshot()
-    current = materialize(docs.current_documents(snapshot.rows))
-    aside = Table(spark, set_aside, record(DOCUMENT, problem=STRING))
-    aside.upsert(obsolete_documents(snapshot.rows, current), ["doc_id"])
-    stored.rewrite(snapshot, snapshot.rows.join(current.select("doc_id"), "doc_id", "semi"))
+    stored = Collection.for_upkeep(spark, collection)
+    aside = BatchFolder(spark, set_aside, record(DOCUMENT, problem=STRING))
+    current = materialize(docs.current_documents(stored.read(), windows=windows))
+    repeated = current.where("versions > 1").select("kind", utc_date("window_end"))
+    unusable = docs.with_typed_fields(stored.read(), windows).where(~docs.is_usable())
+
+    def keep_latest(held: DataFrame) -> DataFrame:
+        latest = materialize(retention.latest_versions(held, windows))
+        # Named after the files it comes from, so that a repeated attempt is recognised.
+        origin = hashlib.sha256("".join(sorted(held.inputFiles())).encode()).hexdigest()
+        aside.append(retention.obsolete_documents(held, latest, windows), Batch(origin, 0))
+        return latest
+
+    stored.rewrite(places(unusable).union(repeated), keep_latest)
     return current
 
 
 def expire(
-    spark: SparkSession, collection: str, registry: str, retention_ms: int = 7 * DAY_MS
+    spark: SparkSession,
+    collection: str,
+    registry: str,
+    retention_ms: int = 7 * DAY_MS,
+    windows: Tumbling = FIVE_SECONDS,
 ) -> DataFrame:
     """Delete documents that are past the retention or belong to disabled devices.
 
-    Returns the documents and devices per kind and outcome; the kept ones are counted afterwards.
+    Kinds and dates without such documents are not rewritten. Returns the documents and devices per
+    kind and outcome; the kept ones are counted afterwards.
     """
-    stored = Collection(spark, collection)
-    snapshot = stored.snapshot()
+    stored = Collection.for_upkeep(spark, collection)
     devices = load(spark, registry, REGISTERED_DEVICE)
-    judged = with_expiry_outcome(snapshot.rows, devices, retention_ms)
-    is_kept = F.col("outcome") == KEPT
-    stored.rewrite(snapshot, judged.where(is_kept))
-    outcomes = judged.where(~is_kept).unionByName(stored.read().withColumn("outcome", F.lit(KEPT)))
-    return docs.census(outcomes, docs.document_kind().alias("kind"), "outcome")
+    cutoff_ms = retention.expiry_cutoff_ms(stored.read(), retention_ms)
+    is_kept, groups = F.col("outcome") == retention.KEPT, [docs.document_kind().alias("kind")]
+
+    def judged(documents: DataFrame) -> DataFrame:
+        return retention.with_expiry_outcome(documents, devices, cutoff_ms, windows)
+
+    with cached(judged(stored.read()).where(~is_kept)) as unwanted:
+        deleted = materialize(docs.census(unwanted, *groups, "outcome"))
+        stored.rewrite(places(unwanted), lambda held: judged(held).where(is_kept))
+    return deleted.union(docs.census(stored.read(), *groups, F.lit(retention.KEPT)))
 
 
 def normalize(
-    spark: SparkSession, collection: str, output: str, quarantine: str
+    spark: SparkSession,
+    collection: str,
+    output: str,
+    quarantine: str,
+    windows: Tumbling = FIVE_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Migrate usable documents to one typed table by kind and date, and quarantine the others."""
-    typed = docs.with_typed_fields(load(spark, collection, DOCUMENT))
+    typed = docs.with_typed_fields(load(spark, collection, DOCUMENT), windows)
     usable = typed.where(docs.is_usable()).select(
         *docs.DOCUMENT_KEY, *docs.DOCUMENT_VALUES, utc_date("window_end").alias("window_date")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions.draws import uniform
-from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, utc_date
+from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, Tumbling, utc_date
 from fleettally.functions.values import NOISE, or_zero
 from fleettally.operators.documents import KINDS, WINDOW, current_windows
 from fleettally.partitioning.blocks import OverlappingBlocks
@@ -25,17 +25,19 @@ def m1_delta() -> Column:
     return or_zero("m1_devicetime") - or_zero("m1_downstream")
 
 
-def expected_windows(documents: DataFrame, kinds: tuple[str, ...] = BOTH_SIDES) -> DataFrame:
+def expected_windows(
+    documents: DataFrame, kinds: tuple[str, ...] = BOTH_SIDES, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The ``current_windows`` that senders expect, with ``is_exception`` and ``is_missing``."""
     return (
-        current_windows(documents, kinds)
+        current_windows(documents, kinds, windows)
         .where(F.col("m1_devicetime").isNotNull())
         .withColumn("is_exception", ~F.col("m1_devicetime").eqNullSafe(F.col("m1_downstream")))
         .withColumn("is_missing", F.col("m1_downstream").isNull())
     )
 
 
-def window_statuses(documents: DataFrame) -> DataFrame:
+def window_statuses(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Judge every window, including those nobody expected, by both measures."""
     expected, actual = F.col("m1_devicetime"), F.col("m1_downstream")
     m2_expected, m2_actual = F.col("m2_devicetime"), F.col("m2_downstream")
@@ -48,12 +50,14 @@ def window_statuses(documents: DataFrame) -> DataFrame:
         .when(F.abs(m2_expected - m2_actual) > NOISE, "m2_differs")
         .otherwise("match")
     )
-    return current_windows(documents).select(
+    return current_windows(documents, KINDS, windows).select(
         *WINDOW, expected, "m1_sendtime", actual, m2_expected, m2_actual, status.alias("status")
     )
 
 
-def spot_check(documents: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFrame:
+def spot_check(
+    documents: DataFrame, rate: float = 0.1, seed: int = 0, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Compare a repeatable sample of the expected windows.
 
     The draw depends on the window alone, so Spark applies it before the shuffle, and a drawn
@@ -61,18 +65,19 @@ def spot_check(documents: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFr
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"the sampling rate must lie between 0 and 1, got {rate}")
-    drawn = expected_windows(documents).where(uniform(seed, "spot check", *WINDOW) < rate)
+    expected = expected_windows(documents, windows=windows)
+    drawn = expected.where(uniform(seed, "spot check", *WINDOW) < rate)
     return drawn.select(*WINDOW, "m1_devicetime", "m1_downstream", "is_exception")
 
 
-def clock_totals(documents: DataFrame) -> DataFrame:
+def clock_totals(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Each sensor's m1 totals over all windows, to tell misplaced readings from lost ones.
 
     Misplaced readings raise ``gross_delta`` but cancel in ``net_delta``; lost ones show in both.
     """
     agree = (F.sum("m1_devicetime") == F.sum("m1_sendtime")).eqNullSafe(True)
     return (
-        current_windows(documents)
+        current_windows(documents, KINDS, windows)
         .groupBy(*SENSOR)
         .agg(
             *(F.sum(f"m1_{kind}").alias(f"m1_{kind}") for kind in KINDS),
@@ -87,14 +92,16 @@ def _tally() -> list[Column]:
     return [F.count("*").alias("windows"), F.count_if("is_exception").alias("exceptions")]
 
 
-def rates_by_fleet_segment(documents: DataFrame, registry: DataFrame) -> DataFrame:
+def rates_by_fleet_segment(
+    documents: DataFrame, registry: DataFrame, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The exception rate by firmware and site, by each alone, and overall.
 
     Windows are tallied per device first, so the join to the registry is one to one.
     """
     levels = F.lit(["firmware_site", "firmware", "site", "all"])
     return (
-        expected_windows(documents)
+        expected_windows(documents, windows=windows)
         .groupBy("di")
         .agg(*_tally())
         .join(registry, "di", "left")
@@ -110,7 +117,9 @@ def rates_by_fleet_segment(documents: DataFrame, registry: DataFrame) -> DataFra
     )
 
 
-def worst_devices(documents: DataFrame, places: int = 10) -> DataFrame:
+def worst_devices(
+    documents: DataFrame, places: int = 10, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Each day's devices with the most exceptions; the size of the error breaks ties.
 
     Spark applies the rank limit in every task before the shuffle, so a day is never gathered.
@@ -119,7 +128,7 @@ def worst_devices(documents: DataFrame, places: int = 10) -> DataFrame:
         F.desc("exceptions"), F.desc("m1_error"), "di"
     )
     return (
-        expected_windows(documents)
+        expected_windows(documents, windows=windows)
         .groupBy(utc_date("window_end").alias("window_date"), "di")
         .agg(*_tally(), F.sum(F.abs(m1_delta())).alias("m1_error"))
         .where(F.col("exceptions") > 0)
@@ -129,12 +138,12 @@ def worst_devices(documents: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def cancelling_neighbours(documents: DataFrame) -> DataFrame:
+def cancelling_neighbours(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Adjacent windows whose errors cancel, as when a reading on their edge changed sides."""
     blocks = OverlappingBlocks(SENSOR, "slot", ahead=1)
     wrong = (
-        current_windows(documents, BOTH_SIDES)
-        .select(*WINDOW, FIVE_SECONDS.slot("window_end").alias("slot"), m1_delta().alias("delta"))
+        current_windows(documents, BOTH_SIDES, windows)
+        .select(*WINDOW, windows.slot("window_end").alias("slot"), m1_delta().alias("delta"))
         .where(F.col("delta") != 0)
     )
     opposite = F.struct((F.col("slot") + 1).alias("slot"), (-F.col("delta")).alias("delta"))
@@ -152,13 +161,13 @@ def cancelling_neighbours(documents: DataFrame) -> DataFrame:
     )
 
 
-def label_offsets(documents: DataFrame) -> DataFrame:
+def label_offsets(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Per device, the UTC offset under which most expected windows match a downstream one.
 
     An offset other than 0 means that the sender labels its windows in local time.
     """
-    expected = current_windows(documents, ["devicetime"])
-    matches = _matches_by_offset(expected, current_windows(documents, ["downstream"]))
+    expected = current_windows(documents, ["devicetime"], windows)
+    matches = _matches_by_offset(expected, current_windows(documents, ["downstream"], windows))
     offset = F.col("offset_minutes")
     preference = F.struct(-F.col("matches"), F.abs(offset), offset)
     best = matches.groupBy("di").agg(

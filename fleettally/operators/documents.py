@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.labels import parse_label, sender_label, stream_label
+from fleettally.functions.times import FIVE_SECONDS, Tumbling
 from fleettally.functions.values import once
 
 
@@ -65,10 +66,11 @@ def union_shapes(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def with_typed_fields(documents: DataFrame) -> DataFrame:
+def with_typed_fields(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Add ``kind``, ``window_end``, the kind's ``m1_sum`` and ``m2_sum``, and ``problem``.
 
     The problem is ``no_kind``, ``bad_label`` or ``missing_key``, and null for a usable document.
+    A label is bad unless it names the end of one of the ``windows``.
     """
     m2_sums = [F.when(F.col("kind") == kind, F.col(SUM_FIELDS[kind].m2)) for kind in KINDS]
     problem = (
@@ -77,7 +79,7 @@ def with_typed_fields(documents: DataFrame) -> DataFrame:
         .when(F.col("di").isNull() | F.col("c").isNull(), "missing_key")
     )
     return (
-        documents.withColumn("window_end", once(parse_label("wt")))
+        documents.withColumn("window_end", once(parse_label("wt", windows)))
         .withColumn("kind", document_kind())
         .withColumns({"m1_sum": _m1_sum(), "m2_sum": F.coalesce(*m2_sums), "problem": problem})
     )
@@ -88,30 +90,34 @@ def is_usable() -> Column:
     return F.col("problem").isNull()
 
 
-def usable_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def usable_documents(
+    documents: DataFrame, kinds: Sequence[str] = KINDS, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The usable documents of the given kinds, with their typed fields."""
     # Implied by the test of `kind`, but in a form that Parquet statistics can answer.
     present = reduce(or_, map(has_sums_of, kinds))
-    typed = with_typed_fields(documents.where(present))
+    typed = with_typed_fields(documents.where(present), windows)
     return typed.where(is_usable() & F.col("kind").isin(*kinds))
 
 
-def _version() -> Column:
+def version() -> Column:
     """A document's values, ordered so that the current version of a key is the greatest."""
     return F.struct("stored_at", "doc_id", "m1_sum", "m2_sum", "nbevents")
 
 
-def current_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def current_documents(
+    documents: DataFrame, kinds: Sequence[str] = KINDS, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The usable document stored last for each kind and window; ties go to the greatest id.
 
     ``versions`` counts the key's documents and ``conflicting`` tells if their m1 sums differ.
     """
     values = [f"current.{name}" for name in DOCUMENT_VALUES]
     return (
-        usable_documents(documents, kinds)
+        usable_documents(documents, kinds, windows)
         .groupBy(*DOCUMENT_KEY)
         .agg(
-            F.max(_version()).alias("current"),
+            F.max(version()).alias("current"),
             F.count("*").alias("versions"),
             (F.min("m1_sum") != F.max("m1_sum")).alias("conflicting"),
         )
@@ -119,18 +125,21 @@ def current_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> Dat
     )
 
 
-def current_windows(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def current_windows(
+    documents: DataFrame, kinds: Sequence[str] = KINDS, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Per window, ``m1_<kind>``, ``m2_<kind>`` and ``stored_<kind>`` of its current documents.
 
     A single aggregation both picks the versions and lines up the kinds, so no join is needed.
     """
-    latest = [F.max(F.when(F.col("kind") == kind, _version())).alias(kind) for kind in kinds]
+    latest = [F.max(F.when(F.col("kind") == kind, version())).alias(kind) for kind in kinds]
     values = [
         F.col(kind)[field].alias(f"{prefix}_{kind}")
         for prefix, field in (("m1", "m1_sum"), ("m2", "m2_sum"), ("stored", "stored_at"))
         for kind in kinds
     ]
-    return usable_documents(documents, kinds).groupBy(*WINDOW).agg(*latest).select(*WINDOW, *values)
+    usable = usable_documents(documents, kinds, windows)
+    return usable.groupBy(*WINDOW).agg(*latest).select(*WINDOW, *values)
 
 
 def of_device(documents: DataFrame, device: str | None) -> DataFrame:

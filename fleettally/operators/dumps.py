@@ -1,4 +1,4 @@
-"""Loading JSON Lines dumps of a collection, and merging them into current documents."""
+"""JSON Lines dumps of a collection: making and loading them, and merging them into documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,20 @@ from fleettally.schemas import DOCUMENT_CONTENT, LONG, STRING, record
 DUMPED_DOCUMENT = record(DOCUMENT_CONTENT, id=STRING, _ts=LONG)
 
 
+def to_lines(documents: DataFrame) -> DataFrame:
+    """Each document as a one-line JSON object, in ``line``, without the fields that it lacks."""
+    identity = F.col("doc_id").alias("id"), F.unix_seconds("stored_at").alias("_ts")
+    fields = F.struct(*identity, *DOCUMENT_CONTENT.names)
+    return documents.select(F.to_json(fields, {"ignoreNullFields": "true"}).alias("line"))
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """Add the fields of the documents that ``to_lines`` wrote, without validating them."""
+    fields = lines.select("line", F.inline(F.array(F.from_json("line", DUMPED_DOCUMENT))))
+    stored_at = F.timestamp_seconds("_ts").alias("stored_at")
+    return fields.select(F.col("id").alias("doc_id"), "line", stored_at, *DOCUMENT_CONTENT.names)
+
+
 def parse_dump(lines: DataFrame) -> DataFrame:
     """Add ``accepted``, ``kind`` and the document's fields to each ``line``; no line fails.
 

@@ -4,31 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.labels import parse_label
-from fleettally.operators.documents import with_typed_fields
+from fleettally.functions.times import FIVE_SECONDS, Tumbling
+from fleettally.operators.documents import (
+    DOCUMENT_KEY,
+    usable_documents,
+    version,
+    with_typed_fields,
+)
 from fleettally.partitioning.hot_keys import HotKeys
 
 KEPT = "kept"
 
 
-def with_expiry_outcome(documents: DataFrame, registry: DataFrame, retention_ms: int) -> DataFrame:
+def expiry_cutoff_ms(documents: DataFrame, retention_ms: int) -> int:
+    """Retention counts back from the newest write, so an idle collection does not drain away."""
+    return (documents.agg(F.unix_millis(F.max("stored_at"))).first()[0] or 0) - retention_ms
+
+
+def with_expiry_outcome(
+    documents: DataFrame, registry: DataFrame, cutoff_ms: int, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Add ``outcome``: ``disabled_device``, ``expired`` or ``kept``.
 
-    Retention counts back from the newest write and not from today, so a collection that is not
-    being fed does not drain away. A document with an unreadable label ages by its write time.
+    A document with an unreadable label ages by its write time.
     """
-    newest_ms = documents.agg(F.unix_millis(F.max("stored_at"))).first()[0] or 0
-    dated_ms = F.unix_millis(F.coalesce(parse_label("wt"), "stored_at"))
+    dated_ms = F.unix_millis(F.coalesce(parse_label("wt", windows), "stored_at"))
     disabled = registry.where(F.col("disabled_at").isNotNull()).select("di", "disabled_at")
     outcome = (
         F.when(F.col("disabled_at").isNotNull(), "disabled_device")
-        .when(dated_ms < newest_ms - retention_ms, "expired")
+        .when(dated_ms < cutoff_ms, "expired")
         .otherwise(KEPT)
     )
     joined = HotKeys.find(documents, ["di"]).join(documents, disabled)
     return joined.select(*documents.columns, outcome.alias("outcome"))
 
 
-def obsolete_documents(documents: DataFrame, current: DataFrame) -> DataFrame:
-    """The documents that are not ``current``, with their ``problem`` or else ``superseded``."""
-    typed = with_typed_fields(documents.join(current.select("doc_id"), "doc_id", "anti"))
+def latest_versions(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
+    """The whole current document of each kind and window, exactly one even where ids repeat."""
+    winner = F.max_by(F.struct(documents.columns), version()).alias("winner")
+    usable = usable_documents(documents, windows=windows)
+    return usable.groupBy(*DOCUMENT_KEY).agg(winner).select("winner.*")
+
+
+def obsolete_documents(
+    documents: DataFrame, latest: DataFrame, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
+    """The documents other than the ``latest``, with their ``problem`` or else ``superseded``."""
+    typed = with_typed_fields(documents.exceptAll(latest), windows)
     return typed.select(*documents.columns, "problem").fillna({"problem": "superseded"})

@@ -61,15 +61,14 @@ def with_route(arrivals: DataFrame, tolerance: Tolerance = TEN_MINUTES) -> DataF
 
 
 def sums_with_stragglers(
-    arrivals: DataFrame, tolerance: Tolerance = TEN_MINUTES, windows: Tumbling = FIVE_SECONDS
+    messages: DataFrame, tolerance: Tolerance = TEN_MINUTES, windows: Tumbling = FIVE_SECONDS
 ) -> DataFrame:
     """Window sums that also count the messages a stream dropped because every copy was late.
 
     ``recovered`` is the number of those.
     """
     return (
-        valid_messages(arrivals)
-        .where(~tolerance.is_early())
+        messages.where(~tolerance.is_early())
         .groupBy(*PAYLOAD)
         .agg(F.min(tolerance.is_late()).alias("dropped"))
         .groupBy(windows.end("dt").alias("wt"), *SENSOR)

@@ -13,13 +13,14 @@ from fleettally.plans import (
     messages,
     models,
     rollups,
+    runs,
     senders,
     series,
     streams,
     traffic,
     workloads,
 )
-from fleettally.sources.table import save
+from fleettally.sources.parquet import save
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +31,7 @@ TOPICS = (
     comparison,
     collection,
     streams,
+    runs,
     diagnostics,
     delivery,
     traffic,

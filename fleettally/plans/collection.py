@@ -16,7 +16,7 @@ from fleettally.plans.senders import SHAPE_DOCUMENTS_SQL
 from fleettally.schemas import DOCUMENT
 from fleettally.sources.collection import Collection
 from fleettally.sources.dataset import read_table, table_location
-from fleettally.sources.scratch import scratch_folder
+from fleettally.sources.scratch import materialize, scratch_folder
 
 
 def _stored_copy(spark: SparkSession, data_dir: str) -> Collection:
@@ -98,7 +98,8 @@ def truncate_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = _stored_copy(spark, data_dir)
 
     def size(stage: str) -> DataFrame:
-        return documents.census(collection.read()).select(F.lit(stage).alias("stage"), "*")
+        counted = materialize(documents.census(collection.read()))
+        return counted.select(F.lit(stage).alias("stage"), "*")
 
     stages = [size("loaded")]
     upkeep.truncate(spark, collection.location)
@@ -157,6 +158,14 @@ FROM (SELECT kind, di,
 GROUP BY 1, 2"""
 
 
+def export_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the collection's backup, which has been restored and verified as a trial."""
+    work, source = scratch_folder(spark, "export"), _stored_copy(spark, data_dir).location
+    lines = dumps.export(spark, source, work / "dump")
+    dumps.restore(spark, work / "dump", work / "restored", source)
+    return lines
+
+
 def scan_collection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a JSON Lines dump as a typed document, or marked as not accepted."""
     work, dump = scratch_folder(spark, "dump"), table_location(data_dir, "doc_exports")

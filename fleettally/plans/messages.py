@@ -11,8 +11,8 @@ from fleettally.operators.documents import union_shapes
 from fleettally.operators.messages import encode, with_wire_fields
 from fleettally.plans import shared_sql as sql
 from fleettally.sources.dataset import read_table, table_location
-from fleettally.sources.published import publish, read_published
 from fleettally.sources.scratch import scratch_folder
+from fleettally.streaming.inbox import message_inbox
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +22,16 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send log published to a folder as JSON messages, then read back and parsed."""
-    folder = scratch_folder(spark, "published") / "messages"
-    publish(encode(read_table(spark, data_dir, "send_log")), folder)
-    published = read_published(spark, folder)
-    return with_wire_fields(published.select(F.col("sender").alias("message_key"), "body"))
+    inbox = message_inbox(spark, scratch_folder(spark, "published") / "messages")
+    inbox.publish(encode(read_table(spark, data_dir, "send_log")))
+    return with_wire_fields(inbox.read().select(F.col("sender").alias("message_key"), "body"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery as a typed message, or with the reason for which it is rejected."""
     work, arrivals = scratch_folder(spark, "decoded"), table_location(data_dir, "hub_messages")
     messages, rejected = decode_archive(spark, arrivals, work / "messages", work / "quarantine")
-    return union_shapes(messages, rejected.drop("body"))
+    return union_shapes(messages.drop("repaired"), rejected.select("arrival_id", "reason"))
 
 
 DECODE_MESSAGES_SQL = f"""

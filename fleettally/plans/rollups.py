@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import Tumbling
-from fleettally.jobs import backfill
+from fleettally.jobs import backfill, repair
 from fleettally.operators import lateness
+from fleettally.operators.documents import to_documents
 from fleettally.operators.lateness import LatePolicy
 from fleettally.operators.rollup import roll_up, roll_up_with_edge_counts
-from fleettally.operators.timeliness import timely_messages
+from fleettally.operators.timeliness import ACCEPTED, with_route
 from fleettally.plans import shared_sql as sql
+from fleettally.sources.collection import Collection
 from fleettally.sources.dataset import read_table, table_location
+from fleettally.sources.parquet import save
 from fleettally.sources.scratch import scratch_folder
 
 
@@ -53,10 +56,13 @@ GROUP BY 1, 2, 3"""
 def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that adding the messages it dropped as late makes to the stream's sums."""
     work = scratch_folder(spark, "corrections")
-    streamed = roll_up(timely_messages(read_table(spark, data_dir, "hub_messages")))
-    backfill.save_sums(streamed, work / "sums")
+    collection, quarantine = work / "collection", work / "quarantine"
+    routed = with_route(read_table(spark, data_dir, "hub_messages"))
+    streamed = roll_up(routed.where(F.col("route") == ACCEPTED))
+    Collection(spark, collection).append(to_documents(streamed, "downstream"))
+    save(routed.where(F.col("route") != ACCEPTED), quarantine)
     arrivals = table_location(data_dir, "hub_messages")
-    return backfill.correct_late_arrivals(spark, arrivals, work / "sums", work / "corrections")
+    return repair.correct_late_arrivals(spark, arrivals, collection, quarantine, work / "list")
 
 
 LATE_ARRIVAL_CORRECTIONS_SQL = f"""

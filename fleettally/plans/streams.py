@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import DAY_MS, FIVE_SECONDS
-from fleettally.operators.documents import WINDOW, usable_documents
 from fleettally.operators.messages import decode
 from fleettally.operators.timeliness import TEN_MINUTES
-from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.plans import shared_sql as sql
 from fleettally.plans.collection import SCAN_COLLECTION_SQL
 from fleettally.schemas import PAYLOAD, TIMESTAMP, WINDOW_SUMS
 from fleettally.sources.collection import Collection
-from fleettally.sources.dataset import TABLES, read_table, table_location
+from fleettally.sources.dataset import TABLES, table_location
+from fleettally.sources.parquet import load, save
 from fleettally.sources.scratch import scratch_folder
-from fleettally.sources.table import load, save
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup, state
 from fleettally.streaming.drill import CrashingCollection
 from fleettally.streaming.inbox import Inbox
@@ -26,9 +24,9 @@ from fleettally.streaming.replay import Replay
 _CLOCKS = {"hub_messages": "enqueued_at", "send_log": "st", "window_docs": "stored_at"}
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, slice_ms: int | None = None) -> Replay:
+def _replay(spark: SparkSession, data_dir: str, table: str, **options: int | bool) -> Replay:
     archive = load(spark, table_location(data_dir, table), TABLES[table])
-    return Replay(archive, _CLOCKS[table], slice_ms)
+    return Replay(archive, _CLOCKS[table], **options)
 
 
 def _final_result(
@@ -71,7 +69,7 @@ def stream_rollup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's sums when it runs once a day, crashes once, and finally runs on no input."""
     work = scratch_folder(spark, "drill")
     collection = CrashingCollection(spark, work / "collection")
-    with _replay(spark, data_dir, "hub_messages", slice_ms=DAY_MS) as replay:
+    with _replay(spark, data_dir, "hub_messages", period_ms=DAY_MS) as replay:
         job = rollup.rollup_job(replay.inbox, collection, work / "quarantine", replay.progress)
         replay.play(job, restarts=1)
         job.run()
@@ -85,7 +83,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the main job: rows in, rows dropped, windows closed and result delay."""
     work = scratch_folder(spark, "monitored")
     collection = Collection(spark, work / "collection")
-    with _replay(spark, data_dir, "hub_messages") as replay:
+    with _replay(spark, data_dir, "hub_messages", period_ms=DAY_MS) as replay:
         job = rollup.rollup_job(replay.inbox, collection, work / "quarantine", replay.progress)
         batches = replay.play(job)
     return save(monitoring.batch_report(spark, batches), work / "batches")
@@ -107,7 +105,8 @@ GROUP BY 1, 2, 3"""
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send log's sums when windows close a minute behind the newest device time seen."""
     work = scratch_folder(spark, "quick")
-    with _replay(spark, data_dir, "send_log") as replay:
+    # What is dropped depends on where batches end, so the calendar alone decides that.
+    with _replay(spark, data_dir, "send_log", period_ms=DAY_MS, bounded=False) as replay:
         job = rollup.quick_rollup_job(replay.inbox, work / "sums", replay.progress)
         batches = replay.play(job)
     save(monitoring.late_drops(spark, batches), work / "late_drops")
@@ -223,13 +222,7 @@ FROM (SELECT id, di, dt, st, greatest(dt, max(dt) OVER (
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each expected document, from the downstream ones stored within 30 minutes."""
-    expected = usable_documents(read_table(spark, data_dir, "window_docs"), ["devicetime"])
-    hot_windows = HotKeys.find(expected, WINDOW)
-
-    def make_job(inbox: Inbox, sink: str, progress: str) -> StreamJob:
-        return checks.reconcile_job(inbox, sink, progress, hot_windows=hot_windows)
-
-    return _final_result(spark, data_dir, "window_docs", make_job)
+    return _final_result(spark, data_dir, "window_docs", checks.reconcile_job)
 
 
 STREAM_RECONCILE_SQL = f"""

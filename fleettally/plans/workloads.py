@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleettally.operators import workload
 from fleettally.schemas import SEND_LOG
 from fleettally.sources.dataset import read_table
+from fleettally.sources.parquet import save
 from fleettally.sources.scratch import scratch_folder
-from fleettally.sources.table import save
 
 
 def generate_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

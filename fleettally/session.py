@@ -25,14 +25,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-def executor_memory(spark: SparkSession) -> int:
-    """The bytes that the executors now running have for data, all together."""
-    executors, total = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().valuesIterator(), 0
-    while executors.hasNext():
-        total += executors.next()._1()
-    return total
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, and restore the session's own afterwards."""

@@ -1 +1 @@
-"""Reading and writing: datasets, tables with atomic commits, the collection, message folders."""
+"""Reading and writing: datasets, Parquet outputs, the collection and scratch space."""

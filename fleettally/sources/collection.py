@@ -1,51 +1,71 @@
 """The document collection in which senders and the stream store their window sums."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleettally.functions.labels import parse_label
+from fleettally.functions.times import SECOND_MS, Tumbling, utc_date
 from fleettally.operators.documents import document_kind
-from fleettally.schemas import DOCUMENT, STRING, record
-from fleettally.sources.table import Batch, Snapshot, Table
+from fleettally.schemas import DATE, DOCUMENT, STRING, record
+from fleettally.sources.parquet import Batch, BatchFolder
+
+_STORED = record(DOCUMENT, kind=STRING, window_date=DATE)
+_PLACE = ("kind", "window_date")
 
 
 class Collection:
-    """Documents of all shapes in one table, which batch jobs and streams can both append to.
+    """Documents of all shapes in one Parquet folder, which jobs and streams append to at once.
 
-    Each kind has its own files, so a reader of one kind skips the others by their statistics.
+    It is divided by kind and by the date of the window, so upkeep rewrites only what it changes.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        schema = record(DOCUMENT, kind=STRING)
-        self._table = Table(spark, location, schema, ["kind"], rebalance=False)
+        self._folder = BatchFolder(spark, location, _STORED, _PLACE)
+
+    @classmethod
+    def for_upkeep(cls, spark: SparkSession, location: str) -> "Collection":
+        """The collection for the one job that may rewrite it, with an interrupted rewrite ended."""
+        collection = cls(spark, location)
+        collection._folder.finish_rewrite()
+        return collection
 
     def read(self) -> DataFrame:
         """Every document as it is now; fields that its shape lacks are null."""
-        return self.snapshot().rows
-
-    def snapshot(self) -> Snapshot:
-        """The documents as they are now, for a later ``rewrite``."""
-        rows, folders = self._table.snapshot()
-        return Snapshot(rows.drop("kind"), folders)
+        return self._folder.read().drop(*_PLACE)
 
     def append(self, documents: DataFrame, batch: Batch | None = None) -> None:
         """Insert documents of any shape, replacing none."""
-        self._table.append(_as_stored(documents), batch)
+        self._folder.append(as_stored(documents), batch)
 
-    def rewrite(self, snapshot: Snapshot, documents: DataFrame) -> None:
-        """Put documents in the place of a snapshot's, keeping any that were appended since."""
-        self._table.rewrite(snapshot, _as_stored(documents))
+    def rewrite(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the documents of each affected ``kind`` and ``window_date``."""
+        self._folder.rewrite(
+            lambda held: as_stored(change(held.drop(*_PLACE))),
+            self._folder.partitions_of(affected),
+        )
 
     def truncate(self) -> None:
         """Remove the documents of every kind; the collection stays readable and writable."""
-        self._table.truncate()
+        self._folder.clear()
 
 
-def _as_stored(documents: DataFrame) -> DataFrame:
-    """Documents in the full schema, with an id and a write time unless they bring their own."""
+def places(documents: DataFrame) -> DataFrame:
+    """The ``kind`` and ``window_date`` under which each document is stored."""
+    return as_stored(documents).select(*_PLACE)
+
+
+def as_stored(documents: DataFrame) -> DataFrame:
+    """Documents in the full schema, with an id and a write time unless they bring their own.
+
+    One whose label is unreadable is dated by its write time.
+    """
     generated = {"doc_id": F.expr("uuid()"), "stored_at": F.date_trunc("second", F.now())}
     values = generated | {name: F.col(name) for name in documents.columns}
     complete = documents.select(
         [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DOCUMENT]
     )
-    return complete.withColumn("kind", document_kind())
+    dated = F.coalesce(parse_label("wt", Tumbling(SECOND_MS)), "stored_at")
+    return complete.withColumns({"kind": document_kind(), "window_date": utc_date(dated)})

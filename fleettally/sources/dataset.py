@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleettally import schemas
-from fleettally.sources.table import load
+from fleettally.sources.parquet import load
 
 TABLES = {
     "hub_messages": schemas.ARRIVAL,

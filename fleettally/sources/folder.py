@@ -55,11 +55,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest entry name that matches a glob pattern; quick even among very many."""
-        matches = self._fs.globStatus(self._path(self / pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(self / name))
@@ -68,18 +63,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with all its content at once; false if the name is taken."""
-        draft, target = self._path(self / f".{uuid4().hex}"), self._path(self / name)
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        created = not self._fs.exists(target) and self._fs.rename(draft, target)
-        if not self._fs.exists(target):
-            raise OSError(f"could not create {self / name}")
-        return created
+    def create_text(self, name: str, text: str = "") -> None:
+        """Make a small file appear with all its content at once, unless it is there already."""
+        if not self.has(name):
+            draft = f".{uuid4().hex}"
+            stream = self._fs.create(self._path(self / draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move(draft, self, name)
+
+    def touch(self, name: str, at_ms: int) -> None:
+        """Set the modification time of a file."""
+        self._fs.setTimes(self._path(self / name), at_ms, -1)
 
     def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move an entry into another folder of the same file system."""

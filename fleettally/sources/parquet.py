@@ -4,7 +4,10 @@ Spark writes every change into a hidden draft, which is then renamed into place.
 replaces is never deleted here. It moves to the hidden subfolder ``_retired``, which readers skip.
 """
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,7 +21,11 @@ from fleettally.session import temporary_settings
 from fleettally.sources.folder import Folder, OwnFolder
 
 RETIRED = "_retired"
+COMPLETE = "_SUCCESS"
 
+_BATCH_FOLDER = re.compile(r"batch=(.+)-(\d+)")
+_SINGLE = "single-"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _DRAFT = "_draft"
 _REWRITE = "_rewrite"
 _REPLACES = "_replaces"
@@ -37,6 +44,12 @@ class Batch(NamedTuple):
         return f"batch={self.writer}-{self.number:010d}"
 
 
+class _File(NamedTuple):
+    batch: str
+    partition: str
+    name: str
+
+
 class UnfinishedRewriteError(RuntimeError):
     """A folder is between its old and its new content."""
 
@@ -49,18 +62,24 @@ def load(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
 
 
 def save(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of a folder, and read them back.
+    """Make ``rows`` the whole content of a folder, and read them back."""
+    with replacing(Folder(rows.sparkSession, location), partition_by) as draft:
+        _write(rows, draft, partition_by)
+    return load(rows.sparkSession, location, rows.schema)
+
+
+@contextmanager
+def replacing(folder: Folder, partition_by: Sequence[str] = ()) -> Iterator[Folder]:
+    """A draft for Spark to write, which takes the place of an earlier output if the block succeeds.
 
-    Earlier content stays until the new one is written, and ``_SUCCESS`` appears last.
+    The earlier output stays until then. Its ``_SUCCESS`` goes first, and the new one comes last.
     """
-    folder = Folder(rows.sparkSession, location)
     _check_content(folder, ("part-", *(f"{name}=" for name in partition_by[:1])))
-    with OwnFolder(folder.spark, location, _DRAFT) as draft:
-        _write(rows, draft, partition_by)
+    with OwnFolder(folder.spark, folder.location, _DRAFT) as draft:
+        yield draft
         retire(folder)
-        for name in sorted(draft.names(), key=lambda name: name == "_SUCCESS"):
+        for name in sorted(draft.names(), key=lambda name: name == COMPLETE):
             draft.move(name, folder)
-    return load(folder.spark, location, rows.schema)
 
 
 def retire(folder: Folder, names: Iterable[str] | None = None) -> None:
@@ -96,19 +115,32 @@ class BatchFolder:
     def read(self) -> DataFrame:
         """The rows that are there now. Later appends do not show, and a rewrite invalidates it."""
         if not self._folder.has(""):
-            return _scan(self.spark, self.schema, None, [])
+            return self.read_batches([])
         return load(self.spark, self.location, self.schema)
 
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
+        """The rows of some batches."""
+        return self._read_below([batch.folder_name for batch in batches])
+
+    def batches(self) -> list[Batch]:
+        """The batches that have been appended, by writer and number."""
+        names = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
+        return sorted(Batch(name[1], int(name[2])) for name in names if name)
+
     def includes(self, batch: Batch) -> bool:
         """Whether this batch has been appended."""
         return self._folder.has(batch.folder_name)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, all at once, unless their batch is there already."""
-        batch = batch or Batch(uuid4().hex, 0)
+        batch = batch or _single_batch()
         if not self.includes(batch):
             self._publish(rows, batch.folder_name)
 
+    def discard(self, batches: Iterable[Batch]) -> None:
+        """Retire some batches, and forget that they were appended."""
+        retire(self._folder, [batch.folder_name for batch in batches])
+
     def clear(self) -> None:
         """Retire all rows, leaving a folder that can be read and appended to."""
         _check_content(self._folder, ("batch=",))
@@ -117,8 +149,16 @@ class BatchFolder:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which some rows fall, for ``rewrite``."""
-        found = rows.select(self.partition_by).distinct().collect()
-        return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in found}
+        steps = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NO_VALUE)))
+            for name in self.partition_by
+        ]
+        return {path for (path,) in rows.select(F.concat_ws("/", *steps)).distinct().collect()}
+
+    def fragmented(self) -> set[str]:
+        """The partitions to which more than one batch has added rows."""
+        counts = Counter(partition for _, partition in {file[:2] for file in self._files()})
+        return {partition for partition, count in counts.items() if count > 1}
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -128,25 +168,36 @@ class BatchFolder:
         The folders of their batches stay, empty, so that a repeated batch is still recognised.
         """
         self.finish_rewrite()
-        depth, replaced = len(self.partition_by), set()
-        for file in self.read().inputFiles():
-            batch, *levels, name = unquote(file).split("/")[-depth - 2 :]
-            if not batch.startswith("batch="):
-                raise ValueError(f"{self.location} is not divided by batch and {self.partition_by}")
-            if partitions is None or "/".join(levels) in partitions:
-                replaced.add("/".join([batch, *(levels or [name])]))
+        chosen = [f for f in self._files() if partitions is None or f.partition in partitions]
+        replaced = sorted({f"{file.batch}/{file.partition or file.name}" for file in chosen})
         if replaced or partitions:
-            paths = [self._folder / name for name in sorted(replaced)]
-            held = _scan(self.spark, self.schema, self.location, paths)
-            self._publish(change(held), _REWRITE, replaces=sorted(replaced))
+            self._publish(change(self._read_below(replaced)), _REWRITE, replaced)
             self.finish_rewrite()
 
+    def forget_empty_batches(self) -> None:
+        """Discard the batches without rows, except each writer's last, which it may repeat."""
+        batches, filled = self.batches(), {file.batch for file in self._files()}
+        last = {batch.writer: batch for batch in batches if not batch.writer.startswith(_SINGLE)}
+        self.discard(b for b in batches if b.folder_name not in filled and b != last.get(b.writer))
+
     def finish_rewrite(self) -> None:
         """Put a completely written rewrite in place, if an interrupted job has left one."""
         pending = Folder(self.spark, self._folder / _REWRITE)
         if pending.has(_REPLACES):
             retire(self._folder, pending.read_text(_REPLACES).splitlines())
-            self._folder.move(_REWRITE, self._folder, Batch(uuid4().hex, 0).folder_name)
+            self._folder.move(_REWRITE, self._folder, _single_batch().folder_name)
+
+    def _files(self) -> list[_File]:
+        depth, files = len(self.partition_by), []
+        for path in self.read().inputFiles():
+            batch, *steps, name = unquote(path).split("/")[-depth - 2 :]
+            if not _BATCH_FOLDER.fullmatch(batch):
+                raise ValueError(f"{self.location} is not divided by batch and {self.partition_by}")
+            files.append(_File(batch, "/".join(steps), name))
+        return files
+
+    def _read_below(self, names: Sequence[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, self.location, [self._folder / n for n in names])
 
     def _publish(self, rows: DataFrame, name: str, replaces: list[str] | None = None) -> None:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
@@ -158,6 +209,11 @@ class BatchFolder:
                 self._folder.move(draft.name, self._folder, name)
 
 
+def _single_batch() -> Batch:
+    """The only batch of a writer that will not repeat it."""
+    return Batch(f"{_SINGLE}{uuid4().hex}", 0)
+
+
 def _write(rows: DataFrame, draft: Folder, partition_by: Sequence[str]) -> None:
     """Rebalancing gives few files per partition, while a large one is still split among tasks."""
     if partition_by:
@@ -165,9 +221,7 @@ def _write(rows: DataFrame, draft: Folder, partition_by: Sequence[str]) -> None:
     rows.write.mode("append").partitionBy(*partition_by).parquet(draft.location)
 
 
-def _scan(
-    spark: SparkSession, schema: StructType, base: str | None, paths: Sequence[str]
-) -> DataFrame:
+def _scan(spark: SparkSession, schema: StructType, base: str, paths: list[str]) -> DataFrame:
     reader = spark.read.schema(schema)
     if paths and paths != [base]:
         reader = reader.option("basePath", base)

@@ -19,7 +19,7 @@ def shared_location(spark: SparkSession) -> str:
     if location is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        location = tempfile.mkdtemp(prefix="fleettally-")
+        location = OwnFolder(spark, tempfile.gettempdir(), "fleettally").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(location)
     return location

@@ -7,45 +7,59 @@ from fleettally.functions.times import utc_date
 from fleettally.operators.documents import union_shapes
 from fleettally.operators.rollup import measure_sums
 from fleettally.schemas import DATE, LONG, MESSAGE, TIMESTAMP, WINDOW_KEY, WINDOW_SUMS, record
-from fleettally.sources.scratch import cached, materialize
-from fleettally.sources.table import Batch, Table
+from fleettally.sources.keyed import KeyedTable
+from fleettally.sources.parquet import Batch, BatchFolder
+from fleettally.sources.scratch import cached
 
 REVISED_SUMS = record(WINDOW_SUMS, revisions=LONG, settled_at=TIMESTAMP, wt_date=DATE)
-COUNTED_MESSAGE = record(MESSAGE, wt=TIMESTAMP, wt_date=DATE)
+COUNTED_MESSAGE = record(MESSAGE, wt=TIMESTAMP, enqueued_at=TIMESTAMP)
 
 
-class WindowTotals:
-    """One row per window, divided by date so that a batch rewrites only the days it touches.
+class WindowTotals(KeyedTable):
+    """One row per window, divided by date. A batch stores what it adds to the windows it touches.
 
     ``revisions`` counts the batches that added to a window, and ``settled_at`` is when the last
     of its messages first arrived.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = Table(spark, location, REVISED_SUMS, ["wt_date"])
+        super().__init__(spark, location, REVISED_SUMS, _added_up, ["wt_date"])
 
     def read(self) -> DataFrame:
         """The totals as they are now."""
-        return self._table.read().drop("wt_date")
-
-    def add(self, new_messages: DataFrame, batch: Batch) -> None:
-        """Add messages that were not counted before, each with its ``wt`` and ``enqueued_at``."""
-        increments = new_messages.groupBy(*WINDOW_KEY, utc_date("wt").alias("wt_date")).agg(
-            *measure_sums(),
-            F.lit(1).cast(LONG).alias("revisions"),
-            F.max("enqueued_at").alias("settled_at"),
-        )
-        self._table.merge(increments, _added, batch)
+        return super().read().drop("wt_date")
+
+
+def increments(new_messages: DataFrame) -> DataFrame:
+    """What messages that were not counted before add to the totals of their windows ``wt``."""
+    return new_messages.groupBy(*WINDOW_KEY, utc_date("wt").alias("wt_date")).agg(
+        *measure_sums(),
+        F.lit(1).cast(LONG).alias("revisions"),
+        F.max("enqueued_at").alias("settled_at"),
+    )
+
 
+def uncounted(offered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The first arrival of each offered message that its window has not counted yet.
 
-def _added(held: DataFrame, increments: DataFrame) -> DataFrame:
+    The two are stacked and not joined, so that copies and old messages go in the same shuffle.
+    """
     return (
-        held.unionByName(increments)
-        .groupBy(*WINDOW_KEY, "wt_date")
+        union_shapes(offered.select(COUNTED_MESSAGE.names), counted.select(*MESSAGE.names, "wt"))
+        .groupBy(*MESSAGE.names, "wt")
         .agg(
-            *(F.sum(name).alias(name) for name in ("sm1", "sm2", "nbevents", "revisions")),
-            F.max("settled_at").alias("settled_at"),
+            F.min("enqueued_at").alias("enqueued_at"),
+            F.every(F.col("enqueued_at").isNotNull()).alias("is_new"),
         )
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*WINDOW_KEY, "wt_date").agg(
+        *(F.sum(name).alias(name) for name in ("sm1", "sm2", "nbevents", "revisions")),
+        F.max("settled_at").alias("settled_at"),
     )
 
 
@@ -54,33 +68,26 @@ class RunningRollup:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.totals = WindowTotals(spark, f"{location}/totals")
-        self._ledger = Table(spark, f"{location}/ledger", COUNTED_MESSAGE, ["wt_date"])
+        dated = record(COUNTED_MESSAGE, wt_date=DATE)
+        self._ledger = BatchFolder(spark, f"{location}/ledger", dated, ["wt_date"])
 
     def includes(self, batch: Batch) -> bool:
-        """Whether this batch has been merged completely."""
+        """Whether this batch's messages are in the ledger."""
         return self._ledger.includes(batch)
 
     def merge(self, messages: DataFrame, batch: Batch) -> None:
-        """Count those messages, each with its ``wt`` and ``enqueued_at``, that are new to a window.
-
-        The ledger is written last. A batch that is interrupted therefore finds the same new
-        messages when it is repeated, and the totals know whether they already have them.
-        """
-        if self.includes(batch):
-            return
-        dated = messages.withColumn("wt_date", utc_date("wt"))
-        with cached(dated.select(*COUNTED_MESSAGE.names, "enqueued_at")) as offered:
-            dates = [row.wt_date for row in offered.select("wt_date").distinct().collect()]
-            counted = self._ledger.read().where(F.col("wt_date").isin(dates))
-            # Stacked and not joined, so that copies and old messages go in the same shuffle.
-            new = materialize(
-                union_shapes(offered, counted)
-                .groupBy(COUNTED_MESSAGE.names)
-                .agg(
-                    F.min("enqueued_at").alias("enqueued_at"),
-                    F.every(F.col("enqueued_at").isNotNull()).alias("is_new"),
-                )
-                .where("is_new")
-            )
-        self.totals.add(new, batch)
-        self._ledger.append(new, batch)
+        """Count those messages, each with its ``wt`` and ``enqueued_at``, that are new."""
+        with cached(messages.select(COUNTED_MESSAGE.names)) as offered:
+            dates = [date for (date,) in offered.select(utc_date("wt")).distinct().collect()]
+            new = uncounted(offered, self._ledger.read().where(F.col("wt_date").isin(dates)))
+            self._ledger.append(new.withColumn("wt_date", utc_date("wt")), batch)
+        self._add(batch)
+
+    def settle(self) -> None:
+        """Add what an interrupted merge left in the ledger alone, and store one row per window."""
+        for batch in set(self._ledger.batches()).difference(self.totals.changes.batches()):
+            self._add(batch)
+        self.totals.compact()
+
+    def _add(self, batch: Batch) -> None:
+        self.totals.upsert(increments(self._ledger.read_batches([batch])), batch)

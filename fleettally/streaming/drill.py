@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.sources.collection import Collection
-from fleettally.sources.table import Batch
+from fleettally.sources.parquet import Batch
 
 
 class CrashingCollection(Collection):
@@ -15,6 +15,6 @@ class CrashingCollection(Collection):
 
     def append(self, documents: DataFrame, batch: Batch | None = None) -> None:
         super().append(documents, batch)
-        if not self.has_crashed:
+        if not self.has_crashed and not documents.isEmpty():
             self.has_crashed = True
             raise RuntimeError("planned crash of the recovery drill")

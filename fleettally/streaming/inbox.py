@@ -1,45 +1,40 @@
-"""A folder that producers add files to, read as a stream that is ordered by one clock."""
+"""A folder that producers add files to, read as a stream in batches of bounded size."""
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleettally.schemas import LONG, TIMESTAMP, record
+from fleettally.schemas import LONG, PUBLISHED_MESSAGE, record
+from fleettally.session import parallelism
+from fleettally.sources.folder import Folder, OwnFolder
+from fleettally.streaming.feed import HEARTBEAT, Feed, clock_ms
 
-EVENT_TIME = "event_time"
-
-_HEARTBEAT = "heartbeat_ms"
+BATCH_BYTES_SETTING = "spark.fleettally.batchBytes"
+DEFAULT_BATCH_BYTES = 1 << 30
 # About 16,000 years from the epoch, well beyond any timestamp.
-_FOREVER_MS = 500_000_000_000_000
-
+FOREVER_MS = 500_000_000_000_000
 
-def clock_ms(schema: StructType, name: str) -> Column:
-    """A clock column as epoch milliseconds, whether it is stored so or as a timestamp."""
-    return F.unix_millis(name) if schema[name].dataType == TIMESTAMP else F.col(name)
+_CLOSED = "_closed"
+_PROMISES = "_promises"
+_ROWS_PER_FILE = 500_000
 
 
-def retimed(rows: DataFrame, event_ms: Column) -> DataFrame:
-    """Give watermarked rows another ``event_time``, leaving the watermark on the inbox's clock.
-
-    Windows can then be of device time while the hub's clock closes them, so a device whose clock
-    runs ahead cannot close the windows of others.
-    """
-    moved = rows.withColumn(EVENT_TIME, F.timestamp_millis(event_ms))
-    return moved.withMetadata(EVENT_TIME, rows.schema[EVENT_TIME].metadata)
+class ClosedInboxError(RuntimeError):
+    """Rows were offered to a stream that has ended."""
 
 
 @dataclass(frozen=True)
-class Inbox:
-    """Files of ``schema`` rows that appear in the order of their ``clock`` column.
+class Inbox(Feed):
+    """Files of ``schema`` rows, which a stream takes in the order of their modification times.
 
-    If producers overlap, ``disorder_ms`` says how far a file may start behind earlier ones.
-    Besides data, a producer may send a heartbeat: its promise that the clock has reached some
-    time. That closes windows while no data flows, and closes them all when the stream ends.
-
-    Clocks must read later than the start of 1970, where Spark's watermark begins.
+    A batch takes files up to ``spark.fleettally.batchBytes``, so a backlog never has to fit in a
+    job's state. Without ``bounded`` it takes all that are there.
     """
 
     spark: SparkSession
@@ -47,42 +42,99 @@ class Inbox:
     schema: StructType
     clock: str
     file_format: str = "parquet"
-    disorder_ms: int = 0
-
-    def rows(self) -> DataFrame:
-        """The data rows, as a stream."""
-        return self._source.where(F.col(_HEARTBEAT).isNull()).drop(_HEARTBEAT)
+    disorder_ms: int | None = 0
+    bounded: bool = True
 
-    def watermarked(self, lag_ms: int = 0, clock: str | None = None) -> DataFrame:
-        """The data rows with their clock, or the column named as ``clock``, as ``event_time``.
-
-        The watermark stays just over ``lag_ms`` behind the newest such time or heartbeat.
+    @cached_property
+    def source(self) -> DataFrame:
+        """One shared source, so that all branches of a query advance through the same files."""
+        self._folder.create()
+        # By default Spark would ignore a file that is a week older than the newest.
+        options = {"recursiveFileLookup": True, "maxFileAge": "100000d"}
+        if self.bounded:
+            limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+            options["maxBytesPerTrigger"] = limit
+        return self.spark.readStream.load(self.location, self.file_format, self._stored, **options)
+
+    def read(self) -> DataFrame:
+        """All data rows that the inbox holds, as a table."""
+        self._folder.create()
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        stored = reader.load(self.location, self.file_format, self._stored)
+        return stored.where(F.col(HEARTBEAT).isNull()).drop(HEARTBEAT)
+
+    def publish(self, rows: DataFrame) -> None:
+        """Add rows in the order of their clock. Any number of producers may do so at once."""
+        list(self.deliveries(rows))
+
+    def deliveries(self, rows: DataFrame, period_ms: int | None = None) -> Iterator[int]:
+        """Write rows once, and then add them one epoch-aligned period of their clock at a time.
+
+        After each period but the last, this yields the time at which the next one begins.
         """
-        tick = F.coalesce(_HEARTBEAT, clock_ms(self.schema, clock or self.clock))
-        # A generator removes the heartbeats, because Spark would move a plain filter, this one
-        # or any later one, ahead of the watermark.
-        data = F.when(F.col(_HEARTBEAT).isNull(), F.array(F.struct(self.schema.names)))
-        return (
-            self._source.withColumn(EVENT_TIME, F.timestamp_millis(tick))
-            .withWatermark(EVENT_TIME, f"{self.disorder_ms + lag_ms + 1} milliseconds")
-            .select(F.inline(data), EVENT_TIME)
-        )
+        self._refuse_if_closed()
+        at_ms = clock_ms(self.schema, self.clock)
+        periods = {"period": F.floor(at_ms / period_ms)} if period_ms else {}
+        with OwnFolder(self.spark, self.location, "_draft") as draft:
+            (
+                rows.select(self.schema.names)
+                .repartitionByRange(parallelism(self.spark), at_ms, F.xxhash64(*self.schema.names))
+                .withColumns(periods)
+                .sortWithinPartitions(*periods, at_ms)
+                .write.options(timeZone="UTC", maxRecordsPerFile=_ROWS_PER_FILE)
+                .save(draft.location, self.file_format, "append", list(periods))
+            )
+            if not period_ms:
+                self._admit(draft)
+                return
+            names = [name for name in draft.names() if name.startswith("period=")]
+            for place, number in enumerate(sorted(int(name.partition("=")[2]) for name in names)):
+                if place:
+                    yield number * period_ms
+                self._admit(Folder(self.spark, draft / f"period={number}"))
 
     def heartbeat(self, at_ms: int) -> None:
         """Promise that no row with a clock before this time will follow."""
-        beat = self.spark.range(at_ms, at_ms + 1, numPartitions=1).toDF(_HEARTBEAT)
-        beat.write.mode("append").format(self.file_format).save(f"{self.location}/heartbeats")
+        with OwnFolder(self.spark, self.location, "_draft") as draft:
+            beat = self.spark.range(at_ms, at_ms + 1, numPartitions=1).toDF(HEARTBEAT)
+            beat.write.save(draft.location, self.file_format, "append")
+            self._folder.move(draft.name, self._folder, f"heartbeat-{uuid4().hex}")
+        if at_ms == FOREVER_MS:
+            Folder(self.spark, self._folder / _CLOSED).create()
 
     def close(self) -> None:
         """Promise that no row at all will follow, which ends every window and wait."""
-        self.heartbeat(_FOREVER_MS)
+        self.heartbeat(FOREVER_MS)
+
+    def promise(self, producer: int, producers: int, at_ms: int) -> None:
+        """One of several producers is past this time. The slowest of them sets the heartbeat."""
+        promises = Folder(self.spark, self._folder / _PROMISES)
+        Folder(self.spark, promises / f"{producer}/{at_ms}").create()
+        made = [list(map(int, promises.names(str(number)))) for number in range(producers)]
+        if all(made):
+            self.heartbeat(min(map(max, made)))
 
     @cached_property
-    def _source(self) -> DataFrame:
-        """One shared source, so that all branches of a query advance through the same files."""
-        return (
-            self.spark.readStream.format(self.file_format)
-            .schema(record(self.schema, **{_HEARTBEAT: LONG}))
-            .option("recursiveFileLookup", True)
-            .load(self.location)
-        )
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.location)
+
+    @property
+    def _stored(self) -> StructType:
+        return record(self.schema, **{HEARTBEAT: LONG})
+
+    def _admit(self, written: Folder) -> None:
+        """Move a folder in, with the times of its files in the order of their names."""
+        self._refuse_if_closed()
+        for name in written.names():
+            written.touch(name, time.time_ns() // 1_000_000)
+            time.sleep(0.001)
+        written.move("", self._folder, f"delivery-{uuid4().hex}")
+
+    def _refuse_if_closed(self) -> None:
+        if self._folder.has(_CLOSED):
+            raise ClosedInboxError(f"{self.location} has been closed; reset it to start a new run")
+
+
+def message_inbox(spark: SparkSession, location: str, disorder_ms: int | None = 0) -> Inbox:
+    """The inbox that senders publish to: UTF-8 JSON Lines, one addressed message per line."""
+    return Inbox(spark, location, PUBLISHED_MESSAGE, "enqueued_at", "json", disorder_ms)

@@ -1,5 +1,6 @@
 """A streaming query with an exactly-once sink, run continuously or as scheduled runs."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,13 +12,12 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fleettally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_chosen
 from fleettally.sources.folder import Folder
+from fleettally.sources.parquet import Batch
 from fleettally.sources.scratch import cached
-from fleettally.sources.table import Batch
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-STATE_IN_MEMORY = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 
 _DEFAULTS = {
     # State grows with the message rate, so it must not have to fit on the heap.
@@ -41,21 +41,30 @@ _MOUNTED_FOLDER_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_KEEP_ALL_REPORTS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
+_WATCH_SECONDS = 5
+
 _log = logging.getLogger(__name__)
 
 
+class LateDataError(RuntimeError):
+    """Rows came further out of order than their feed allows, and a job has left them out."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A query that is ready to start, and ``read`` for what it has written so far.
 
     Offsets and state are saved under ``progress``. Starting a job again with the same location
-    resumes it, losing and repeating nothing.
+    resumes it, losing and repeating nothing. A run in which rows come after their window has closed
+    ends in an error, unless the job ``handles_late_rows`` itself.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     progress: str
+    handles_late_rows: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger`` and return without waiting."""
@@ -73,17 +82,45 @@ class StreamJob:
 
         A run that fails is resumed up to ``restarts`` times.
         """
-        query = self.start(availableNow=True)
+        with temporary_settings(self.spark, _KEEP_ALL_REPORTS):
+            query = self.start(availableNow=True)
+            try:
+                query.awaitTermination()
+                return self._checked(query)
+            except StreamingQueryException as failure:
+                if not restarts:
+                    raise
+                _log.warning("restarting from %s after %s", self.progress, failure.getCondition())
+            finally:
+                query.stop()
+        return self._checked(query) + self.run(restarts - 1)
+
+    def run_every(self, interval: str) -> None:
+        """Keep running, with a batch at an interval such as ``10 seconds``."""
+        query = self.start(processingTime=interval)
         try:
-            query.awaitTermination()
-            return query.recentProgress
-        except StreamingQueryException as failure:
-            if not restarts:
-                raise
-            _log.warning("restarting from %s after %s", self.progress, failure.getCondition())
+            while not query.awaitTermination(_WATCH_SECONDS):
+                self._checked(query)
         finally:
             query.stop()
-        return self.run(restarts - 1)
+
+    def _checked(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        reports = query.recentProgress
+        late = [r.batchId for r in reports for s in r.stateOperators if s.numRowsDroppedByWatermark]
+        if late and not self.handles_late_rows:
+            raise LateDataError(f"batch {late[0]} of {self.progress} had rows for closed windows")
+        return reports
+
+
+def closed_until_ms(spark: SparkSession, progress: str, batch: Batch) -> int:
+    """The time up to which windows had closed before a batch, so that it cannot add to them.
+
+    That is the watermark that Spark has recorded with the offsets of the batch before.
+    """
+    if not batch.number:
+        return 0
+    offsets = Folder(spark, progress).read_text(f"offsets/{batch.number - 1}")
+    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
 
 def to_files(rows: DataFrame, sink: str, progress: str) -> StreamJob:

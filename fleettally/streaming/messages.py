@@ -27,8 +27,9 @@ from fleettally.schemas import (
     TIMESTAMP,
     record,
 )
-from fleettally.sources.table import Batch, Table
-from fleettally.streaming.inbox import EVENT_TIME, Inbox
+from fleettally.sources.keyed import KeyedTable
+from fleettally.sources.parquet import Batch, BatchFolder
+from fleettally.streaming.feed import EVENT_TIME, Feed
 from fleettally.streaming.job import StreamJob, to_batches, to_files
 from fleettally.streaming.state import first_sightings, timed_messages
 
@@ -42,9 +43,9 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         dated = record(LANDED_MESSAGE, event_date=DATE)
-        self.accepted = Table(spark, f"{location}/accepted", dated, ["event_date"])
-        self.untimely = Table(spark, f"{location}/untimely", LANDED_MESSAGE)
-        self.invalid = Table(spark, f"{location}/invalid", record(ARRIVAL, reason=STRING))
+        self.accepted = BatchFolder(spark, f"{location}/accepted", dated, ["event_date"])
+        self.untimely = BatchFolder(spark, f"{location}/untimely", LANDED_MESSAGE)
+        self.invalid = BatchFolder(spark, f"{location}/invalid", record(ARRIVAL, reason=STRING))
 
     def append(self, routed: DataFrame, batch: Batch) -> None:
         """Add each routed arrival to the table of its route."""
@@ -61,7 +62,7 @@ class LandingZone:
 
 
 def ingest_job(
-    inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
+    inbox: Feed, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
 ) -> StreamJob:
     """Decode each delivery once and land it, by its route, in the ``LandingZone`` at ``sink``."""
     zone = LandingZone(inbox.spark, sink)
@@ -76,39 +77,37 @@ def ingest_job(
 
 
 def dedup_job(
-    inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
+    inbox: Feed, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
 ) -> StreamJob:
     """Append each timely message to the ``sink`` table at once, and ignore its later copies.
 
     A message is forgotten when the hub's clock shows that no timely copy can arrive any more.
     """
-    table = Table(inbox.spark, sink, TIMED_MESSAGE)
+    table = BatchFolder(inbox.spark, sink, TIMED_MESSAGE)
     new_messages = first_sightings(timed_messages(inbox, tolerance), PAYLOAD)
     return to_batches(new_messages, table.append, table.read, progress, "update")
 
 
 def latest_reading_job(
-    inbox: Inbox, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
+    inbox: Feed, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
 ) -> StreamJob:
     """Keep each sensor's newest reading in the ``sink`` table; its first arrival is the one shown.
 
     Any lateness is harmless here, so only the early side of the tolerance applies.
     """
-    table = Table(inbox.spark, sink, LATEST_READING)
 
     def newest(readings: DataFrame) -> DataFrame:
         rank = F.struct(-F.col("dt"), "enqueued_at", "arrival_id")
         winner = F.min_by(F.struct(LATEST_READING.names), rank)
         return readings.groupBy(*SENSOR).agg(winner.alias("winner")).select("winner.*")
 
-    def upsert(readings: DataFrame, batch: Batch) -> None:
-        table.merge(newest(readings), lambda held, new: newest(held.unionByName(new)), batch)
-
+    table = KeyedTable(inbox.spark, sink, LATEST_READING, newest)
     plausible = valid_messages(inbox.rows()).where(~tolerance.is_early())
-    return to_batches(plausible.select(LATEST_READING.names), upsert, table.read, progress)
+    readings = plausible.select(LATEST_READING.names)
+    return to_batches(readings, table.upsert_from_stream, table.read, progress)
 
 
-def sessions_job(inbox: Inbox, sink: str, progress: str, gap_ms: int = 30 * SECOND_MS) -> StreamJob:
+def sessions_job(inbox: Feed, sink: str, progress: str, gap_ms: int = 30 * SECOND_MS) -> StreamJob:
     """Append each sender's run of arrivals once it has been silent for more than ``gap_ms``."""
     sessions = (
         inbox.watermarked()

@@ -29,7 +29,8 @@ def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
     Duplicates are counted when their window closes, so once all have closed, the input rows add
     up to the invalid, late, early, duplicate and counted ones. ``result_delay_ms`` is how far the
     hub's clock had moved past the end of the oldest window that the batch closed.
-    ``watermark_drops`` stays 0 unless files reach the inbox further out of order than it allows.
+    ``watermark_drops`` stays 0 unless rows come further out of order than their feed allows; such
+    rows are in the quarantine and in none of the other sums.
     """
     figures, clock_ms = [], 0
     for batch in batches:

@@ -20,10 +20,11 @@ from fleettally.operators.timeliness import Tolerance
 from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.partitioning.running import with_max_before
 from fleettally.schemas import BOOLEAN, INT, LONG, PAYLOAD, STRING, record
+from fleettally.sources.keyed import KeyedTable
+from fleettally.sources.parquet import Batch, BatchFolder
 from fleettally.sources.scratch import cached
-from fleettally.sources.table import Batch, Table
-from fleettally.sources.totals import RunningRollup
-from fleettally.streaming.inbox import Inbox
+from fleettally.sources.totals import COUNTED_MESSAGE, WindowTotals, increments, uncounted
+from fleettally.streaming.feed import Feed
 from fleettally.streaming.job import StreamJob, to_batches
 
 ADJUSTED_ROW = record(id=STRING, di=STRING, dt=LONG, st=LONG, adjusted_dt=LONG, adjusted=BOOLEAN)
@@ -37,46 +38,66 @@ class HighWaterMarks:
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        self._table = Table(spark, location, schema)
         self._key, self._clock, self._value = schema.names
+        self._table = KeyedTable(spark, location, record(schema, mark=LONG), self._summary)
 
     def apply(self, rows: DataFrame, batch: Batch, use: Callable[[DataFrame], None]) -> None:
-        """Pass the marked rows to ``use``, then advance the marks.
+        """Pass the marked rows to ``use``, then advance the marks of their keys.
 
         After a crash in between, the retried batch gets the same marks again.
         """
-        if self._table.includes(batch):
+        self._table.changes.finish_rewrite()
+        if self._table.changes.includes(batch):
             return
-        timeline = union_shapes(rows.withColumn("_current", F.lit(True)), self._table.read())
+        held = self._table.read().join(rows.select(self._key).distinct(), self._key, "semi")
+        timeline = union_shapes(rows.withColumn("_current", F.lit(True)), self._stand_ins(held))
         hot, order = HotKeys.find(rows, [self._key]), [self._clock, self._value]
         with cached(with_max_before(timeline, hot, order, "mark", F.col(self._value))) as marked:
             use(marked.where("_current").drop("_current"))
-            self._table.replace(self._summary(marked), batch)
+            self._table.upsert_from_stream(marked, batch)
 
     def _summary(self, marked: DataFrame) -> DataFrame:
-        """Two stand-in rows per key: the greatest value before its last clock, and up to it.
-
-        The next batch may continue at that same clock, where only the first may count.
-        """
+        """Per key: its last clock, its greatest value, and as ``mark`` the greatest before then."""
         clock, value = self._clock, self._value
-        per_key = marked.groupBy(self._key).agg(
+        return marked.groupBy(self._key).agg(
             F.max(clock).alias(clock),
             F.max(value).alias(value),
             F.min(F.struct(-F.col(clock), "mark"))["mark"].alias("mark"),
         )
+
+    def _stand_ins(self, summaries: DataFrame) -> DataFrame:
+        """Two rows for each key's past, as the next batch may continue at the very same clock."""
+        clock, value = self._clock, self._value
         before = F.struct((F.col(clock) - 1).alias(clock), F.col("mark").alias(value))
         after = F.struct(clock, value)
-        return per_key.select(self._key, F.inline(F.array(before, after))).dropna()
+        return summaries.select(self._key, F.inline(F.array(before, after))).dropna()
+
+
+class OpenMessages:
+    """The counted messages of the windows that are still open, which each batch hands on."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._folder = BatchFolder(spark, location, COUNTED_MESSAGE)
+
+    def before(self, batch: Batch) -> DataFrame:
+        """What the last batch before this one has left. Older leavings are retired."""
+        earlier = [other for other in self._folder.batches() if other.number < batch.number]
+        self._folder.discard(earlier[:-1])
+        return self._folder.read_batches(earlier[-1:])
+
+    def leave(self, messages: DataFrame, open_from_ms: int, batch: Batch) -> None:
+        """Hand on those messages whose windows end at this time or later."""
+        self._folder.append(messages.where(F.unix_millis("wt") >= open_from_ms), batch)
 
 
 def adjust_job(
-    inbox: Inbox, sink: str, progress: str, tolerance_ms: int = 5 * SECOND_MS
+    inbox: Feed, sink: str, progress: str, tolerance_ms: int = 5 * SECOND_MS
 ) -> StreamJob:
     """Append each send-log row to the ``sink`` table, with a nearly ordered ``adjusted_dt``.
 
     That lies at most ``tolerance_ms`` behind the newest time its device sent strictly earlier.
     """
-    table = Table(inbox.spark, sink, ADJUSTED_ROW)
+    table = BatchFolder(inbox.spark, sink, ADJUSTED_ROW)
     marks = HighWaterMarks(inbox.spark, f"{progress}/marks", record(di=STRING, st=LONG, dt=LONG))
     adjusted_dt = F.greatest("dt", F.col("mark") - tolerance_ms)
     adjustment = {"adjusted_dt": adjusted_dt, "adjusted": adjusted_dt != F.col("dt")}
@@ -119,7 +140,7 @@ RIGHT_CLOSED = Tumbling(closed="right")
 
 
 def hosted_rollup_job(
-    inbox: Inbox,
+    inbox: Feed,
     sink: str,
     progress: str,
     ordering: EventOrdering = HOSTED_DEFAULTS,
@@ -130,7 +151,7 @@ def hosted_rollup_job(
     Such a service windows events by their adjusted time and removes duplicates only within a
     window, so a resend that is moved into a later window counts again there.
     """
-    rollup = RunningRollup(inbox.spark, sink)
+    totals, ledger = WindowTotals(inbox.spark, sink), OpenMessages(inbox.spark, f"{progress}/open")
     marks = HighWaterMarks(
         inbox.spark, f"{progress}/marks", record(hub_partition=INT, arrived_ms=LONG, stamp_ms=LONG)
     )
@@ -138,7 +159,11 @@ def hosted_rollup_job(
     def count(rows: DataFrame, batch: Batch) -> None:
         def merge(marked: DataFrame) -> None:
             ordered = ordering.not_before(marked, F.col("mark") - ordering.out_of_order_ms)
-            rollup.merge(ordered.withColumn("wt", windows.end("stamp_ms")), batch)
+            placed, held = ordered.withColumn("wt", windows.end("stamp_ms")), ledger.before(batch)
+            open_from_ms = marked.agg(F.max("arrived_ms")).first()[0] - ordering.late_ms
+            with cached(uncounted(placed, held)) as new:
+                totals.upsert_from_stream(increments(new), batch)
+                ledger.leave(held.unionByName(new), open_from_ms, batch)
 
         marks.apply(rows, batch, merge)
 
@@ -149,4 +174,4 @@ def hosted_rollup_job(
         .withColumns({"arrived_ms": F.unix_millis("enqueued_at"), "stamp_ms": F.col("dt")})
     )
     punctual = ordering.not_before(stamped, F.col("arrived_ms") - ordering.late_ms)
-    return to_batches(punctual, count, rollup.totals.read, progress)
+    return to_batches(punctual, count, totals.read, progress)

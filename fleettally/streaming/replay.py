@@ -1,134 +1,53 @@
-"""Replaying an archived table through a streaming job, for backfills and rehearsals.
+"""Replaying an archived table through a streaming job, for backfills and rehearsals."""
 
-The table is cut into consecutive slices of its clock in one pass. The slices are then put into an
-inbox one by one, and the job resumes from its saved progress for each.
-"""
-
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fleettally.session import (
-    SHUFFLE_PARTITIONS,
-    executor_memory,
-    temporary_settings,
-    unless_chosen,
-)
-from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
-from fleettally.streaming.inbox import Inbox, clock_ms
-from fleettally.streaming.job import STATE_IN_MEMORY, STATE_STORE_SETTING, StreamJob
-
-LEAST_SLICES_SETTING = "spark.fleettally.replay.leastSlices"
-ROWS_PER_CORE_SETTING = "spark.fleettally.replay.rowsPerCore"
-
-# With more slices than this, an unsorted archive is shuffled, or it would shatter into tiny files.
-_FEW_SLICES = 16
+from fleettally.streaming.inbox import Inbox
+from fleettally.streaming.job import StreamJob
 
-# Fewer rows than this are not worth a file or a state partition of their own.
-_LEAST_ROWS_PER_TASK = 10_000
-
-# With this much memory per archived row, even state that is never dropped fits on the heap, where
-# it is nearly twice as fast.
-_HEAP_BYTES_PER_ROW = 750
+PERIOD_SETTING = "spark.fleettally.replay.periodMs"
 
 
 class Replay:
     """An archive that is ready to be delivered to its own ``inbox``; use it in a ``with`` block.
 
-    Slices hold about equally many rows, few enough to bound the state that one batch builds up.
-    With ``slice_ms`` they are periods of the clock instead. ``progress`` is a fresh location for
-    the job's offsets and state; it is removed with the slices when the block ends.
+    The archive is delivered in the order of its clock, and the inbox cuts it into batches. With
+    ``period_ms``, or its setting, the job also stops and resumes after each such period. Without
+    ``bounded`` each period is exactly one batch, on a cluster of any size. ``progress`` is a fresh
+    location for the job's offsets and state; it is removed with the inbox when the block ends.
     """
 
     def __init__(
-        self, rows: DataFrame, clock: str, slice_ms: int | None = None, file_format: str = "parquet"
+        self,
+        rows: DataFrame,
+        clock: str,
+        period_ms: int | None = None,
+        file_format: str = "parquet",
+        bounded: bool = True,
     ) -> None:
         spark = rows.sparkSession
         self._scratch = scratch_folder(spark, "replay")
-        self._waiting = Folder(spark, self._scratch / "waiting")
-        self._delivered = Folder(spark, self._scratch / "inbox")
-        self._delivered.create()
-        self.inbox = Inbox(spark, self._delivered.location, rows.schema, clock, file_format)
-        self.progress = self._scratch / "progress"
-        self._size = rows.count()
-        self._slices = self._cut(rows, clock_ms(rows.schema, clock), slice_ms)
+        location, self.progress = self._scratch / "inbox", self._scratch / "progress"
+        self.inbox = Inbox(spark, location, rows.schema, clock, file_format, bounded=bounded)
+        period_ms = period_ms or int(spark.conf.get(PERIOD_SETTING, "0"))
+        self._deliveries = self.inbox.deliveries(rows, period_ms)
 
     def __enter__(self) -> "Replay":
         return self
 
     def __exit__(self, *_exception: object) -> None:
+        self._deliveries.close()
         self._scratch.remove()
 
     def play(
         self, job: StreamJob, *others: "Replay", restarts: int = 0
     ) -> list[StreamingQueryProgress]:
         """Run a job over this archive, and any others it reads, until all windows have closed."""
-        replays, reports, finished = [self, *others], [], False
-        settings = _state_settings(job.spark, sum(replay._size for replay in replays))
-        while not finished:
-            finished = not any([replay._deliver() for replay in replays])
-            for replay in replays if finished else []:
-                replay.inbox.close()
-            with temporary_settings(job.spark, settings):
-                reports += job.run(restarts)
-        return reports
-
-    def _cut(self, rows: DataFrame, at_ms: Column, slice_ms: int | None) -> list[str]:
-        """Write the slices, and return their folder names in clock order."""
-        spark = rows.sparkSession
-        per_core = self._size / spark.sparkContext.defaultParallelism
-        slices = max(
-            math.ceil(per_core / int(spark.conf.get(ROWS_PER_CORE_SETTING, "250000"))),
-            int(spark.conf.get(LEAST_SLICES_SETTING, "2")),
-        )
-        number = F.floor(at_ms / slice_ms) if slice_ms else _even_slice(rows, at_ms, slices)
-        sliced = rows.withColumn("slice", number)
-        if slices > _FEW_SLICES:
-            sliced = sliced.hint("rebalance", "slice")
-        sliced.write.save(
-            self._waiting.location,
-            self.inbox.file_format,
-            partitionBy="slice",
-            timeZone="UTC",
-            # Lets all cores share a slice even if one task wrote it from a sorted archive.
-            maxRecordsPerFile=max(_LEAST_ROWS_PER_TASK, int(per_core / slices / 2)),
-        )
-        names = [name for name in self._waiting.names() if name.startswith("slice=")]
-        return sorted(names, key=lambda name: int(name.removeprefix("slice=")))
-
-    def _deliver(self) -> bool:
-        """Put the next slice, if any, into the inbox, and tell whether more are waiting."""
-        if self._slices:
-            self._waiting.move(self._slices.pop(0), self._delivered)
-        return bool(self._slices)
-
-
-def _state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Cheaper ways to keep state, for an archive that has been counted and found small."""
-    cores, settings = spark.sparkContext.defaultParallelism, {}
-    if rows * _HEAP_BYTES_PER_ROW <= executor_memory(spark):
-        settings |= unless_chosen(spark, {STATE_STORE_SETTING: STATE_IN_MEMORY})
-    if rows <= cores * _LEAST_ROWS_PER_TASK:
-        settings[SHUFFLE_PARTITIONS] = str(max(2, rows // _LEAST_ROWS_PER_TASK))
-    return settings
-
-
-def _even_slice(rows: DataFrame, at_ms: Column, slices: int) -> Column:
-    """The number of a row's slice, when the clock is cut at its quantiles."""
-    shares = [number / slices for number in range(1, slices + 1)]
-    ends = rows.agg(F.percentile_approx(at_ms, shares, 100 * slices)).first()[0]
-    return _bisect(at_ms, sorted(set(ends or []))[:-1])
-
-
-def _bisect(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """The number of the slice that holds a value, by binary search among the cuts."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    return F.when(value <= cuts[middle], _bisect(value, cuts[:middle], first)).otherwise(
-        _bisect(value, cuts[middle + 1 :], first + middle + 1)
-    )
+        replays, reports = [self, *others], []
+        while any([next(replay._deliveries, None) is not None for replay in replays]):
+            reports += job.run(restarts)
+        for replay in replays:
+            replay.inbox.close()
+        return reports + job.run(restarts)

@@ -13,11 +13,11 @@ from fleettally.functions.times import Tumbling, shifted
 from fleettally.operators.rollup import measure_sums
 from fleettally.operators.timeliness import Tolerance, timely_messages
 from fleettally.schemas import PAYLOAD, SENSOR
-from fleettally.streaming.inbox import EVENT_TIME, Inbox, retimed
+from fleettally.streaming.feed import EVENT_TIME, Feed, retimed
 
 
-def timed_messages(inbox: Inbox, tolerance: Tolerance) -> DataFrame:
-    """An inbox's timely messages, with device time as an event time that is never too late."""
+def timed_messages(inbox: Feed, tolerance: Tolerance) -> DataFrame:
+    """A feed's timely messages, with device time as an event time that is never too late."""
     timely = timely_messages(inbox.watermarked(tolerance.late_ms), tolerance)
     return retimed(timely.select(*PAYLOAD, "enqueued_at", EVENT_TIME), F.col("dt"))
 
@@ -33,17 +33,15 @@ def window_end(windows: Tumbling) -> Column:
     return shifted("window.end", -windows.offset_ms)
 
 
-def closed_windows(
-    messages: DataFrame, windows: Tumbling, *extra: Column, also_by: Sequence[str] = ()
-) -> DataFrame:
+def closed_windows(messages: DataFrame, windows: Tumbling, *extra: Column) -> DataFrame:
     """The sums of distinct messages per ``window`` and sensor, emitted once as it closes.
 
     ``copies`` counts the rows behind them, resends included, and ``extra`` are more aggregates.
     """
     return (
-        messages.groupBy(time_window(windows), *PAYLOAD, *also_by)
+        messages.groupBy(time_window(windows), *PAYLOAD)
         .agg(F.count("*").alias("copies"))
-        .groupBy("window", *SENSOR, *also_by)
+        .groupBy("window", *SENSOR)
         .agg(*measure_sums(), F.sum("copies").alias("copies"), *extra)
     )
 

@@ -4,6 +4,7 @@ import pytest
 
 from fleettally.cli import COMMANDS, main
 from fleettally.sources.dataset import table_location
+from fleettally.streaming.inbox import ClosedInboxError
 
 
 @pytest.fixture
@@ -17,31 +18,31 @@ def run(spark, capsys):
     return command
 
 
-def test_generate_inject_stream_and_compare(run, small_data, tmp_path):
-    log, messages, collection = tmp_path / "log", tmp_path / "messages", tmp_path / "collection"
+def test_generate_inject_stream_and_compare_twice(run, small_data, tmp_path):
+    log, inbox, collection = tmp_path / "log", tmp_path / "messages", tmp_path / "collection"
+    sending = {"send_log": log, "messages": inbox, "collection": collection}
+    streaming = {"inbox": inbox, "collection": collection}
+    streaming |= {"quarantine": tmp_path / "quarantine", "progress": tmp_path / "progress"}
+    report = {"collection": collection, "output": tmp_path / "report"}
     run("generate", registry=table_location(small_data, "device_registry"), output=log, messages=50)
     run("load", documents=table_location(small_data, "window_docs"), collection=collection)
-    run("truncate", collection=collection)
-    run("inject", send_log=log, messages=messages, collection=collection, windows_length_ms=1000)
-    report = {"collection": collection, "output": tmp_path / "report"}
-    missing, _, total, *_ = run("compare", **report).split()
-    assert missing == total != "0"
-
-    run(
-        "stream-rollup",
-        "--close",
-        inbox=messages,
-        file_format="json",
-        collection=collection,
-        quarantine=tmp_path / "quarantine",
-        progress=tmp_path / "progress",
-        windows_length_ms=1000,
-    )
-    assert run("compare", **report).startswith(f"0 of {total} ")
+
+    for order in ("--disorder-ms=0", "--any-order"):
+        run("reset", **streaming)
+        run("inject", **sending, windows_length_ms=1000)
+        missing, _, total, *_ = run("compare", **report).split()
+        assert missing == total != "0"
+
+        flags = "--close", "--file-format=json", order
+        run("stream-rollup", *flags, **streaming, windows_length_ms=1000)
+        assert run("compare", **report).startswith(f"0 of {total} ")
+        with pytest.raises(ClosedInboxError):
+            run("inject", **sending)
+
     assert total in run("sql", collection=collection, statement="SELECT count(c.sm1) FROM c")
     assert total in run("show", location=tmp_path / "report" / "summary")
     assert "doc_id" in run("first", collection=collection)
-    assert "kind=downstream" in run("retired", location=collection)
+    assert run("retired", location=collection).count("_retired") == 2
 
 
 def test_named_queries_can_be_run_and_stored(run, small_data, tmp_path):

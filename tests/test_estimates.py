@@ -4,10 +4,10 @@ import bisect
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleettally.operators import sketches, workload
-from fleettally.operators import sketches
 from fleettally.operators.diagnostics import spot_check
 from fleettally.operators.messages import encode
 from fleettally.operators.rollup import roll_up

@@ -1,24 +1,26 @@
 """What the batch jobs leave in storage, and that running them again is harmless."""
 
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleettally.functions.times import Tumbling
-from fleettally.jobs import backfill, dumps, report, scenario, senders, upkeep
+from fleettally.jobs import backfill, dumps, repair, report, scenario, senders, upkeep
 from fleettally.jobs.inspection import fetch_device, fetch_table
-from fleettally.operators import compare
-from fleettally.operators.rollup import roll_up
-from fleettally.operators.timeliness import timely_messages
+from fleettally.operators import compare, diagnostics
 from fleettally.plans import collection as collection_plans
 from fleettally.plans import comparison, rollups
 from fleettally.plans.shared_sql import MESSAGES, rolled_up
-from fleettally.schemas import DOCUMENT
+from fleettally.schemas import ARRIVAL, DOCUMENT, WINDOW_SUMS
 from fleettally.sources.collection import Collection
 from fleettally.sources.dataset import read_table, table_location
-from fleettally.sources.published import read_published
-from fleettally.sources.table import Table
+from fleettally.sources.parquet import BatchFolder
+from fleettally.streaming.inbox import message_inbox
+from fleettally.streaming.replay import Replay
+from fleettally.streaming.rollup import rollup_job
+from tests.datasets import arrival, document, frame, transmission, write_dataset
 from tests.support import assert_same, query, records, rows, run_duckdb
 
 
@@ -56,34 +58,78 @@ def test_backfill_quarantines_divides_by_date_and_replaces(spark, odd_data, give
 def test_daily_merges_resume_after_a_crash_and_can_be_repeated(
     spark, small_data, place, monkeypatch
 ):
-    arrivals, append, batches = table_location(small_data, "hub_messages"), Table.append, []
+    arrivals, append, writes = table_location(small_data, "hub_messages"), BatchFolder.append, []
 
-    def crash_on_second_day(table, new_rows, batch):
-        batches.append(batch)
-        if len(batches) == 2:
-            raise RuntimeError("planned crash between the totals and the ledger")
-        append(table, new_rows, batch)
+    def crash_on_second_day(folder, new_rows, batch):
+        writes.append((folder.location, batch))
+        if len(writes) == 4:
+            raise RuntimeError("planned crash between the ledger and the totals")
+        append(folder, new_rows, batch)
 
-    monkeypatch.setattr(Table, "append", crash_on_second_day)
+    monkeypatch.setattr(BatchFolder, "append", crash_on_second_day)
     with pytest.raises(RuntimeError, match="planned"):
         backfill.merge_days(spark, arrivals, place("rollup"))
     for _ in range(2):
         merged = backfill.merge_days(spark, arrivals, place("rollup"))
         assert_same(merged, run_duckdb(small_data, rollups.INCREMENTAL_ROLLUP_MERGE_SQL))
-    assert len(batches) == len(set(batches)) + 1
+    assert len(writes) == len(set(writes)) + 1
+    assert fetch_table(spark, place("rollup/totals")).count() == merged.count()
 
 
-def test_corrections_repair_the_stored_sums_once(spark, odd_data, given, place):
-    streamed = roll_up(timely_messages(read_table(spark, odd_data, "hub_messages")))
-    backfill.save_sums(streamed, place("sums"))
+def test_a_day_that_was_merged_at_noon_is_completed_later(spark, place):
+    morning = [arrival(n, transmission(f"a-{n}", n)) for n in range(3)]
+    evening = [arrival(10 + n, transmission(f"a-{n}", n), 70_000_000) for n in range(5)]
+    for part, counted in ((morning, 3), (evening, 5)):
+        frame(spark, ARRIVAL, part).write.mode("append").parquet(place("archive"))
+        merged = backfill.merge_days(spark, place("archive"), place("rollup"))
+        assert rows(merged, "nbevents") == [(counted,)]
+
+
+def streamed_collection(spark, data_dir, place):
+    """The collection that the senders and the streaming rollup leave for a dataset."""
+    senders.inject(spark, table_location(data_dir, "send_log"), place("sent"), place("streamed"))
+    stored = Collection(spark, place("streamed"))
+    with Replay(read_table(spark, data_dir, "hub_messages"), "enqueued_at") as replay:
+        replay.play(rollup_job(replay.inbox, stored, place("quarantine"), replay.progress))
+    return stored
+
+
+def test_corrections_repair_the_streams_own_collection_once(spark, odd_data, given, place):
+    stored = streamed_collection(spark, odd_data, place)
+    of_senders = rows(stored.read().where("nbevents IS NULL"))
     repaired = f"WITH {MESSAGES} {rolled_up('(FROM valid WHERE lag_ms >= -600000)')}"
     for _ in range(2):
-        listed = backfill.correct_late_arrivals(
-            spark, given("hub_messages"), place("sums"), place("list")
+        listed = repair.correct_late_arrivals(
+            spark, given("hub_messages"), stored.location, place("quarantine"), place("list")
         )
         assert_same(listed, run_duckdb(odd_data, rollups.LATE_ARRIVAL_CORRECTIONS_SQL))
-        stored = fetch_table(spark, place("sums")).drop("wt_date")
-        assert_same(stored, run_duckdb(odd_data, repaired))
+        of_stream = stored.read().where("nbevents IS NOT NULL").select(WINDOW_SUMS.names)
+        sums = of_stream.withColumn("wt", of_stream.wt.cast("timestamp"))
+        assert_same(sums, run_duckdb(odd_data, repaired))
+    assert rows(stored.read().where("nbevents IS NULL")) == of_senders
+
+
+def test_reprocessing_leaves_only_the_exceptions_it_cannot_resolve(spark, tmp_path, place):
+    log = [transmission("a-0", 0), transmission("a-1", 1, 900_000), transmission("lost-0", 0)]
+    arrivals = [arrival(number, sent) for number, sent in enumerate(log[:2])]
+    data = write_dataset(tmp_path / "data", send_log=log, hub_messages=arrivals)
+    stored, archive = streamed_collection(spark, data, place), table_location(data, "hub_messages")
+
+    first = repair.reprocess_exceptions(spark, stored.location, archive, place("report"))
+    assert rows(first, "di", "outcome") == [("a", "resolved"), ("lost", "no_messages")]
+    assert rows(fetch_table(spark, place("report/exceptions")), "device_id") == [("lost",)]
+    documents = rows(stored.read())
+    again = repair.reprocess_exceptions(spark, stored.location, archive, place("report"))
+    assert rows(again, "di") == [("lost",)] and rows(stored.read()) == documents
+
+
+def test_replaying_the_quarantine_again_adds_nothing(spark, given, place):
+    backfill.decode_archive(spark, given("hub_messages"), place("messages"), place("quarantine"))
+    for _ in range(2):
+        outcomes = repair.replay_quarantine(spark, place("quarantine"), place("messages"))
+        recovered = rows(outcomes.where("outcome = 'recovered'"), "arrival_id")
+        added = fetch_table(spark, place("messages")).where("repaired")
+        assert recovered and rows(added, "arrival_id") == recovered
 
 
 def test_dropped_transmissions_are_kept_aside(spark, odd_data, given, place):
@@ -95,7 +141,7 @@ def test_dropped_transmissions_are_kept_aside(spark, odd_data, given, place):
 def test_inject_publishes_everything_and_gives_documents_ids(spark, odd_data, given, place):
     senders.inject(spark, given("send_log"), place("messages"), place("collection"))
     transmissions = read_table(spark, odd_data, "send_log").count()
-    assert read_published(spark, place("messages")).count() == transmissions
+    assert message_inbox(spark, place("messages")).read().count() == transmissions
     stored = records(Collection(spark, place("collection")).read())
     assert len({doc["doc_id"] for doc in stored if doc["stored_at"]}) == len(stored)
 
@@ -114,7 +160,7 @@ def test_the_report_is_written_in_order_with_its_exceptions(spark, odd_data, giv
 
 
 def test_a_second_scenario_run_gives_the_same_report(spark, odd_data, given, place, collection):
-    statement = "SELECT DISTINCT * EXCLUDE (pattern) FROM send_log WHERE st - dt > 60000"
+    statement = "SELECT * FROM send_log WHERE st - dt > 60000"
     too_late, log = query(odd_data, statement), given("send_log")
     for _ in range(2):
         result = scenario.run_scenario(spark, log, collection.location, place("report"))
@@ -129,11 +175,59 @@ def test_compaction_loses_no_document(spark, odd_data, place, collection):
         upkeep.compact(spark, collection.location, place("aside"))
         aside = fetch_table(spark, place("aside"))
         assert rows(collection.read(), "doc_id") == current
-        assert_same(collection.read().unionByName(aside.drop("problem")), original)
+        assert_same(collection.read().unionByName(aside.drop("problem", "batch")), original)
     problems = {problem for (problem,) in rows(aside, "problem")}
     assert problems == {"superseded", "no_kind", "bad_label", "missing_key"}
 
 
+def test_compaction_leaves_one_document_per_key_even_where_ids_repeat(
+    spark, given, place, collection
+):
+    dumps.append_dump(spark, given("doc_exports"), collection.location, place("rejected"))
+    before = collection.read().count()
+    current = upkeep.compact(spark, collection.location, place("aside")).count()
+    assert collection.read().count() == current
+    assert fetch_table(spark, place("aside")).count() == before - current
+
+
+def test_windows_of_another_length_survive_compaction(spark, given, place):
+    windows, stored = Tumbling(2_000), Collection(spark, place("collection"))
+    senders.inject(spark, given("send_log"), place("messages"), stored.location, windows)
+    files = stored.read().inputFiles()
+    upkeep.compact(spark, stored.location, place("aside"), windows)
+    assert stored.read().inputFiles() == files
+    expected = stored.read().where("sm1_inject_devicetime IS NOT NULL").count()
+    assert diagnostics.expected_windows(stored.read(), windows=windows).count() == expected
+
+
+def test_expiry_does_not_rewrite_dates_that_it_keeps_whole(spark, given, place):
+    stored = Collection(spark, place("collection"))
+    dated = [document(str(day), "downstream", day * 86_400, 1) for day in (0, 9)]
+    stored.append(frame(spark, DOCUMENT, dated))
+    recent = [name for name in stored.read().inputFiles() if "=2025-03-18/" in name]
+    upkeep.expire(spark, stored.location, given("device_registry"))
+    assert recent and stored.read().inputFiles() == recent
+
+
+def test_an_export_holds_each_document_in_its_own_shape(spark, data):
+    exported = collection_plans.export_collection(spark, data)
+    assert_same(exported.drop("line"), read_table(spark, data, "window_docs"))
+    for row in records(exported):
+        fields = {name: row[name] for name in DOCUMENT.names[2:] if row[name] is not None}
+        assert json.loads(row["line"]) | {"_ts": 0} == fields | {"id": row["doc_id"], "_ts": 0}
+
+
+def test_restoring_refuses_what_would_not_be_a_true_copy(spark, place, collection):
+    with pytest.raises(ValueError, match="not a finished export"):
+        dumps.restore(spark, place("dump"), place("copy"))
+    dumps.export(spark, collection.location, place("dump"))
+    with pytest.raises(ValueError, match="not empty"):
+        dumps.restore(spark, place("dump"), collection.location)
+    collection.append(frame(spark, DOCUMENT, [document("new", "downstream", 5, 1)]))
+    with pytest.raises(ValueError, match="differ in 1 documents"):
+        dumps.restore(spark, place("dump"), place("copy"), collection.location)
+
+
 def test_expiry_keeps_the_other_documents_unchanged(spark, odd_data, given, collection):
     upkeep.expire(spark, collection.location, given("device_registry"), retention_ms=10**12)
     enabled = f"""{collection_plans.SCAN_COLLECTION_SQL}

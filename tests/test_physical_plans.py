@@ -10,7 +10,7 @@ from fleettally.operators.rollup import roll_up
 from fleettally.plans.catalog import QUERIES
 from fleettally.schemas import ARRIVAL
 from fleettally.sources.dataset import table_location
-from fleettally.sources.table import load
+from fleettally.sources.parquet import load
 from tests.support import setting
 
 

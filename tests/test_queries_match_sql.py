@@ -5,9 +5,11 @@ from typing import NamedTuple
 
 import pytest
 
+from fleettally.functions.times import DAY_MS
 from fleettally.partitioning.hot_keys import HOT_KEY_ROWS_SETTING
 from fleettally.plans.catalog import QUERIES, sql_of
-from fleettally.streaming.replay import LEAST_SLICES_SETTING
+from fleettally.streaming.inbox import BATCH_BYTES_SETTING
+from fleettally.streaming.replay import PERIOD_SETTING
 from tests.support import assert_same, run_duckdb
 
 SPLITTING_HOT_KEYS = [
@@ -22,6 +24,7 @@ SPLITTING_HOT_KEYS = [
     "impute_missing_m2",
     "inject_resends",
     "registry_audit",
+    "replay_quarantine",
     "sequence_gaps",
     "smoothed_window_series",
     "stream_ordering_parity",
@@ -41,18 +44,19 @@ class Case(NamedTuple):
     settings: str = "usual"
 
 
+# Periods of three days end in the middle of every dataset's traffic, so all streams must resume.
+STOPPING = {PERIOD_SETTING: str(3 * DAY_MS)}
 SETTINGS = {
-    "usual": {},
-    "hot_keys": {HOT_KEY_ROWS_SETTING: "2"},
-    "many_batches": {LEAST_SLICES_SETTING: "6"},
-    "shuffled_slices": {LEAST_SLICES_SETTING: "17"},
+    "usual": STOPPING,
+    "hot_keys": STOPPING | {HOT_KEY_ROWS_SETTING: "2"},
+    "many_batches": {BATCH_BYTES_SETTING: "1"},
 }
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 CASES = [
     *(Case(name, data) for data in ("medium_data", "odd_data", "empty_data") for name in WITH_SQL),
     *(Case(name, "odd_data", "hot_keys") for name in SPLITTING_HOT_KEYS),
     *(Case(name, "odd_data", "many_batches") for name in WAITING_ACROSS_BATCHES),
-    Case("stream_source", "odd_data", "shuffled_slices"),
+    Case("stream_source", "odd_data", "many_batches"),
 ]
 
 

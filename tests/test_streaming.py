@@ -1,6 +1,8 @@
 """When streaming jobs emit and forget. Every step is a new run from the saved progress."""
 
 import dataclasses
+import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +13,13 @@ from fleettally.plans import streams
 from fleettally.plans.shared_sql import PAYLOAD, window_end
 from fleettally.schemas import ARRIVAL, DOCUMENT, SEND_LOG
 from fleettally.sources.collection import Collection
-from fleettally.sources.table import Table
+from fleettally.sources.parquet import Batch, BatchFolder
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup
 from fleettally.streaming.drill import CrashingCollection
-from fleettally.streaming.inbox import Inbox
-from tests.datasets import MIDNIGHT, arrival, as_arrow, at, document, transmission
+from fleettally.streaming.feed import StreamFeed
+from fleettally.streaming.inbox import BATCH_BYTES_SETTING, FOREVER_MS, ClosedInboxError, Inbox
+from fleettally.streaming.job import LateDataError, StreamJob
+from tests.datasets import MIDNIGHT, arrival, as_arrow, at, document, frame, transmission
 from tests.support import query, records, rows, setting
 
 
@@ -62,16 +66,16 @@ def state_rows(batches):
     return sum(operator.numRowsTotal for operator in batches[-1].stateOperators)
 
 
-def crash_once_after(monkeypatch, method):
-    """Make the next call of a table method fail after it has done its work."""
-    original = getattr(Table, method)
+def crash_after_next_append(monkeypatch):
+    """Make the next append fail after it has done its work."""
+    original = BatchFolder.append
 
     def crashing(*arguments):
         original(*arguments)
-        monkeypatch.setattr(Table, method, original)
+        monkeypatch.setattr(BatchFolder, "append", original)
         raise RuntimeError("planned crash")
 
-    monkeypatch.setattr(Table, method, crashing)
+    monkeypatch.setattr(BatchFolder, "append", crashing)
 
 
 FIRST, SECOND = transmission("a-0", 1_000, m1=10), transmission("a-1", 4_999, m1=5)
@@ -176,6 +180,15 @@ def test_the_quick_rollup_counts_every_message_that_was_not_far_behind(spark, da
     assert not counted
 
 
+def test_the_quick_rollup_drops_the_same_rows_on_any_cluster(spark, odd_data):
+    few_tasks = rows(streams.stream_late_data(spark, odd_data).drop("sm2"))
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "9"),
+        setting(spark, BATCH_BYTES_SETTING, "1"),
+    ):
+        assert rows(streams.stream_late_data(spark, odd_data).drop("sm2")) == few_tasks
+
+
 def test_the_batch_report_accounts_for_every_row(spark, data):
     statement = f"""
     SELECT count(*) AS input_rows, count(reason) AS invalid_rows,
@@ -198,7 +211,7 @@ def test_the_batch_report_accounts_for_every_row(spark, data):
 def test_a_message_is_passed_on_at_once_and_later_forgotten(hub, sink, progress, monkeypatch):
     job = messages.dedup_job(hub.inbox, sink, progress)
     hub.send(arrival(1, FIRST), arrival(2, FIRST))
-    crash_once_after(monkeypatch, "append")
+    crash_after_next_append(monkeypatch)
     assert state_rows(job.run(restarts=1)) == 1 and rows(job.read(), "id") == [("a-0",)]
 
     hub.send(arrival(3, FIRST, 600_000), arrival(4, SECOND, 599_000))
@@ -214,7 +227,7 @@ def test_served_windows_appear_at_once_and_survive_a_replayed_batch(
     assert rows(job.read(), "sm1", "settled_at") == [(10, at(MIDNIGHT + 1_003))]
 
     hub.send(arrival(3, SECOND, 3_600_001), arrival(4, FIRST, 7_200_000))
-    crash_once_after(monkeypatch, "merge")
+    crash_after_next_append(monkeypatch)
     job.run(restarts=1)
     assert rows(job.read(), "sm1", "settled_at") == [(15, at(MIDNIGHT + 3_605_000))]
 
@@ -223,7 +236,7 @@ def test_landed_arrivals_go_to_one_table_each(spark, hub, sink, progress, monkey
     job = messages.ingest_job(hub.inbox, sink, progress)
     broken = arrival(3, FIRST, 700_000) | {"body": "not JSON"}
     hub.send(arrival(1, transmission("a-0", -1, 0)), arrival(2, FIRST, 600_001), broken)
-    crash_once_after(monkeypatch, "append")
+    crash_after_next_append(monkeypatch)
     job.run(restarts=1)
     hub.send(broken)
     job.run()
@@ -241,7 +254,7 @@ def test_an_older_or_resent_reading_does_not_replace_the_latest(hub, sink, progr
     job.run()
     far_ahead = transmission("a-2", 10**9, 20_000)
     hub.send(arrival(1, FIRST, 9_000), arrival(2, SECOND, 9_000), arrival(3, far_ahead))
-    crash_once_after(monkeypatch, "merge")
+    crash_after_next_append(monkeypatch)
     job.run(restarts=1)
     assert rows(job.read(), "id", "arrival_id") == [("a-1", 9)]
 
@@ -263,7 +276,7 @@ def test_rows_sent_together_do_not_move_each_other_across_batches(log, sink, pro
     log.send(transmission("a-0", 20_000, 1), transmission("a-1", 90_000, 2))
     job.run()
     log.send(transmission("a-2", 0, 2), transmission("b-0", 0, 2))
-    crash_once_after(monkeypatch, "append")
+    crash_after_next_append(monkeypatch)
     job.run(restarts=1)
     log.send(transmission("a-3", 0, 2), transmission("a-4", 0, 3))
     job.run()
@@ -313,3 +326,134 @@ def test_timeouts_wait_for_the_slower_stream(log, hub, sink, progress):
         producer.inbox.heartbeat(MIDNIGHT + 3_600_000)
     assert state_rows(job.run()) == 1
     assert rows(job.read(), "id", "deadline") == [("a-1", at(MIDNIGHT + 124_999))]
+
+
+def test_a_window_with_very_many_downstream_documents_is_spread(spark, tmp_path, sink, progress):
+    store = Producer(spark, tmp_path / "store", DOCUMENT, "stored_at")
+    repeated = [document(f"d{n}", "downstream", 5, n % 2) for n in range(300)]
+    alone = document("alone", "devicetime", 10, 1)
+    store.send(*repeated, document("found", "devicetime", 5, 1), alone, alone)
+    job = checks.reconcile_job(store.inbox, sink, progress, splits=6)
+    with setting(spark, "spark.sql.shuffle.partitions", "8"):
+        job.run()
+    state = spark.read.format("statestore").option("joinSide", "right").load(progress)
+    assert state.select("partition_id").distinct().count() >= 6
+    assert max(count for (count,) in rows(state.groupBy("key").count(), "count")) < 300 / 4
+
+    store.inbox.close()
+    job.run()
+    verdicts = Counter(status for (status,) in rows(job.read(), "status"))
+    assert verdicts == {"match": 150, "differs": 150, "missing": 2}
+
+
+def test_arrivals_for_a_closed_window_are_quarantined(spark, hub, sink, progress):
+    job = rollup.rollup_job(hub.inbox, Collection(spark, sink), f"{sink}-bad", progress)
+    hub.send(arrival(1, FIRST), arrival(2, transmission("b-0", 605_001)))
+    job.run()
+    just_open, broken = transmission("a-2", 5_000), arrival(5, FIRST) | {"body": "{"}
+    hub.send(arrival(3, SECOND), arrival(4, just_open), broken)
+    hub.inbox.close()
+    job.run()
+    hub.send(arrival(6, transmission("b-1", 10**9)))
+    job.run()
+
+    assert rows(job.read(), "di", "sm1") == [("a", 1), ("a", 10), ("b", 1)]
+    quarantined = rows(fetch_table(spark, f"{sink}-bad"), "arrival_id", "route")
+    assert quarantined == [(3, "window_closed"), (5, "invalid"), (6, "window_closed")]
+    with pytest.raises(ClosedInboxError):
+        hub.inbox.publish(frame(spark, ARRIVAL, [arrival(7, FIRST)]))
+
+
+def test_other_jobs_fail_when_rows_come_too_far_out_of_order(hub, sink, progress):
+    job = messages.dedup_job(hub.inbox, sink, progress)
+    hub.send(arrival(1, transmission("b-0", 3_600_000)))
+    job.run()
+    hub.send(arrival(2, FIRST))
+    with pytest.raises(LateDataError):
+        job.run()
+
+
+def test_windows_wait_for_the_slowest_producer(spark, hub, sink, progress):
+    inbox = dataclasses.replace(hub.inbox, disorder_ms=None)
+    job = rollup.rollup_job(inbox, Collection(spark, sink), f"{sink}-bad", progress)
+    hub.send(arrival(1, FIRST), arrival(2, transmission("b-0", 86_400_000)))
+    inbox.promise(0, producers=2, at_ms=FOREVER_MS)
+    job.run()
+    assert rows(job.read()) == []
+
+    hub.send(arrival(3, SECOND))
+    inbox.promise(1, producers=2, at_ms=MIDNIGHT + 3_600_000)
+    job.run()
+    assert rows(job.read(), "di", "sm1") == [("a", 15)]
+
+
+def test_a_backlog_takes_bounded_batches_in_clock_order(spark, hub, sink, progress):
+    hourly = [arrival(n, transmission(f"a-{n}", n * 3_600_000)) for n in reversed(range(80))]
+    broken = [row | {"body": "x" * 10_000} for row in hourly]
+    hub.inbox.publish(frame(spark, ARRIVAL, hourly + broken))
+    hub.inbox.close()
+    with setting(spark, BATCH_BYTES_SETTING, "6000"):
+        job = rollup.rollup_job(hub.inbox, Collection(spark, sink), f"{sink}-bad", progress)
+    batches = job.run()
+    assert job.read().count() == fetch_table(spark, f"{sink}-bad").count() == len(hourly)
+    assert max(state_rows([batch]) for batch in batches) < 0.6 * len(hourly)
+    assert "rocksdbGetCount" in batches[0].stateOperators[0].customMetrics
+
+
+def test_no_batch_and_no_old_file_is_left_out(spark, hub, progress):
+    for number in range(105):
+        hub.send(arrival(number, FIRST))
+    with setting(spark, BATCH_BYTES_SETTING, "1"):
+        job = StreamJob(spark, hub.inbox.rows().writeStream.format("noop"), None, progress)
+    assert len(job.run()) == 105
+    hub.send(arrival(105, FIRST))
+    os.utime(hub.folder / "106.parquet", (0, 86_400))
+    assert [batch.numInputRows for batch in job.run()] == [1]
+
+
+def test_the_rollup_takes_a_stream_that_the_caller_built(spark, tmp_path, sink, progress):
+    (tmp_path / "lines").mkdir()
+    sent = [FIRST, FIRST, SECOND, transmission("b-0", 605_001)]
+    lines = [f"{message['st']}\t{arrival(0, message)['body']}" for message in sent]
+    (tmp_path / "lines" / "first.txt").write_text("\n".join(lines))
+    stream = spark.readStream.text(str(tmp_path / "lines")).selectExpr(
+        "timestamp_millis(bigint(left(value, 13))) AS enqueued_at", "substr(value, 15) AS body"
+    )
+    feed = StreamFeed(stream, "enqueued_at")
+    job = rollup.rollup_job(feed, Collection(spark, sink), f"{sink}-bad", progress)
+    job.run()
+    assert rows(job.read(), "di", "sm1", "nbevents") == [("a", 15, 2)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        rollup.serving_job,
+        messages.latest_reading_job,
+        ordering.hosted_rollup_job,
+        ordering.adjust_job,
+    ],
+)
+def test_one_message_writes_a_few_rows_whatever_is_stored(hub, log, tmp_path, make_job):
+    def run(*sent):
+        if make_job is ordering.adjust_job:
+            log.send(*sent)
+        else:
+            hub.send(*(arrival(number, message) for number, message in enumerate(sent)))
+        job.run()
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet"))
+
+    inbox = log.inbox if make_job is ordering.adjust_job else hub.inbox
+    job = make_job(inbox, str(tmp_path / "job/sink"), str(tmp_path / "job/progress"))
+    before = run(*(transmission(f"device{n}-0", n) for n in range(500)))
+    assert before >= 500 and 1 <= run(transmission("device0-1", 60_000)) - before <= 3
+
+
+def test_hosted_ordering_remembers_only_open_windows(spark, hub, sink, progress):
+    job = ordering.hosted_rollup_job(hub.inbox, sink, progress)
+    for number, (sent, transit_ms) in enumerate([(FIRST, 0), (FIRST, 2_000), (SECOND, 60_000)]):
+        hub.send(arrival(number, sent, transit_ms))
+        job.run()
+    assert rows(job.read(), "sm1", "nbevents") == [(5, 1), (10, 1)]
+    remembered = ordering.OpenMessages(spark, f"{progress}/open").before(Batch("next", 3))
+    assert rows(remembered, "id") == [("a-1",)]
