@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -19,16 +20,18 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from fleettally.llm.arrays import (
     as_binary,
     as_lists,
+    as_struct,
     flat_bytes,
     flat_code_points,
     offsets_of,
     sizes_of,
 )
-from fleettally.llm.frames import batch_function, whole_text
+from fleettally.llm.frames import batch_function, whole_text, with_fields
 from fleettally.llm.viterbi import Lattice
 
 SPACE = "▁"
 
+_SLICE_BYTES = 1 << 20
 _Type = ModelProto.SentencePiece.Type
 
 
@@ -126,7 +129,23 @@ def load_piece_model(path: str | Path) -> PieceModel:
 
 def encode_pieces(docs: DataFrame, model: PieceModel, output: str = "piece_ids") -> DataFrame:
     """Add the ids of each ``text``, the same that the library gives. A null text has none."""
-    return docs.withColumn(output, batch_function(model.encode, "array<int>")(whole_text()))
+    encode = batch_function(model.encode, "array<int>", _SLICE_BYTES)
+    return docs.withColumn(output, encode(whole_text()))
+
+
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``piece_ids``, ``n_pieces`` and ``round_trip``: whether the ids decode to the text again.
+
+    This equals ``encode_pieces`` followed by ``decode_pieces``, in one Python worker and not two.
+    """
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        counts, same = sizes_of(ids).astype(np.int64), pc.equal(model.decode(ids), texts)
+        return as_struct(piece_ids=ids, n_pieces=counts, round_trip=same)
+
+    fields = "piece_ids array<int>, n_pieces long, round_trip boolean"
+    return with_fields(docs, batch_function(encode, fields, _SLICE_BYTES)(whole_text()))
 
 
 def decode_pieces(
@@ -134,7 +153,7 @@ def decode_pieces(
 ) -> DataFrame:
     """Add the text that each list of ids stands for. A null list gives the empty text.
 
-    Decoding undoes encoding, except for the model's normalisation and for ``▁``, which is a space.
+    Decoding undoes encoding, but for the model's normalisation and for ``▁``, which is a space.
     """
     decode = batch_function(model.decode, "string")
     return rows.withColumn(output, decode(F.col(ids).cast("array<int>")))

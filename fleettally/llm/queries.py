@@ -25,13 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = pieces.load_piece_model(tokenizer_file(PIECE_MODEL))
-    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
-    return pieces.decode_pieces(encoded, model).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = pieces.encode_and_verify(read_corpus_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
