@@ -45,14 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``piece_ids``, their number, and whether they decode to the text again."""
-    model, decoded = pieces.load_piece_model(tokenizer_file(PIECE_MODEL)), unused_name()
-    rows = pieces.decode_pieces(pieces.encode_pieces(docs, model), model, output=decoded)
-    return rows.withColumns(
-        {
-            "n_pieces": F.size("piece_ids").cast("long"),
-            "round_trip": F.col(decoded) == F.coalesce("text", F.lit("")),
-        }
-    ).drop(decoded)
+    return pieces.encode_and_verify(docs, pieces.load_piece_model(tokenizer_file(PIECE_MODEL)))
 
 
 STAGES = [
