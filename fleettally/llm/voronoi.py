@@ -8,9 +8,12 @@ copied there as guests. Homes visit only cells of a lower number, and so each pa
 
 Cells are regions again. Spark divides them until each fits in a task, where the same division goes
 on in memory. A region so tight that its windows hold nearly everything is cut into tiles instead.
+
+A distance depends only on the sizes of two sets and on their symmetric difference. What most pivots
+of a region hold is therefore toggled in all its sets, which leaves little of a near copy to move.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -24,15 +27,16 @@ from fleettally.llm.frames import staged
 from fleettally.session import parallelism
 from fleettally.sources.folder import Folder
 
-PIVOTS = 4
+PIVOTS = 5
 SMALLEST_DIVIDED = 48
-# A cell that keeps more than this share of its region is not worth dividing again.
+# A cell that keeps more than this share of its region's sets is not worth dividing again.
 STUCK_SHARE = 0.75
 # Every set weighs this much more than its elements, which bounds the sets in a region too.
 SET_WEIGHT = 256
 
 _ROUNDING = 1e-9
-_MEMBER = ["node", "copies", "elements"]
+_SET = ["size", "elements"]
+_MEMBER = ["node", "copies", *_SET]
 
 
 def join_regions(
@@ -45,16 +49,17 @@ def join_regions(
     ``root`` that it is connected with, and ``links``, which add up to the copies of its partners.
     """
     weight = F.sum(F.size("elements") + SET_WEIGHT)
-    level = members.select("region", *_MEMBER, F.lit(True).alias("home"), F.lit(0).alias("above"))
-    leaves = []
+    start = {"size": F.size("elements"), "home": F.lit(True), "above": F.lit(0)}
+    level, leaves = members.withColumns(start).select("region", *_MEMBER, "home", "above"), []
     while True:
         level = staged(level, folder).withColumn("guests_only", F.lit(False))
-        sizes = level.groupBy("region").agg(
-            weight.alias("weight"),
-            F.ceil(weight / region_weight).cast("int").alias("blocks"),
-            F.max("above").between(1, weight / STUCK_SHARE).alias("stuck"),
+        regions = level.groupBy("region").agg(
+            F.count("*").alias("sets"),
+            F.least(F.ceil(weight / region_weight), F.count("*")).cast("int").alias("blocks"),
+            F.max("above").between(1, F.count("*") / STUCK_SHARE).alias("stuck"),
+            F.bool_or(~F.col("home")).alias("has_guests"),
         )
-        oversized = staged(sizes.where("blocks > 1"), folder)
+        oversized = staged(regions.where("blocks > 1"), folder)
         if oversized.isEmpty():
             leaves.append(level)
             break
@@ -90,29 +95,27 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
 
 
+def _each_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
 def _cells(members: DataFrame, radius: float) -> DataFrame:
     """Divide regions of any size; each block of a region meets its own copy of the pivots."""
     draw = F.xxhash64("node", "region")
     pivots = (
-        members.groupBy("region", "blocks", F.pmod(draw, F.lit(PIVOTS)).alias("cell"))
-        .agg(F.min_by("elements", draw).alias("pivot"))
-        .select(
-            F.col("region").alias("of_region"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("for_block"),
-            "cell",
-            "pivot",
-        )
+        members.groupBy("region", "blocks", F.pmod(draw, F.lit(PIVOTS)).alias("number"))
+        .agg(F.min_by(F.struct(_SET), draw).alias("pivot"))
+        .select(F.col("region").alias("of"), _each_block().alias("for"), "number", "pivot.*")
     )
-    blocks = members.select("region", _block().alias("block"), *_MEMBER, "home", "weight")
+    blocks = members.select("region", "sets", *_MEMBER, "home", _block().alias("block"))
 
     def divide(block: pa.Table, chosen: pa.Table) -> pa.Table:
-        elements, offsets = flat_lists(block["elements"].combine_chunks())
-        distances = []
-        for pivot in chosen.sort_by("cell")["pivot"]:
-            shared = np.diff(offsets_of(np.isin(elements, pivot.values))[offsets])
-            distances.append(1 - shared / (np.diff(offsets) + len(pivot) - shared))
-        cells = assign_cells(np.array(distances), block["home"].to_numpy(), radius)
-        carried = block.select(["region", *_MEMBER, "weight"])
+        chosen = chosen.sort_by("number").select(_SET)
+        sets = _Sets.of(pa.concat_tables([chosen, block.select(_SET)], promote_options="default"))
+        distances = sets.distances_from(range(len(chosen)), radius)[:, len(chosen) :]
+        cells = assign_cells(distances, block["home"].to_numpy(), radius)
+        carried = block.drop_columns(["elements", "home", "block"])
+        carried = carried.append_column("elements", _toggled(block, chosen))
         return pa.concat_tables(
             carried.take(inside)
             .append_column("home", pa.array(home))
@@ -120,28 +123,38 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
             for cell, (inside, home) in enumerate(cells)
         )
 
-    schema = blocks.select("region", *_MEMBER, "weight", "home").schema.toNullable()
     return (
         blocks.groupBy("region", "block")
-        .cogroup(pivots.groupBy("of_region", "for_block"))
-        .applyInArrow(divide, schema.add("cell", "long"))
-        .withColumns({"region": F.concat_ws("/", "region", "cell"), "above": F.col("weight")})
-        .drop("cell", "weight")
+        .cogroup(pivots.groupBy("of", "for"))
+        .applyInArrow(divide, blocks.drop("block").schema.toNullable().add("cell", "long"))
+        .withColumns({"region": F.concat_ws("/", "region", "cell"), "above": F.col("sets")})
+        .drop("cell", "sets")
     )
 
 
+def _toggled(sets: pa.Table, pivots: pa.Table) -> pa.Array:
+    """Each set's symmetric difference with the elements that most of several pivots hold."""
+    values, holders = np.unique(flat_lists(pivots["elements"])[0], return_counts=True)
+    common = values[2 * holders > max(len(pivots), 2)]
+    elements, offsets = flat_lists(sets["elements"])
+    toggled = [np.setxor1d(own, common, True) for own in np.split(elements, offsets[1:-1])]
+    return pa.array(toggled[: len(sets)], pa.list_(pa.int64()))
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Cut regions into one small region for each block of homes and each block of visitors.
 
     A block's homes meet each other in only one of its tiles, and ``guests_only`` in the others.
     """
-    block, other = _block(), F.col("other")
-    hosts = F.when(F.col("home"), F.struct(block.alias("host"), other.alias("visitor")))
-    visits = F.when(
-        (other < block) | ~F.col("home"), F.struct(other.alias("host"), block.alias("visitor"))
-    )
+    block, other, home = _block(), F.col("other"), F.col("home")
+
+    def tile(host: Column, visitor: Column) -> Column:
+        return F.struct(host.alias("host"), visitor.alias("visitor"))
+
+    hosts = F.when(home & ((other >= block) | F.col("has_guests")), tile(block, other))
+    visits = F.when(~home | (other < block), tile(other, block))
     return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("other", _each_block())
         .select("region", *_MEMBER, F.posexplode(F.array(hosts, visits)).alias("role", "tile"))
         .where(F.col("tile").isNotNull())
         .select(
@@ -154,26 +167,46 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 class _Sets:
-    """Some of a region's sets, with their elements numbered from zero."""
-
-    def __init__(self, rows: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> None:
-        self.rows, self.codes, self.offsets = rows, codes, offsets
-        self.sizes = np.diff(offsets)
-        self._marks = np.zeros(codes.max(initial=0) + 1, np.int32)
+    """Some ``rows`` of a region: their true ``sizes``, and their stored elements as ``codes``."""
+
+    def __init__(
+        self, rows: np.ndarray, sizes: np.ndarray, codes: np.ndarray, offsets: np.ndarray
+    ) -> None:
+        self.rows, self._sizes, self._offsets = rows, sizes, offsets
+        self._lengths = np.diff(offsets)
+        # A last code that no set holds lets the sums of ``compare`` end on an empty set.
+        self._codes = np.append(codes, codes.max(initial=0) + 1)
+        self._marks = np.zeros(self._codes[-1] + 1, np.int32)
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Sets":
+        elements, offsets = flat_lists(table["elements"])
+        codes = pa.array(elements).dictionary_encode().indices.to_numpy().astype(np.intp)
+        return cls(np.arange(len(table)), table["size"].to_numpy().astype(np.int64), codes, offsets)
 
     def take(self, chosen: np.ndarray) -> "_Sets":
-        sizes = self.sizes[chosen]
-        codes = self.codes[ranges(self.offsets[chosen], sizes)]
-        return _Sets(self.rows[chosen], codes, offsets_of(sizes))
+        lengths = self._lengths[chosen]
+        codes = self._codes[ranges(self._offsets[chosen], lengths)]
+        return _Sets(self.rows[chosen], self._sizes[chosen], codes, offsets_of(lengths))
 
     def compare(self, one: int, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of one set's intersection and union with each set from ``first`` on."""
-        own, start = self.codes[self.offsets[one] : self.offsets[one + 1]], self.offsets[first]
+        own, start = self._codes[self._offsets[one] : self._offsets[one + 1]], self._offsets[first]
         self._marks[own] = 1
-        hits = self._marks.take(self.codes[start:])
+        hits = self._marks.take(self._codes[start:])
         self._marks[own] = 0
-        shared = np.add.reduceat(hits, self.offsets[first:-1] - start, dtype=np.int32)
-        return shared.astype(np.int64), self.sizes[first:] + len(own) - shared
+        common = np.add.reduceat(hits, self._offsets[first:-1] - start, dtype=np.int32)
+        lengths, both = self._lengths[first:], self._sizes[first:] + self._sizes[one]
+        differing = lengths + len(own) - 2 * np.minimum(common, lengths)
+        return (both - differing) >> 1, (both + differing) >> 1
+
+    def distances_from(self, pivots: Sequence[int], radius: float) -> np.ndarray:
+        """A row for each pivot, except those so near an earlier one that they separate nothing."""
+        distances = []
+        for pivot in pivots:
+            if all(earlier[pivot] > 2 * radius for earlier in distances):
+                distances.append(1 - np.divide(*self.compare(pivot)))
+        return np.array(distances)
 
 
 def _compared(
@@ -190,25 +223,21 @@ def _compared(
 
 def _divided(sets: _Sets, home: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
     """The same as ``_compared``, from the region's cells."""
-    count = len(home)
+    count, radius = len(home), float(1 - threshold)
     if count < SMALLEST_DIVIDED or home.sum() <= PIVOTS:
         yield from _compared(sets, home, threshold)
         return
     pivots = np.random.default_rng(count).choice(np.flatnonzero(home), PIVOTS, replace=False)
-    distances = np.array([1 - np.divide(*sets.compare(pivot)) for pivot in pivots])
-    for inside, at_home in assign_cells(distances, home, float(1 - threshold)):
+    for inside, at_home in assign_cells(sets.distances_from(pivots, radius), home, radius):
         join = _compared if len(inside) > STUCK_SHARE * count else _divided
         yield from join(sets.take(inside), at_home, threshold)
 
 
 def _join_in_memory(region: pa.Table, threshold: Fraction) -> pa.Table:
     nodes, copies = region["node"].to_numpy(), region["copies"].to_numpy()
-    elements, offsets = flat_lists(region["elements"].combine_chunks())
-    codes = pa.array(elements).dictionary_encode().indices.to_numpy().astype(np.intp)
-    sets, home = _Sets(np.arange(len(nodes)), codes, offsets), region["home"].to_numpy()
     join = partial(_compared, guests_only=True) if region["guests_only"][0].as_py() else _divided
     roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for row, partners in join(sets, home, threshold):
+    for row, partners in join(_Sets.of(region), region["home"].to_numpy(), threshold):
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
         if (roots[partners] != roots[row]).any():

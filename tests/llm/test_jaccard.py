@@ -42,6 +42,14 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, length, threshold, reg
     assert rows(found) == brute_force.similar_groups(texts, length, threshold)
 
 
+def test_a_group_far_larger_than_a_region_is_joined_in_tiles(spark):
+    dice = random.Random(25)
+    original = prose(dice, 200)
+    texts = [edited(dice, original, dice.randrange(4)) for _ in range(400)]
+    found = similar_groups(documents(spark, texts), Similarity(3, 0.9), region_weight=20_000)
+    assert rows(found) == brute_force.similar_groups(texts, 3, Fraction(9, 10))
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(13)]
     texts = [" ".join(words[:count]) for count in (8, 9, 10, 11, 13)]
