@@ -76,7 +76,7 @@ def similar_groups(
 
     ``component_id`` is the least id reachable by links, the row's own included, and ``n_links``
     counts the rows that it links with directly. Repeated rows link with each other, and a null id
-    counts as greater than all others. No task holds much more than ``region_weight`` shingles.
+    counts as greater than all others. A task holds about twice ``region_weight`` shingles at most.
     """
     return _grouped(docs, similarity, region_weight).select(
         F.col("key.id").alias("doc_id"),
@@ -191,7 +191,7 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     elements = batch_function(shingle, "array<long>")(whole_text()).alias("elements")
     return (
         docs.select(document_key().alias("key"), "text")
-        .join(sets.hint("shuffle_hash"), "key")
+        .join(sets, "key")
         .select("node", "copies", "text")
         .dropDuplicates(["node"])
         .select("node", "copies", elements)
@@ -221,7 +221,7 @@ def _rare_shingle_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
     spare = F.floor(similarity.least_overlap(overlap) / _CHANCE_RATIO)
     rare = F.slice("firsts", overlap - 2 * F.floor(overlap / _CHANCE_RATIO), F.size("firsts"))
     ties = (
-        shingles.join(shared.hint("shuffle_hash"), "shingle")
+        shingles.join(shared, "shingle")
         .groupBy("node", "overlap")
         .agg(by_frequency["first"].alias("firsts"))
         .where(F.size("firsts") >= overlap)

@@ -66,7 +66,7 @@ def remove_repeats(
     key, spans = unused_name(), unused_name()
     return (
         docs.withColumn(key, document_key())
-        .join(repeated.toDF(key, spans).hint("shuffle_hash"), key, "left")
+        .join(repeated.toDF(key, spans), key, "left")
         .withColumn("removed", F.coalesce(spans, F.array()))
         .withColumn("kept", _outside(_utf8(), F.col("removed")))
         .drop(key, spans)
@@ -114,7 +114,7 @@ def _suspects(
             .select("bucket", (F.col("size") > bucket_segments).alias("crowded"))
         )
         suspects = (
-            runs.join(shared.hint("shuffle_hash"), "bucket")
+            runs.join(shared, "bucket")
             .groupBy("key")
             .agg(F.collect_set(F.struct("bucket", "first", "count", "crowded")).alias("runs"))
         )
@@ -134,7 +134,7 @@ def _segments(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
 
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, segment binary, bucket long, first int, crowded boolean"
-    joined = texts.join(suspects.hint("shuffle_hash"), "key")
+    joined = texts.join(suspects, "key")
     return joined.mapInArrow(cut, schema).withColumn("copies", F.lit(1).cast("long"))
 
 
