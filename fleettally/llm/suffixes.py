@@ -6,7 +6,7 @@ Construction" (2007), stopped at the depth of a window and applied to all open b
 
 import numpy as np
 
-from fleettally.llm.arrays import mix, occurs_twice, offsets_of, ranges, run_starts
+from fleettally.llm.arrays import mix, occurs_twice, ranges, run_starts
 
 INITIAL_DEPTH = 7
 LONGEST_RUN = 256

@@ -3,7 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import chain, combinations, groupby
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -30,7 +30,7 @@ def similar_groups(texts: list, length: int, threshold: Fraction) -> list[tuple]
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if (shared := len(one & other)) and shared >= threshold * (len(one) + len(other) - shared)
     ]
-    groups, degrees = least_connected(range(len(sets)), links), Counter(n for l in links for n in l)
+    groups, degrees = least_connected(range(len(sets)), links), Counter(chain(*links))
     return [(n, len(own), groups[n], degrees[n]) for n, own in enumerate(sets)]
 
 
@@ -55,7 +55,7 @@ def quality_counts(text: str | None) -> tuple:
     words, starts = WORD.findall(text), defaultdict(list)
     for at in range(len(words) - 4):
         starts[tuple(words[at : at + 5])].append(at)
-    repeated = {at + n for places in starts.values() if places[1:] for at in places for n in range(5)}
+    repeated = {at + n for own in starts.values() if len(own) > 1 for at in own for n in range(5)}
     lines = sorted(line for line in text.split("\n") if WORD.search(line))
     return (
         len(words),

@@ -49,8 +49,9 @@ def prose(dice: random.Random, n_words: int, lang: str = "en") -> str:
             word = dice.choices(COMMON_WORDS[lang], [1 / rank for rank in range(1, 17)])[0]
         else:
             word = "".join(dice.choices(SYLLABLES[lang], k=dice.randint(2, 4)))
-        opens_sentence = not words or words[-1].endswith(".")
-        words.append((word.capitalize() if opens_sentence else word) + dice.choice([""] * 9 + ["."]))
+        if not words or words[-1].endswith("."):
+            word = word.capitalize()
+        words.append(word + dice.choice([""] * 9 + ["."]))
     return " ".join(words)
 
 

@@ -8,7 +8,7 @@ import pytest
 from fleettally.llm.leaks import Matching, drop_leaks, flag_leaks
 from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import records, rows
+from tests.support import rows
 
 
 def benchmark_of(spark, texts):
@@ -16,7 +16,7 @@ def benchmark_of(spark, texts):
 
 
 def leaks_by_document(flagged):
-    return {row["doc_id"]: [tuple(leak.values()) for leak in row["leaks"]] for row in records(flagged)}
+    return {row.doc_id: list(map(tuple, row.leaks)) for row in flagged.collect()}
 
 
 @pytest.mark.parametrize("size", [1, 11, LONGEST_WINDOW])
@@ -53,7 +53,8 @@ def test_items_of_any_length_are_found_in_any_place_and_spelling(spark, block_wo
     clean = [" ".join(words[:28]), " ".join(words[28:]), " ".join(sorted(words)), *ODD_TEXTS]
 
     benchmark = benchmark_of(spark, [*items, "too short", None, ""])
-    flagged = flag_leaks(documents(spark, texts + clean), benchmark.union(benchmark), block_words=block_words)
+    docs = documents(spark, texts + clean)
+    flagged = flag_leaks(docs, benchmark.union(benchmark), block_words=block_words)
     assert leaks_by_document(flagged) == dict(enumerate(wanted + [[]] * len(clean)))
 
 
@@ -64,7 +65,7 @@ def test_cut_copies_are_always_found_and_edited_ones_mostly(spark):
     changed = [list(words) for words in items]
     for words in changed:
         words[dice.randrange(len(words))] = "changed"
-    texts = [f"{prose(dice, 30)} zz {' '.join(words)} zz {prose(dice, 30)}" for words in cut + changed]
+    texts = [f"{prose(dice, 30)} zz {' '.join(own)} zz {prose(dice, 30)}" for own in cut + changed]
 
     benchmark = benchmark_of(spark, [" ".join(words) for words in items])
     found = leaks_by_document(flag_leaks(documents(spark, texts), benchmark))
@@ -77,7 +78,7 @@ def test_a_prompt_that_many_items_share_is_no_leak(spark):
     dice = random.Random(22)
     prompt = prose(dice, 60)
     items = [f"{prompt} {prose(dice, 6)}" for _ in range(20)]
-    docs = with_clashing_columns(documents(spark, [prompt, prompt, items[3], items[4]], [1, 1, 1, None]))
+    docs = with_clashing_columns(documents(spark, [prompt, prompt, *items[3:5]], [1, 1, 1, None]))
     kept = drop_leaks(docs, with_clashing_columns(benchmark_of(spark, items)), Matching())
     assert kept.columns == docs.columns and rows(kept, "text") == [(prompt,), (prompt,)]
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fleettally.llm.license_templates import RESERVED, TEMPLATES
+from fleettally.llm.license_templates import TEMPLATES
 from fleettally.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from tests.support import rows

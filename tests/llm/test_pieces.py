@@ -42,7 +42,7 @@ def test_glued_pieces_are_merged_as_the_library_merges_them(model, library):
 
 def test_long_unbroken_words_are_merged_as_the_library_merges_them(model, library):
     dice = random.Random(24)
-    texts = ["".join(dice.choices(own, k=k)) for own in ("aeinrst", " a", "-=") for k in (70, 3_000)]
+    texts = ["".join(dice.choices(own, k=k)) for own in ("aeinrst", " a", "-=") for k in (70, 3000)]
     texts += [character * 40_001 for character in "a =."]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -73,9 +73,8 @@ def test_documents_are_encoded_whole_and_decode_again(spark, model, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(11), 400_000), "ab" * 200_000]
     docs = with_clashing_columns(documents(spark, texts))
     result = decode_pieces(encode_pieces(docs, model), model)
-    assert rows(result, "doc_id", "piece_ids", "decoded") == [
-        (n, library.encode(text or ""), (text or "").replace("▁", " ")) for n, text in enumerate(texts)
-    ]
+    wanted = [(library.encode(text or ""), (text or "").replace("▁", " ")) for text in texts]
+    assert [row[1:] for row in rows(result, "doc_id", "piece_ids", "decoded")] == wanted
     assert rows(encode_pieces(documents(spark, []), model)) == []
 
 

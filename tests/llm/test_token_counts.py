@@ -28,8 +28,8 @@ def test_totals_follow_any_history_and_ignore_repeated_batches(totals, counts):
     dice, corpus = random.Random(17), []
 
     def some(count):
-        sources, langs, sizes = ["hot", "hot", "a/b=c", "", None], ["en", None], [None, 0, 5, 2**40]
-        return [tuple(map(dice.choice, (sources, langs, ["v1", "v2"], sizes))) for _ in range(count)]
+        values = ["hot", "hot", "a/b=c", "", None], ["en", None], ["v1", "v2"], [None, 0, 5, 2**40]
+        return [tuple(map(dice.choice, values)) for _ in range(count)]
 
     for number in range(4):
         dice.shuffle(corpus)
@@ -43,8 +43,8 @@ def test_totals_follow_any_history_and_ignore_repeated_batches(totals, counts):
         assert not any(totals.commit(Batch("crawl", old), *changes) for old in range(number + 1))
 
     groups = Counter(row[:3] for row in corpus)
-    wanted = {(*g, n, sum(row[3] or 0 for row in corpus if row[:3] == g)) for g, n in groups.items()}
-    assert set(rows(totals.read())) == wanted
+    tokens = {group: sum(row[3] or 0 for row in corpus if row[:3] == group) for group in groups}
+    assert set(rows(totals.read())) == {(*group, n, tokens[group]) for group, n in groups.items()}
 
 
 def test_a_failed_batch_leaves_nothing_and_an_emptied_group_disappears(totals, counts):

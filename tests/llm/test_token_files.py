@@ -3,7 +3,7 @@
 import heapq
 import json
 import random
-from itertools import accumulate, product
+from itertools import accumulate, batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,7 @@ def test_a_generous_limit_costs_nothing_against_plain_huffman(counts):
 def test_a_tight_limit_gives_the_best_code_within_it(counts):
     codes = [own for own in product((1, 2, 3), repeat=len(counts)) if sum(8 >> n for n in own) <= 8]
     lengths = code_lengths(np.array(counts), 3)
-    assert tuple(lengths) in codes and lengths @ np.array(counts) == (np.array(codes) @ counts).min()
+    assert tuple(lengths) in codes and np.dot(lengths, counts) == np.dot(codes, counts).min()
 
 
 def test_codes_are_canonical_and_too_many_ids_are_refused():
@@ -78,14 +78,15 @@ def test_sequences_and_single_blocks_decode_to_their_ids(sequences, block_tokens
     data = np.pad(data, (0, 3))
     assert code.decode(data, checkpoints, sizes).tolist() == ids.tolist()
 
-    blocks = [own[at : at + block_tokens] for own in sequences for at in range(0, len(own), block_tokens)]
+    blocks = [list(block) for own in sequences for block in batched(own, block_tokens)]
     for checkpoint, block in zip(checkpoints, blocks, strict=True):
         assert code.decode(data, np.array([checkpoint]), np.array([len(block)])).tolist() == block
 
 
 def test_shards_hold_every_document_in_id_order(spark, tokenizer, tmp_path):
     dice, location = random.Random(16), str(tmp_path / "token shards")
-    texts = [*ODD_TEXTS, prose(dice, 300_000), *(prose(dice, 300) for _ in range(100))] + ["same"] * 60
+    texts = [*ODD_TEXTS, prose(dice, 300_000), *(prose(dice, 300) for _ in range(100))]
+    texts += ["same"] * 60
     ids = [None, *dice.sample(range(-(2**61), 2**61), len(texts) - 61)] + [7] * 60
     docs = with_clashing_columns(documents(spark, texts, ids))
     write_token_files(docs, location, tokenizer, shard_bytes=40_000)

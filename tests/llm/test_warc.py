@@ -16,7 +16,8 @@ FORGED = format_record({"WARC-Type": "response", "WARC-Page-ID": 666}, b"forged
 
 
 def pages(spark, values):
-    return with_clashing_columns(spark.createDataFrame(values, "page_id long, url string, html string"))
+    table = spark.createDataFrame(values, "page_id long, url string, html string")
+    return with_clashing_columns(table)
 
 
 @pytest.mark.parametrize("compress", [False, True])
