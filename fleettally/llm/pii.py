@@ -50,7 +50,7 @@ _SPAN = pa.struct(
 )
 
 
-def train_tagger(examples: Sequence[Example], steps: int = 250, seed: int = 0) -> Tagger:
+def train_tagger(examples: Sequence[Example], steps: int = 500, seed: int = 0) -> Tagger:
     """A tagger fitted to labelled spans, such as those of ``pii_examples.corpus_examples``."""
     windows, tags = [], []
     for text, spans in examples:
