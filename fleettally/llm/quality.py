@@ -33,9 +33,8 @@ WORD_BANDS = 5
 REPEAT_WORDS = 5
 
 _SHARE_STEPS = 1000
-_VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, kept boolean, reference_lang string, char_distance double,
-    word_distance double"""
+_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+    base_failed boolean, reference_lang string, char_distance double, word_distance double"""
 
 
 @dataclass(frozen=True)
@@ -60,6 +59,14 @@ class Rules:
         repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
         return (n_words < self.min_words) | repetitive
 
+    def keeps(self, measures: Column, n_chars: Column, has_reference: Column) -> Column:
+        """The verdict on a document. Its words count only if its language has a reference."""
+        char_limit = self.max_char_distance**2 + F.try_divide(F.lit(self.char_noise), n_chars)
+        word_noise = F.try_divide(F.lit(self.word_noise), measures["n_words"])
+        odd_chars = measures["char_distance"] ** 2 > char_limit
+        odd_words = measures["word_distance"] ** 2 > self.max_word_distance**2 + word_noise
+        return ~(measures["base_failed"] | odd_chars | has_reference & odd_words).eqNullSafe(True)
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -78,7 +85,7 @@ def fit_references(
 
     Class shares are medians over documents, which a minority of junk does not move. Only the
     ``max_languages`` largest languages of ``min_words`` or more get a reference, which bounds what
-    is sent to tasks; documents of the others are judged by the nearest one like any document.
+    is sent to tasks. Documents of the others are still judged, but not by their common words.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,16 +114,19 @@ def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rule
     code points, ``n_symbols`` the characters in ``SYMBOLS``, ``n_dup_lines`` the lines with a word
     that equal an earlier line, and ``n_repeat_words`` the words inside five-word windows that occur
     twice in the text. ``kept`` is false if ``base_failed`` or if a distance is over its limit.
-    Distances are null for texts too short to compare, and when there is no reference.
+    Distances are null for texts too short to compare, and when there is no reference. A null
+    ``lang`` is taken for one of the languages that have a reference.
     """
-    return with_fields(docs, _verdict(references, rules))
+    measured = with_fields(docs, _measures(references, rules))
+    judged = F.struct("n_words", "base_failed", "char_distance", "word_distance")
+    return measured.withColumn("kept", _verdict(judged, references, rules))
 
 
 def keep_good(
     docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()
 ) -> DataFrame:
     """The rows that ``assess`` keeps, unchanged."""
-    return docs.where(_verdict(references, rules)["kept"])
+    return docs.where(_verdict(_measures(references, rules), references, rules))
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -130,11 +140,17 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _verdict(references: Sequence[Reference], rules: Rules) -> Column:
-    return batch_function(lambda texts: _judge(texts, references, rules), _VERDICT)(whole_text())
+def _verdict(measures: Column, references: Sequence[Reference], rules: Rules) -> Column:
+    lang = F.col("lang").cast("string")
+    has_reference = lang.isNull() | lang.isin([reference.lang for reference in references])
+    return rules.keeps(measures, F.length("text"), has_reference)
+
+
+def _measures(references: Sequence[Reference], rules: Rules) -> Column:
+    return batch_function(lambda texts: _measure(texts, references, rules), _MEASURES)(whole_text())
 
 
-def _judge(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.Array:
+def _measure(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.Array:
     words, classes = split_words(texts), _class_counts(texts)
     n_words, n_chars, n_repeats = np.diff(words.offsets), classes.sum(axis=1), _repeat_words(words)
     base_failed = rules.fails_base(n_words, n_repeats)
@@ -142,8 +158,6 @@ def _judge(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa
     langs, (by_chars, by_words) = _nearest(words, classes, references)
     by_chars[n_chars < rules.min_compared_chars] = np.nan
     by_words[n_words < rules.min_compared_words] = np.nan
-    char_limit = rules.max_char_distance**2 + rules.char_noise / np.maximum(n_chars, 1)
-    word_limit = rules.max_word_distance**2 + rules.word_noise / np.maximum(n_words, 1)
     return as_struct(
         n_words=n_words,
         word_chars=n_chars - classes[:, CHARACTER_CLASSES.index("space")],
@@ -151,7 +165,6 @@ def _judge(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa
         n_dup_lines=_duplicate_lines(texts),
         n_repeat_words=n_repeats,
         base_failed=base_failed,
-        kept=~(base_failed | (by_chars**2 > char_limit) | (by_words**2 > word_limit)),
         reference_lang=pc.if_else(n_words > 0, langs, None),
         char_distance=pa.array(by_chars, from_pandas=True),
         word_distance=pa.array(by_words, from_pandas=True),

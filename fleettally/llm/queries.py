@@ -104,5 +104,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distances from its language, and its verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    references = quality.fit_references(docs)
-    return quality.assess(docs.select("doc_id", "text"), references).drop("text")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    distances = "reference_lang", "char_distance", "word_distance"
+    assessed = quality.assess(docs, quality.fit_references(docs))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", *distances)

@@ -43,17 +43,30 @@ def test_references_come_from_each_language_and_ignore_junk(references):
     assert by_lang["en"].char_shares[0] > 0.75
 
 
-def test_clean_texts_stay_under_any_tag_and_junk_goes(spark, references):
+def test_clean_texts_stay_under_a_wrong_tag_and_junk_goes(spark, references):
     dice = random.Random(8)
     clean = [prose(dice, size, lang) for size in (12, 30, 80, 2000) * 5 for lang in ("en", "fr")]
     junk = [spoil(prose(dice, 400).split()) for spoil in JUNK.values()]
-    docs = with_clashing_columns(documents(spark, clean + junk, lang="de"))
+    docs = with_clashing_columns(documents(spark, clean + junk, lang="fr"))
     kept = keep_good(docs.union(docs), references)
     assert kept.columns == docs.columns
     assert rows(kept, "text") == sorted((text,) for text in clean * 2)
     assert rows(assess(docs, references), "doc_id", "reference_lang")[6:8] == [(6, "en"), (7, "fr")]
 
 
+def test_a_language_without_a_reference_is_not_judged_by_the_words_of_others(spark, references):
+    foreign = prose(random.Random(26), 400).replace(" ", "u ")
+    docs = documents(spark, [foreign] * 3 + [foreign.upper()], lang=["rare", "en", None, "rare"])
+    assert rows(keep_good(docs, references), "doc_id") == [(0,)]
+
+
+def test_each_text_is_measured_once(spark, references, capsys):
+    docs = documents(spark, ["some text"])
+    for result in (keep_good(docs, references), assess(docs, references)):
+        result.explain()
+        assert capsys.readouterr().out.count("apply(") == 1
+
+
 def test_short_texts_and_missing_references_leave_only_the_base_rules(spark, references):
     assert fit_references(documents(spark, [])) == []
     docs = documents(spark, ["1 2 3 4 5 6 7 8 9 0", None])
