@@ -36,8 +36,12 @@ class Folder:
         """The last step of the folder's path."""
         return self.location.rpartition("/")[2]
 
+    def exists(self) -> bool:
+        """Whether there is a folder at this location, and not a file or nothing."""
+        return self._fs.isDirectory(self._path(self.location))
+
     def has(self, name: str) -> bool:
-        """Whether an entry exists; the empty name stands for the folder itself."""
+        """Whether an entry exists."""
         return self._fs.exists(self._path(self / name))
 
     def qualified(self) -> "Folder":

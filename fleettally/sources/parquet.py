@@ -22,8 +22,9 @@ from fleettally.sources.folder import Folder, OwnFolder
 
 RETIRED = "_retired"
 COMPLETE = "_SUCCESS"
+BATCH_PREFIX = "batch="
 
-_BATCH_FOLDER = re.compile(r"batch=(.+)-(\d+)")
+_BATCH_FOLDER = re.compile(rf"{BATCH_PREFIX}(.+)-(\d+)")
 _SINGLE = "single-"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _DRAFT = "_draft"
@@ -41,7 +42,7 @@ class Batch(NamedTuple):
     @property
     def folder_name(self) -> str:
         """The subfolder that holds this batch."""
-        return f"batch={self.writer}-{self.number:010d}"
+        return f"{BATCH_PREFIX}{self.writer}-{self.number:010d}"
 
 
 class _File(NamedTuple):
@@ -56,7 +57,8 @@ class UnfinishedRewriteError(RuntimeError):
 
 def load(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
-    if Folder(spark, location).has(_REWRITE):
+    folder = Folder(spark, location)
+    if folder.exists() and folder.has(_REWRITE):
         raise UnfinishedRewriteError(f"{location} is half rewritten; run the job that did it again")
     return _scan(spark, schema, location, [location])
 
@@ -77,12 +79,19 @@ def replacing(folder: Folder, partition_by: Sequence[str] = ()) -> Iterator[Fold
     _check_content(folder, ("part-", *(f"{name}=" for name in partition_by[:1])))
     with OwnFolder(folder.spark, folder.location, _DRAFT) as draft:
         yield draft
-        retire(folder)
+        _retire(folder)
         for name in sorted(draft.names(), key=lambda name: name == COMPLETE):
             draft.move(name, folder)
 
 
-def retire(folder: Folder, names: Iterable[str] | None = None) -> None:
+def clear_folder(folder: Folder, expected: tuple[str, ...]) -> None:
+    """Retire all that a folder holds, provided its visible entries have the expected prefixes."""
+    _check_content(folder, expected)
+    folder.create()
+    _retire(folder)
+
+
+def _retire(folder: Folder, names: Iterable[str] | None = None) -> None:
     """Take some entries of a folder out of use, or all but the drafts of running writers."""
     if names is None:
         names = [name for name in folder.names() if not name.startswith((RETIRED, _DRAFT))]
@@ -114,7 +123,7 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The rows that are there now. Later appends do not show, and a rewrite invalidates it."""
-        if not self._folder.has(""):
+        if not self._folder.exists():
             return self.read_batches([])
         return load(self.spark, self.location, self.schema)
 
@@ -139,13 +148,11 @@ class BatchFolder:
 
     def discard(self, batches: Iterable[Batch]) -> None:
         """Retire some batches, and forget that they were appended."""
-        retire(self._folder, [batch.folder_name for batch in batches])
+        _retire(self._folder, [batch.folder_name for batch in batches])
 
     def clear(self) -> None:
         """Retire all rows, leaving a folder that can be read and appended to."""
-        _check_content(self._folder, ("batch=",))
-        self._folder.create()
-        retire(self._folder)
+        clear_folder(self._folder, (BATCH_PREFIX,))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which some rows fall, for ``rewrite``."""
@@ -184,7 +191,7 @@ class BatchFolder:
         """Put a completely written rewrite in place, if an interrupted job has left one."""
         pending = Folder(self.spark, self._folder / _REWRITE)
         if pending.has(_REPLACES):
-            retire(self._folder, pending.read_text(_REPLACES).splitlines())
+            _retire(self._folder, pending.read_text(_REPLACES).splitlines())
             self._folder.move(_REWRITE, self._folder, _single_batch().folder_name)
 
     def _files(self) -> list[_File]:
