@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, shifted
+from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, Tumbling, shifted
 from fleettally.operators.diagnostics import expected_windows, m1_delta
 from fleettally.operators.documents import WINDOW
 from fleettally.partitioning.blocks import OverlappingBlocks
@@ -14,22 +14,22 @@ from fleettally.schemas import SENSOR
 from fleettally.sources.scratch import materialize
 
 
-def _exceptions(documents: DataFrame) -> DataFrame:
-    slot = FIVE_SECONDS.slot("window_end").alias("slot")
-    wrong = expected_windows(documents).where("is_exception")
+def _exceptions(documents: DataFrame, windows: Tumbling) -> DataFrame:
+    slot = windows.slot("window_end").alias("slot")
+    wrong = expected_windows(documents, windows=windows).where("is_exception")
     return wrong.select(*WINDOW, slot, "is_missing", m1_delta().alias("m1_delta"))
 
 
-def streaks(documents: DataFrame) -> DataFrame:
+def streaks(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """One row per unbroken run of exceptions of a sensor, with the time range it covers."""
     numbered = with_position(
-        _exceptions(documents), HotKeys.find(documents, SENSOR), ["slot"], "position"
+        _exceptions(documents, windows), HotKeys.find(documents, SENSOR), ["slot"], "position"
     )
     # Along a run, slot and position advance together, so their difference names the run.
     return (
         numbered.groupBy(*SENSOR, (F.col("slot") - F.col("position")).alias("run"))
         .agg(
-            shifted(F.min("window_end"), -FIVE_SECONDS.length_ms).alias("range_start"),
+            shifted(F.min("window_end"), -windows.length_ms).alias("range_start"),
             F.max("window_end").alias("range_end"),
             F.count("*").alias("windows"),
             F.count_if("is_missing").alias("missing"),
@@ -39,15 +39,17 @@ def streaks(documents: DataFrame) -> DataFrame:
     )
 
 
-def incidents(documents: DataFrame, link_ms: int = MINUTE_MS) -> DataFrame:
+def incidents(
+    documents: DataFrame, link_ms: int = MINUTE_MS, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """One row per set of exceptions that hang together, so that one outage is one ticket.
 
     Exceptions are linked if they share a window end, or share a device and lie at most
     ``link_ms`` apart. The graph is built over window ends and not over exceptions, so it grows
     with the time covered and not with the fleet.
     """
-    exceptions = materialize(_exceptions(documents).drop("m1_delta"))
-    components = label_components(_links(exceptions, link_ms // FIVE_SECONDS.length_ms))
+    exceptions = materialize(_exceptions(documents, windows).drop("m1_delta"))
+    components = label_components(_links(exceptions, link_ms // windows.length_ms))
     labelled = HotKeys.find(exceptions, ["slot"]).join(
         exceptions, components.withColumnRenamed("node", "slot")
     )
