@@ -104,5 +104,5 @@ WHERE n > previous + 1"""
 
 
 def approx_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged message ids that match no fingerprint of the ids that arrived."""
+    """Logged message ids that are not in a Bloom filter of the ids that arrived."""
     return sketches.lost_messages(*_both_ends(spark, data_dir))
