@@ -11,6 +11,7 @@ on in memory. A region so tight that its windows hold nearly everything is cut i
 
 A distance depends only on the sizes of two sets and on their symmetric difference. What most pivots
 of a region hold is therefore toggled in all its sets, which leaves little of a near copy to move.
+The sets of which least is left form a *core*: they all link, and are counted without comparing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -48,23 +49,18 @@ def join_regions(
     ``copies`` it stands for. The result has, once or more for each set with a partner, ``node``, a
     ``root`` that it is connected with, and ``links``, which add up to the copies of its partners.
     """
-    weight = F.sum(F.size("elements") + SET_WEIGHT)
     start = {"size": F.size("elements"), "home": F.lit(True), "above": F.lit(0)}
-    level, leaves = members.withColumns(start).select("region", *_MEMBER, "home", "above"), []
+    level = members.withColumns(start).select("region", *_MEMBER, "home", "above")
+    leaves, cores = [], []
     while True:
         level = staged(level, folder).withColumn("guests_only", F.lit(False))
-        regions = level.groupBy("region").agg(
-            F.count("*").alias("sets"),
-            F.least(F.ceil(weight / region_weight), F.count("*")).cast("int").alias("blocks"),
-            F.max("above").between(1, F.count("*") / STUCK_SHARE).alias("stuck"),
-            F.bool_or(~F.col("home")).alias("has_guests"),
-        )
-        oversized = staged(regions.where("blocks > 1"), folder)
+        oversized = staged(_oversized(level, threshold, region_weight), folder)
         if oversized.isEmpty():
             leaves.append(level)
             break
-        leaves.append(level.join(oversized, "region", "anti"))
-        leaves.append(_tiles(level.join(oversized.where("stuck"), "region")))
+        stuck = level.join(oversized.where("stuck"), "region")
+        leaves += [level.join(oversized, "region", "anti"), _tiles(stuck, _in_core(threshold))]
+        cores.append(_core_links(stuck.where(_in_core(threshold))))
         divisible = oversized.where("NOT stuck")
         if divisible.isEmpty():
             break
@@ -73,12 +69,13 @@ def join_regions(
     def join(region: pa.Table) -> pa.Table:
         return _join_in_memory(region, threshold)
 
-    return (
+    compared = (
         reduce(DataFrame.unionByName, (leaf.drop("above") for leaf in leaves))
         .repartition(parallelism(members.sparkSession), "region")
         .groupBy("region")
         .applyInArrow(join, "node long, root long, links long")
     )
+    return reduce(DataFrame.union, cores, compared)
 
 
 def assign_cells(
@@ -91,12 +88,41 @@ def assign_cells(
         yield inside, (home & (nearest == cell))[inside]
 
 
-def _block() -> Column:
-    return F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+def _in_core(threshold: Fraction) -> Column:
+    """Whether a set has so few stored elements that it links with every other such set."""
+    above, below = threshold.as_integer_ratio()
+    stored, size = F.size("elements").cast("long"), F.col("size").cast("long")
+    return stored * (below + above) <= size * (below - above)
+
 
+def _oversized(members: DataFrame, threshold: Fraction, region_weight: int) -> DataFrame:
+    """The figures of those regions that fill several ``blocks`` of a task's size."""
+    core, home, weight = _in_core(threshold), F.col("home"), F.size("elements") + SET_WEIGHT
+
+    def blocks(chosen: Column) -> Column:
+        needed = F.ceil(F.sum(F.when(chosen, weight)) / region_weight)
+        return F.least(needed, F.count_if(chosen)).cast("int")
+
+    regions = members.groupBy("region").agg(
+        F.count("*").alias("sets"),
+        blocks(F.lit(True)).alias("blocks"),
+        blocks(~core).alias("outer_blocks"),
+        blocks(core).alias("core_blocks"),
+        F.max("above").between(1, F.count("*") / STUCK_SHARE).alias("stuck"),
+        F.bool_or(~home).alias("has_guests"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.sum(F.when(core & home, F.col("copies"))).alias("core_home_copies"),
+        F.min(F.when(core & home, F.col("node"))).alias("core_root"),
+    )
+    return regions.where("blocks > 1")
 
-def _each_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)))
 
 
 def _cells(members: DataFrame, radius: float) -> DataFrame:
@@ -105,9 +131,10 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
     pivots = (
         members.groupBy("region", "blocks", F.pmod(draw, F.lit(PIVOTS)).alias("number"))
         .agg(F.min_by(F.struct(_SET), draw).alias("pivot"))
-        .select(F.col("region").alias("of"), _each_block().alias("for"), "number", "pivot.*")
+        .withColumn("for", _each_of(F.col("blocks")))
+        .select(F.col("region").alias("of"), "for", "number", "pivot.*")
     )
-    blocks = members.select("region", "sets", *_MEMBER, "home", _block().alias("block"))
+    blocks = members.select("region", "sets", *_MEMBER, "home", _one_of("blocks").alias("block"))
 
     def divide(block: pa.Table, chosen: pa.Table) -> pa.Table:
         chosen = chosen.sort_by("number").select(_SET)
@@ -141,12 +168,22 @@ def _toggled(sets: pa.Table, pivots: pa.Table) -> pa.Array:
     return pa.array(toggled[: len(sets)], pa.list_(pa.int64()))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _core_links(core: DataFrame) -> DataFrame:
+    """The links within the cores of regions: a home's to all others, a guest's to the homes."""
+    links = F.when(F.col("home"), F.col("core_copies") - F.col("copies"))
+    counted = core.select("node", "core_root", F.coalesce(links, "core_home_copies").alias("links"))
+    return counted.where("links > 0")
+
+
+def _tiles(members: DataFrame, in_core: Column) -> DataFrame:
     """Cut regions into one small region for each block of homes and each block of visitors.
 
     A block's homes meet each other in only one of its tiles, and ``guests_only`` in the others.
+    The core has blocks of its own, which come last and do not meet each other.
     """
-    block, other, home = _block(), F.col("other"), F.col("home")
+    outer, other, home = F.col("outer_blocks"), F.col("other"), F.col("home")
+    block = F.when(in_core, outer + _one_of("core_blocks")).otherwise(_one_of("outer_blocks"))
+    to_meet = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
 
     def tile(host: Column, visitor: Column) -> Column:
         return F.struct(host.alias("host"), visitor.alias("visitor"))
@@ -154,7 +191,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     hosts = F.when(home & ((other >= block) | F.col("has_guests")), tile(block, other))
     visits = F.when(~home | (other < block), tile(other, block))
     return (
-        members.withColumn("other", _each_block())
+        members.withColumn("other", _each_of(to_meet))
         .select("region", *_MEMBER, F.posexplode(F.array(hosts, visits)).alias("role", "tile"))
         .where(F.col("tile").isNotNull())
         .select(

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fleettally.llm import voronoi
 from fleettally.llm.components import connected_components
 from fleettally.llm.jaccard import Similarity, drop_near_duplicates, similar_groups
 from fleettally.llm.voronoi import assign_cells
@@ -50,6 +51,14 @@ def test_a_group_far_larger_than_a_region_is_joined_in_tiles(spark):
     assert rows(found) == brute_force.similar_groups(texts, 3, Fraction(9, 10))
 
 
+def test_copies_that_differ_in_one_word_are_counted_without_comparing(spark, monkeypatch):
+    monkeypatch.setattr(voronoi, "_join_in_memory", None)
+    original = prose(random.Random(27), 100)
+    docs = documents(spark, [f"{original} page{number}" for number in range(3000)])
+    found = similar_groups(docs, region_weight=20_000)
+    assert set(rows(found, "component_id", "n_links")) == {(0, 2999)}
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(13)]
     texts = [" ".join(words[:count]) for count in (8, 9, 10, 11, 13)]
