@@ -36,7 +36,7 @@ from fleettally.session import parallelism
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 
-BUCKET_SEGMENTS = 4096
+BUCKET_SEGMENTS = 512
 
 _SLICE_BYTES = 1 << 17
 _SEGMENT = ["bucket", "segment", "copies", "key", "first"]
