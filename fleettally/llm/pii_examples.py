@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.functions.draws import uniform
 from fleettally.llm.frames import whole_text
 from fleettally.llm.pii_patterns import (
     CARD,
@@ -73,9 +74,12 @@ def corpus_examples(
     """``count`` examples made from at most ``max_snippets`` snippets, which their hashes select."""
     first_mark = F.regexp_instr("text", F.lit("[0-9@]"))
     snippet = F.col("text").substr(F.greatest(first_mark - 32, F.lit(1)), F.lit(_SNIPPET_CHARS))
+    draw = uniform(seed, "snippet", "doc_id", "text")
     sample = (
-        docs.select(whole_text().alias("text"))
-        .select(snippet.alias("snippet"), F.xxhash64("text").alias("draw"))
+        docs.select(whole_text().alias("text"), draw.alias("draw"))
+        # Thinning first keeps every task from sending its own best snippets to be ranked.
+        .where(F.col("draw") * docs.count() < 2 * max_snippets)
+        .select(snippet.alias("snippet"), "draw")
         .orderBy("draw", "snippet")
         .take(max_snippets)
     )
