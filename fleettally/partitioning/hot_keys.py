@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,32 +35,36 @@ class HotKeys:
         The list is bounded by four keys per shuffle task. A key that does not make the list
         holds at most a quarter of an average task's rows, so it needs no splitting.
         """
-        return cls.find_each([rows], keys)[0]
+        return cls.find_each(rows, keys, [F.xxhash64(*keys)])[0]
 
     @classmethod
-    def find_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["HotKeys"]:
-        """``find`` for several tables in one job."""
-        spark = tables[0].sparkSession
+    def find_each(
+        cls, rows: DataFrame, keys: Sequence[str], hashes: Sequence[Column]
+    ) -> list["HotKeys"]:
+        """``find`` for several views of the same rows, still in one pass.
+
+        For each view, ``hashes`` has the ``xxhash64`` of a row's keys, or null if it is not in it.
+        """
+        spark = rows.sparkSession
         threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
         most = _PIECES_PER_TASK * parallelism(spark)
-        numbered = (rows.select(F.lit(n).alias("_table"), *keys) for n, rows in enumerate(tables))
         frequent = (
-            reduce(DataFrame.union, numbered)
-            .sample(fraction=fraction, seed=0)
-            .groupBy("_table", F.xxhash64(*keys).alias("hash"))
-            .agg((F.count("*") / fraction).alias("rows"))
+            rows.sample(fraction=fraction, seed=0)
+            .select(F.posexplode(F.array(*hashes)).alias("view", "hash"))
+            .groupBy("view", "hash")
+            .agg((F.count("hash") / fraction).alias("rows"))
             .where(F.col("rows") > threshold)
             .orderBy(F.desc("rows"))
-            .take(most * len(tables))
+            .take(most * len(hashes))
         )
 
-        def of_table(number: int) -> "HotKeys":
-            own = [key for key in frequent if key["_table"] == number]
+        def of_view(number: int) -> "HotKeys":
+            own = [key for key in frequent if key.view == number]
             wanted = math.ceil(_PIECES_PER_TASK * sum(key.rows for key in own) / threshold)
             return cls(tuple(keys), tuple(key.hash for key in own), max(1, min(most, wanted)))
 
-        return list(map(of_table, range(len(tables))))
+        return list(map(of_view, range(len(hashes))))
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
         """The keys that are hot in either table, and so in their join."""

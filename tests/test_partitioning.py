@@ -105,7 +105,8 @@ def test_left_join_with_keys_that_are_hot_on_either_side(spark, tiny_hot_keys):
         for key, (lefts, rights) in sizes.items()
         for pair in itertools.product(range(lefts), range(rights) or [None])
     }
-    joined = rows(skewed_left_join(left, right, *HotKeys.find_each([left, right], ["key"])))
+    hot_keys = (HotKeys.find(side, ["key"]) for side in (left, right))
+    joined = rows(skewed_left_join(left, right, *hot_keys))
     assert len(joined) == len(wanted) and set(joined) == wanted
 
 
