@@ -31,6 +31,8 @@ _DRAFT = "_draft"
 _REWRITE = "_rewrite"
 _REPLACES = "_replaces"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening a file costs the same however little goes into it, so small writes need all cores too.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 class Batch(NamedTuple):
@@ -225,7 +227,8 @@ def _write(rows: DataFrame, draft: Folder, partition_by: Sequence[str]) -> None:
     """Rebalancing gives few files per partition, while a large one is still split among tasks."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(draft.location)
+    with temporary_settings(draft.spark, _ALL_CORES_WRITE):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(draft.location)
 
 
 def _scan(spark: SparkSession, schema: StructType, base: str, paths: list[str]) -> DataFrame:
