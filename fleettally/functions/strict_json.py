@@ -5,7 +5,8 @@ string, respells numbers, and ignores whatever follows the first value. Small re
 fix that. Every string and number becomes a string that starts with a marker of its type, and the
 text is wrapped in a list with a closing item, so trailing content is noticed.
 
-The parser refuses values that are nested about a thousand levels deep.
+The parser refuses values that are nested about a thousand levels deep. Such a text is given to it
+in layers, from the inside out.
 """
 
 import sys
@@ -17,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 
 from fleettally.functions import ColumnOrName
 from fleettally.functions.values import let
-from fleettally.schemas import DOUBLE, STRING, record
+from fleettally.schemas import DOUBLE, INT, STRING, record
 
 _MARKER, _NUMBER_MARKER = "s", "n"
 _JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
@@ -26,6 +27,10 @@ _NEXT_NUMBER = (
     r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
     r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 )
+_BRACKET_OR_REST = r'(?s)[\[\]{}]|(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"?|[^"\[\]{}]++)++'
+_LAYER_DEPTH = 500
+# No JSON text holds this character unescaped.
+_LAYER_START = "\x01"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -44,6 +49,42 @@ def parse(text: ColumnOrName, names: Iterable[str] | None = None) -> Column:
         item = record(end=STRING, **{_MARKER + name: STRING for name in names})
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARKER}$1')
     marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
+
+    def whole_or_layered(marked: Column) -> Column:
+        may_be_deep = F.regexp_count(marked, F.lit(r"[\[{]")) > _LAYER_DEPTH
+        layered = F.when(may_be_deep, _object(_outer_layer(marked), item))
+        return F.coalesce(_object(marked, item), layered)
+
+    return let(marked, whole_or_layered)
+
+
+def _outer_layer(marked: Column) -> Column:
+    """The text with ``null`` for each value ``_LAYER_DEPTH`` levels down; null if one is broken."""
+
+    def without_last_layer(text: Column) -> Column:
+        layer = F.substring_index(text, _LAYER_START, -1)
+        parsed = _object(F.concat(F.lit('{"layer":'), layer, F.lit("}")), record(end=STRING))
+        outside = F.left(text, F.length(text) - F.length(layer) - 1)
+        return F.when(parsed.isNotNull(), F.concat(outside, F.lit("null")))
+
+    def add(state: Column, piece: Column) -> Column:
+        opens, closes = piece.isin("[", "{"), piece.isin("]", "}")
+        depth = state["depth"] + opens.cast(INT)
+        on_edge = (depth > 0) & (depth % _LAYER_DEPTH == 0)
+        longer = F.concat(state["text"], piece)
+        text = (
+            F.when(on_edge & opens, F.concat(state["text"], F.lit(_LAYER_START), piece))
+            .when(on_edge & closes, let(longer, without_last_layer))
+            .otherwise(longer)
+        )
+        return F.struct((depth - closes.cast(INT)).alias("depth"), text.alias("text"))
+
+    pieces = F.regexp_extract_all(marked, F.lit(_BRACKET_OR_REST), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(pieces, start, add)["text"]
+
+
+def _object(marked: Column, item: DataType) -> Column:
     # Every name in the marked text starts with the marker, so the text cannot forge "end".
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     schema = record(items=ArrayType(item), corrupt=STRING)

@@ -23,6 +23,11 @@ def body(**spelled: str | None) -> str:
     return "{" + ", ".join(fields) + "}"
 
 
+def nested(value: str, depth: int) -> str:
+    """A value inside so many lists."""
+    return "[" * depth + value + "]" * depth
+
+
 def decoded(spark, bodies):
     arrivals = frame(spark, ARRIVAL, [{"body": text} for text in bodies])
     return {row["body"]: row for row in records(decode(arrivals))}
@@ -49,6 +54,9 @@ REASONS = {
         body(dt="0", x='{"dt":-0.5}'),
         body(x="9" * 1_100, m2="0." + "5" * 1_100),
         body(x="[" + "1," * 50_000 + "1]"),
+        *(body(x=nested("", depth)) for depth in (498, 499, 997, 998, 999, 1_100, 20_000)),
+        body(x='{"é]":[1,' * 1_100 + r'"\"}"' + "]}" * 1_100),
+        body(x=nested(nested("1", 700) + "," + nested("{}", 700), 498)),
     ],
     "malformed": [
         None,
@@ -76,12 +84,17 @@ REASONS = {
         body(x="Infinity"),
         body(x="1 /* note */"),
         body(x="{1:2}"),
+        *(body(x=nested(inner, 1_600)) for inner in ("1,", "[", "]", "{]", "01", "\x01", r'"\q"')),
+        *(body(x=nested(extra + nested("", 700), 498)) for extra in ("1", "[]", "\x01")),
+        body(x=nested("{" + nested("", 700) + ":1}", 497)),
+        body(x=nested("", 1_100)) + "x",
     ],
     "bad_key": [
         "{}",
         body(id="7"),
         body(di=None, DI='"a"'),
         body(c="null"),
+        body(c=nested('"s"', 1_100)),
         body(c='["s"]', dt=None),
     ],
     "bad_time": [
