@@ -10,38 +10,43 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from fleettally.llm.frames import staged
+from fleettally.session import parallelism
 from fleettally.sources.folder import Folder, OwnFolder
 
 FileFiller = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], int]
 
 
-def write_files(rows: DataFrame, location: str, suffix: str, fill: FileFiller) -> dict[str, int]:
+def write_files(
+    rows: DataFrame, location: str, suffix: str, fill: FileFiller, work: Folder
+) -> DataFrame:
     """Write rows as files whose names follow their order, into a folder that must be empty.
 
-    ``fill`` takes as many of a task's batches as it wants in one file, and the number it returns
-    is reported under that file's name. Tasks write drafts, and only those of the attempts that
-    Spark accepted are moved into place, so failed and repeated tasks leave no trace.
+    ``fill`` takes as many of a task's batches as it wants in one file, and returns a size. The
+    result, a table in ``work``, has each file's ``task``, ``name`` and that ``size``.
+
+    Tasks write drafts. A second job moves those of the attempts that Spark accepted into place,
+    so failed and repeated tasks leave no trace, and no machine has to handle all the files.
     """
-    folder = Folder(rows.sparkSession, location).qualified()
+    spark = rows.sparkSession
+    folder = Folder(spark, location).qualified()
     if any(not name.startswith("_drafts") for name in folder.names()):
         raise FileExistsError(f"{location} is not empty")
 
-    with OwnFolder(rows.sparkSession, folder.location, "_drafts") as drafts:
-        drafts_location = drafts.location
+    with OwnFolder(spark, folder.location, "_drafts") as drafts:
+        accepted = staged(_drafted(rows, drafts.location, suffix, fill), work)
+        dealt_out = accepted.repartition(parallelism(spark), "name")
+        return staged(_published(dealt_out, folder.location), work)
 
-        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = _resolve(drafts_location)
-            batches, task = iter(batches), TaskContext.get().partitionId()
-            for number, first in enumerate(batches):
-                draft, name = uuid4().hex, f"part-{task:07d}-{number:05d}{suffix}"
-                with system.open_output_stream(f"{path}/{draft}", buffer_size=1 << 20) as stream:
-                    size = fill(stream, chain([first], batches))
-                yield pa.record_batch({"name": [name], "draft": [draft], "size": [size]})
 
-        written = sorted(rows.mapInArrow(write, "name string, draft string, size long").collect())
-        for file in written:
-            drafts.move(file.draft, folder, file.name)
-    return {file.name: file.size for file in written}
+def move_once(source: str, target: str) -> None:
+    """Move a file, unless another attempt of the same task has moved it already."""
+    (system, old), (_, new) = _resolve(source), _resolve(target)
+    try:
+        system.move(old, new)
+    except OSError:
+        if not system.get_file_info(new).is_file:
+            raise
 
 
 def open_file(location: str) -> pa.NativeFile:
@@ -50,6 +55,29 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def _drafted(rows: DataFrame, location: str, suffix: str, fill: FileFiller) -> DataFrame:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, task = iter(batches), TaskContext.get().partitionId()
+        for number, first in enumerate(batches):
+            draft, name = f"{location}/{uuid4().hex}", f"part-{task:07d}-{number:05d}{suffix}"
+            system, path = _resolve(draft)
+            with system.open_output_stream(path, buffer_size=1 << 20) as stream:
+                size = fill(stream, chain([first], batches))
+            yield pa.record_batch(dict(task=[task], name=[name], size=[size], draft=[draft]))
+
+    return rows.mapInArrow(write, "task long, name string, size long, draft string")
+
+
+def _published(drafts: DataFrame, location: str) -> DataFrame:
+    def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                move_once(file["draft"], f"{location}/{file['name']}")
+            yield batch.drop_columns("draft")
+
+    return drafts.mapInArrow(publish, "task long, name string, size long")
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":

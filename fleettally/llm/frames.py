@@ -50,6 +50,19 @@ def sliced(
         yield from (batch[run] for run in bounded_runs(sizes_of(batch[column]), limit))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of consecutive batches, each ending as soon as it holds ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def batch_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_SIZE
 ) -> Callable[[Column], Column]:

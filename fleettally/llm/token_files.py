@@ -10,18 +10,18 @@ numbers are little-endian::
     the coded bits, most significant first
     uint32: CRC-32 of all the above
 
-``_manifest.json`` maps the shards to their numbers of ids. It is written last, so a folder that
-has it is complete.
+The Parquet table ``manifest`` has each shard's ``name``, its ``n_tokens`` and as ``start`` the ids
+in all shards before it. It is written last, and its ``_SUCCESS`` marks the folder as complete.
 """
 
-import json
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleettally.llm.arrays import (
@@ -34,17 +34,19 @@ from fleettally.llm.arrays import (
     offsets_of,
 )
 from fleettally.llm.files import open_file, write_files
-from fleettally.llm.frames import SLICE_SIZE, batch_function, sliced, staged, whole_text
+from fleettally.llm.frames import SLICE_SIZE, batch_function, gathered, sliced, staged, whole_text
 from fleettally.llm.huffman import HuffmanCode, code_lengths
 from fleettally.llm.tokenizer import BatchTokenizer
 from fleettally.sources.folder import Folder
+from fleettally.sources.parquet import COMPLETE
 from fleettally.sources.scratch import scratch_folder
 
 MAGIC = b"HUFTOK01"
-MANIFEST = "_manifest.json"
+MANIFEST = "manifest"
 
 _HEADER = "<8s4Q"
 _CODED_AT_ONCE = 1 << 17
+_SHARDS_PER_TASK = 8
 
 
 def write_token_files(
@@ -76,34 +78,49 @@ def write_token_files(
             coded = staged(_coded(sequences, id_type, code), coded_folder)
 
         def fill(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> int:
-            return _write_shard(stream, _up_to(batches, 2 * shard_bytes), code)
+            shard = next(gathered(batches, 2 * shard_bytes))
+            return _write_shard(stream, pa.concat_batches(shard), code)
 
         shards = max(int(counts @ code.lengths) // (8 * shard_bytes), _cores(spark))
         order = ["doc_id", F.xxhash64("bits", "n_tokens")]
         ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-        manifest = write_files(ordered, location, ".tokens", fill)
-    Folder(spark, location).create_text(MANIFEST, json.dumps(manifest))
+        files = write_files(ordered, location, ".tokens", fill, coded_folder)
+        _manifest(files, shards).write.parquet(Folder(spark, location) / MANIFEST)
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of every document in a complete folder.
 
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned
-    32-bit integers, ready for ``numpy.frombuffer``. A damaged shard fails the job.
+    32-bit integers, ready for ``numpy.frombuffer``. A damaged or missing shard fails the job.
     """
     folder = Folder(spark, location).qualified()
-    manifest = json.loads(folder.read_text(MANIFEST))
-    paths, starts = [folder / name for name in manifest], offsets_of(list(manifest.values()))
+    if not folder.has(f"{MANIFEST}/{COMPLETE}"):
+        raise FileNotFoundError(f"{location} holds no complete set of token shards")
+    manifest, parent = spark.read.parquet(folder / MANIFEST), folder.location
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from _read_shard(paths[number], starts[number])
+            for shard in batch.to_pylist():
+                yield from _read_shard(f"{parent}/{shard['name']}", shard["start"])
 
-    shards = spark.range(len(paths), numPartitions=max(len(paths) // 8, _cores(spark)))
+    shards = manifest.repartition(max(manifest.count() // _SHARDS_PER_TASK, _cores(spark)))
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _manifest(files: DataFrame, tasks: int) -> DataFrame:
+    """Sum up the shards' sizes within runs of tasks, and then over the totals of those runs."""
+
+    def size_before(order: WindowSpec) -> Column:
+        return F.sum("size").over(order) - F.col("size")
+
+    files = files.withColumn("run", F.floor(F.col("task") / isqrt(tasks)))
+    totals = files.groupBy("run").agg(F.sum("size").alias("size"))
+    runs = totals.select("run", size_before(Window.orderBy("run")).alias("run_start"))
+    start = F.col("run_start") + size_before(Window.partitionBy("run").orderBy("name"))
+    return files.join(runs, "run").select("name", "size", start).toDF("name", "n_tokens", "start")
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -139,15 +156,6 @@ def _coded(sequences: DataFrame, id_type: np.dtype, code: HuffmanCode) -> DataFr
     return sequences.select("doc_id", coded).select("doc_id", "coded.*")
 
 
-def _up_to(batches: Iterator[pa.RecordBatch], limit: int) -> pa.RecordBatch:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if (limit := limit - batch.nbytes) <= 0:
-            break
-    return pa.concat_batches(held)
-
-
 def _write_shard(stream: pa.NativeFile, docs: pa.RecordBatch, code: HuffmanCode) -> int:
     bits, byte_offsets = flat_bytes(docs["bits"])
     checkpoints, block_offsets = flat_lists(docs["checkpoints"])

@@ -89,7 +89,7 @@ def write_archives(
         )
         responses = staged(repeated.where("copies > 1").drop("copies"), work)
         marked = HotKeys.find(digests, ["content"]).join(pages, responses).drop("content")
-        write_files(marked, location, ".warc.gz" if compress else ".warc", fill)
+        write_files(marked, location, ".warc.gz" if compress else ".warc", fill, work)
 
 
 def read_archives(spark: SparkSession, location: str, range_bytes: int = 8 << 20) -> DataFrame:

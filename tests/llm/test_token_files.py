@@ -1,7 +1,6 @@
 """Tokenising by distinct words, Huffman codes, and the round trip through token shards."""
 
 import heapq
-import json
 import random
 from itertools import accumulate, batched, product
 
@@ -99,7 +98,10 @@ def test_shards_hold_every_document_in_id_order(spark, tokenizer, tmp_path):
         for start, (doc_id, _), own in zip(accumulate(map(len, tokens), initial=0), ordered, tokens)
     ]
     assert rows(read_token_files(spark, location), "start", "doc_id", "n_tokens", "ids") == wanted
-    assert len(json.loads((tmp_path / "token shards" / MANIFEST).read_text())) > 8
+
+    names, sizes, starts = zip(*rows(spark.read.parquet(f"{location}/{MANIFEST}")))
+    assert list(names) == sorted(shard.name for shard in tmp_path.glob("*/*.tokens"))
+    assert len(names) > 8 and starts == (0, *accumulate(sizes[:-1]))
 
 
 def test_damage_and_overwriting_are_refused(spark, tokenizer, tmp_path):
@@ -113,6 +115,12 @@ def test_damage_and_overwriting_are_refused(spark, tokenizer, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_folder_whose_manifest_is_unfinished_is_refused(spark, tmp_path):
+    (tmp_path / MANIFEST).mkdir()
+    with pytest.raises(FileNotFoundError, match="no complete set"):
+        read_token_files(spark, str(tmp_path))
+
+
 def test_an_empty_table_gives_a_complete_empty_folder(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer)
     assert rows(read_token_files(spark, str(tmp_path))) == []
