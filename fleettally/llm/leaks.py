@@ -2,25 +2,30 @@
 
 Windows of about each item's size slide over every document, word by word. A window whose SimHash
 of word pairs is near that of a stretch of an item is a candidate, and the item's shingles then
-decide. Documents are only scanned: the items go to them, in blocks of bounded size.
+decide. The search reads the documents once and never shuffles them. The items lie in the shared
+folder in blocks of bounded size, and each task holds its texts against one block after the other.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from math import ceil
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.llm.arrays import as_binary, as_lists, as_struct, flat_bytes, mix
+from fleettally.llm.files import open_file
 from fleettally.llm.frames import (
     batch_function,
     document_key,
+    gathered,
     sliced,
     staged,
     unused_name,
@@ -28,12 +33,16 @@ from fleettally.llm.frames import (
 )
 from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
 from fleettally.llm.words import Words, shingle_hashes, split_words
+from fleettally.partitioning.hot_keys import HotKeys
+from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 
 # In word pairs. Items share these sizes, so the number of passes does not grow with the benchmark.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55, 83, 125, 187, LONGEST_WINDOW)
 
 _SLICE_BYTES = 1 << 18
+# How much text meets a block before the next is indexed.
+_HELD_BYTES = 1 << 25
 _STRETCHES_PER_WINDOW = 8
 _LEAST_ITEM_WORDS = 40
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start_word": pa.int64()})
@@ -72,8 +81,8 @@ def flag_leaks(
     """Add ``leaks``: ``item_id``, ``similarity`` and ``start_word`` of each item that a text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Null texts, and items shorter than one shingle,
-    match nothing. Repeated items count once, and repeated documents each get their own list. The
-    documents are scanned once for every ``block_words`` words of the benchmark.
+    match nothing. Repeated items count once, and repeated documents each get their own list. A
+    task indexes about ``block_words`` words of the benchmark at a time.
     """
     key, leaks = unused_name(), unused_name()
     found = _leaks(docs, benchmark, matching, block_words).toDF(key, leaks)
@@ -119,13 +128,13 @@ def _leaks(
     """``key`` and ``leaks`` of the documents that have any."""
     folder = scratch_folder(docs.sparkSession, "leaks")
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    items = staged(_weighted_items(benchmark, matching), folder)
-    scans = [staged(_scan(texts, block, matching), folder) for block in _blocks(items, block_words)]
+    items = staged(_weighted_items(benchmark, matching, folder), folder)
+    found = _scan(texts, _write_blocks(items, block_words, folder), matching)
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
-    return staged(reduce(DataFrame.union, scans).groupBy("key").agg(leaks), folder)
+    return staged(found.groupBy("key").agg(leaks), folder)
 
 
-def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, matching: Matching, folder: Folder) -> DataFrame:
     """Each item's word hashes, and its distinct shingles with the number of items that have it."""
 
     def hashed(texts: pa.Array) -> pa.Array:
@@ -143,9 +152,11 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .distinct()
         .select(F.struct("item_id", F.xxhash64("text")).alias("item"), content.alias("content"))
     )
+    items = staged(items, folder)
     shingles = items.select("item", F.explode("content.shingles").alias("shingle"))
     weighted = (
-        shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+        HotKeys.find(shingles, ["shingle"])
+        .join(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("holders")), "inner")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("own"))
     )
@@ -154,26 +165,48 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _blocks(items: DataFrame, block_words: int) -> Iterator[list[_Item]]:
-    """The items in one or more blocks, which are fetched one at a time."""
-    block, size = [], 0
-    for item_id, words, shingles, holders in items.toLocalIterator():
-        if size >= block_words:
-            yield block
-            block, size = [], 0
-        hashes = (np.array(values).view(np.uint64) for values in (words, shingles))
-        block.append(_Item(item_id, *hashes, 1 / np.array(holders)))
-        size += max(len(words), _LEAST_ITEM_WORDS)
-    yield block
+def _write_blocks(items: DataFrame, block_words: int, folder: Folder) -> list[str]:
+    """Deal the items out to Parquet files of about ``block_words`` words, and name those."""
+    size = F.greatest(F.size("words"), F.lit(_LEAST_ITEM_WORDS))
+    count, total = items.agg(F.count("*"), F.sum(size)).first()
+    if not count:
+        return []
+    blocks = items.repartition(min(ceil(total / block_words), count), "item_id", "words")
+    return [unquote(path) for path in staged(blocks, folder).inputFiles()]
 
 
-def _scan(texts: DataFrame, items: list[_Item], matching: Matching) -> DataFrame:
+def _read_block(path: str) -> list[_Item]:
+    with open_file(path) as file:
+        columns = pq.ParquetFile(file).read(use_threads=False).to_pydict()
+
+    def unsigned(hashes: list[int]) -> np.ndarray:
+        return np.array(hashes).view(np.uint64)
+
+    return [
+        _Item(item_id, unsigned(words), unsigned(shingles), 1 / np.array(holders))
+        for item_id, words, shingles, holders in zip(*columns.values())
+    ]
+
+
+def _scan(texts: DataFrame, blocks: list[str], matching: Matching) -> DataFrame:
+    def hashed(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        words = plain_words(batch["text"])
+        return batch["key"], words.hashes(), words.offsets
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(items, matching)
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            if found := matcher.best_matches(plain_words(batch["text"])):
-                keys = batch["key"].take([row for row, _ in found])
-                yield pa.record_batch({"key": keys, "leak": pa.array(found.values(), _LEAK)})
+        indexed, matcher, order = None, None, blocks
+        for held in gathered(sliced(batches, "text", _SLICE_BYTES), _HELD_BYTES):
+            slices = list(map(hashed, held))
+            # Going back and forth starts each run of texts with the block that is still indexed.
+            order = order[::-1]
+            for block in order:
+                if block != indexed:
+                    indexed, matcher = block, _Matcher(_read_block(block), matching)
+                for keys, hashes, offsets in slices:
+                    if found := matcher.best_matches(hashes, offsets):
+                        rows, leaks = [row for row, _ in found], pa.array(found.values(), _LEAK)
+                        yield pa.record_batch({"key": keys.take(rows), "leak": leaks})
+            del held, slices
 
     key_type = texts.schema["key"].dataType.simpleString()
     leak_type = "struct<item_id: long, similarity: double, start_word: long>"
@@ -202,12 +235,11 @@ class _Matcher:
             prints, numbers, places = map(np.concatenate, zip(*parts))
             self._indexes.append((size, HammingIndex(prints, matching.radius), numbers, places))
 
-    def best_matches(self, words: Words) -> dict[tuple[int, int], tuple]:
+    def best_matches(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple]:
         """By text and item number, the leak with the greatest similarity, the first of equals."""
-        hashes, length = words.hashes(), self._matching.shingle_words
-        best = {}
-        for row, number, start in sorted(set(self._candidates(hashes, words.offsets))):
-            item, (first, end) = self._items[number], words.offsets[row : row + 2]
+        length, best = self._matching.shingle_words, {}
+        for row, number, start in sorted(set(self._candidates(hashes, offsets))):
+            item, (first, end) = self._items[number], offsets[row : row + 2]
             known = best.get((row, number), (None, 0.0))[1]
             if known == 1:
                 continue

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from fleettally.llm import leaks
 from fleettally.llm.leaks import Matching, drop_leaks, flag_leaks
 from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -58,6 +59,24 @@ def test_items_of_any_length_are_found_in_any_place_and_spelling(spark, block_wo
     assert leaks_by_document(flagged) == dict(enumerate(wanted + [[]] * len(clean)))
 
 
+def test_all_blocks_meet_all_texts_in_one_reading(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(leaks, "_HELD_BYTES", 2_000)
+    dice, readings = random.Random(29), spark.sparkContext.accumulator(0)
+    items = [prose(dice, 40) for _ in range(30)]
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [*items, prose(dice, 40)]).coalesce(1)
+    docs = docs.mapInArrow(counted, docs.schema)
+    kept = drop_leaks(docs, benchmark_of(spark, items), block_words=200)
+    assert readings.value == len(items) + 1
+    assert rows(kept, "doc_id") == [(len(items),)]
+
+
 def test_cut_copies_are_always_found_and_edited_ones_mostly(spark):
     dice = random.Random(21)
     items = [prose(dice, dice.randrange(30, 90)).split() for _ in range(200)]
@@ -74,7 +93,7 @@ def test_cut_copies_are_always_found_and_edited_ones_mostly(spark):
     assert sum(bool(found[len(items) + number]) for number in range(len(items))) >= 0.9 * len(items)
 
 
-def test_a_prompt_that_many_items_share_is_no_leak(spark):
+def test_a_prompt_that_many_items_share_is_no_leak(spark, tiny_hot_keys):
     dice = random.Random(22)
     prompt = prose(dice, 60)
     items = [f"{prompt} {prose(dice, 6)}" for _ in range(20)]
