@@ -8,7 +8,8 @@ that lose no link:
 2. A set is left out if more of its shingles are its alone than a partner may lack.
 3. The others are divided into neighbourhoods, which rare shingles hold together.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by their 64-bit hashes. Joins on a shingle, a set or a group are salted, since
+any of these may be shared by a large part of the corpus.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from fleettally.llm.components import connected_components
 from fleettally.llm.frames import batch_function, document_key, staged, unused_name, whole_text
 from fleettally.llm.voronoi import join_regions
 from fleettally.llm.words import shingle_hashes, split_words
+from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.sources.scratch import scratch_folder
 
 REGION_WEIGHT = 1_500_000
@@ -106,7 +108,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, region_weight: int) -> Dat
     results = scratch_folder(spark, "similar-groups")
     with scratch_folder(spark, "probes") as work:
         profiles = staged(_profiles(docs, similarity), work)
-        rows = staged(profiles.select("key", "n_shingles", "fingerprint"), results)
+        rows = staged(profiles.drop("probes"), results)
         sets = staged(_distinct_sets(profiles, similarity), results)
 
     with scratch_folder(spark, "regions") as work:
@@ -128,7 +130,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, region_weight: int) -> Dat
         linked = staged(linked.where("n_links > 0"), results)
 
     leaders = linked.groupBy("root").agg(F.min("key").alias("leader"))
-    return rows.join(linked.drop("key").join(leaders, "root"), "fingerprint", "left").select(
+    led = HotKeys.find(linked, ["root"]).join(linked.drop("key"), leaders, "inner")
+    placed = HotKeys.find(rows, ["fingerprint"]).join(rows, led)
+    return placed.select(
         "key",
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -221,7 +225,8 @@ def _rare_shingle_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
     spare = F.floor(similarity.least_overlap(overlap) / _CHANCE_RATIO)
     rare = F.slice("firsts", overlap - 2 * F.floor(overlap / _CHANCE_RATIO), F.size("firsts"))
     ties = (
-        shingles.join(shared, "shingle")
+        HotKeys.find(shingles, ["shingle"])
+        .join(shingles, shared, "inner")
         .groupBy("node", "overlap")
         .agg(by_frequency["first"].alias("firsts"))
         .where(F.size("firsts") >= overlap)

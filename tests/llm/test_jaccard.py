@@ -43,6 +43,12 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, length, threshold, reg
     assert rows(found) == brute_force.similar_groups(texts, length, threshold)
 
 
+def test_salting_frequent_shingles_sets_and_groups_changes_nothing(spark, tiny_hot_keys):
+    texts = tangled_texts() + [prose(random.Random(28), 30)] * 200
+    found = similar_groups(documents(spark, texts))
+    assert rows(found) == brute_force.similar_groups(texts, 5, Fraction(4, 5))
+
+
 def test_a_group_far_larger_than_a_region_is_joined_in_tiles(spark):
     dice = random.Random(25)
     original = prose(dice, 200)
