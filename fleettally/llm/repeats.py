@@ -32,6 +32,7 @@ from fleettally.llm.arrays import (
 )
 from fleettally.llm.frames import batch_function, document_key, sliced, staged, unused_name
 from fleettally.llm.suffixes import bucket_pointers, window_runs
+from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.session import parallelism
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
@@ -114,7 +115,8 @@ def _suspects(
             .select("bucket", (F.col("size") > bucket_segments).alias("crowded"))
         )
         suspects = (
-            runs.join(shared, "bucket")
+            HotKeys.find(runs, ["bucket"])
+            .join(runs, shared, "inner")
             .groupBy("key")
             .agg(F.collect_set(F.struct("bucket", "first", "count", "crowded")).alias("runs"))
         )

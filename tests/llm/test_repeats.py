@@ -37,6 +37,11 @@ def test_removed_bytes_equal_those_of_counting_every_window(spark, window, bucke
     assert outcomes(result) == brute_force.repeats(texts, window)
 
 
+def test_salting_the_buckets_of_common_passages_changes_nothing(spark, tiny_hot_keys):
+    texts = repetitive_texts()
+    assert outcomes(remove_repeats(documents(spark, texts))) == brute_force.repeats(texts, 200)
+
+
 def test_rows_count_apart_whatever_their_ids_and_columns(spark):
     dice = random.Random(5)
     twice, once, shared = (f"{letter} {prose(dice, 60)}" for letter in "abc")
