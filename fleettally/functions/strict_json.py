@@ -6,7 +6,7 @@ fix that. Every string and number becomes a string that starts with a marker of
 text is wrapped in a list with a closing item, so trailing content is noticed.
 
 The parser refuses values that are nested about a thousand levels deep. Such a text is given to it
-in layers, from the inside out.
+in layers, each of which must be valid.
 """
 
 import sys
@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 
 from fleettally.functions import ColumnOrName
 from fleettally.functions.values import let
-from fleettally.schemas import DOUBLE, INT, STRING, record
+from fleettally.schemas import DOUBLE, STRING, record
 
 _MARKER, _NUMBER_MARKER = "s", "n"
 _JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
@@ -50,38 +50,49 @@ def parse(text: ColumnOrName, names: Iterable[str] | None = None) -> Column:
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARKER}$1')
     marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
 
-    def whole_or_layered(marked: Column) -> Column:
-        may_be_deep = F.regexp_count(marked, F.lit(r"[\[{]")) > _LAYER_DEPTH
-        layered = F.when(may_be_deep, _object(_outer_layer(marked), item))
-        return F.coalesce(_object(marked, item), layered)
+    def outermost(objects: Column) -> Column:
+        return F.when(F.forall(objects, F.isnotnull), objects[0])
 
-    return let(marked, whole_or_layered)
+    return let(F.transform(let(marked, _layers), lambda layer: _object(layer, item)), outermost)
 
 
-def _outer_layer(marked: Column) -> Column:
-    """The text with ``null`` for each value ``_LAYER_DEPTH`` levels down; null if one is broken."""
+def _layers(marked: Column) -> Column:
+    """The text, then each value cut out of it at a multiple of ``_LAYER_DEPTH`` levels down."""
 
-    def without_last_layer(text: Column) -> Column:
-        layer = F.substring_index(text, _LAYER_START, -1)
-        parsed = _object(F.concat(F.lit('{"layer":'), layer, F.lit("}")), record(end=STRING))
-        outside = F.left(text, F.length(text) - F.length(layer) - 1)
-        return F.when(parsed.isNotNull(), F.concat(outside, F.lit("null")))
-
-    def add(state: Column, piece: Column) -> Column:
-        opens, closes = piece.isin("[", "{"), piece.isin("]", "}")
-        depth = state["depth"] + opens.cast(INT)
-        on_edge = (depth > 0) & (depth % _LAYER_DEPTH == 0)
-        longer = F.concat(state["text"], piece)
-        text = (
-            F.when(on_edge & opens, F.concat(state["text"], F.lit(_LAYER_START), piece))
-            .when(on_edge & closes, let(longer, without_last_layer))
-            .otherwise(longer)
-        )
-        return F.struct((depth - closes.cast(INT)).alias("depth"), text.alias("text"))
+    def until_deep(depth: Column, piece: Column) -> Column:
+        return F.when(depth < _LAYER_DEPTH, depth + _depth_change(piece)).otherwise(depth)
 
     pieces = F.regexp_extract_all(marked, F.lit(_BRACKET_OR_REST), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(pieces, start, add)["text"]
+    is_deep = F.aggregate(pieces, F.lit(0), until_deep) == _LAYER_DEPTH
+    start = _cutting(F.lit(0), F.lit(""), F.array().cast(ArrayType(STRING)))
+    layers = F.aggregate(pieces, start, _add_piece, lambda end: F.array_prepend(end.cut, end.text))
+    return F.when(is_deep, layers).otherwise(F.array(marked))
+
+
+def _depth_change(piece: Column) -> Column:
+    return F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+
+
+def _cutting(depth: Column, text: Column, cut: Column) -> Column:
+    return F.struct(depth.alias("depth"), text.alias("text"), cut.alias("cut"))
+
+
+def _add_piece(so_far: Column, piece: Column) -> Column:
+    """Append a piece to the text. A layer that it closes is cut out, and leaves a null behind."""
+
+    def is_edge(level: Column) -> Column:
+        return (level > 0) & (level % _LAYER_DEPTH == 0)
+
+    change = _depth_change(piece)
+    depth = so_far.depth + change
+    opening = F.when((change > 0) & is_edge(depth), _LAYER_START).otherwise("")
+    appended = _cutting(depth, F.concat(so_far.text, opening, piece), so_far.cut)
+
+    layer = F.substring_index(so_far.text, _LAYER_START, -1)
+    outside = F.left(so_far.text, F.length(so_far.text) - F.length(layer) - 1)
+    cut = F.array_append(so_far.cut, F.concat(F.lit('{"layer":'), layer, piece, F.lit("}")))
+    closed = _cutting(depth, F.concat(outside, F.lit("null")), cut)
+    return F.when((change < 0) & is_edge(so_far.depth), closed).otherwise(appended)
 
 
 def _object(marked: Column, item: DataType) -> Column:
