@@ -4,13 +4,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.functions.times import FIVE_SECONDS, Tumbling
 from fleettally.operators.series import numbered_means
 from fleettally.partitioning.blocks import OverlappingBlocks
 from fleettally.schemas import SENSOR
 from fleettally.sources.scratch import materialize
 
 
-def forecast_next_window(log: DataFrame, order: int = 3, ridge: float = 1.0) -> DataFrame:
+def forecast_next_window(
+    log: DataFrame, order: int = 3, ridge: float = 1.0, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """Predict each sensor's next mean m1 from its last ``order`` windows.
 
     The model is a ridge regression with an unpenalized intercept, fitted to every window that
@@ -20,16 +23,16 @@ def forecast_next_window(log: DataFrame, order: int = 3, ridge: float = 1.0) ->
     history = [f"back_{steps}" for steps in range(order)]
     neighbours = {name: F.lag("mean_m1", i).over(blocks.window) for i, name in enumerate(history)}
     neighbours["next"] = F.lead("mean_m1").over(blocks.window)
-    windows = materialize(
-        blocks.gather(blocks.spread(numbered_means(log)).withColumns(neighbours))
+    means = materialize(
+        blocks.gather(blocks.spread(numbered_means(log, windows)).withColumns(neighbours))
         .where(F.col("position") >= order - 1)
         .select(*SENSOR, "wt", *neighbours)
     )
 
-    examples = windows.where(F.col("next").isNotNull())
+    examples = means.where(F.col("next").isNotNull())
     prediction = _fit(examples, history, ridge)
     error = examples.agg(F.sqrt(F.avg(F.pow(F.col("next") - prediction, 2)))).first()[0]
-    return windows.where(F.col("next").isNull()).select(
+    return means.where(F.col("next").isNull()).select(
         *SENSOR,
         F.col("wt").alias("last_wt"),
         prediction.alias("forecast_m1"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.functions.times import FIVE_SECONDS, Tumbling
 from fleettally.functions.values import NOISE, denoised, let, once, or_zero
 from fleettally.operators.rollup import distinct_messages, window_means
 from fleettally.partitioning.hot_keys import HotKeys
@@ -115,12 +116,17 @@ def _clip_by_passes(values: DataFrame, sigmas: float) -> DataFrame:
     return sensors
 
 
-def score_windows(log: DataFrame, threshold: float = 3.5, least_windows: int = 10) -> DataFrame:
+def score_windows(
+    log: DataFrame,
+    threshold: float = 3.5,
+    least_windows: int = 10,
+    windows: Tumbling = FIVE_SECONDS,
+) -> DataFrame:
     """Score each window's mean m2 by its robust distance from the sensor's median window.
 
     A sensor with too few windows, or whose windows hardly vary, gets no scores.
     """
-    means = materialize(window_means(log, "m2"))
+    means = materialize(window_means(log, "m2", windows))
     hot = HotKeys.find(means, SENSOR)
     centred = with_median(means, hot, "mean_m2", "baseline").withColumn(
         "distance", F.abs(F.col("mean_m2") - F.col("baseline"))

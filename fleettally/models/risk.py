@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import HOUR_MS, MINUTE_MS, utc_date
+from fleettally.functions.times import FIVE_SECONDS, HOUR_MS, MINUTE_MS, Tumbling, utc_date
 from fleettally.functions.values import or_zero
 from fleettally.operators.diagnostics import expected_windows
 from fleettally.operators.documents import KINDS, WINDOW
@@ -34,26 +34,28 @@ def _features() -> list[Column]:
     return [or_zero(feature.cast("double")) for feature in features]
 
 
-def predict_exceptions(documents: DataFrame, held_out_days: int = 3) -> DataFrame:
+def predict_exceptions(
+    documents: DataFrame, held_out_days: int = 3, windows: Tumbling = FIVE_SECONDS
+) -> DataFrame:
     """The ``risk`` of each expected window of the latest dates, learned from the earlier ones.
 
     The model is a logistic regression. Spark counts windows and exceptions for each of the at
     most 768 combinations of features, and the weights are fitted to those counts.
     """
     features = _features()
-    windows = materialize(
-        expected_windows(documents, KINDS).select(
+    expected = materialize(
+        expected_windows(documents, KINDS, windows).select(
             *WINDOW,
             "is_exception",
             utc_date("window_end").alias("date"),
             F.array(features).alias("features"),
         )
     )
-    latest = windows.select("date").distinct().orderBy(F.desc("date")).take(held_out_days)
+    latest = expected.select("date").distinct().orderBy(F.desc("date")).take(held_out_days)
     held_out = F.col("date").isin([row.date for row in latest])
 
     counts = (
-        windows.where(~held_out)
+        expected.where(~held_out)
         .groupBy("features")
         .agg(F.count("*").alias("windows"), F.count_if("is_exception").alias("exceptions"))
         .collect()
@@ -65,7 +67,7 @@ def predict_exceptions(documents: DataFrame, held_out_days: int = 3) -> DataFram
     log_odds = sum(F.col("features")[i] * weight for i, weight in enumerate(weights.tolist()))
     bounded = F.greatest(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS)), F.lit(-_GREATEST_LOG_ODDS))
     risk = 1 / (1 + F.exp(-bounded))
-    return windows.where(held_out).select(*WINDOW, "is_exception", risk.alias("risk"))
+    return expected.where(held_out).select(*WINDOW, "is_exception", risk.alias("risk"))
 
 
 def _fit_logistic(features: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:

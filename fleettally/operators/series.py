@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, period_start, shifted
+from fleettally.functions.times import FIVE_SECONDS, MINUTE_MS, Tumbling, period_start, shifted
 from fleettally.functions.values import denoised
 from fleettally.operators.documents import current_documents, union_shapes
 from fleettally.operators.rollup import window_means
@@ -19,10 +19,10 @@ from fleettally.sources.scratch import materialize
 _LEAST_SCALE = 2.0**-640
 
 
-def window_periods(documents: DataFrame) -> DataFrame:
+def window_periods(documents: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """The stream's current sums as periods of one window each, ready for ``condense``."""
-    return current_documents(documents, ["downstream"]).select(
-        shifted("window_end", -FIVE_SECONDS.length_ms).alias("period_start"),
+    return current_documents(documents, ["downstream"], windows).select(
+        shifted("window_end", -windows.length_ms).alias("period_start"),
         *SENSOR,
         F.lit(1).alias("windows"),
         F.col("m1_sum").alias("sm1"),
@@ -42,14 +42,17 @@ def condense(periods: DataFrame, length_ms: int) -> DataFrame:
 
 
 def fill_gaps(
-    documents: DataFrame, longest_gap_ms: int = MINUTE_MS, trailing_ms: int = MINUTE_MS
+    documents: DataFrame,
+    longest_gap_ms: int = MINUTE_MS,
+    trailing_ms: int = MINUTE_MS,
+    windows: Tumbling = FIVE_SECONDS,
 ) -> DataFrame:
     """The stream's m1 sums with short gaps filled by zeros, the last real sum, and a trailing
     total."""
-    gap, trail = (ms // FIVE_SECONDS.length_ms for ms in (longest_gap_ms, trailing_ms))
+    gap, trail = (max(ms // windows.length_ms, 1) for ms in (longest_gap_ms, trailing_ms))
     blocks = OverlappingBlocks(SENSOR, "slot", behind=max(gap, trail), ahead=gap)
-    stored = current_documents(documents, ["downstream"]).select(
-        *SENSOR, FIVE_SECONDS.slot("window_end").alias("slot"), F.col("m1_sum").alias("last_sm1")
+    stored = current_documents(documents, ["downstream"], windows).select(
+        *SENSOR, windows.slot("window_end").alias("slot"), F.col("m1_sum").alias("last_sm1")
     )
     to_next = F.lead("slot").over(blocks.window) - F.col("slot")
     filled = F.col("step") > 0
@@ -63,7 +66,7 @@ def fill_gaps(
     )
     return blocks.gather(dense).select(
         *SENSOR,
-        F.timestamp_millis(F.col("slot") * FIVE_SECONDS.length_ms).alias("window_end"),
+        F.timestamp_millis(F.col("slot") * windows.length_ms).alias("window_end"),
         "sm1",
         filled.alias("filled"),
         "last_sm1",
@@ -71,12 +74,13 @@ def fill_gaps(
     )
 
 
-def numbered_means(log: DataFrame) -> DataFrame:
+def numbered_means(log: DataFrame, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Each sensor's ``mean_m1`` per non-empty window, with its ``position`` in time order."""
-    return with_position(window_means(log, "m1"), HotKeys.find(log, SENSOR), ["wt"], "position")
+    means = window_means(log, "m1", windows)
+    return with_position(means, HotKeys.find(log, SENSOR), ["wt"], "position")
 
 
-def smooth(log: DataFrame, alpha: float = 0.2) -> DataFrame:
+def smooth(log: DataFrame, alpha: float = 0.2, windows: Tumbling = FIVE_SECONDS) -> DataFrame:
     """Exponentially smoothed window means: ``alpha`` times the mean plus the rest of the last.
 
     The recurrence unrolls into a sum with geometric weights, which is a running sum once each
@@ -88,7 +92,7 @@ def smooth(log: DataFrame, alpha: float = 0.2) -> DataFrame:
     size, position = math.ceil(math.log(_LEAST_SCALE, 1 - alpha)), F.col("position")
     place = {"block": F.floor(position / size), "offset": position % size + 1}
     weighted = F.when(position == 0, 1.0).otherwise(alpha) * F.col("mean_m1")
-    rows = materialize(numbered_means(log).withColumns({**place, "weighted": weighted}))
+    rows = materialize(numbered_means(log, windows).withColumns({**place, "weighted": weighted}))
 
     decay = F.pow(1 - alpha, "offset")
     term, block = F.col("weighted") / decay, Window.partitionBy(*SENSOR, "block").orderBy("offset")
