@@ -1,10 +1,12 @@
 """Quality rules: counts of repetition, and how far a text's make-up is from that of a language.
 
 A language's reference has two histograms: the usual shares of character classes, and the shares of
-its most common words, in bands of doubling rank. A document is compared with the reference nearest
-to it by Jensen-Shannon distance, so that a wrong or missing language tag does not condemn it.
+its most common words, in bands of doubling rank. A document is compared with its own language and
+with the major ones of the corpus. The nearest by Jensen-Shannon distance counts, so that a wrong or
+missing language tag does not condemn it.
 """
 
+import json
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,13 +19,15 @@ from pyspark.sql import functions as F
 
 from fleettally.llm.arrays import (
     as_struct,
+    bounded_runs,
     flat_code_points,
     mix,
     occurs_twice,
     offsets_of,
     owners_of,
+    sizes_of,
 )
-from fleettally.llm.frames import batch_function, sliced, staged, whole_text, with_fields
+from fleettally.llm.frames import SLICE_SIZE, sliced, staged, unused_name, whole_text, with_fields
 from fleettally.llm.words import Words, nonempty_parts, shingle_hashes, split_words
 from fleettally.sources.scratch import scratch_folder
 
@@ -78,14 +82,39 @@ class Reference:
     char_shares: np.ndarray
 
 
+@dataclass(frozen=True)
+class References:
+    """The ``major`` languages, which every task gets, and a table of the ``minor`` ones, if any.
+
+    That table has ``lang`` and ``summary``, and may be of any size.
+    """
+
+    major: Sequence[Reference] = ()
+    minor: DataFrame | None = None
+
+    def is_major(self) -> Column:
+        """Whether a document is tagged with a major language."""
+        tags = [reference.lang for reference in self.major]
+        return F.when(_lang().isNull(), None in tags).otherwise(_lang().isin(tags).eqNullSafe(True))
+
+    def with_own(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add each document's minor summary, or null. Documents of major languages do not move."""
+        unjoined, tag = docs.withColumn(name, F.lit(None).cast("string")), unused_name()
+        if self.minor is None:
+            return unjoined
+        others = docs.where(~self.is_major())
+        joined = others.join(self.minor.toDF(tag, name), _lang().eqNullSafe(F.col(tag)), "left")
+        return unjoined.where(self.is_major()).union(joined.drop(tag))
+
+
 def fit_references(
-    docs: DataFrame, rules: Rules = Rules(), min_words: int = 1000, max_languages: int = 256
-) -> list[Reference]:
+    docs: DataFrame, rules: Rules = Rules(), min_words: int = 1000, major_languages: int = 256
+) -> References:
     """References from all documents that pass the base rules, one for each ``lang``, null included.
 
-    Class shares are medians over documents, which a minority of junk does not move. Only the
-    ``max_languages`` largest languages of ``min_words`` or more get a reference, which bounds what
-    is sent to tasks. Documents of the others are still judged, but not by their common words.
+    Class shares are medians over documents, which a minority of junk does not move. A language of
+    fewer than ``min_words`` gets none: its documents are judged, but not by their common words.
+    Only the ``major_languages`` largest are collected; the others stay in the shared folder.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +132,15 @@ def fit_references(
     )
     with scratch_folder(docs.sparkSession, "language-counts") as work:
         summaries = _summaries(staged(tallies, work)).where(F.col("total") >= min_words)
-        largest = summaries.orderBy(F.desc("total"), "language").limit(max_languages).collect()
-    return [_reference(*summary) for summary in largest]
+        summaries = staged(summaries, scratch_folder(docs.sparkSession, "languages"))
+    largest = summaries.orderBy(F.desc("total"), "lang").take(major_languages + 1)
+    references = References(tuple(_reference(row.summary) for row in largest[:major_languages]))
+    if len(largest) <= major_languages:
+        return references
+    return References(references.major, summaries.where(~references.is_major()).drop("total"))
 
 
-def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()) -> DataFrame:
+def assess(docs: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """Add each document's counts, distances and verdict.
 
     Words are separated by ASCII white space, and a null text has none. ``word_chars`` counts their
@@ -117,16 +150,17 @@ def assess(docs: DataFrame, references: Sequence[Reference], rules: Rules = Rule
     Distances are null for texts too short to compare, and when there is no reference. A null
     ``lang`` is taken for one of the languages that have a reference.
     """
-    measured = with_fields(docs, _measures(references, rules))
+    own = unused_name()
+    measured = with_fields(references.with_own(docs, own), _measures(references.major, own, rules))
     judged = F.struct("n_words", "base_failed", "char_distance", "word_distance")
-    return measured.withColumn("kept", _verdict(judged, references, rules))
+    return measured.withColumn("kept", _verdict(judged, references, own, rules)).drop(own)
 
 
-def keep_good(
-    docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules()
-) -> DataFrame:
+def keep_good(docs: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``assess`` keeps, unchanged."""
-    return docs.where(_verdict(_measures(references, rules), references, rules))
+    own = unused_name()
+    kept = _verdict(_measures(references.major, own, rules), references, own, rules)
+    return references.with_own(docs, own).where(kept).drop(own)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -140,22 +174,38 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _verdict(measures: Column, references: Sequence[Reference], rules: Rules) -> Column:
-    lang = F.col("lang").cast("string")
-    has_reference = lang.isNull() | lang.isin([reference.lang for reference in references])
+def _lang() -> Column:
+    return F.col("lang").cast("string")
+
+
+def _verdict(measures: Column, references: References, own: str, rules: Rules) -> Column:
+    has_reference = _lang().isNull() | references.is_major() | F.col(own).isNotNull()
     return rules.keeps(measures, F.length("text"), has_reference)
 
 
-def _measures(references: Sequence[Reference], rules: Rules) -> Column:
-    return batch_function(lambda texts: _measure(texts, references, rules), _MEASURES)(whole_text())
+def _measures(major: Sequence[Reference], own: str, rules: Rules) -> Column:
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, summaries in batches:
+            for run in bounded_runs(sizes_of(texts), SLICE_SIZE):
+                yield _measure(texts[run], major, summaries[run], rules)
 
+    return F.arrow_udf(apply, _MEASURES)(whole_text(), own)
 
-def _measure(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.Array:
+
+def _measure(texts: pa.Array, major: Sequence[Reference], own: pa.Array, rules: Rules) -> pa.Array:
     words, classes = split_words(texts), _class_counts(texts)
     n_words, n_chars, n_repeats = np.diff(words.offsets), classes.sum(axis=1), _repeat_words(words)
     base_failed = rules.fails_base(n_words, n_repeats)
 
-    langs, (by_chars, by_words) = _nearest(words, classes, references)
+    langs, distances = _nearest(words, classes, major)
+    for summary in own.drop_null().unique():
+        rows = np.flatnonzero(pc.equal(own, summary).fill_null(False))
+        reference = _reference(summary.as_py())
+        to_own = _nearest(split_words(texts.take(rows)), classes[rows], [reference])[1]
+        nearer = ~((distances[:, rows] ** 2).sum(axis=0) <= (to_own**2).sum(axis=0))
+        langs[rows[nearer]], distances[:, rows[nearer]] = reference.lang, to_own[:, nearer]
+
+    by_chars, by_words = distances
     by_chars[n_chars < rules.min_compared_chars] = np.nan
     by_words[n_words < rules.min_compared_words] = np.nan
     return as_struct(
@@ -165,7 +215,7 @@ def _measure(texts: pa.Array, references: Sequence[Reference], rules: Rules) ->
         n_dup_lines=_duplicate_lines(texts),
         n_repeat_words=n_repeats,
         base_failed=base_failed,
-        reference_lang=pc.if_else(n_words > 0, langs, None),
+        reference_lang=pa.array(langs, pa.string(), mask=n_words == 0),
         char_distance=pa.array(by_chars, from_pandas=True),
         word_distance=pa.array(by_words, from_pandas=True),
     )
@@ -173,11 +223,11 @@ def _measure(texts: pa.Array, references: Sequence[Reference], rules: Rules) ->
 
 def _nearest(
     words: Words, classes: np.ndarray, references: Sequence[Reference]
-) -> tuple[pa.Array, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's nearest language, and its distances from it by characters and by words."""
     count = len(classes)
     if not references:
-        return pa.nulls(count, pa.string()), np.full((2, count), np.nan)
+        return np.full(count, None), np.full((2, count), np.nan)
     lowered, cells = pc.utf8_lower(words.vocabulary), owners_of(words.offsets) * (WORD_BANDS + 1)
     distances = np.empty((len(references), 2, count))
     for number, reference in enumerate(references):
@@ -187,8 +237,8 @@ def _nearest(
         distances[number, 0] = jensen_shannon(classes, reference.char_shares)
         distances[number, 1] = jensen_shannon(counts, reference.word_shares)
     nearest = (distances**2).sum(axis=1).argmin(axis=0)
-    langs = pa.array([reference.lang for reference in references], pa.string())
-    return langs.take(nearest), distances[nearest, :, np.arange(count)].T.copy()
+    langs = np.array([reference.lang for reference in references], object)
+    return langs[nearest], distances[nearest, :, np.arange(count)].T.copy()
 
 
 def _band(ranks: np.ndarray) -> np.ndarray:
@@ -252,7 +302,7 @@ def _tally(texts: pa.Array, rules: Rules) -> pa.Table:
 
 
 def _summaries(tallies: DataFrame) -> DataFrame:
-    """Per language: its number of words, its common words with their counts, its median shares."""
+    """Each ``lang``, its ``total`` of words, and a JSON ``summary`` of its words and classes."""
     tallies = tallies.withColumn("language", F.struct("lang"))
     words, by_count = tallies.where("word IS NOT NULL"), Window.orderBy(F.desc("n"), "word")
     common = (
@@ -266,18 +316,25 @@ def _summaries(tallies: DataFrame) -> DataFrame:
         .groupBy("language", "char_class")
         .agg(F.percentile("share", 0.5, F.col("n")).alias("median"))
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("char_class", "median")))["median"])
+        .agg(F.sort_array(F.collect_list(F.struct("char_class", "median"))).alias("classes"))
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     totals = totals.select(F.struct("lang").alias("language"), "total")
-    return totals.join(common, "language").join(medians, "language")
+    return (
+        totals.join(common, "language")
+        .join(medians, "language")
+        .select("language.lang", "total", "common.word", "common.n", "classes.median")
+        .select("lang", "total", F.to_json(F.struct("*")).alias("summary"))
+    )
 
 
-def _reference(language: tuple, total: int, common: list, medians: list[float]) -> Reference:
-    bands = np.bincount(_band(np.arange(len(common))), [row.n for row in common], WORD_BANDS)
+def _reference(summary: str) -> Reference:
+    fields = json.loads(summary)
+    total, counts, medians = fields["total"], fields["n"], fields["median"]
+    bands = np.bincount(_band(np.arange(len(counts))), counts, WORD_BANDS)
     return Reference(
-        lang=language[0],
-        common_words=[row.word for row in common],
+        lang=fields.get("lang"),
+        common_words=fields["word"],
         word_shares=np.append(bands, total - bands.sum()) / total,
         char_shares=np.array(medians) / max(sum(medians), 1),
     )

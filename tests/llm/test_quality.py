@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fleettally.llm.quality import assess, fit_references, jensen_shannon, keep_good
+from fleettally.llm.quality import References, assess, fit_references, jensen_shannon, keep_good
 from tests.llm import brute_force
 from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows
@@ -37,7 +37,7 @@ def test_counts_follow_their_definitions(spark, references):
 
 
 def test_references_come_from_each_language_and_ignore_junk(references):
-    by_lang = {reference.lang: reference for reference in references}
+    by_lang = {reference.lang: reference for reference in references.major}
     assert {lang: own.common_words[0] for lang, own in by_lang.items()} == {"en": "the", "fr": "de"}
     assert set(COMMON_WORDS["fr"][:10]) <= set(by_lang["fr"].common_words)
     assert by_lang["en"].char_shares[0] > 0.75
@@ -60,6 +60,24 @@ def test_a_language_without_a_reference_is_not_judged_by_the_words_of_others(spa
     assert rows(keep_good(docs, references), "doc_id") == [(0,)]
 
 
+@pytest.mark.parametrize("major_languages", [0, 1, 3])
+def test_every_language_is_judged_by_its_words_however_few_are_major(spark, major_languages):
+    dice, langs = random.Random(30), ["en", "en", "fr", None] * 8
+
+    def text_in(lang):
+        return prose(dice, 300, lang) if lang else prose(dice, 300).replace(" ", "u ")
+
+    texts = [text_in(lang) for lang in langs]
+    texts[:4] = [JUNK["keywords"](text.split()) for text in texts[:4]]
+    docs = with_clashing_columns(documents(spark, [*texts, None], lang=[*langs, "fr"]))
+    references = fit_references(docs, major_languages=major_languages)
+    assert len(references.major) == major_languages
+
+    clean, kept = list(enumerate(langs))[4:], keep_good(docs, references)
+    assert rows(assess(docs, references).where("kept"), "doc_id", "reference_lang") == clean
+    assert kept.columns == docs.columns and rows(kept, "doc_id", "lang") == clean
+
+
 def test_each_text_is_measured_once(spark, references, capsys):
     docs = documents(spark, ["some text"])
     for result in (keep_good(docs, references), assess(docs, references)):
@@ -68,9 +86,9 @@ def test_each_text_is_measured_once(spark, references, capsys):
 
 
 def test_short_texts_and_missing_references_leave_only_the_base_rules(spark, references):
-    assert fit_references(documents(spark, [])) == []
+    assert fit_references(documents(spark, [])) == References()
     docs = documents(spark, ["1 2 3 4 5 6 7 8 9 0", None])
-    for known in (references, []):
+    for known in (references, References()):
         verdicts = rows(assess(docs, known), "doc_id", "kept", "char_distance", "word_distance")
         assert verdicts == [(0, True, None, None), (1, False, None, None)]
 
