@@ -43,6 +43,7 @@ WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55, 83, 125, 187, LONGEST_WINDOW)
 _SLICE_BYTES = 1 << 18
 # How much text meets a block before the next is indexed.
 _HELD_BYTES = 1 << 25
+_WINDOWS_AT_ONCE = 1 << 17
 _STRETCHES_PER_WINDOW = 8
 _LEAST_ITEM_WORDS = 40
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start_word": pa.int64()})
@@ -253,11 +254,16 @@ class _Matcher:
         return best
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text number, item number, and the word at which that item would start."""
-        counts = _pair_counts(hashes)
-        for size, index, numbers, places in self._indexes:
-            windows, found = index.search(counts.fingerprints(size))
-            rows = offsets.searchsorted(windows, side="right") - 1
-            inside = windows + size < offsets[rows + 1]
-            candidates = np.column_stack([rows, numbers[found], windows - places[found]])
-            yield from map(tuple, candidates[inside].tolist())
+        """Text number, item number, and the word at which that item would start.
+
+        Bit counts take many times the memory of their text, so a long one is gone through in parts.
+        """
+        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
+            counts = _pair_counts(hashes[first : first + _WINDOWS_AT_ONCE + LONGEST_WINDOW])
+            for size, index, numbers, places in self._indexes:
+                windows, found = index.search(counts.fingerprints(size)[:_WINDOWS_AT_ONCE])
+                windows += first
+                rows = offsets.searchsorted(windows, side="right") - 1
+                inside = windows + size < offsets[rows + 1]
+                candidates = np.column_stack([rows, numbers[found], windows - places[found]])
+                yield from map(tuple, candidates[inside].tolist())

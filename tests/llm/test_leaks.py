@@ -77,6 +77,17 @@ def test_all_blocks_meet_all_texts_in_one_reading(spark, monkeypatch):
     assert rows(kept, "doc_id") == [(len(items),)]
 
 
+def test_items_are_found_across_the_parts_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "_WINDOWS_AT_ONCE", 7)
+    dice, starts = random.Random(31), range(15)
+    # Each item has just one window, of the least size and of the greatest.
+    items = ["alpha beta", prose(dice, LONGEST_WINDOW + 1)]
+    texts = [f"{prose(dice, start)} {item}" for item in items for start in starts]
+    flagged = flag_leaks(documents(spark, texts), benchmark_of(spark, items), Matching(2, 1, 0))
+    wanted = [[(number, 1.0, start)] for number in range(len(items)) for start in starts]
+    assert leaks_by_document(flagged) == dict(enumerate(wanted))
+
+
 def test_cut_copies_are_always_found_and_edited_ones_mostly(spark):
     dice = random.Random(21)
     items = [prose(dice, dice.randrange(30, 90)).split() for _ in range(200)]
