@@ -1,10 +1,12 @@
 """SentencePiece encoding and decoding of whole texts, for unigram and byte-pair models.
 
 The ``sentencepiece`` library only reads the model and normalises text. Each batch is cut into
-words, and its distinct words are segmented together by ``viterbi``.
+words, and its distinct words are segmented together by ``viterbi``. A model's user-defined symbols
+are cut out whole before that, the leftmost and then the longest first.
 """
 
 import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -47,6 +49,7 @@ class PieceModel:
     surfaces: pa.Array
     unknown: int
     byte_ids: np.ndarray | None
+    symbols: Mapping[str, int]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
@@ -55,6 +58,9 @@ class PieceModel:
         cuts = np.ones(len(points) + 1, bool)
         cuts[1:-1] = ~self.lattice.may_join(points)
         cuts[offsets] = True
+        for start, end in self._symbol_spans(normalized, offsets):
+            cuts[start:end] = False
+            cuts[[start, end]] = True
         cuts = np.flatnonzero(cuts)
 
         words = as_binary(points, cuts).dictionary_encode()
@@ -79,8 +85,23 @@ class PieceModel:
     def _normalizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
 
+    def _symbol_spans(self, texts: list[str], offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        if not self.symbols:
+            return
+        pattern = re.compile("|".join(map(re.escape, sorted(self.symbols, key=len, reverse=True))))
+        for text, offset in zip(texts, offsets.tolist()):
+            for match in pattern.finditer(text):
+                yield offset + match.start(), offset + match.end()
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """From words as packed code points to their packed ids."""
+        spelled = pa.array([symbol.encode("utf-32-le") for symbol in self.symbols], pa.binary())
+        ids = pa.array([np.int32(own).tobytes() for own in self.symbols.values()], pa.binary())
+        encoded = ids.take(pc.index_in(words, spelled))
+        ordinary = encoded.is_null()
+        return pc.replace_with_mask(encoded, ordinary, self._segment(words.filter(ordinary)))
+
+    def _segment(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         points, offsets = data.view(np.uint32), offsets // 4
         ends = self.lattice.segment(points, offsets)
@@ -113,8 +134,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
     def of_type(wanted: int) -> dict[str, int]:
         return {p.piece: number for number, p in enumerate(model.pieces) if p.type == wanted}
 
-    if of_type(_Type.USER_DEFINED) or of_type(_Type.UNUSED):
-        raise ValueError("user-defined and unused pieces are not supported")
+    if of_type(_Type.UNUSED):
+        raise ValueError("pieces that are marked as unused are not supported")
     scores, raw = np.array([piece.score for piece in model.pieces], np.float32), of_type(_Type.BYTE)
     dummy = SPACE if rules.add_dummy_prefix or rules.remove_extra_whitespaces else ""
     unknown = model.trainer_spec.unk_surface
@@ -124,6 +145,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
         surfaces=pa.array(_surface(p, unknown, lead) for lead in ("", dummy) for p in model.pieces),
         unknown=min(of_type(_Type.UNKNOWN).values()),
         byte_ids=np.array([raw[f"<0x{byte:02X}>"] for byte in range(256)]) if raw else None,
+        symbols=of_type(_Type.USER_DEFINED),
     )
 
 
@@ -162,7 +184,7 @@ def decode_pieces(
 def _surface(piece: ModelProto.SentencePiece, unknown: str, dropped_prefix: str) -> bytes:
     if piece.type == _Type.BYTE:
         return bytes.fromhex(piece.piece[3:5])
-    if piece.type == _Type.NORMAL:
+    if piece.type in (_Type.NORMAL, _Type.USER_DEFINED):
         return piece.piece.removeprefix(dropped_prefix).replace(SPACE, " ").encode()
     return unknown.encode() if piece.type == _Type.UNKNOWN else b""
 

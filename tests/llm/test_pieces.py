@@ -69,6 +69,23 @@ def test_a_unigram_model_takes_the_best_scoring_path(model, tmp_path):
     assert encoded.to_pylist() == library.encode(texts)
 
 
+def test_user_defined_symbols_stay_whole_as_in_the_library(model, tmp_path):
+    """The model is made up: the same pieces, and symbols that overlap and contain each other."""
+    dice, extended = random.Random(32), ModelProto.FromString(model.content)
+    symbols = ["<turn>", "<turn>.<end>", "d>.<t", "\n\n", "\n\n\n", "▁<mask>", "🜁"]
+    for symbol in symbols:
+        extended.pieces.add(piece=symbol, type="USER_DEFINED")
+    (tmp_path / "extended.model").write_bytes(extended.SerializeToString())
+
+    parts = [*symbols, "<end>", "<mask>", ".", "\n", " ", "the", "re", "<", "é"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(3000)]
+    library = SentencePieceProcessor(model_file=str(tmp_path / "extended.model"))
+    own = load_piece_model(tmp_path / "extended.model")
+    encoded = own.encode(pa.array(texts))
+    assert encoded.to_pylist() == library.encode(texts)
+    assert own.decode(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
+
+
 def test_documents_are_encoded_whole_and_decode_again(spark, model, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(11), 400_000), "ab" * 200_000]
     docs = with_clashing_columns(documents(spark, texts))
