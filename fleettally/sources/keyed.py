@@ -37,9 +37,14 @@ class KeyedTable:
         self.changes.append(self._resolve(rows), batch)
 
     def upsert_from_stream(self, rows: DataFrame, batch: Batch) -> None:
-        """``upsert`` for the table's only writer, which also keeps the number of files bounded."""
+        """``upsert`` for the table's only writer, which also keeps the number of files bounded.
+
+        Empty batches never get here, so a compaction that was due in one falls to the next.
+        """
         self.upsert(rows, batch)
-        if (batch.number + 1) % COMPACT_EVERY == 0:
+        own = [other.number for other in self.changes.batches() if other.writer == batch.writer]
+        previous = max((number for number in own if number < batch.number), default=batch.number)
+        if (batch.number + 1) // COMPACT_EVERY > (previous + 1) // COMPACT_EVERY:
             self.compact()
             self.changes.forget_empty_batches()
 

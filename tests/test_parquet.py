@@ -135,3 +135,14 @@ def test_a_keyed_table_resolves_on_reading_and_compacts_itself(spark, location,
         table.upsert_from_stream(some((1, "a"), (1, "a")), Batch("stream", number))
         assert rows(table.read()) == [("a", 2 * (number + 1))]
         assert spark.read.parquet(location).count() == stored_rows
+
+
+def test_a_keyed_table_is_compacted_although_some_batches_are_empty(
+    spark, location, some, monkeypatch
+):
+    """In scheduled runs every second batch only moves the watermark, and is never stored."""
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 4)
+    table = keyed.KeyedTable(spark, location, SCHEMA, lambda own: own.distinct())
+    for number, stored_rows in [(0, 1), (2, 2), (4, 1), (4, 1), (6, 2), (20, 1)]:
+        table.upsert_from_stream(some((1, "a")), Batch("stream", number))
+        assert spark.read.parquet(location).count() == stored_rows
