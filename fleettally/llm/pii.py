@@ -9,7 +9,7 @@ import re
 import string
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
@@ -107,13 +107,15 @@ def detect(texts: pa.Array, tagger: Tagger) -> dict[int, tuple[list[Span], list[
     """For the texts that have any, the spans of the patterns and those that the tagger adds.
 
     Every span needs an at mark or several digits. Texts and windows without them are passed over,
-    which changes no result.
+    which changes no result. The tagger sees a pattern span as a plain word, or it would take the
+    span and a value right beside it for one.
     """
     rows = np.flatnonzero(pc.match_substring_regex(texts, f"[0-9]|{AT_MARK}").fill_null(False))
     marked = dict(zip(rows.tolist(), texts.take(rows).to_pylist()))
-    evidence, found = _evidence(marked, tagger), {}
-    for row, text in marked.items():
-        certain = pattern_spans(text)
+    by_pattern = {row: pattern_spans(text) for row, text in marked.items()}
+    unsettled = {row: _covered(text, by_pattern[row]) for row, text in marked.items()}
+    evidence, found = _evidence(unsettled, tagger), {}
+    for row, certain in by_pattern.items():
         added = reconcile(evidence[row], certain)
         if certain or added:
             found[row] = (certain, added)
@@ -154,13 +156,20 @@ def _evidence(texts: Mapping[int, str], tagger: Tagger) -> dict[int, Counter]:
             text = texts[row]
             cut_left = offset > 0 and start < MARGIN
             cut_right = offset + WINDOW < len(text) and end > WINDOW - MARGIN
-            span = Span(offset + start, kind, min(offset + end, len(text)))
+            span = _stripped(Span(offset + start, kind, offset + end), text)
             whole = not (cut_left or cut_right)
             if whole and confidence >= MIN_CONFIDENCE and _is_plausible(span, text):
                 evidence[row][span] += confidence * (span.end - span.start)
     return evidence
 
 
+def _stripped(span: Span, text: str) -> Span:
+    """A span without the white space at its ends, or what lies beyond the text."""
+    value = text[span.start : span.end]
+    start = span.start + len(value) - len(value.lstrip())
+    return Span(start, span.kind, start + len(value.strip()))
+
+
 def _window_starts(length: int) -> range:
     return range(0, max(length - STRIDE, 1), STRIDE)
 
@@ -201,8 +210,16 @@ def _without_overlaps(spans: Sequence[Span]) -> list[Span]:
 
 
 def _masked(text: str, spans: Sequence[Span]) -> str:
+    return _replaced(text, spans, lambda span: f"[{KINDS[span.kind].upper()}]")
+
+
+def _covered(text: str, spans: Sequence[Span]) -> str:
+    return _replaced(text, spans, lambda span: "x" * (span.end - span.start))
+
+
+def _replaced(text: str, spans: Sequence[Span], stand_in: Callable[[Span], str]) -> str:
     parts, position = [], 0
     for span in _without_overlaps(spans):
-        parts += [text[position : span.start], f"[{KINDS[span.kind].upper()}]"]
+        parts += [text[position : span.start], stand_in(span)]
         position = span.end
     return "".join(parts) + text[position:]

@@ -1,7 +1,7 @@
 """Personal data: patterns, the tagger and masking. Every address and number here is made up."""
 
 import random
-from itertools import islice, product
+from itertools import islice, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,21 @@ def test_a_span_is_found_once_wherever_the_windows_cut(tagger):
     assert values == [[value]] * len(texts)
 
 
+def test_values_that_stand_side_by_side_are_both_masked(spark, tagger):
+    """The patterns run on from one number into the next, and the longer match fails its check."""
+    values = {
+        "[EMAIL]": "ann.07@example.com",
+        "[IP]": "192.0.2.14",
+        "[CARD]": "4111111111111111",
+        "[PHONE]": "+1 (555) 555-0142",
+    }
+    filler, pairs = prose(random.Random(33), 20), list(permutations(values, 2))
+    texts = [f"{filler} {values[first]} {values[second]} {filler}" for first, second in pairs]
+    wanted = [f"{filler} {first} {second} {filler}" for first, second in pairs]
+    masked = pii.mask_personal_data(documents(spark, texts), tagger)
+    assert rows(masked, "doc_id", "text") == list(enumerate(wanted))
+
+
 def test_reconciling_keeps_fixed_spans_and_the_best_supported_others():
     left, wide, right, clash = Span(0, 0, 5), Span(3, 0, 9), Span(5, 0, 10), Span(10, 0, 13)
     evidence = {left: 2.0, wide: 3.0, right: 2.0, clash: 9.0}
