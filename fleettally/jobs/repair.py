@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.labels import parse_label
-from fleettally.functions.times import FIVE_SECONDS, Tumbling
+from fleettally.functions.times import FIVE_SECONDS, Tumbling, utc_date
 from fleettally.jobs.backfill import REJECTED_ARRIVAL, message_table
 from fleettally.jobs.report import write_report
 from fleettally.operators.documents import current_documents, to_documents, union_shapes
@@ -38,10 +38,12 @@ def correct_late_arrivals(
     """
     stored = Collection.for_upkeep(spark, collection)
     missed = valid_messages(load(spark, quarantine, ARRIVAL)).where(~tolerance.is_early())
-    affected = missed.withColumn("wt", windows.end("dt"))
+    affected = _written_windows(missed.withColumn("wt", windows.end("dt")))
+    archive = load_for_parsing(spark, arrivals, ARRIVAL)
+    recent = archive.where(_may_count_in(affected, tolerance, windows))
     changed = materialize(
-        sums_with_stragglers(_messages_of(affected, arrivals, windows), tolerance, windows)
-        .join(_stream_sums(stored, "old", windows), _KEY, "left")
+        sums_with_stragglers(_messages_of(affected, recent, windows), tolerance, windows)
+        .join(_stream_sums(_documents_of(affected, stored, windows), "old", windows), _KEY, "left")
         .where(F.col("nbevents") > F.coalesce("old_nbevents", F.lit(0)))
     )
     entries = changed.select(
@@ -73,10 +75,11 @@ def reprocess_exceptions(
     expected = current_documents(stored.read(), ["devicetime"], windows).select(
         F.col("window_end").alias("wt"), "di", "c", F.col("m1_sum").alias("expected_m1")
     )
-    before = expected.join(_stream_sums(stored, "old", windows), _KEY, "left")
+    before = expected.join(_stream_sums(stored.read(), "old", windows), _KEY, "left")
     exceptions = materialize(before.where("NOT expected_m1 <=> old_sm1").drop("old_sm2"))
 
-    recomputed = roll_up(_messages_of(exceptions, arrivals, windows), windows)
+    affected, archive = _written_windows(exceptions), load_for_parsing(spark, arrivals, ARRIVAL)
+    recomputed = roll_up(_messages_of(affected, archive, windows), windows)
     unchanged = F.expr("sm1 <=> old_sm1 AND nbevents <=> old_nbevents AND old_versions <=> 1")
     changed = recomputed.join(exceptions, _KEY).where(~unchanged)
     _replace_stream_documents(stored, materialize(changed), windows)
@@ -88,7 +91,8 @@ def reprocess_exceptions(
         .when(F.col("new_nbevents") == F.col("old_nbevents"), "unchanged")
         .otherwise("still_differs")
     )
-    after = exceptions.join(_stream_sums(stored, "new", windows), _KEY, "left")
+    replaced = _stream_sums(_documents_of(affected, stored, windows), "new", windows)
+    after = exceptions.join(replaced, _KEY, "left")
     outcomes = after.withColumn("outcome", outcome).drop("old_versions", "new_versions")
     return save(outcomes, f"{output}/reprocessed")
 
@@ -108,16 +112,44 @@ def replay_quarantine(spark: SparkSession, quarantine: str, messages: str) -> Da
     return outcomes
 
 
-def _messages_of(affected: DataFrame, arrivals: str, windows: Tumbling) -> DataFrame:
-    """The archived messages of some windows.
+def _written_windows(rows: DataFrame) -> DataFrame:
+    """The distinct windows of some rows, as a written table.
 
-    The windows are written first. Spark then knows their size, and need not shuffle the archive
-    if they are few.
+    Spark then knows their size, and need not shuffle the archive or the collection if they are few.
     """
-    spark = affected.sparkSession
-    keys = save(affected.select(_KEY).distinct(), scratch_folder(spark, "repair") / "windows")
-    messages = valid_messages(load_for_parsing(spark, arrivals, ARRIVAL))
-    return messages.withColumn("wt", windows.end("dt")).join(keys, _KEY, "semi")
+    location = scratch_folder(rows.sparkSession, "repair") / "windows"
+    return save(rows.select(_KEY).distinct(), location)
+
+
+def _may_count_in(affected: DataFrame, tolerance: Tolerance, windows: Tumbling) -> Column:
+    """False for arrivals that are too early for all these windows, which a scan can then skip."""
+    first_end_ms = affected.agg(F.min(F.unix_millis("wt"))).first()[0]
+    if first_end_ms is None or tolerance.early_ms is None:
+        return F.lit(first_end_ms is not None)
+    earliest_ms = first_end_ms - windows.length_ms - tolerance.early_ms
+    return F.col("enqueued_at") >= F.timestamp_millis(F.lit(earliest_ms))
+
+
+def _messages_of(affected: DataFrame, archive: DataFrame, windows: Tumbling) -> DataFrame:
+    """The archived messages of some windows."""
+    return valid_messages(archive).withColumn("wt", windows.end("dt")).join(affected, _KEY, "semi")
+
+
+def _documents_of(affected: DataFrame, stored: Collection, windows: Tumbling) -> DataFrame:
+    """The stream's documents for some windows, read from their dates alone."""
+    dates = [date for (date,) in affected.select(utc_date("wt")).distinct().collect()]
+    return _by_window(stored.read_dates(dates), affected, windows, "semi")
+
+
+def _by_window(documents: DataFrame, affected: DataFrame, windows: Tumbling, how: str) -> DataFrame:
+    """The documents that the stream wrote for some windows (``semi``), or all others (``anti``)."""
+    same_window = [
+        parse_label("wt", windows) == F.col("end"),
+        F.col("di") == F.col("device"),
+        F.col("c") == F.col("category"),
+        _is_from_stream(),
+    ]
+    return documents.join(affected.select(_KEY).toDF("end", "device", "category"), same_window, how)
 
 
 def _is_from_stream() -> Column:
@@ -126,12 +158,11 @@ def _is_from_stream() -> Column:
     return by_senders.isNull() & F.coalesce("sm1", "nbevents").isNotNull()
 
 
-def _stream_sums(stored: Collection, prefix: str, windows: Tumbling) -> DataFrame:
+def _stream_sums(documents: DataFrame, prefix: str, windows: Tumbling) -> DataFrame:
     """Per window, the sums of the stream's latest document, and its number of ``versions``."""
     latest = F.max(F.struct("stored_at", "doc_id", *_SUMS))
     return (
-        stored.read()
-        .where(_is_from_stream())
+        documents.where(_is_from_stream())
         .groupBy(parse_label("wt", windows).alias("wt"), "di", "c")
         .agg(
             *(latest[name].alias(f"{prefix}_{name}") for name in _SUMS),
@@ -143,15 +174,8 @@ def _stream_sums(stored: Collection, prefix: str, windows: Tumbling) -> DataFram
 def _replace_stream_documents(stored: Collection, sums: DataFrame, windows: Tumbling) -> None:
     """Make each of these sums the only document that the stream has for its window."""
     new = to_documents(sums, "downstream")
-    keys = sums.select(_KEY).toDF("end", "device", "category")
-    same_window = [
-        parse_label("wt", windows) == F.col("end"),
-        F.col("di") == F.col("device"),
-        F.col("c") == F.col("category"),
-        _is_from_stream(),
-    ]
 
     def change(held: DataFrame) -> DataFrame:
-        return union_shapes(held.join(keys, same_window, "anti"), as_stored(new))
+        return union_shapes(_by_window(held, sums, windows, "anti"), as_stored(new))
 
-    stored.rewrite(places(new).union(places(stored.read().join(keys, same_window, "semi"))), change)
+    stored.rewrite(places(new).union(places(_documents_of(sums, stored, windows))), change)

@@ -1,6 +1,7 @@
 """The document collection in which senders and the stream store their window sums."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class Collection:
         """Every document as it is now; fields that its shape lacks are null."""
         return self._folder.read().drop(*_PLACE)
 
+    def read_dates(self, dates: list[date]) -> DataFrame:
+        """The documents that are stored under some dates. No other file is opened."""
+        return self._folder.read().where(F.col("window_date").isin(dates)).drop(*_PLACE)
+
     def append(self, documents: DataFrame, batch: Batch | None = None) -> None:
         """Insert documents of any shape, replacing none."""
         self._folder.append(as_stored(documents), batch)

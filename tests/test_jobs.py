@@ -109,6 +109,23 @@ def test_corrections_repair_the_streams_own_collection_once(spark, odd_data, giv
     assert rows(stored.read().where("nbevents IS NULL")) == of_senders
 
 
+def test_corrections_open_only_their_dates_and_count_the_earliest_arrival(spark, tmp_path, place):
+    stored = Collection(spark, place("collection"))
+    held = [document(f"d{end}", "downstream", end, 1, nbevents=1) for end in (5, -5)]
+    stored.append(frame(spark, DOCUMENT, held))
+    (of_the_day_before,) = tmp_path.rglob("window_date=2025-03-08/*.parquet")
+    of_the_day_before.write_bytes(b"damaged on purpose, so that reading it fails")
+
+    earliest = arrival(0, transmission("a-0", 0, -600_000))
+    late = arrival(1, transmission("a-1", 1, 900_000))
+    frame(spark, ARRIVAL, [earliest, late]).write.parquet(place("archive"))
+    frame(spark, ARRIVAL, [late]).write.parquet(place("quarantine"))
+    listed = repair.correct_late_arrivals(
+        spark, place("archive"), stored.location, place("quarantine"), place("list")
+    )
+    assert rows(listed, "action", "old_nbevents", "new_nbevents") == [("update", 1, 2)]
+
+
 def test_reprocessing_leaves_only_the_exceptions_it_cannot_resolve(spark, tmp_path, place):
     log = [transmission("a-0", 0), transmission("a-1", 1, 900_000), transmission("lost-0", 0)]
     arrivals = [arrival(number, sent) for number, sent in enumerate(log[:2])]
