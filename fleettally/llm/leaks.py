@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents, so that a model is not trained on its tests.
 
-Windows of about each item's size slide over every document, word by word. A window whose SimHash
-of word pairs is near that of a stretch of an item is a candidate, and the item's shingles then
-decide. The search reads the documents once and never shuffles them. The items lie in the shared
-folder in blocks of bounded size, and each task holds its texts against one block after the other.
+A window cannot hold enough of an item's weight without one of the item's heaviest shingles, its
+anchors. Every shingle of every document is looked up among the anchors, and all windows around a
+hit are weighed, so no copy is missed. The search reads the documents once and never shuffles them.
+The items lie in the shared folder in blocks of bounded size, and each task holds its texts against
+one block after the other.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -20,7 +20,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.llm.arrays import as_binary, as_lists, as_struct, flat_bytes, mix
+from fleettally.llm.arrays import (
+    as_binary,
+    as_lists,
+    as_struct,
+    bounded_runs,
+    flat_bytes,
+    ranges,
+    run_starts,
+)
 from fleettally.llm.files import open_file
 from fleettally.llm.frames import (
     batch_function,
@@ -31,20 +39,17 @@ from fleettally.llm.frames import (
     unused_name,
     whole_text,
 )
-from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
 from fleettally.llm.words import Words, shingle_hashes, split_words
 from fleettally.partitioning.hot_keys import HotKeys
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 
-# In word pairs. Items share these sizes, so the number of passes does not grow with the benchmark.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55, 83, 125, 187, LONGEST_WINDOW)
-
 _SLICE_BYTES = 1 << 18
 # How much text meets a block before the next is indexed.
 _HELD_BYTES = 1 << 25
 _WINDOWS_AT_ONCE = 1 << 17
-_STRETCHES_PER_WINDOW = 8
+_FILTER_MASK = (1 << 22) - 1
+_ROUNDING = 1e-12
 _LEAST_ITEM_WORDS = 40
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start_word": pa.int64()})
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -56,8 +61,9 @@ class Matching:
 
     Words are runs of letters and digits, in any case. The similarity is the weight of the item's
     distinct shingles that the window holds, as a share of all. A shingle found in n items weighs
-    1 / n, so a prompt that many items share proves little. Every window within ``radius`` bits is
-    examined, which always includes copies that are whole or only cut short.
+    1 / n, so a prompt that many items share proves little. A window is as long as the item plus
+    its ``slack`` at both ends, and every one that reaches ``min_similarity`` counts. The search is
+    exact, so ``radius`` has no effect; it remains for callers that pass it.
     """
 
     shingle_words: int = 5
@@ -72,6 +78,10 @@ class Matching:
         """About how many words a copy of an item may lack or gain."""
         return int((1 - self.min_similarity) * (n_words - self.shingle_words + 1) + 1e-9)
 
+    def window_words(self, n_words: int) -> int:
+        """Over how many words a copy of an item may spread."""
+        return n_words + 2 * self.slack(n_words)
+
 
 def flag_leaks(
     docs: DataFrame,
@@ -117,6 +127,8 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 class _Item(NamedTuple):
+    """An item whose distinct shingles are sorted as signed numbers."""
+
     item_id: int | None
     words: np.ndarray
     shingles: np.ndarray
@@ -214,56 +226,83 @@ def _scan(texts: DataFrame, blocks: list[str], matching: Matching) -> DataFrame:
     return texts.mapInArrow(scan, f"key {key_type}, leak {leak_type}")
 
 
-def _pair_counts(word_hashes: np.ndarray) -> BitCounts:
-    return BitCounts(mix(shingle_hashes(word_hashes, 2)))
+def _anchors(item: _Item, matching: Matching) -> np.ndarray:
+    """The item's heaviest shingles, so many that all the others together do not make a copy."""
+    order = np.argsort(item.weights, kind="stable")
+    shares = np.cumsum(item.weights[order])
+    return item.shingles[order[shares / shares[-1] >= matching.min_similarity - 1e-9]]
+
+
+def _best_window(item: _Item, shingles: np.ndarray, span: int) -> tuple[float, int]:
+    """The similarity of the first best run of ``span`` shingles, and where its first match is."""
+    own, shingles = item.shingles.view(np.int64), shingles.view(np.int64)
+    codes = own.searchsorted(shingles)
+    places = np.flatnonzero(own.take(codes, mode="clip") == shingles)
+    places = places[np.argsort(codes[places], kind="stable")]
+    codes = codes[places]
+    # A match counts for the windows that hold it but no earlier match of the same shingle.
+    earlier = np.where(run_starts(codes), -1, np.roll(places, 1))
+    weights, size = item.weights[codes], len(shingles) + 1
+    gains = np.bincount(np.maximum(earlier, places - span) + 1, weights, size)
+    held = np.cumsum(gains - np.bincount(places + 1, weights, size))
+    start = np.argmax(held >= held.max() * (1 - _ROUNDING))
+    inside = (start <= places) & (places < start + span)
+    return item.weights[np.unique(codes[inside])].sum() / item.weights.sum(), places[inside].min()
 
 
 class _Matcher:
-    """A block of items, with one index of their stretches for each window size that they use."""
+    """A block of items, with an index of their anchors."""
 
     def __init__(self, items: list[_Item], matching: Matching) -> None:
         self._items, self._matching = items, matching
-        stretches = defaultdict(list)
-        for number, item in enumerate(items):
-            longest = len(item.words) - 1 - matching.slack(len(item.words))
-            size = max(size for size in WINDOW_SIZES if size <= longest)
-            prints = _pair_counts(item.words).fingerprints(size)
-            step = max(size // _STRETCHES_PER_WINDOW, 1)
-            places = np.union1d(np.arange(0, len(prints), step), len(prints) - 1)
-            stretches[size].append((prints[places], np.full(len(places), number), places))
-        self._indexes = []
-        for size, parts in stretches.items():
-            prints, numbers, places = map(np.concatenate, zip(*parts))
-            self._indexes.append((size, HammingIndex(prints, matching.radius), numbers, places))
+        self._widths = np.array([matching.window_words(len(item.words)) for item in items], int)
+        own = [_anchors(item, matching) for item in items]
+        anchors = np.concatenate([np.empty(0, np.uint64), *own])
+        order = np.argsort(anchors)
+        self._anchors = anchors[order]
+        self._numbers = np.repeat(np.arange(len(items)), list(map(len, own)))[order]
+        # One look at this table spares nearly all shingles the binary search.
+        self._listed = np.zeros(_FILTER_MASK + 1, bool)
+        self._listed[anchors & _FILTER_MASK] = True
 
     def best_matches(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple]:
         """By text and item number, the leak with the greatest similarity, the first of equals."""
-        length, best = self._matching.shingle_words, {}
-        for row, number, start in sorted(set(self._candidates(hashes, offsets))):
-            item, (first, end) = self._items[number], offsets[row : row + 2]
-            known = best.get((row, number), (None, 0.0))[1]
+        length, least, best = self._matching.shingle_words, self._matching.min_similarity, {}
+        for row, number, start, end in self._candidates(hashes, offsets):
+            item, known = self._items[number], best.get((row, number), (None, 0.0))[1]
             if known == 1:
                 continue
-            slack = self._matching.slack(len(item.words))
-            start, end = max(start - slack, first), min(start + len(item.words) + slack, end)
-            window = shingle_hashes(hashes[start:end], length)
-            similarity = item.weights[np.isin(item.shingles, window)].sum() / item.weights.sum()
-            if similarity > known and similarity >= self._matching.min_similarity - 1e-12:
-                start += np.isin(window, item.shingles).argmax()
-                best[row, number] = (item.item_id, similarity, start - first)
+            shingles = shingle_hashes(hashes[start:end], length)
+            similarity, place = _best_window(item, shingles, self._widths[number] - length + 1)
+            if similarity > known + _ROUNDING and similarity >= least - _ROUNDING:
+                best[row, number] = (item.item_id, similarity, start + place - offsets[row])
         return best
 
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text number, item number, and the word at which that item would start.
-
-        Bit counts take many times the memory of their text, so a long one is gone through in parts.
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Text number, item number, start and end of each run of windows that hold an anchor."""
+        length = self._matching.shingle_words
+        for places, numbers in self._hits(hashes):
+            rows = offsets.searchsorted(places, side="right") - 1
+            inside = np.flatnonzero(places + length <= offsets[rows + 1])
+            order = inside[np.argsort(numbers[inside], kind="stable")]
+            rows, numbers, places = rows[order], numbers[order], places[order]
+            starts = np.maximum(places + length - self._widths[numbers], offsets[rows])
+            ends = np.minimum(places + self._widths[numbers], offsets[rows + 1])
+            opens = run_starts(numbers) | (starts >= np.roll(ends, 1))
+            runs = [rows[opens], numbers[opens], starts[opens], ends[np.roll(opens, -1)]]
+            yield from np.column_stack(runs).tolist()
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The words at which anchors start, in order, and the numbers of their items.
+
+        A text may be long and many items may share an anchor, so they come in bounded parts.
         """
+        length = self._matching.shingle_words
         for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            counts = _pair_counts(hashes[first : first + _WINDOWS_AT_ONCE + LONGEST_WINDOW])
-            for size, index, numbers, places in self._indexes:
-                windows, found = index.search(counts.fingerprints(size)[:_WINDOWS_AT_ONCE])
-                windows += first
-                rows = offsets.searchsorted(windows, side="right") - 1
-                inside = windows + size < offsets[rows + 1]
-                candidates = np.column_stack([rows, numbers[found], windows - places[found]])
-                yield from map(tuple, candidates[inside].tolist())
+            shingles = shingle_hashes(hashes[first : first + _WINDOWS_AT_ONCE + length - 1], length)
+            places = np.flatnonzero(self._listed.take((shingles & _FILTER_MASK).view(np.int64)))
+            lows = self._anchors.searchsorted(shingles[places])
+            counts = self._anchors.searchsorted(shingles[places], side="right") - lows
+            for part in bounded_runs(counts, _WINDOWS_AT_ONCE):
+                numbers = self._numbers[ranges(lows[part], counts[part])]
+                yield np.repeat(first + places[part], counts[part]), numbers

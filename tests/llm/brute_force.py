@@ -34,6 +34,30 @@ def similar_groups(texts: list, length: int, threshold: Fraction) -> list[tuple]
     return [(n, len(own), groups[n], degrees[n]) for n, own in enumerate(sets)]
 
 
+def leaks(texts: list, items: list, length: int, threshold: Fraction) -> dict[int, list[tuple]]:
+    """Per text: each item that a window holds, the best similarity, and the first word matched."""
+
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    texts, items = list(map(shingles, texts)), list(map(shingles, items))
+    holders, found = Counter(chain(*map(set, items))), {row: [] for row in range(len(texts))}
+    for number, item in enumerate(items):
+        weights = {one: Fraction(1, holders[one]) for one in item}
+        span = len(item) + 2 * int((1 - threshold) * len(item))
+        least = threshold * (total := sum(weights.values()))
+        for row, text in enumerate(texts):
+            if not item or sum(weights[one] for one in weights.keys() & text) < least:
+                continue
+            windows = [weights.keys() & text[at : at + span] for at in range(len(text))]
+            held = [sum(weights[one] for one in window) for window in windows]
+            if (most := max(held)) >= least:
+                start = next(at for at in range(held.index(most), len(text)) if text[at] in weights)
+                found[row].append((number, float(most / total), start))
+    return found
+
+
 def repeats(texts: list, window: int) -> list[tuple[list, bytes]]:
     """Per text: its removed ranges and its remaining bytes."""
     encoded = [(text or "").encode() for text in texts]

@@ -1,6 +1,7 @@
 """Benchmark decontamination. The benchmark items are made up for the tests."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from fleettally.llm import leaks
 from fleettally.llm.leaks import Matching, drop_leaks, flag_leaks
 from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -20,6 +22,13 @@ def leaks_by_document(flagged):
     return {row.doc_id: list(map(tuple, row.leaks)) for row in flagged.collect()}
 
 
+def leaks_by_definition(texts, items):
+    return {
+        row: [(number, pytest.approx(similarity), start) for number, similarity, start in own]
+        for row, own in brute_force.leaks(texts, items, 5, Fraction(4, 5)).items()
+    }
+
+
 @pytest.mark.parametrize("size", [1, 11, LONGEST_WINDOW])
 def test_fingerprints_take_the_majority_of_each_bit(size):
     features = np.random.default_rng(0).integers(2**64, size=900, dtype=np.uint64)
@@ -113,6 +122,19 @@ def test_a_prompt_that_many_items_share_is_no_leak(spark, tiny_hot_keys):
     assert kept.columns == docs.columns and rows(kept, "text") == [(prompt,), (prompt,)]
 
 
+@pytest.mark.parametrize("prompt_words", [20, 60])
+def test_a_question_is_found_without_the_prompt_that_it_shares(spark, prompt_words):
+    dice = random.Random(32)
+    prompt, questions = prose(dice, prompt_words), [prose(dice, 30) for _ in range(100)]
+    items = [f"{prompt} {question}" for question in questions]
+    texts = [f"{prose(dice, 40)} {question} {prose(dice, 40)}" for question in questions]
+    texts += questions
+
+    found = leaks_by_document(flag_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    assert sum(map(bool, found.values())) == len(texts)
+    assert found == leaks_by_definition(texts, items)
+
+
 def test_empty_tables_give_no_leaks(spark):
     docs = documents(spark, ["one two three four five six"])
     assert leaks_by_document(flag_leaks(docs, benchmark_of(spark, []))) == {0: []}
