@@ -10,7 +10,7 @@ from fleettally.llm import leaks
 from fleettally.llm.leaks import Matching, drop_leaks, flag_leaks
 from fleettally.llm.simhash import LONGEST_WINDOW, BitCounts, HammingIndex
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import rows
 
 
@@ -113,6 +113,40 @@ def test_cut_copies_are_always_found_and_edited_ones_mostly(spark):
     assert sum(bool(found[len(items) + number]) for number in range(len(items))) >= 0.9 * len(items)
 
 
+def test_copies_cut_at_both_ends_are_always_found(spark):
+    dice, items, texts = random.Random(33), [], []
+    for size in [69, 104, 156, 233, 234] * 4:
+        words, slack = prose(dice, size).split(), Matching().slack(size)
+        items.append(" ".join(words))
+        texts += [" ".join(words[cut : size - slack + cut]) for cut in range(1, slack)]
+
+    found = leaks_by_document(flag_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    assert sum(map(bool, found.values())) == len(texts)
+
+
+def test_edited_copies_are_found_exactly_if_they_reach_the_similarity(spark):
+    dice = random.Random(34)
+    items = [prose(dice, size) for size in range(8, 90)]
+    copies = [edited(dice, item, edits) for item in items for edits in (1, 1, 2, 2, 3, 4)]
+    texts = [f"{prose(dice, 15)} {copy} {prose(dice, 15)}" for copy in copies]
+
+    found = leaks_by_document(flag_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    wanted = leaks_by_definition(texts, items)
+    assert sum(map(bool, found.values())) == sum(map(bool, wanted.values()))
+    assert found == wanted
+
+
+def test_an_item_needs_29_words_to_stay_similar_with_its_middle_word_changed(spark):
+    dice, sizes = random.Random(35), range(5, 40)
+    items = [prose(dice, size) for size in sizes]
+    texts = [
+        " ".join([*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]])
+        for words in map(str.split, items)
+    ]
+    found = leaks_by_document(flag_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    assert [size for row, size in enumerate(sizes) if found[row]] == list(range(29, 40))
+
+
 def test_a_prompt_that_many_items_share_is_no_leak(spark, tiny_hot_keys):
     dice = random.Random(22)
     prompt = prose(dice, 60)
