@@ -84,5 +84,5 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
 
-# A line or paragraph is compared with the templates if it holds one of these.
+# A line, paragraph or sentence is compared with the templates if it holds one of these.
 CUES = ("licen", "right", "permission", "redistribut", "public domain", "cc by", "cc0")

@@ -24,6 +24,14 @@ MAX_TEMPLATE_CHARS = 20_000_000
 
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.[0-9]+)?)?(\.(txt|md|rst|lesser))?$"
 _DIRECTORY = ["repo", "directory"]
+_BLOCK_COMMENT_MARK = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
+# Inside a comment, a blank line still has the comment's marks.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+# The full stops in "2.0" and "v. 2" end no sentence.
+_SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.)[\"'”’»)\]]*[\s\h]+|[。！？]"
+_STATEMENT_END = r"[\n\r;{}#|]|//"
+# Texts are in lower case, so none holds this.
+_GAP = "X"
 
 
 def scan_licenses(
@@ -34,8 +42,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row of ``doc_id``, ``repo``, ``path`` and ``text``: these keys and its licence.
 
-    Every line and paragraph with a cue is a notice, wherever it stands, and so is the whole of a
-    licence file. Each takes the template with the greatest ``cosine``, if that reaches
+    Every line, paragraph and sentence with a cue is a notice, wherever it stands. So is each run of
+    adjacent such paragraphs or sentences, and the whole of a licence file. Comment marks also end a
+    sentence. Each notice takes the template with the greatest ``cosine``, if that reaches
     ``min_cosine``. Of a file's notices, one that grants a licence beats one that reserves all
     rights, and then the one that matches the most wording wins; ties go to the first identifier.
     The same order decides among the licence files of one directory.
@@ -81,10 +90,23 @@ def _with_notices(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, (text.contains(cue.lower()) for cue in cues), F.lit(False))
 
+    def runs(parts: Column) -> Column:
+        """Adjacent parts with cues, joined. Those without letters, as numbering, are skipped."""
+        worded = F.filter(parts, lambda part: part.rlike(r"\p{L}"))
+        marked = F.transform(worded, lambda part: F.when(has_cue(part), part).otherwise(_GAP))
+        return F.split(F.array_join(marked, "\n"), f"\n?{_GAP}\n?")
+
+    def pieces(block: Column) -> Column:
+        paragraphs, sentences = F.split(block, _PARAGRAPH_END), F.split(block, _SENTENCE_END)
+        statements = F.split(block, f"{_SENTENCE_END}|{_STATEMENT_END}")
+        return F.concat(paragraphs, runs(paragraphs), sentences, runs(sentences), statements)
+
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     text, name = F.col("text"), F.try_element_at("steps", F.lit(-1))
     declares = F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.filter(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n")), has_cue)
+    blocks = F.filter(F.split(text, _BLOCK_COMMENT_MARK), has_cue)
+    inner = F.flatten(F.transform(blocks, pieces))
+    passages = F.filter(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), inner), has_cue)
     notices = F.when(declares, F.array_append(passages, text)).when(has_cue(text), passages)
     directory = F.array_join(F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0))), "/")
     return files.select(

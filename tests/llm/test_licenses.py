@@ -1,14 +1,16 @@
 """The licence scan. The repositories and their authors are made up for the tests."""
 
 import math
+import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 
 from fleettally.llm.license_templates import TEMPLATES
 from fleettally.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import rows
 
 CODE = "def add(a, b):\n    return a + b\n"
@@ -39,6 +41,42 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert found == list(enumerate(wanted.values()))
 
 
+def test_a_notice_is_recognised_beside_other_text_on_its_line(spark):
+    dice = random.Random(36)
+    before, after = prose(dice, 40), prose(dice, 40)
+    minified = "".join(f"function f{n}(a{n}){{return a{n}+{n}}};" for n in range(40))
+    notices = {
+        "This project is released under the MIT licence.": "MIT",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under the GNU General Public License, v. 3.": "GPL-3.0",
+        **{TEMPLATES[name][-1]: name for name in ("MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")},
+    }
+    wanted = {f"{before}. You need a license to fish here. {after}": None}
+    for notice, name in notices.items():
+        wanted[f"{before}. {notice.rstrip('.')}. {after}"] = name
+        wanted[f"{minified}/*! {notice} */{minified}"] = name
+        wanted[f"<p>{before}<!-- {notice} -->{after}</p>"] = name
+    wanted[f"{minified}// SPDX-License-Identifier: ISC"] = "ISC"
+
+    files = [("repo", "a.js", text.replace("\n", " ")) for text in wanted]
+    assert rows(scan(spark, files), "doc_id", "license") == list(enumerate(wanted.values()))
+
+
+def test_a_header_of_several_paragraphs_is_compared_whole(spark):
+    wanted = {}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        template = " ".join(TEMPLATES[name][-1].split())
+        grant, *clauses, end = re.split(r" (?=Redistributions|Neither|This software)", template)
+        numbered = [f"{number}. {clause}" for number, clause in enumerate(clauses, 1)]
+        paragraphs = ["Copyright (c) 2020, Example Authors", grant, *numbered, end.upper()]
+        for mark, blank in [("", ""), ("# ", ""), ("// ", "//")]:
+            wrapped = [textwrap.indent(textwrap.fill(one), mark) for one in paragraphs]
+            wanted[f"\n{blank}\n".join(wrapped) + f"\n\n{CODE}"] = name
+
+    found = rows(scan(spark, [("repo", "a.py", text) for text in wanted]), "doc_id", "license")
+    assert found == list(enumerate(wanted.values()))
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, tiny_hot_keys):
     wanted = [
         (("a", "LICENSE", TEMPLATES["MIT"][-1]), ("MIT", "LICENSE", False)),
