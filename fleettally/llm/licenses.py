@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleettally.llm.frames import staged
 from fleettally.llm.license_templates import CUES, RESERVED, TEMPLATES
 from fleettally.partitioning.hot_keys import HotKeys
+from fleettally.session import parallelism
 from fleettally.sources.folder import Folder
 from fleettally.sources.scratch import scratch_folder
 
@@ -32,6 +33,8 @@ _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.)[\"'”’»)\]]*[\s\h]+|[。！？]"
 _STATEMENT_END = r"[\n\r;{}#|]|//"
 # Texts are in lower case, so none holds this.
 _GAP = "X"
+# A task scores about so many characters of notices, and pairs of a notice and a template.
+_WORK_PER_TASK = 1 << 20
 
 
 def scan_licenses(
@@ -57,7 +60,8 @@ def scan_licenses(
     listed = staged(_with_notices(files, cues), folder)
     notices = listed.select("file", F.explode("notices").alias("notice"))
     vectors = staged(_template_vectors(files.sparkSession, templates), folder)
-    matches = staged(_best_templates(notices.select("notice").distinct(), vectors), folder)
+    distinct = _dealt_out(staged(notices.select("notice").distinct(), folder), templates)
+    matches = staged(_best_templates(distinct, vectors), folder)
 
     uses = notices.select("file", _notice_key())
     own = (
@@ -126,6 +130,18 @@ def _notice_key() -> Column:
     return F.unhex(F.md5("notice")).alias("notice_key")
 
 
+def _dealt_out(notices: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Notices with their ``notice_key``, partitioned by it into tasks of bounded work.
+
+    A notice's terms take many times the room of its text. Every step of scoring groups by this
+    key, so they are made and summed in one task and never shuffled.
+    """
+    passages = sum(map(len, templates.values()))
+    work = notices.agg(F.sum(F.length("notice") + passages)).first()[0] or 0
+    tasks = max(parallelism(notices.sparkSession), work // _WORK_PER_TASK)
+    return notices.select(_notice_key(), "notice").repartition(tasks, "notice_key")
+
+
 def _term_frequencies(notices: DataFrame, *keys: str | Column) -> DataFrame:
     """The damped frequency of each word and word pair, with versions and spelling unified."""
     spelled = F.regexp_replace(F.regexp_replace("notice", "licenc", "licens"), r"(?<=\d)\.0\b", "")
@@ -180,7 +196,7 @@ def _best_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("notice_key")))
     terms = (
-        _term_frequencies(notices, _notice_key())
+        _term_frequencies(notices, "notice_key")
         .join(F.broadcast(vectors), "term", "left")
         .withColumn("share", weight / length)
     )

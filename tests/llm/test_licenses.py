@@ -11,7 +11,7 @@ import pytest
 from fleettally.llm.license_templates import TEMPLATES
 from fleettally.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, stages_run
 
 CODE = "def add(a, b):\n    return a + b\n"
 
@@ -125,5 +125,15 @@ def test_cosines_are_those_of_tf_idf_vectors(spark):
         assert (score, name) == (pytest.approx(best[0]), best[1])
 
 
+def test_the_terms_of_notices_are_not_shuffled(spark):
+    dice = random.Random(7)
+    texts = [f"license {' '.join(map(str, dice.sample(range(10**6), 2_000)))}" for _ in range(20)]
+    files = [("repo", "a.txt", text) for text in [*texts, "MIT License"]]
+    with stages_run(spark) as stages:
+        found = rows(scan(spark, files, templates={"MIT": ["MIT License"]}), "license")
+    assert found == [(None,)] * len(texts) + [("MIT",)]
+    assert 0 < max(stage.shuffled for stage in stages) <= 2 * len(files)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(scan(spark, [])) == []

@@ -1,7 +1,9 @@
 """Helpers for comparing Spark results with DuckDB's or with plain Python values."""
 
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,32 @@ def setting(spark: SparkSession, key: str, value: str) -> AbstractContextManager
     return temporary_settings(spark, {key: value})
 
 
+class Stage(NamedTuple):
+    """How many rows a finished stage has shuffled and written."""
+
+    shuffled: int
+    written: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that holds, once the block has ended, the stages that ran inside it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(place) for place in range(newest_first.size()))
+
+    stages, last = [], next((stage.stageId() for stage in so_far()), -1)
+    yield stages
+    for stage in so_far():
+        if stage.stageId() <= last:
+            break
+        stages.append(Stage(stage.shuffleWriteRecords(), stage.outputRecords()))
+
+
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
