@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import FIVE_SECONDS, HOUR_MS, Tumbling
+from fleettally.jobs.senders import store_expected
 from fleettally.operators.accounts import device_accounts
-from fleettally.operators.expected import expected_documents
-from fleettally.operators.messages import encode
 from fleettally.operators.timeliness import TEN_MINUTES, Tolerance
 from fleettally.schemas import PUBLISHED_MESSAGE, SEND_LOG
 from fleettally.sources.collection import Collection
 from fleettally.sources.parquet import BatchFolder, load
-from fleettally.streaming.inbox import FOREVER_MS, message_inbox
+from fleettally.streaming.inbox import FOREVER_MS, message_inbox, transmissions
 from fleettally.streaming.rollup import rollup_job
 
 
@@ -39,10 +38,10 @@ def run_fleet(
 
     def send(number: int) -> None:
         own = log.where(F.pmod(F.xxhash64("di"), F.lit(senders)) == number)
-        for reached_ms in inbox.deliveries(encode(own), period_ms):
+        for reached_ms in inbox.deliveries(transmissions(own), period_ms):
             inbox.promise(number, senders, reached_ms)
         inbox.promise(number, senders, FOREVER_MS)
-        stored.append(expected_documents(own, windows))
+        store_expected(own, stored, windows)
 
     job = rollup_job(inbox, stored, quarantine, progress, windows, tolerance)
     stream = job.start(processingTime="1 second")

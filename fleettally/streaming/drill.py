@@ -13,8 +13,10 @@ class CrashingCollection(Collection):
         super().__init__(spark, location)
         self.has_crashed = False
 
-    def append(self, documents: DataFrame, batch: Batch | None = None) -> None:
-        super().append(documents, batch)
+    def append(
+        self, documents: DataFrame, batch: Batch | None = None, few_dates: bool = False
+    ) -> None:
+        super().append(documents, batch, few_dates)
         if not self.has_crashed and not documents.isEmpty():
             self.has_crashed = True
             raise RuntimeError("planned crash of the recovery drill")

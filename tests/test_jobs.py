@@ -1,5 +1,6 @@
 """What the batch jobs leave in storage, and that running them again is harmless."""
 
+import gzip
 import json
 from collections import Counter
 
@@ -21,7 +22,7 @@ from fleettally.streaming.inbox import message_inbox
 from fleettally.streaming.replay import Replay
 from fleettally.streaming.rollup import rollup_job
 from tests.datasets import arrival, document, frame, transmission, write_dataset
-from tests.support import assert_same, query, records, rows, run_duckdb
+from tests.support import assert_same, query, records, rows, run_duckdb, setting, stages_run
 
 
 @pytest.fixture
@@ -163,6 +164,30 @@ def test_inject_publishes_everything_and_gives_documents_ids(spark, odd_data, gi
     assert len({doc["doc_id"] for doc in stored if doc["stored_at"]}) == len(stored)
 
 
+def test_inject_compresses_messages_and_shuffles_each_row_once(spark, tmp_path, place):
+    log = [transmission(f"device{n}-0", n) for n in range(500)]
+    send_log = table_location(write_dataset(tmp_path / "data", send_log=log), "send_log")
+    with stages_run(spark) as stages:
+        senders.inject(spark, send_log, place("messages"), place("collection"))
+    assert sum(stage.written for stage in stages) == 3 * len(log)
+    assert sum(stage.shuffled for stage in stages) < 3.1 * len(log)
+
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("messages/*/part-*")]
+    published = [json.loads(line) for text in texts for line in text.decode().splitlines()]
+    assert sorted(line["sender"] for line in published) == sorted(row["di"] for row in log)
+
+
+def test_a_sorted_report_shuffles_each_document_once(spark):
+    kinds = ("devicetime", "sendtime", "downstream", "downstream")
+    held = [document(f"d{n}", kinds[n % 4], n // 4 * 5, n) for n in range(400)]
+    documents = frame(spark, DOCUMENT, held)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), stages_run(spark) as stages:
+        ordered = compare.report(documents, ordered=True).toArrow()
+    assert len(held) <= sum(stage.shuffled for stage in stages) < 1.1 * len(held)
+    assert ordered.num_rows == 200
+    assert_same(ordered, compare.report(documents))
+
+
 def test_the_report_is_written_in_order_with_its_exceptions(spark, odd_data, given, place):
     written = report.write_report(spark, given("window_docs"), place("report"))
     files = sorted(written.rows.inputFiles())
