@@ -43,3 +43,7 @@ def most_rows(batches):
 
 def test_timeouts_take_both_backlogs_in_parts(batches_of):
     assert 0 < most_rows(batches_of("stream_delivery_timeouts")) < 0.7 * len(LOG)
+
+
+def test_arrivals_are_landed_in_parts(batches_of):
+    assert 0 < most_rows(batches_of("stream_ingest")) < 0.6 * len(ARRIVALS)
