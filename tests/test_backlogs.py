@@ -47,3 +47,7 @@ def test_timeouts_take_both_backlogs_in_parts(batches_of):
 
 def test_arrivals_are_landed_in_parts(batches_of):
     assert 0 < most_rows(batches_of("stream_ingest")) < 0.6 * len(ARRIVALS)
+
+
+def test_copies_are_removed_in_parts(batches_of):
+    assert 0 < most_rows(batches_of("stream_dedup")) < 0.6 * len(ARRIVALS)
