@@ -51,3 +51,12 @@ def test_arrivals_are_landed_in_parts(batches_of):
 
 def test_copies_are_removed_in_parts(batches_of):
     assert 0 < most_rows(batches_of("stream_dedup")) < 0.6 * len(ARRIVALS)
+
+
+def counts_state(batches):
+    return any(state.numRowsTotal > 0 for batch in batches for state in batch.stateOperators)
+
+
+def test_reprocessing_spends_no_lookups_on_counting_the_state(batches_of):
+    batches = batches_of("reprocess_exceptions")
+    assert batches and not counts_state(batches)
