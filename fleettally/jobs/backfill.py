@@ -19,7 +19,9 @@ from fleettally.schemas import (
     WINDOW_SUMS,
     record,
 )
+from fleettally.session import temporary_settings
 from fleettally.sources.dataset import load_for_parsing
+from fleettally.sources.folder import Folder
 from fleettally.sources.parquet import Batch, BatchFolder, load, save
 from fleettally.sources.scratch import cached, scratch_folder
 from fleettally.sources.totals import RunningRollup
@@ -31,6 +33,10 @@ REJECTED_ARRIVAL = record(
 )
 
 _QUARANTINED = ("arrival_id", "body", "reason")
+# A task sorts its rows only if they are of more days than this.
+_DAYS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# A row group is read by one task, so these are small enough for all cores to decode a day.
+_DAY_FILES = {"parquet.block.size": 2 << 20, "compression": "zstd"}
 
 
 def _if_rejected(*names: str) -> list[Column]:
@@ -104,10 +110,16 @@ def merge_days(
     runs = sorted(Batch(str(day), rows) for day, rows in archive.groupBy("day").count().collect())
     due = {run.writer: run for run in runs if not rollup.includes(run)}
     with scratch_folder(spark, "days") as days:
-        save(archive.where(F.col("day").cast(STRING).isin(list(due))), days.location, ["day"])
+        _divide_by_day(archive.where(F.col("day").cast(STRING).isin(list(due))), days)
         for day, run in due.items():
             messages = valid_messages(load_for_parsing(spark, days / f"day={day}", ARRIVAL))
             rollup.merge(messages.withColumn("wt", windows.end("dt")), run)
     rollup.settle()
     totals = rollup.totals.read()
     return totals.withColumn("last_changed", utc_date("settled_at")).drop("settled_at")
+
+
+def _divide_by_day(arrivals: DataFrame, days: Folder) -> None:
+    """Write arrivals into a subfolder for each ``day``, without shuffling them."""
+    with temporary_settings(days.spark, _DAYS_AT_ONCE):
+        arrivals.write.options(**_DAY_FILES).parquet(days.location, "append", "day")

@@ -1,6 +1,9 @@
 """Stored window sums that grow as new messages come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.times import utc_date
@@ -56,6 +59,12 @@ def uncounted(offered: DataFrame, counted: DataFrame) -> DataFrame:
     )
 
 
+def _on_dates(dates: Sequence[date]) -> Column:
+    """Whether ``wt_date`` is one of these. ``isin`` would make calls to the JVM for each."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"wt_date IN ({listed})") if dates else F.lit(False)
+
+
 def _added_up(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*WINDOW_KEY, "wt_date").agg(
         *(F.sum(name).alias(name) for name in ("sm1", "sm2", "nbevents", "revisions")),
@@ -64,12 +73,16 @@ def _added_up(changes: DataFrame) -> DataFrame:
 
 
 class RunningRollup:
-    """``totals`` with a ledger of the messages in them, so that no copy counts, however late."""
+    """``totals`` with a ledger of the messages in them, so that no copy counts, however late.
+
+    Wrong clocks scatter a few messages over thousands of dates. So the ledger has no folder per
+    date; its files are sorted by date, and their statistics let a merge skip the other dates.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.totals = WindowTotals(spark, f"{location}/totals")
         dated = record(COUNTED_MESSAGE, wt_date=DATE)
-        self._ledger = BatchFolder(spark, f"{location}/ledger", dated, ["wt_date"])
+        self._ledger = BatchFolder(spark, f"{location}/ledger", dated)
 
     def includes(self, batch: Batch) -> bool:
         """Whether this batch's messages are in the ledger."""
@@ -78,9 +91,10 @@ class RunningRollup:
     def merge(self, messages: DataFrame, batch: Batch) -> None:
         """Count those messages, each with its ``wt`` and ``enqueued_at``, that are new."""
         with cached(messages.select(COUNTED_MESSAGE.names)) as offered:
-            dates = [date for (date,) in offered.select(utc_date("wt")).distinct().collect()]
-            new = uncounted(offered, self._ledger.read().where(F.col("wt_date").isin(dates)))
-            self._ledger.append(new.withColumn("wt_date", utc_date("wt")), batch)
+            dates = [day for (day,) in offered.select(utc_date("wt")).distinct().collect()]
+            new = uncounted(offered, self._ledger.read().where(_on_dates(dates)))
+            dated = new.withColumn("wt_date", utc_date("wt"))
+            self._ledger.append(dated.sortWithinPartitions("wt_date"), batch)
         self._add(batch)
 
     def settle(self) -> None:

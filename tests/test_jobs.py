@@ -86,6 +86,14 @@ def test_a_day_that_was_merged_at_noon_is_completed_later(spark, place):
         assert rows(merged, "nbevents") == [(counted,)]
 
 
+def test_wrong_clocks_do_not_scatter_the_ledger_over_files(spark, tmp_path, place):
+    ahead = [arrival(n, transmission(f"a-{n}", n * 86_400_000, 0)) for n in range(40)]
+    frame(spark, ARRIVAL, ahead).write.parquet(place("archive"))
+    merged = backfill.merge_days(spark, place("archive"), place("rollup"))
+    assert rows(merged, "nbevents") == [(1,)] * len(ahead)
+    assert 0 < len(list(tmp_path.glob("rollup/ledger/**/*.parquet"))) <= 8
+
+
 def streamed_collection(spark, data_dir, place):
     """The collection that the senders and the streaming rollup leave for a dataset."""
     senders.inject(spark, table_location(data_dir, "send_log"), place("sent"), place("streamed"))
