@@ -60,3 +60,7 @@ def counts_state(batches):
 def test_reprocessing_spends_no_lookups_on_counting_the_state(batches_of):
     batches = batches_of("reprocess_exceptions")
     assert batches and not counts_state(batches)
+
+
+def test_served_windows_are_revised_in_parts(batches_of):
+    assert 0 < most_rows(batches_of("stream_rollup_upsert")) < 0.6 * len(ARRIVALS)
