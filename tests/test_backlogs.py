@@ -64,3 +64,8 @@ def test_reprocessing_spends_no_lookups_on_counting_the_state(batches_of):
 
 def test_served_windows_are_revised_in_parts(batches_of):
     assert 0 < most_rows(batches_of("stream_rollup_upsert")) < 0.6 * len(ARRIVALS)
+
+
+def test_daily_restarts_spend_no_lookups_on_counting_the_state(batches_of):
+    batches = batches_of("stream_rollup_restart")
+    assert len({batch.runId for batch in batches}) > 2 and not counts_state(batches)
