@@ -69,3 +69,8 @@ def test_served_windows_are_revised_in_parts(batches_of):
 def test_daily_restarts_spend_no_lookups_on_counting_the_state(batches_of):
     batches = batches_of("stream_rollup_restart")
     assert len({batch.runId for batch in batches}) > 2 and not counts_state(batches)
+
+
+def test_the_rollup_reads_a_backlog_in_parts(batches_of):
+    # Each row is read twice, for the sums and for the quarantine.
+    assert 0 < most_rows(batches_of("stream_rollup")) / 2 < 0.6 * len(ARRIVALS)
