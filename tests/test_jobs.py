@@ -218,6 +218,16 @@ def test_a_second_scenario_run_gives_the_same_report(spark, odd_data, given, pla
         assert fetch_table(spark, place("report/dropped")).count() == len(too_late)
 
 
+def test_a_scenario_shuffles_no_document_just_to_store_it(spark, tmp_path, place):
+    log = [transmission(f"device{n}-0", n) for n in range(1_000)]
+    send_log = table_location(write_dataset(tmp_path / "data", send_log=log), "send_log")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), stages_run(spark) as stages:
+        result = scenario.run_scenario(spark, send_log, place("collection"), place("report"))
+    assert rows(result.summary) == [(0, len(log))]
+    # Per message: one row to publish it, two for the senders, two in the stream, three to compare.
+    assert sum(stage.shuffled for stage in stages) < 8.5 * len(log)
+
+
 def test_compaction_loses_no_document(spark, odd_data, place, collection):
     original = read_table(spark, odd_data, "window_docs")
     current = sorted((row["doc_id"],) for row in query(odd_data, "SELECT doc_id FROM latest"))
