@@ -64,14 +64,22 @@ class LandingZone:
 def ingest_job(
     inbox: Feed, sink: str, progress: str, tolerance: Tolerance = TEN_MINUTES
 ) -> StreamJob:
-    """Decode each delivery once and land it, by its route, in the ``LandingZone`` at ``sink``."""
+    """Decode each delivery once and land it, by its route, in the ``LandingZone`` at ``sink``.
+
+    Resends have arrival ids of their own, so a storm of them spreads evenly and needs no combining.
+    Rows therefore pass the state one by one, and it keeps only a short key of each.
+    """
     zone = LandingZone(inbox.spark, sink)
-    # Only invalid arrivals need their body, which keeps the remembered rows small.
+    # Only invalid arrivals need their body, which keeps the shuffled rows small.
     routed = with_route(inbox.watermarked(), tolerance).withColumn(
         "body", F.when(F.col("route") == INVALID, F.col("body"))
     )
-    landed = first_sightings(routed, routed.drop(EVENT_TIME).columns).withColumn(
-        EVENT_TIME, F.timestamp_millis("dt")
+    # The digest tells rows apart if a feed gives one id to several in the same millisecond.
+    landed = (
+        routed.withColumn("_digest", F.xxhash64(*routed.columns))
+        .dropDuplicates([EVENT_TIME, "arrival_id", "_digest"])
+        .drop("_digest")
+        .withColumn(EVENT_TIME, F.timestamp_millis("dt"))
     )
     return to_batches(landed, zone.append, zone.read, progress, "update")
 

@@ -1,6 +1,6 @@
 """The stateful steps that streaming jobs share.
 
-Copies are removed by aggregation and not by ``dropDuplicates``. An aggregation combines rows in
+Resends are removed by aggregation and not by ``dropDuplicates``. An aggregation combines rows in
 each task before the shuffle, so a storm of resends does not land on one executor.
 """
 

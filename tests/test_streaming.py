@@ -457,3 +457,14 @@ def test_hosted_ordering_remembers_only_open_windows(spark, hub, sink, progress)
     assert rows(job.read(), "sm1", "nbevents") == [(5, 1), (10, 1)]
     remembered = ordering.OpenMessages(spark, f"{progress}/open").before(Batch("next", 3))
     assert rows(remembered, "id") == [("a-1",)]
+
+
+def test_landing_does_not_hold_the_bodies_of_arrivals(spark, hub, sink, progress):
+    # Made up for the test: long bodies that are not JSON, two of them under one arrival id.
+    bodies = [(1, "x" * 10_000), (1, "x" * 10_000), (1, "y" * 10_000), (2, "x" * 10_000)]
+    hub.send(*(arrival(number, FIRST) | {"body": body} for number, body in bodies))
+    messages.ingest_job(hub.inbox, sink, progress).run()
+    landed = messages.LandingZone(spark, sink).invalid.read()
+    assert rows(landed, "arrival_id", "body") == sorted(set(bodies))
+    held = spark.read.format("statestore").load(progress).toJSON().collect()
+    assert len(held) == 3 and max(map(len, held)) < 200
