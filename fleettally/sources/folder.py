@@ -59,6 +59,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._fs.getContentSummary(self._path(self.location)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(self / name))

@@ -1,7 +1,9 @@
 """A folder that producers add files to, read as a stream in batches of bounded size."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -17,7 +19,8 @@ from fleettally.sources.folder import Folder, OwnFolder
 from fleettally.streaming.feed import HEARTBEAT, Feed, clock_ms
 
 BATCH_BYTES_SETTING = "spark.fleettally.batchBytes"
-# About a quarter of a million compressed messages, which a task aggregates in memory.
+# What a task aggregates in memory. The bytes are those of about as many usual messages, compressed.
+BATCH_ROWS_PER_TASK = 250_000
 BATCH_BYTES_PER_TASK = 8 << 20
 # About 16,000 years from the epoch, well beyond any timestamp.
 FOREVER_MS = 500_000_000_000_000
@@ -56,6 +59,14 @@ class Unencoded:
         return self.encode(self.rows).schema
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written rows: the ``deliveries`` that add them to an inbox, and their mean stored size."""
+
+    deliveries: Iterator[int]
+    row_bytes: float | None
+
+
 @dataclass(frozen=True)
 class Inbox(Feed):
     """Files of ``schema`` rows, which a stream takes in the order of their modification times.
@@ -63,6 +74,9 @@ class Inbox(Feed):
     A batch takes files up to ``spark.fleettally.batchBytes``, so a backlog never has to fit in a
     job's state. By default that is a fixed share for each task that can work on it, so a task's
     memory does not grow with the backlog. Without ``bounded`` it takes all files that are there.
+
+    Rows that compress well fill a task long before their files do. Given ``row_bytes``, the mean
+    size of a stored row, the default share is limited in rows too.
     """
 
     spark: SparkSession
@@ -72,6 +86,7 @@ class Inbox(Feed):
     file_format: str = "parquet"
     disorder_ms: int | None = 0
     bounded: bool = True
+    row_bytes: float | None = None
 
     @cached_property
     def source(self) -> DataFrame:
@@ -80,7 +95,7 @@ class Inbox(Feed):
         # By default Spark would ignore a file that is a week older than the newest.
         options = {"recursiveFileLookup": True, "maxFileAge": "100000d"}
         if self.bounded:
-            options["maxBytesPerTrigger"] = _batch_bytes(self.spark)
+            options["maxBytesPerTrigger"] = _batch_bytes(self.spark, self.row_bytes)
         return self.spark.readStream.load(self.location, self.file_format, self._stored, **options)
 
     def read(self) -> DataFrame:
@@ -101,13 +116,21 @@ class Inbox(Feed):
 
         After each period but the last, this yields the time at which the next one begins.
         """
+        with self.drafted(rows, period_ms) as draft:
+            yield from draft.deliveries
+
+    @contextmanager
+    def drafted(self, rows: DataFrame | Unencoded, period_ms: int | None = None) -> Iterator[Draft]:
+        """Rows as hidden files. Those that the block does not deliver are removed when it ends."""
         self._refuse_if_closed()
         at_ms = clock_ms(self.schema, self.clock)
         periods = {"period": F.floor(at_ms / period_ms)} if period_ms else {}
         if isinstance(rows, Unencoded):
-            ranges = rows.encode(_in_ranges(rows.rows, rows.clock)).select(self.schema.names)
+            count = rows.rows.count()
+            ranges = rows.encode(_in_ranges(rows.rows, rows.clock, count)).select(self.schema.names)
         else:
-            ranges = _in_ranges(rows.select(self.schema.names), self.clock)
+            count = rows.count()
+            ranges = _in_ranges(rows.select(self.schema.names), self.clock, count)
         with OwnFolder(self.spark, self.location, "_draft") as draft:
             (
                 ranges.withColumns(periods)
@@ -116,14 +139,7 @@ class Inbox(Feed):
                 .option("compression", _COMPRESSION.get(self.file_format, "uncompressed"))
                 .save(draft.location, self.file_format, "append", list(periods))
             )
-            if not period_ms:
-                self._admit(draft)
-                return
-            names = [name for name in draft.names() if name.startswith("period=")]
-            for place, number in enumerate(sorted(int(name.partition("=")[2]) for name in names)):
-                if place:
-                    yield number * period_ms
-                self._admit(Folder(self.spark, draft / f"period={number}"))
+            yield Draft(self._deliver(draft, period_ms), draft.size() / count if count else None)
 
     def heartbeat(self, at_ms: int) -> None:
         """Promise that no row with a clock before this time will follow."""
@@ -154,6 +170,16 @@ class Inbox(Feed):
     def _stored(self) -> StructType:
         return record(self.schema, **{HEARTBEAT: LONG})
 
+    def _deliver(self, draft: Folder, period_ms: int | None) -> Iterator[int]:
+        if not period_ms:
+            self._admit(draft)
+            return
+        names = [name for name in draft.names() if name.startswith("period=")]
+        for place, number in enumerate(sorted(int(name.partition("=")[2]) for name in names)):
+            if place:
+                yield number * period_ms
+            self._admit(Folder(self.spark, draft / f"period={number}"))
+
     def _admit(self, written: Folder) -> None:
         """Move a folder in, with the times of its files in the order of their names."""
         self._refuse_if_closed()
@@ -167,17 +193,21 @@ class Inbox(Feed):
             raise ClosedInboxError(f"{self.location} has been closed; reset it to start a new run")
 
 
-def _batch_bytes(spark: SparkSession) -> str:
+def batch_tasks(spark: SparkSession) -> int:
     """A batch is read by all cores and then dealt to the state's partitions; the fewer decide."""
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, int(spark.conf.get(SHUFFLE_PARTITIONS, str(cores))))
-    return spark.conf.get(BATCH_BYTES_SETTING, str(tasks * BATCH_BYTES_PER_TASK))
+    return min(cores, int(spark.conf.get(SHUFFLE_PARTITIONS, str(cores))))
+
+
+def _batch_bytes(spark: SparkSession, row_bytes: float | None) -> str:
+    share = min(BATCH_BYTES_PER_TASK, BATCH_ROWS_PER_TASK * (row_bytes or math.inf))
+    return spark.conf.get(BATCH_BYTES_SETTING, str(math.ceil(batch_tasks(spark) * share)))
 
 
-def _in_ranges(rows: DataFrame, clock: str) -> DataFrame:
+def _in_ranges(rows: DataFrame, clock: str, count: int) -> DataFrame:
     """Rows in partitions of bounded size, by ranges of their clock. A crowded instant is split."""
     tasks = parallelism(rows.sparkSession)
-    tasks *= 1 + rows.count() // (tasks * _ROWS_PER_SORT)
+    tasks *= 1 + count // (tasks * _ROWS_PER_SORT)
     return rows.repartitionByRange(tasks, clock_ms(rows.schema, clock), F.xxhash64(*rows.columns))
 
 

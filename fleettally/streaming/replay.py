@@ -1,5 +1,8 @@
 """Replaying an archived table through a streaming job, for backfills and rehearsals."""
 
+from contextlib import ExitStack
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -31,18 +34,21 @@ class Replay:
         bounded: bool = True,
     ) -> None:
         spark = rows.sparkSession
-        self._scratch = scratch_folder(spark, "replay")
-        location, self.progress = self._scratch / "inbox", self._scratch / "progress"
-        self.inbox = Inbox(spark, location, rows.schema, clock, file_format, bounded=bounded)
         period_ms = period_ms or int(spark.conf.get(PERIOD_SETTING, "0"))
-        self._deliveries = self.inbox.deliveries(rows, period_ms)
+        with ExitStack() as made:
+            scratch = made.enter_context(scratch_folder(spark, "replay"))
+            location, self.progress = scratch / "inbox", scratch / "progress"
+            inbox = Inbox(spark, location, rows.schema, clock, file_format, bounded=bounded)
+            draft = made.enter_context(inbox.drafted(rows, period_ms))
+            self._made = made.pop_all()
+        self.inbox = replace(inbox, row_bytes=draft.row_bytes)
+        self._deliveries = draft.deliveries
 
     def __enter__(self) -> "Replay":
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._deliveries.close()
-        self._scratch.remove()
+        self._made.close()
 
     def play(
         self, job: StreamJob, *others: "Replay", restarts: int = 0, count_state: bool = False

@@ -74,3 +74,9 @@ def test_daily_restarts_spend_no_lookups_on_counting_the_state(batches_of):
 def test_the_rollup_reads_a_backlog_in_parts(batches_of):
     # Each row is read twice, for the sums and for the quarantine.
     assert 0 < most_rows(batches_of("stream_rollup")) / 2 < 0.6 * len(ARRIVALS)
+
+
+def test_rows_that_take_little_room_are_still_taken_in_parts(batches_of, monkeypatch):
+    monkeypatch.setattr(inbox, "BATCH_BYTES_PER_TASK", 8 << 20)
+    monkeypatch.setattr(inbox, "BATCH_ROWS_PER_TASK", 20, raising=False)
+    assert 0 < most_rows(batches_of("stream_dedup")) <= 2 * 20 + 15
