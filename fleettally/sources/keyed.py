@@ -5,16 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleettally.session import parallelism
 from fleettally.sources.parquet import Batch, BatchFolder
 
 COMPACT_EVERY = 100
+ROWS_PER_TASK = 250_000
 
 
 class KeyedTable:
     """A batch stores only the keys that it changes, and reading resolves their versions.
 
     ``resolve`` reduces rows to one per key, and must accept rows that it has reduced before. Other
-    readers see one row per key only after ``compact``.
+    readers see one row per key only after ``compact``. Given the ``key`` columns, stored rows are
+    resolved in tasks of bounded size, however large the table has grown.
     """
 
     def __init__(
@@ -24,13 +27,14 @@ class KeyedTable:
         schema: StructType,
         resolve: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
     ) -> None:
         self.changes = BatchFolder(spark, location, schema, partition_by)
-        self._resolve = resolve
+        self._resolve, self._key = resolve, key
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._resolve(self.changes.read())
+        return self._resolve_stored(self.changes.read())
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Apply a batch, unless that has been done."""
@@ -51,4 +55,12 @@ class KeyedTable:
     def compact(self) -> None:
         """Store the resolved rows in those partitions that several batches have changed."""
         self.changes.finish_rewrite()
-        self.changes.rewrite(self._resolve, self.changes.fragmented())
+        self.changes.rewrite(self._resolve_stored, self.changes.fragmented())
+
+    def _resolve_stored(self, stored: DataFrame) -> DataFrame:
+        """A key has one stored row per batch at most, so dealing them by key crowds no task."""
+        count = stored.count() if self._key else 0
+        if count > ROWS_PER_TASK:
+            tasks = max(parallelism(stored.sparkSession), 1 + count // ROWS_PER_TASK)
+            stored = stored.repartition(tasks, *self._key)
+        return self._resolve(stored)

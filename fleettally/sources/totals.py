@@ -26,12 +26,16 @@ class WindowTotals(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, REVISED_SUMS, _added_up, ["wt_date"])
+        super().__init__(spark, location, REVISED_SUMS, _added_up, ["wt_date"], WINDOW_KEY)
 
     def read(self) -> DataFrame:
         """The totals as they are now."""
         return super().read().drop("wt_date")
 
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Apply a batch of ``increments``, which are one row per window as they come."""
+        self.changes.append(rows, batch)
+
 
 def increments(new_messages: DataFrame) -> DataFrame:
     """What messages that were not counted before add to the totals of their windows ``wt``."""

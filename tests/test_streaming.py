@@ -6,12 +6,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleettally.functions.times import Tumbling
 from fleettally.jobs.inspection import fetch_table
 from fleettally.plans import streams
 from fleettally.plans.shared_sql import PAYLOAD, window_end
 from fleettally.schemas import ARRIVAL, DOCUMENT, SEND_LOG
+from fleettally.sources import keyed
 from fleettally.sources.collection import Collection
 from fleettally.sources.parquet import Batch, BatchFolder
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup
@@ -468,3 +470,17 @@ def test_landing_does_not_hold_the_bodies_of_arrivals(spark, hub, sink, progress
     assert rows(landed, "arrival_id", "body") == sorted(set(bodies))
     held = spark.read.format("statestore").load(progress).toJSON().collect()
     assert len(held) == 3 and max(map(len, held)) < 200
+
+
+def test_served_windows_are_resolved_in_tasks_of_bounded_size(hub, sink, progress, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
+    job = rollup.serving_job(hub.inbox, sink, progress)
+    for turn in range(2):
+        hub.send(*(arrival(n, transmission(f"device{n}-{turn}", turn)) for n in range(200)))
+        job.run()
+    served = job.read()
+    assert rows(served, "nbevents") == [(2,)] * 200
+    assert max(Counter(rows(served.select(F.spark_partition_id()))).values()) <= 50
+    compacted = [pq.read_metadata(file).num_rows for file in served.inputFiles()]
+    assert sum(compacted) == 200
