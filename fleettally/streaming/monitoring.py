@@ -48,7 +48,7 @@ def batch_report(spark: SparkSession, batches: Sequence[StreamingQueryProgress])
                 "watermark_drops": sum(s.numRowsDroppedByWatermark for s in batch.stateOperators),
                 "duplicates_removed": _count(batch, "closed", "copies") - counted,
                 "messages_counted": counted,
-                "closed_windows": _count(batch, "closed", "windows"),
+                "closed_windows": _count(batch, "stored", "windows"),
                 "result_delay_ms": None if oldest_ms is None else max(0, clock_ms - oldest_ms),
                 "state_rows": sum(state.numRowsTotal for state in batch.stateOperators),
             }

@@ -26,8 +26,8 @@ def batches_of(spark, tmp_path, monkeypatch):
         reports.extend(batches := run(job, *arguments))
         return batches
 
-    def check(name):
-        with setting(spark, "spark.sql.shuffle.partitions", "2"):
+    def check(name, partitions=2):
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
             assert_same(QUERIES[name](spark, data), run_duckdb(data, sql_of(name)))
         return reports
 
@@ -80,3 +80,10 @@ def test_rows_that_take_little_room_are_still_taken_in_parts(batches_of, monkeyp
     monkeypatch.setattr(inbox, "BATCH_BYTES_PER_TASK", 8 << 20)
     monkeypatch.setattr(inbox, "BATCH_ROWS_PER_TASK", 20, raising=False)
     assert 0 < most_rows(batches_of("stream_dedup")) <= 2 * 20 + 15
+
+
+def test_daily_restarts_save_one_state_per_core(spark, batches_of):
+    cores = spark.sparkContext.defaultParallelism
+    batches = batches_of("stream_rollup_restart", partitions=cores + 1)
+    saved = {sum(s.numStateStoreInstances for s in batch.stateOperators) for batch in batches}
+    assert max(saved) == cores
