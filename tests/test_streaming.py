@@ -3,6 +3,7 @@
 import dataclasses
 import os
 from collections import Counter
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from fleettally.schemas import ARRIVAL, DOCUMENT, SEND_LOG
 from fleettally.sources import keyed
 from fleettally.sources.collection import Collection
 from fleettally.sources.parquet import Batch, BatchFolder
+from fleettally.sources.scratch import cached
 from fleettally.streaming import checks, messages, monitoring, ordering, rollup
 from fleettally.streaming.drill import CrashingCollection
 from fleettally.streaming.feed import StreamFeed
@@ -484,3 +486,27 @@ def test_served_windows_are_resolved_in_tasks_of_bounded_size(hub, sink, progres
     assert max(Counter(rows(served.select(F.spark_partition_id()))).values()) <= 50
     compacted = [pq.read_metadata(file).num_rows for file in served.inputFiles()]
     assert sum(compacted) == 200
+
+
+def test_the_rollup_holds_only_arrivals_for_the_quarantine(spark, hub, sink, progress, monkeypatch):
+    held = []
+
+    @contextmanager
+    def recorded(batch):
+        with cached(batch):
+            held.extend(rows(batch.where("received IS NOT NULL").select("received.arrival_id")))
+            yield batch
+
+    monkeypatch.setattr("fleettally.streaming.job.cached", recorded)
+    job = rollup.rollup_job(hub.inbox, Collection(spark, sink), f"{sink}-bad", progress)
+    respelled = arrival(2, SECOND)
+    hub.send(arrival(1, FIRST), respelled | {"body": f" {respelled['body']}"})
+    job.run()
+    assert held == rows(fetch_table(spark, f"{sink}-bad")) == []
+
+    # Made up for the test: a body that is cut off.
+    hub.send(arrival(3, SECOND) | {"body": "{"}, arrival(4, FIRST, 600_001))
+    hub.inbox.close()
+    job.run()
+    assert held == rows(fetch_table(spark, f"{sink}-bad"), "arrival_id") == [(3,), (4,)]
+    assert rows(job.read(), "sm1") == [(15,)]
